@@ -3,6 +3,8 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward import awkward_datasets
+from tests.rows import Inbox
 from tillflow.session import build_session
 from tillflow.sources.warehouse import Warehouse
 
@@ -36,3 +38,24 @@ def data_root() -> Path:
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark)
+
+
+@pytest.fixture
+def inbox(spark, tmp_path) -> Inbox:
+    return Inbox(spark, tmp_path / "inbox")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> Path:
+    """The awkward data set, each dataset in two files."""
+    folder = Inbox(spark, tmp_path_factory.mktemp("awkward"))
+    for name, rows in awkward_datasets().items():
+        folder.deliver(name, rows[::2])
+        folder.deliver(name, rows[1::2])
+    return folder.path
+
+
+@pytest.fixture(scope="session", params=["awkward", "sf0.01"])
+def data_dir(request, data_root) -> Path:
+    """The awkward data set, and then a realistic one."""
+    return request.getfixturevalue("awkward_dir") if request.param == "awkward" else data_root / request.param

@@ -8,24 +8,10 @@ from pyspark.sql import functions as F
 from tillflow.menu import Menu, MenuItem
 
 
-def quantity_columns(items: Column, menu: Menu) -> list[Column]:
-    """One `<Item>_Q` column per menu item: the summed quantity of its exactly named entries.
-
-    It is 0 if there is no such entry, if one has a null quantity, or if the running sum overflows.
-    Array lambdas are interpreted, so only the few orders that repeat a name are folded; the others
-    take a compiled lookup by position, which more than halves the cost.
-    """
-    names, quantities = items["name"], items["quantity"]
-    repeats_a_name = F.size(F.array_distinct(names)) < F.size(names)
-    zero = F.lit(0)
-
-    def units(name: str) -> Column:
-        own_entries = F.filter(items, lambda entry: entry["name"] == name)
-        folded = F.aggregate(own_entries["quantity"], zero, F.try_add)
-        only = F.get(quantities, F.array_position(names, name).cast("int") - 1)
-        return F.coalesce(F.when(repeats_a_name, folded).otherwise(only), zero)
-
-    return [units(item.name).alias(item.quantity_column) for item in menu]
+def summed_quantity(items: Column, name: Column) -> Column:
+    """The summed quantity of the exactly named entries; null if one is null or the running sum overflows."""
+    own_entries = F.filter(items, lambda entry: entry["name"] == name)
+    return F.aggregate(own_entries["quantity"], F.lit(0), F.try_add)
 
 
 def price_columns(menu: Menu) -> list[Column]:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.aggregates import total
-from tillflow.functions.times import instant_day
 from tillflow.schemas import RECORD, RECORD_POSITION
+from tillflow.sources.pruning import dates_in, on_dates
 from tillflow.sources.warehouse import Table
 
 log = logging.getLogger(__name__)
@@ -18,25 +18,23 @@ class ArchiveMismatch(RuntimeError):
     """The archive does not hold what was copied into it, so bronze keeps its records."""
 
 
-def by_arrival_day(records: DataFrame) -> DataFrame:
-    return records.withColumn("day", instant_day(F.col("record_time")))
-
-
 def archive_old_records(bronze: Table, archive: Table, keep_days: int) -> list[date]:
     """Move the days that lie more than `keep_days` before bronze's latest day; returns the days moved.
 
     Only records that the archive lacks are copied, so an interrupted run can simply be repeated. Bronze
-    gives up the days once the archive, read back, has the expected count and checksum for each. That
-    drops the partitions from the table; deleting their files is left to the storage's retention rules.
+    gives up the days once the archive, read back, has the expected count and checksum for each. Its
+    partitions then point at empty folders; the job deletes no file.
     """
+    if bronze.has_sink_log():
+        raise ValueError(f"{bronze.name} cannot give up records; only an archivable flow's bronze can")
     records = bronze.read()
-    days = sorted(bronze.partition_dates())
+    days = sorted(dates_in(records, "day"))
     old_days = [day for day in days if (days[-1] - day).days > keep_days]
     archive.declare(records.schema)
     if not old_days:
         return []
 
-    is_old = F.col("day").isin(old_days)
+    is_old = on_dates("day", old_days)
     archived = archive.read().where(is_old)
     pending = records.where(is_old)
     if archive.has_files():
@@ -45,7 +43,7 @@ def archive_old_records(bronze: Table, archive: Table, keep_days: int) -> list[d
     archive.append(pending)
     if _checksums(archive.read().where(is_old)) != expected:
         raise ArchiveMismatch(f"{archive.name} differs from what was copied out of {bronze.name}")
-    bronze.release_partitions(old_days)
+    bronze.replace_partitions(records.where(F.lit(False)), emptied=old_days)
     log.info("archived %d days of %s, up to %s", len(old_days), bronze.name, old_days[-1])
     return old_days
 

@@ -53,21 +53,27 @@ def amount_mismatches(orders: DataFrame) -> DataFrame:
 
 def profile_orders(orders: DataFrame) -> DataFrame:
     """Nulls, exact distinct values and range of every order field and every entry field."""
-    entries = orders.select(F.inline("items"))
-    return _profile(orders.drop("items")).unionByName(_profile(entries, prefix="items."))
+    headers = orders.drop("items").withColumn("count", F.lit(1))
+    entries = orders.select(F.explode("items").alias("entry")).groupBy("entry").count()
+    return _profile(headers).unionByName(_profile(entries.select("entry.*", "count"), prefix="items."))
 
 
 def _profile(rows: DataFrame, prefix: str = "") -> DataFrame:
-    """One row per column of integers or text, in one scan. The range of text is that of its lengths."""
+    """One row per column of integers or text, weighting rows by `count`. Text has a range of lengths."""
+    fields = rows.drop("count").schema
     no_number, no_text = F.lit(None).cast("bigint"), F.lit(None).cast("string")
 
     def cell(name: str, is_text: bool) -> Column:
         number, text = (no_number, F.col(name)) if is_text else (F.col(name).cast("bigint"), no_text)
         return F.struct(number.alias("number"), text.alias("text")).alias(name)
 
-    cells = rows.select(*(cell(field.name, isinstance(field.dataType, StringType)) for field in rows.schema))
-    values = cells.unpivot([], None, "field", "cell").groupBy("field", "cell.number", "cell.text").count()
-    every_field = rows.sparkSession.tvf.explode(F.lit(rows.columns)).toDF("field")
+    values = (
+        rows.select("count", *(cell(field.name, isinstance(field.dataType, StringType)) for field in fields))
+        .unpivot("count", None, "field", "cell")
+        .groupBy("field", "cell.number", "cell.text")
+        .agg(F.sum("count").alias("count"))
+    )
+    every_field = rows.sparkSession.tvf.explode(F.lit(fields.names)).toDF("field")
     size = F.coalesce("number", F.length("text"))
     return (
         values.unionByName(every_field, allowMissingColumns=True)

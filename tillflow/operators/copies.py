@@ -14,10 +14,14 @@ from tillflow.operators.joins import join_null_safe
 from tillflow.operators.ordering import number_sessions, time_slots
 from tillflow.operators.trends import dated
 from tillflow.schemas import EVENT
+from tillflow.sources.storage import materialize
 
 # The most copies of one row that a task generates in one go.
 _COPIES_PER_CHUNK = 100_000
 
+# The columns that look-alike orders share.
+_LOOKS = ("hash", "content")
+
 
 def count_copies(stored: DataFrame, replayed: DataFrame) -> DataFrame:
     """Each distinct event with how often it is `stored` and how often `replayed`."""
@@ -90,40 +94,50 @@ def shared_order_ids(orders: DataFrame) -> DataFrame:
 def resent_orders(orders: DataFrame, within_seconds: int) -> DataFrame:
     """Chains of look-alike orders, each at most `within_seconds` after the last, under two or more ids.
 
-    Sending a form again draws a new id, so such a chain may count one sale several times. Chains are
-    found on time slots that carry only their lowest and highest id. The ids of the suspect chains are
-    then counted by a distributed distinct count, never gathered into a set.
+    Sending a form again draws a new id, so such a chain may count one sale several times. The ids of a
+    chain are counted by a distributed distinct count, never gathered into a set.
     """
     gap = within_seconds + 1
-    seconds = F.col("timestamp")
     content = F.struct("amount", "table_id", "customer_per_order", "payment_mode", "items")
-    rows = dated(orders).select(content.alias("content"), "order_id", "timestamp")
-    id_range = {"lowest_id": F.min("order_id"), "highest_id": F.max("order_id")}
-    chain = Window.partitionBy("content", "session")
-    suspect_slots = (
-        number_sessions(time_slots(rows, ["content"], seconds, gap, id_range), ["content"], gap)
-        .withColumn("is_suspect", F.min("lowest_id").over(chain) < F.max("highest_id").over(chain))
-        .where("is_suspect")
-        .select("content", "slot", "session")
-    )
-    chains = (
-        rows.withColumn("slot", floor_div(seconds, gap))
-        .join(suspect_slots, ["slot", "content"])
-        .groupBy("content", "session")
-        .agg(
-            F.min(seconds).alias("first_timestamp"),
-            F.max(seconds).alias("last_timestamp"),
-            F.count("*").alias("events"),
-            F.count_distinct("order_id").alias("order_ids"),
-        )
+    # The hash only speeds up sorting. Orders are still told apart by the content itself.
+    rows = dated(orders).select(
+        F.xxhash64(content).alias("hash"), content.alias("content"), "order_id", "timestamp"
     )
+    suspects = materialize(_suspect_slots(rows, gap))
+
+    chain = ("content", "first_timestamp", "last_timestamp", "events")
+    outer_ids = suspects.select(*chain, F.explode(F.array("lowest_id", "highest_id")).alias("order_id"))
+    may_hold_more = suspects.where((F.col("rows") > 2) & (F.col("lowest_id") < F.col("highest_id")))
+    slotted = rows.withColumn("slot", floor_div(F.col("timestamp"), gap))
+    inner_ids = slotted.join(may_hold_more, ["slot", *_LOOKS]).select(*chain, "order_id")
+    chains = outer_ids.union(inner_ids).groupBy(*chain).agg(F.count_distinct("order_id").alias("order_ids"))
     return chains.select(
         "content.table_id",
         "content.payment_mode",
         "content.amount",
-        "first_timestamp",
-        "last_timestamp",
-        "events",
-        "order_ids",
+        *chains.drop("content").columns,
         (F.col("content.amount") * (F.col("order_ids") - 1)).alias("suspect_revenue"),
     )
+
+
+def _suspect_slots(rows: DataFrame, gap: int) -> DataFrame:
+    """The time slots of chains with several ids: each slot's range of ids and its whole chain's extent."""
+    measures = {"rows": F.count("*"), "lowest_id": F.min("order_id"), "highest_id": F.max("order_id")}
+    in_time_order = Window.partitionBy(*_LOOKS).orderBy("first", "last")
+    to_neighbour = F.least(
+        F.col("first") - F.lag("last").over(in_time_order), F.lead("first").over(in_time_order) - F.col("last")
+    )
+    # Most slots hold one id and have no neighbour; dropping them spares the other windows nearly all rows.
+    slots = (
+        time_slots(rows, _LOOKS, F.col("timestamp"), gap, measures)
+        .withColumn("to_neighbour", to_neighbour)
+        .where((F.col("to_neighbour") < gap) | (F.col("lowest_id") < F.col("highest_id")))
+    )
+    chain = Window.partitionBy(*_LOOKS, "session")
+    extent = {
+        "first_timestamp": F.min("first").over(chain),
+        "last_timestamp": F.max("last").over(chain),
+        "events": F.sum("rows").over(chain),
+        "is_suspect": F.min("lowest_id").over(chain) < F.max("highest_id").over(chain),
+    }
+    return number_sessions(slots, _LOOKS, gap).withColumns(extent).where("is_suspect")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.payloads import is_json_object, payload_text
+from tillflow.functions.payloads import payload_text
 from tillflow.schemas import EVENT
 
 _TEXT_MAP = "map<string,string>"
@@ -31,18 +31,14 @@ def top_level_fields(records: DataFrame) -> DataFrame:
     marked = F.replace(F.replace(text, F.lit('"'), F.lit('" ')), F.lit("'"), F.lit("' "))
     keys, key, index = F.map_keys("members"), F.col("key"), F.col("index")
     repeats_a_key = F.size(F.array_distinct(keys)) < F.size(keys)
-    has_quote_in_key = F.array_join(keys, "").rlike("[\"']")
-    objects = (
-        records.where(is_json_object(text))
-        .withColumn("members", F.from_json(marked, _TEXT_MAP))
-        .select(
-            "record_time",
-            "members",
-            F.when(repeats_a_key, F.reverse(keys)).alias("keys_from_end"),
-            F.when(has_quote_in_key, F.map_keys(F.from_json(text, _TEXT_MAP))).alias("exact_keys"),
-        )
+    has_quote_in_key = F.array_join(keys, "").contains('"') | F.array_join(keys, "").contains("'")
+    objects = records.withColumn("members", F.from_json(marked, _TEXT_MAP)).select(
+        "record_time",
+        "members",
+        F.when(repeats_a_key, F.reverse(keys)).alias("keys_from_end"),
+        F.when(has_quote_in_key, F.map_keys(F.from_json(text, _TEXT_MAP))).alias("exact_keys"),
     )
-    last_index = F.size("keys_from_end") - F.array_position("keys_from_end", key)
+    last_index = F.array_size("keys_from_end") - F.array_position("keys_from_end", key)
     return (
         objects.select("*", F.posexplode_outer("members").alias("index", "key", "value"))
         .where(index == F.coalesce(last_index, index))

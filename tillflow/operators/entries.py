@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.aggregates import total
-from tillflow.functions.items import line_amount, menu_lookup, sum_entries
+from tillflow.functions.items import line_amount, menu_lookup
 from tillflow.menu import Menu
 from tillflow.operators.gold import order_day, with_units
 
@@ -29,22 +29,21 @@ def revenue_bridge(orders: DataFrame, menu: Menu) -> DataFrame:
     `price_effect` comes from menu items charged at another price and `off_menu_value` from dishes
     without a gold column. What remains, mostly wrong totals, is `unexplained`.
     """
-
-    def price_effect(entry: Column) -> Column:
-        list_price = menu_lookup(entry["name"], menu, lambda item: F.when(item.units != 0, item.price))
-        surcharge = entry["price"].cast("bigint") - list_price
-        return F.coalesce(line_amount(entry["quantity"], surcharge), F.lit(0))
-
-    def off_menu_value(entry: Column) -> Column:
-        charged = F.coalesce(line_amount(entry["quantity"], entry["price"]), F.lit(0))
-        return F.when(entry["name"].isin(menu.names), 0).otherwise(charged)
-
-    by_day = with_units(orders, menu).groupBy(order_day())
-    days = by_day.agg(
-        total("amount").alias("revenue"),
-        sum(total(item.units) * item.price for item in menu).alias("list_value"),
-        total(sum_entries(F.col("items"), price_effect)).alias("price_effect"),
-        total(sum_entries(F.col("items"), off_menu_value)).alias("off_menu_value"),
+    name, quantity, price = F.col("entry.name"), F.col("entry.quantity"), F.col("entry.price")
+    list_price = menu_lookup(name, menu, lambda item: F.when(item.units != 0, item.price))
+    list_value = sum(line_amount(item.units, F.lit(item.price)) for item in menu)
+    is_off_menu = name.isNull() | ~name.isin(menu.names)
+    once_per_order = F.zeroifnull("index") == 0
+    days = (
+        with_units(orders, menu)
+        .select("*", order_day(), F.posexplode_outer("items").alias("index", "entry"))
+        .groupBy("day")
+        .agg(
+            total(F.when(once_per_order, F.col("amount"))).alias("revenue"),
+            total(F.when(once_per_order, list_value)).alias("list_value"),
+            total(line_amount(quantity, price.cast("bigint") - list_price)).alias("price_effect"),
+            total(F.when(is_off_menu, line_amount(quantity, price))).alias("off_menu_value"),
+        )
     )
     explained = F.col("list_value") + F.col("price_effect") + F.col("off_menu_value")
     return days.withColumn("unexplained", F.col("revenue") - explained)

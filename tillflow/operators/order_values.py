@@ -65,6 +65,7 @@ def revenue_deciles(orders: DataFrame) -> DataFrame:
     deciles = (
         _ranked_amounts(orders, [], -F.col("amount").cast("bigint"))
         .withColumn("decile", F.explode(F.sequence(decile_of(start), decile_of(end - 1))))
+        .where(inside > 0)
         .groupBy("decile")
         .agg(
             F.sum(inside).alias("orders"),

@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.payloads import FLAGGED_TEXT, is_json_object, json_payload, payload_text, read_json
+from tillflow.functions.times import instant_day
 from tillflow.operators.expectations import VALID_JSON_PARSE
 from tillflow.schemas import EVENT, Fields
 
 
+def by_arrival_day(records: DataFrame) -> DataFrame:
+    """Add `day`, the UTC date on which each record was handed to the broker."""
+    return records.withColumn("day", instant_day(F.col("record_time")))
+
+
 def parse_records(records: DataFrame, fields: Fields = EVENT, keep: Sequence[str] = ()) -> DataFrame:
     """One row per record: the `keep` columns, then the payload's fields.
 

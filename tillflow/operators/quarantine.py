@@ -72,8 +72,9 @@ def _usable_id(text: Column, key: str) -> Column:
     """The 32-bit id under a key, if written as an integer, with a point and zeros, or as a string of digits.
 
     A variant tells these apart: it reads a number with a point as DECIMAL, one with an exponent as DOUBLE.
+    Fractions of only zeros are shortened first, because a DECIMAL holds no more than 38 digits.
     """
-    value = top_level_value(text, key, "variant")
+    value = top_level_value(F.regexp_replace(text, r"\.0++(?![0-9])", ".0"), key, "variant")
     kind, written = F.schema_of_variant(value), value.cast("string")
     is_plain_number = (kind == "BIGINT") | kind.startswith("DECIMAL")
     whole_number = F.regexp_extract(written, r"\A(-?[0-9]+)(\.0+)?\z", 1)

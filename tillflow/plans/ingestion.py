@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow import tables
-from tillflow.jobs.archive import archive_old_records, by_arrival_day, manifest
+from tillflow.jobs.archive import archive_old_records, manifest
 from tillflow.jobs.backfill import backfill_silver
+from tillflow.operators.parsing import by_arrival_day
 from tillflow.schemas import EXTENDED_EVENT, RECORD_POSITION
 from tillflow.sources.datasets import dataset_path, read_orders, read_records, stream_records
 from tillflow.sources.topics import RecordFiles, Topic

@@ -74,8 +74,9 @@ def live_kitchen_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     headers = stream_dataset(spark, data_dir, "draft_orders")
     lines = stream_dataset(spark, data_dir, "draft_lines")
-    await_streams(track_kitchen_tickets(headers, lines, warehouse))
-    return _contents(warehouse.table(tables.KITCHEN_TICKETS))
+    arrivals, tickets = warehouse.table(tables.KITCHEN_ARRIVALS), warehouse.table(tables.KITCHEN_TICKETS)
+    await_streams(track_kitchen_tickets(headers, lines, arrivals, tickets))
+    return _contents(tickets)
 
 
 def live_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,16 @@
 """Folders on the storage that all executors share."""
 
+import re
 import tempfile
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+_PUBLISHED = "_published"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -35,35 +40,62 @@ class Folder:
         entries = file_system.listStatus(path) if file_system.exists(path) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def touch(self) -> None:
-        """Create an empty marker file at this path."""
+    def create(self) -> None:
+        file_system, path = self._resolve()
+        file_system.mkdirs(path)
+
+    def read_text(self) -> str:
+        file_system, path = self._resolve()
+        with closing(file_system.open(path)) as file:
+            return bytes(file.readAllBytes()).decode()
+
+    def write_text(self, text: str = "") -> None:
+        """Create a small file at this path; fails if there is one."""
         file_system, path = self._resolve()
-        file_system.createNewFile(path)
+        with closing(file_system.create(path, False)) as file:
+            file.write(text.encode())
 
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
-class OwnFolders:
-    """Tracks the folders that one run creates, and removes the older ones so that they don't pile up."""
-
-    def __init__(self, keep: int):
-        self._keep = keep
-        self._made: list[Folder] = []
-
-    def create(self, folder: Folder) -> None:
-        """Create the folder. One that exists already is not this run's and will never be removed."""
-        if not folder.exists():
-            file_system, path = folder._resolve()
-            file_system.mkdirs(path)
-            self._made.append(folder)
-
-    def remove_old(self) -> None:
-        while len(self._made) > self._keep:
-            file_system, path = self._made.pop(0)._resolve()
+class Versions:
+    """Numbered subfolders, each filled once. One counts only after it has been marked as published."""
+
+    def __init__(self, parent: Folder):
+        self._parent = parent
+        self._last_number: int | None = None
+        self._made: set[Folder] = set()
+
+    def newest_first(self) -> Iterator[Folder]:
+        """The published versions."""
+        folders = (self._parent / f"v{number}" for number in reversed(self._numbers()))
+        return (folder for folder in folders if (folder / _PUBLISHED).exists())
+
+    def begin(self) -> Folder:
+        """Create a folder that nobody has used, not even a run that crashed."""
+        self._last_number = (self._last_number or max(self._numbers(), default=0)) + 1
+        folder = self._parent / f"v{self._last_number}"
+        if folder.exists():
+            raise FileExistsError(f"{folder.path} belongs to another writer")
+        folder.create()
+        self._made.add(folder)
+        return folder
+
+    def publish(self, version: Folder) -> None:
+        (version / _PUBLISHED).write_text()
+
+    def remove_if_own(self, version: Folder) -> None:
+        """Remove a version that this object created; any other stays."""
+        if version in self._made:
+            self._made.remove(version)
+            file_system, path = version._resolve()
             file_system.delete(path, True)
 
+    def _numbers(self) -> list[int]:
+        return sorted(int(name[1:]) for name in self._parent.names() if re.fullmatch(r"v\d+", name))
+
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
     """A new path below the shared folder that `spark.checkpoint.dir` names."""

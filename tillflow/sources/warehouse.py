@@ -1,16 +1,20 @@
 """Named, commented tables in one namespace, stored below one folder.
 
-    <root>/<table>/v<N>/data        the table's files
-    <root>/<table>/v<N>/progress    the checkpoint of the stream that writes them
-    <root>/<table>/v<N>/published   marks a finished rebuild
+Plain file formats cannot overwrite atomically, so nothing is overwritten in place. New files go into a
+new folder, and the catalog's table or partitions are then pointed at it. Readers never see half a write,
+and a crash leaves the old rows.
 
-A table starts as version 0. A rebuild fills the next version while readers keep the old one, and then
-points the catalog name at it. All tables are external, so no catalog change deletes a file, and a
-session without a persistent catalog finds them again from the folders.
+    <root>/<table>/v<N>/data                 the table's files; a rebuild fills the next version
+    <root>/<table>/v<N>/patches/v<M>/data    partitions that were replaced since
+    <root>/<table>/v<N>/definition.json      lets a session without a persistent catalog find the table
+
+All tables are external, so no catalog change deletes a file. A run removes only the superseded folders
+that it wrote itself.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Iterable, Iterator
@@ -21,19 +25,25 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillflow.sources.storage import Folder, OwnFolders, scratch_folder
+from tillflow.sources.storage import Folder, Versions, scratch_folder
 
 DEFAULT_NAMESPACE = "restaurant_sales"
 
-# How many of the versions that a run writes stay on storage, for readers that are still scanning them.
-_VERSIONS_KEPT = 3
+# How many superseded folders a run leaves in place, for readers that are still scanning them.
+_SUPERSEDED_KEPT = 2
+
+# The folder name that Spark gives a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class TableSpec:
+    """A table's name, comment and layout. `compact` spends a shuffle on few files per partition."""
+
     name: str
     comment: str = ""
     partition_by: tuple[str, ...] = ()
+    compact: bool = True
 
 
 class Warehouse:
@@ -50,7 +60,7 @@ class Warehouse:
         self.root = Folder(spark, root).absolute()
         self.namespace = _identifier(namespace)
         self.table_format = _identifier(table_format)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION :root", {"root": self.root.path})
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION :path", {"path": self.root.path})
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -63,73 +73,61 @@ class Warehouse:
 
     def attach_all(self) -> None:
         """Put every stored table into the catalog, so that SQL can name it."""
-        for name in self.root.names():
+        for name in filter(str.isidentifier, self.root.names()):
             table = self.table(TableSpec(name))
-            if table.has_files():
+            if table.exists():
                 table.attach()
 
 
 class Table:
     """One stored table. It takes one writer at a time."""
 
-    def __init__(self, warehouse: Warehouse, spec: TableSpec, home: Folder, version: int | None = None):
+    def __init__(self, warehouse: Warehouse, spec: TableSpec, home: Folder, version: Folder | None = None):
         self.spark = warehouse.spark
         self.spec = spec
         self.name = f"{warehouse.namespace}.{spec.name}"
         self.format = warehouse.table_format
+        self.home = home
         self._warehouse = warehouse
-        self._home = home
-        self._version = self._published_version() if version is None else version
-        self._own_versions = OwnFolders(keep=_VERSIONS_KEPT)
+        self._versions = Versions(home)
+        self._superseded: list[tuple[Versions, Folder]] = []
+        self._use(version or next(self._versions.newest_first(), home / "v0"))
 
-    @property
-    def folder(self) -> Folder:
-        """The folder of the current version."""
-        return self._home / f"v{self._version}"
+    def _use(self, version: Folder) -> None:
+        self.version = version
+        self.data = version / "data"
+        self._definition = version / "definition.json"
+        self._patches = Versions(version / "patches")
+        self._current_partitions: dict[Folder, set[str]] = {}
 
-    @property
-    def data(self) -> Folder:
-        return self.folder / "data"
-
-    @property
-    def progress(self) -> Folder:
-        return self.folder / "progress"
+    def exists(self) -> bool:
+        return self._definition.exists()
 
     def has_files(self) -> bool:
         return any(not name.startswith(("_", ".")) for name in self.data.names())
 
-    def is_streamed(self) -> bool:
+    def has_sink_log(self) -> bool:
+        """Whether Spark's streaming file sink writes the table. Readers then see only the files in its log."""
         return (self.data / "_spark_metadata").exists()
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether the last `replace_partitions` was for this streaming batch."""
+        last = next(self._patches.newest_first(), None)
+        return last is not None and (last / f"_batch-{batch_id}").exists()
+
     def partition_dates(self) -> set[date]:
         """The partitions of a table that is partitioned by one date column that is never null."""
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {date.fromisoformat(row.partition.partition("=")[2]) for row in partitions}
+        return {date.fromisoformat(partition.partition("=")[2]) for partition in self._catalog_partitions()}
 
     def declare(self, schema: StructType) -> None:
-        """Put the table into the catalog. Refuses columns other than those it already has."""
-        if self._in_catalog():
-            present = self.spark.table(self.name).columns
-        else:
-            present = self._stored_schema().names if self.has_files() else schema.names
-        if set(present) != set(schema.names):
-            differing = sorted(set(present) ^ set(schema.names))
-            raise ValueError(f"{self.name} needs a rebuild, since these columns changed: {differing}")
-        if not self._in_catalog():
-            self._create(schema)
+        """Create the table, empty, unless it exists. Refuses other columns than it has."""
+        self._define(schema)
+        self.attach()
 
     def attach(self) -> None:
-        """Put a table that an earlier session stored into this session's catalog."""
-        if not self._in_catalog():
-            self.spark.catalog.createTable(
-                self.name,
-                self.data.path,
-                self.format,
-                description=self.spec.comment,
-                partitionOverwriteMode="dynamic",
-            )
-            if any(column.isPartition for column in self.spark.catalog.listColumns(self.name)):
-                self.spark.catalog.recoverPartitions(self.name)
+        """Put the stored table into this session's catalog, unless it is there."""
+        if not self.spark.catalog.tableExists(self.name):
+            self._register()
 
     def read(self) -> DataFrame:
         """A snapshot of the whole table."""
@@ -138,112 +136,159 @@ class Table:
         return self.spark.read.table(self.name)
 
     def stream(self) -> DataFrame:
-        """The table's rows as a stream that reads each file once."""
+        """The rows appended to the table, without its partition columns, as a stream."""
         self.attach()
-        return self.spark.readStream.table(self.name)
+        partition_by = json.loads(self._definition.read_text())["partition_by"]
+        rows = self.spark.readStream.table(self.name).drop(*partition_by)
+        if self.has_sink_log() or not partition_by:
+            return rows
+        # Rows appended to a partition that was once emptied lie among the patches.
+        reader = self.spark.readStream.options(recursiveFileLookup=True, pathGlobFilter="part-*")
+        return reader.load(self.version.path, self.format, rows.schema)
 
     def append(self, rows: DataFrame) -> None:
-        self._insert(rows, overwrite=False)
-
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in the rows and leave the others alone."""
-        self._insert(rows, overwrite=True)
-
-    def empty_partitions(self, days: Iterable[date]) -> None:
-        """Overwrite partitions of a table that is partitioned by one date column with no rows."""
-        (column,) = self.spec.partition_by
-        nothing = self.spark.createDataFrame([], self.read().drop(column).schema)
-        for day in days:
-            self.spark.sql(
-                f"INSERT OVERWRITE {self.name} PARTITION ({column} = '{day}') TABLE {{rows}}", rows=nothing
-            )
-
-    def release_partitions(self, days: Iterable[date]) -> None:
-        """Take partitions out of a table that is partitioned by one date column. Their files stay."""
-        self.require_batch_writable()
-        (column,) = self.spec.partition_by
-        partitions = ", ".join(f"PARTITION ({column} = '{day}')" for day in days)
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partitions}")
+        self._refuse_sink_log()
+        self.declare(rows.schema)
+        self.clustered(rows.to(self.read().schema)).write.insertInto(self.name)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows, and the columns too if they differ. The rows may come from this table."""
-        self.require_batch_writable()
+        self._refuse_sink_log()
         with self.rebuilding() as successor:
-            partition_by = list(self.spec.partition_by)
-            self.clustered(rows).write.save(successor.data.path, self.format, partitionBy=partition_by)
+            successor._define(rows.schema)
+            self._write(rows, successor.data)
+
+    def replace_partitions(
+        self, rows: DataFrame, batch_id: int | None = None, emptied: Iterable[date] = ()
+    ) -> None:
+        """Replace the partitions that occur in the rows, which may come from this table.
+
+        The `emptied` partitions, of a table partitioned by one date, are replaced even if no row is in them.
+        """
+        self._refuse_sink_log()
+        self.declare(rows.schema)
+        patch = self._patches.begin()
+        self._write(rows, patch / "data")
+        for day in emptied:
+            (patch / "data" / f"{self.spec.partition_by[0]}={day}").create()
+        if batch_id is not None:
+            (patch / f"_batch-{batch_id}").write_text()
+        self._patches.publish(patch)
+        replaced = self._point_partitions([patch], len(self.spec.partition_by))
+
+        for older, partitions in list(self._current_partitions.items()):
+            partitions -= replaced
+            if not partitions:
+                del self._current_partitions[older]
+                self._retire(self._patches, older)
+        self._current_partitions[patch] = replaced
+
+    def repoint_last_patch(self) -> None:
+        """Finish a `replace_partitions` that crashed after publishing its files but before the catalog knew."""
+        self.attach()
+        self._point_partitions([next(self._patches.newest_first())], len(self.spec.partition_by))
 
     @contextmanager
     def rebuilding(self) -> Iterator[Table]:
         """Yield an empty successor to fill. Readers switch over to it only if the block succeeds."""
-        version = max(self._versions(), default=0) + 1
-        spec = replace(self.spec, name=f"{self.spec.name}_v{version}")
-        successor = Table(self._warehouse, spec, self._home, version)
-        self._own_versions.create(successor.folder)
+        spec = replace(self.spec, name=f"{self.spec.name}_rebuild_{uuid.uuid4().hex[:8]}")
+        successor = Table(self._warehouse, spec, self.home, self._versions.begin())
         try:
             yield successor
-            schema = self.spark.table(successor.name).schema if successor._in_catalog() else None
         finally:
-            if successor._in_catalog():
-                self.spark.sql(f"DROP TABLE {successor.name}")
-        (successor.folder / "published").touch()
-        self._version = version
-        self._switch(schema or self._stored_schema())
-        self._own_versions.remove_old()
+            self.spark.sql(f"DROP TABLE IF EXISTS {successor.name}")
+        is_alike = self.exists() and self._definition.read_text() == successor._definition.read_text()
+        predecessor = self.version
+        self._versions.publish(successor.version)
+        self._use(successor.version)
+        if is_alike and not self.spec.partition_by and self.spark.catalog.tableExists(self.name):
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION :path", {"path": self.data.path})
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+            self._register()
+        self._retire(self._versions, predecessor)
 
     def clustered(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together for few, well-sized files; a huge partition is split."""
-        return rows.hint("rebalance", *self.spec.partition_by) if self.spec.partition_by else rows
+        """Bring each partition's rows together before a write; a huge partition is split among tasks."""
+        if self.spec.partition_by and self.spec.compact:
+            return rows.hint("rebalance", *self.spec.partition_by)
+        return rows
 
-    def require_batch_writable(self) -> None:
-        """Readers of a streaming file sink see only the files in its log, so a batch change would be lost."""
-        if self.is_streamed():
+    def _refuse_sink_log(self) -> None:
+        if self.has_sink_log():
             raise ValueError(f"{self.name} is written by a stream; a batch job cannot change it")
 
-    def require_stream_writable(self) -> None:
-        """A streaming file sink would start a log that hides the files which batch jobs wrote."""
-        if self.has_files() and not self.is_streamed():
-            raise ValueError(f"{self.name} is written by batch jobs; a stream cannot append to it")
-
-    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        self.require_batch_writable()
-        self.declare(rows.schema)
-        in_table_order = rows.to(self.spark.table(self.name).schema)
-        self.clustered(in_table_order).write.insertInto(self.name, overwrite)
-
-    def _switch(self, schema: StructType) -> None:
-        if self._in_catalog():
-            same_columns = self.spark.table(self.name).schema.simpleString() == schema.simpleString()
-            if same_columns and not self.spec.partition_by:
-                self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION :data", {"data": self.data.path})
-                return
-            self.spark.sql(f"DROP TABLE {self.name}")
-        self._create(schema)
-
-    def _create(self, schema: StructType) -> None:
-        partition_by = ", ".join(self.spec.partition_by)
+    def _write(self, rows: DataFrame, folder: Folder) -> None:
+        self.clustered(rows).write.save(folder.path, self.format, partitionBy=list(self.spec.partition_by))
+
+    def _retire(self, owner: Versions, folder: Folder) -> None:
+        self._superseded.append((owner, folder))
+        if len(self._superseded) > _SUPERSEDED_KEPT:
+            owner, folder = self._superseded.pop(0)
+            owner.remove_if_own(folder)
+
+    def _define(self, schema: StructType) -> None:
+        columns = schema.toNullable()
+        layout = {"partition_by": list(self.spec.partition_by), "format": self.format}
+        if not self.exists():
+            definition = {"columns": columns.toDDL(), "comment": self.spec.comment, **layout}
+            self._definition.write_text(json.dumps(definition, indent=2))
+            return
+        stored = json.loads(self._definition.read_text())
+        changed = sorted(set(StructType.fromDDL(stored["columns"]).names) ^ set(columns.names))
+        changed += [key for key, value in layout.items() if stored[key] != value]
+        if changed:
+            raise ValueError(f"{self.name} needs a rebuild, since these changed: {', '.join(changed)}")
+
+    def _register(self) -> None:
+        if not self.exists():
+            raise FileNotFoundError(f"{self.name} has not been written to {self.home.path}")
+        stored = json.loads(self._definition.read_text())
+        partition_by = stored["partition_by"]
         self.spark.sql(
-            f"CREATE TABLE {self.name} ({schema.toNullable().toDDL()}) USING {self.format} "
-            "OPTIONS (partitionOverwriteMode 'dynamic') "
-            + (f"PARTITIONED BY ({partition_by}) " if partition_by else "")
-            + "LOCATION :data COMMENT :comment",
-            {"data": self.data.path, "comment": self.spec.comment},
+            f"CREATE TABLE {self.name} ({stored['columns']}) USING {stored['format']} "
+            + (f"PARTITIONED BY ({', '.join(partition_by)}) " if partition_by else "")
+            + "LOCATION :path COMMENT :comment",
+            {"path": self.data.path, "comment": stored["comment"]},
         )
-        if partition_by and self.has_files():
-            self.spark.catalog.recoverPartitions(self.name)
-
-    def _in_catalog(self) -> bool:
-        return self.spark.catalog.tableExists(self.name)
-
-    def _stored_schema(self) -> StructType:
-        return self.spark.read.load(self.data.path, self.format).schema
-
-    def _versions(self) -> list[int]:
-        return [int(name[1:]) for name in self._home.names() if re.fullmatch(r"v\d+", name)]
-
-    def _published_version(self) -> int:
-        newest_first = sorted(self._versions(), reverse=True)
-        return next((n for n in newest_first if (self._home / f"v{n}" / "published").exists()), 0)
+        if partition_by:
+            if self.has_files():
+                self.spark.catalog.recoverPartitions(self.name)
+            self._point_partitions(self._patches.newest_first(), len(partition_by))
+
+    def _point_partitions(self, newest_first: Iterable[Folder], depth: int) -> set[str]:
+        """Point each partition that the patches hold at its newest folder; returns those partitions."""
+        locations: dict[str, str] = {}
+        for patch in newest_first:
+            for partition in _partition_paths(patch / "data", depth):
+                locations.setdefault(partition, (patch / "data" / partition).path)
+        known = locations.keys() & self._catalog_partitions() if locations else set()
+        for partition in known:
+            change = f"ALTER TABLE {self.name} {_spec(partition)} SET LOCATION :path"
+            self.spark.sql(change, {"path": locations[partition]})
+        new = {f"path_{n}": partition for n, partition in enumerate(locations.keys() - known)}
+        if new:
+            clauses = " ".join(f"{_spec(partition)} LOCATION :{key}" for key, partition in new.items())
+            paths = {key: locations[partition] for key, partition in new.items()}
+            self.spark.sql(f"ALTER TABLE {self.name} ADD {clauses}", paths)
+        return set(locations)
+
+    def _catalog_partitions(self) -> set[str]:
+        return {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+
+
+def _partition_paths(folder: Folder, depth: int) -> list[str]:
+    """Relative paths such as `day=2024-03-04/batch_id=7`."""
+    names = [name for name in folder.names() if "=" in name]
+    if depth == 1:
+        return names
+    return [f"{name}/{rest}" for name in names for rest in _partition_paths(folder / name, depth - 1)]
+
+
+def _spec(partition_path: str) -> str:
+    pairs = (part.split("=") for part in partition_path.split("/"))
+    values = (f"{column} = {'NULL' if value == _NULL_PARTITION else repr(value)}" for column, value in pairs)
+    return f"PARTITION ({', '.join(values)})"
 
 
 def _identifier(name: str) -> str:

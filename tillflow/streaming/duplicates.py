@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.operators.gold import order_day
 from tillflow.operators.joins import join_null_safe
 from tillflow.schemas import EVENT
+from tillflow.sources.pruning import dates_in, on_dates
 from tillflow.sources.warehouse import Table
-from tillflow.streaming.merging import cached, dates_in, on_dates
+from tillflow.streaming.merging import cached
 from tillflow.streaming.sinks import for_each_batch
 
 

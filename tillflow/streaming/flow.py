@@ -15,11 +15,12 @@ from tillflow.functions.aggregates import total
 from tillflow.menu import DEFAULT_MENU, Menu
 from tillflow.operators.expectations import VALID_JSON_PARSE, VALID_ORDER_ID, RuleCounts, expect_or_drop
 from tillflow.operators.gold import widen_orders
-from tillflow.operators.parsing import parse_records
-from tillflow.schemas import EVENT, RECORD, Fields
+from tillflow.operators.parsing import by_arrival_day, parse_records
+from tillflow.schemas import EVENT, RECORD, RECORD_POSITION, Fields
+from tillflow.sources.pruning import dates_in, on_dates
 from tillflow.sources.topics import Topic
 from tillflow.sources.warehouse import Table, Warehouse
-from tillflow.streaming.sinks import append_stream, await_streams
+from tillflow.streaming.sinks import append_stream, await_streams, for_each_batch
 
 
 def land_bronze(records: DataFrame, bronze: Table, interval: str | None = None) -> StreamingQuery:
@@ -27,6 +28,27 @@ def land_bronze(records: DataFrame, bronze: Table, interval: str | None = None)
     return append_stream(records.select(*RECORD), bronze, interval)
 
 
+def land_bronze_by_day(records: DataFrame, bronze: Table, interval: str | None = None) -> StreamingQuery:
+    """Like `land_bronze`, for a table partitioned by arrival `day` whose old days can be archived.
+
+    The file sink's log cannot give up files, so this appends without it. Only the first batch of a run
+    can have been written before; it is compared with the stored records of its days.
+    """
+    rows = by_arrival_day(records.select(*RECORD))
+    may_repeat = bronze.has_files()
+
+    def append(batch: DataFrame, _batch_id: int) -> None:
+        nonlocal may_repeat
+        if may_repeat:
+            stored = bronze.read().where(on_dates("day", dates_in(batch, "day")))
+            batch = batch.join(stored, list(RECORD_POSITION), "left_anti")
+        bronze.append(batch)
+        may_repeat = False
+
+    bronze.declare(rows.schema)
+    return for_each_batch(rows, bronze, append, interval)
+
+
 def land_silver(
     records: DataFrame,
     silver: Table,
@@ -52,18 +74,29 @@ def land_gold(
 
 
 class OrderFlow:
-    """The three layers in one warehouse. Each reads the stored layer before it and has its own progress."""
-
-    def __init__(self, topic: Topic, warehouse: Warehouse, menu: Menu = DEFAULT_MENU, time_zone: str = "UTC"):
-        self.bronze = warehouse.table(tables.BRONZE)
+    """The three layers in one warehouse. Each reads the stored layer before it and has its own progress.
+
+    An `archivable` flow stores bronze by arrival day, so that `archive_old_records` can work on it.
+    """
+
+    def __init__(
+        self,
+        topic: Topic,
+        warehouse: Warehouse,
+        menu: Menu = DEFAULT_MENU,
+        time_zone: str = "UTC",
+        archivable: bool = False,
+    ):
+        self.bronze = warehouse.table(tables.BRONZE_BY_DAY if archivable else tables.BRONZE)
         self.silver = warehouse.table(tables.SILVER)
         self.gold = warehouse.table(tables.GOLD)
+        self._land_bronze = land_bronze_by_day if archivable else land_bronze
         self._topic = topic
         self._menu = menu
         self._time_zone = time_zone
 
     def start_bronze(self, interval: str | None = None) -> StreamingQuery:
-        return land_bronze(self._topic.stream(self.bronze.spark), self.bronze, interval)
+        return self._land_bronze(self._topic.stream(self.bronze.spark), self.bronze, interval)
 
     def start_silver(self, interval: str | None = None) -> StreamingQuery:
         return land_silver(self.bronze.stream(), self.silver, interval)

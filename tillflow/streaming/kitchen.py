@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow import tables
-from tillflow.functions.times import MICROS_PER_SECOND, MINUTE, date_of, instant_day
+from tillflow.functions.times import MICROS_PER_SECOND, MINUTE, date_of
 from tillflow.operators.drafts import apply_defaults, ordered_lines
-from tillflow.sources.warehouse import Warehouse
-from tillflow.streaming.merging import dates_in, on_dates
+from tillflow.sources.pruning import dates_in, on_dates
+from tillflow.sources.warehouse import Table
+from tillflow.streaming.merging import is_repeat
 from tillflow.streaming.sinks import for_each_batch
 
 _HEADER = ("draft_id", "table_id", "submitted_at")
@@ -18,44 +18,42 @@ _LINE = ("draft_id", "name", "quantity", "entered_at")
 def ticket_lines(headers: DataFrame, lines: DataFrame, fresh_seconds: int) -> DataFrame:
     """The lines typed at most `fresh_seconds` before their form was submitted, with its table."""
     age = F.unix_micros("submitted_at") - F.unix_micros("entered_at")
-    fresh = lines.join(headers, "draft_id").where(age.between(0, fresh_seconds * MICROS_PER_SECOND))
+    joined = lines.select(*_LINE).join(headers.select(*_HEADER), "draft_id")
+    fresh = joined.where(age.between(0, fresh_seconds * MICROS_PER_SECOND))
     return fresh.select("draft_id", "table_id", "name", "quantity", "entered_at", "submitted_at")
 
 
 def track_kitchen_tickets(
     headers: DataFrame,
     lines: DataFrame,
-    warehouse: Warehouse,
+    arrivals: Table,
+    tickets: Table,
     interval: str | None = None,
     fresh_seconds: int = 30 * MINUTE,
 ) -> StreamingQuery:
     """Append a ticket line as soon as both an ordered line and its header have arrived, in either order.
 
     Without a watermark, Spark's stream-to-stream join would hold both streams in state for good, with all
-    lines of a form in one task. Here both sides are stored by day instead. A batch joins its new lines
-    with all headers, and its new headers with the earlier lines, reading only the days within reach. Every
-    write replaces the batch's own partitions, so a batch that comes again changes nothing.
+    lines of a form in one task. Here both sides are stored by day in `arrivals` instead. A batch joins its
+    new lines with all headers, and its new headers with the earlier lines, reading only the days in reach.
     """
-    tickets = warehouse.table(tables.KITCHEN_TICKETS)
-    stored_headers = warehouse.table(tables.KITCHEN_HEADERS)
-    stored_lines = warehouse.table(tables.KITCHEN_LINES)
-    headers = apply_defaults(headers).select(*_HEADER)
-    lines = ordered_lines(lines).where(F.col("entered_at").isNotNull()).select(*_LINE)
-    time, is_header = F.coalesce("submitted_at", "entered_at"), F.col("submitted_at").isNotNull()
-    seconds = F.unix_seconds(time)
+    headers = apply_defaults(headers).select(*_HEADER, F.lit("header").alias("side"))
+    timed_lines = lines.where(F.col("entered_at").isNotNull())
+    lines = ordered_lines(timed_lines).select(*_LINE, F.lit("line").alias("side"))
+    seconds = F.unix_seconds(F.coalesce("submitted_at", "entered_at"))
     days_in_reach = F.explode(F.sequence(date_of(seconds - fresh_seconds), date_of(seconds + fresh_seconds)))
 
     def join_batch(batch: DataFrame, batch_id: int) -> None:
-        arrivals = _stamped(batch.withColumn("day", instant_day(time)), batch_id)
-        stored_headers.overwrite_partitions(arrivals.where(is_header).select(*_HEADER, "day", "batch_id"))
-        stored_lines.overwrite_partitions(arrivals.where(~is_header).select(*_LINE, "day", "batch_id"))
-
-        in_reach = on_dates("day", dates_in(batch, days_in_reach))
-        near_headers, near_lines = stored_headers.read().where(in_reach), stored_lines.read().where(in_reach)
-        is_new = F.col("batch_id") == batch_id
+        if is_repeat(tickets, batch_id):
+            return
+        if not is_repeat(arrivals, batch_id):
+            arrivals.replace_partitions(_stamped(batch.withColumn("day", date_of(seconds)), batch_id), batch_id)
+        stored, is_new = arrivals.read(), F.col("batch_id") == batch_id
+        near = stored.where(on_dates("day", dates_in(stored.where(is_new), days_in_reach)))
+        near_headers, near_lines = near.where("side = 'header'"), near.where("side = 'line'")
         from_new_lines = ticket_lines(near_headers, near_lines.where(is_new), fresh_seconds)
         from_new_headers = ticket_lines(near_headers.where(is_new), near_lines.where(~is_new), fresh_seconds)
-        tickets.overwrite_partitions(_stamped(from_new_lines.union(from_new_headers), batch_id))
+        tickets.replace_partitions(_stamped(from_new_lines.union(from_new_headers), batch_id), batch_id)
 
     tickets.declare(_stamped(ticket_lines(headers, lines, fresh_seconds), 0).schema)
     return for_each_batch(headers.unionByName(lines, allowMissingColumns=True), tickets, join_batch, interval)

@@ -5,14 +5,11 @@ jobs instead merge each batch into the date partitions that it touches. No order
 accumulates in executor memory, and a batch costs the same however long the history has grown.
 """
 
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import date
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tillflow.sources.storage import OwnFolders
 from tillflow.sources.warehouse import Table
 
 
@@ -25,39 +22,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def dates_in(rows: DataFrame, column: Column | str) -> set[date | None]:
-    """The distinct values of a date column: at most one per partition of the table they are meant for."""
-    return {row[0] for row in rows.select(column).distinct().collect()}
-
-
-def on_dates(column: str, dates: Collection[date | None]) -> Column:
-    """A filter of literals, so that partitions are pruned before any file is listed."""
-    listed = F.col(column).isin(sorted(day for day in dates if day))
-    return listed | F.col(column).isNull() if None in dates else listed
-
-
-class StagedMerge:
-    """Rewrites partitions from their own rows, exactly once per batch.
-
-    A merge adds to what is stored, so repeating it would count a batch twice, and a crash in the middle of
-    an overwrite could lose a partition. The merged rows are therefore staged under the batch's id first.
-    A batch that comes again finds its stage complete and only repeats the copy.
-    """
-
-    def __init__(self, table: Table):
-        self._table = table
-        self._stages = OwnFolders(keep=1)
-
-    def apply(self, batch_id: int, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Store and return `merge(changes)`, which must hold all rows of the partitions that it touches."""
-        table = self._table
-        stage = table.folder / "staged" / str(batch_id)
-        if not (stage / "complete").exists():
-            self._stages.create(stage)
-            with cached(changes):
-                merge(changes).write.parquet((stage / "rows").path, mode="overwrite")
-            (stage / "complete").touch()
-        merged = table.spark.read.schema(table.read().schema).parquet((stage / "rows").path)
-        table.overwrite_partitions(merged)
-        self._stages.remove_old()
-        return merged
+def is_repeat(table: Table, batch_id: int) -> bool:
+    """Whether a batch comes again after it was merged. Merging it a second time would count it twice."""
+    if not table.has_batch(batch_id):
+        return False
+    table.repoint_last_patch()
+    return True

@@ -15,7 +15,7 @@ from tillflow.operators.trends import dated
 from tillflow.schemas import RECORD_POSITION, event_fields
 from tillflow.sources.warehouse import Table
 from tillflow.streaming.merging import cached
-from tillflow.streaming.sinks import for_each_batch, upsert_stream
+from tillflow.streaming.sinks import for_each_result, upsert_stream
 
 
 def track_dashboard(
@@ -28,7 +28,7 @@ def track_dashboard(
         with cached(totals):
             table.replace(panels(totals, menu))
 
-    return for_each_batch(mode_totals(orders, menu), table, replace_snapshot, interval, "complete")
+    return for_each_result(mode_totals(orders, menu), table, replace_snapshot, "complete", interval)
 
 
 def track_table_status(records: DataFrame, table: Table, interval: str | None = None) -> StreamingQuery:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillflow.operators.expectations import RuleCounts
+from tillflow.sources.storage import Folder
 from tillflow.sources.warehouse import Table
 
 log = logging.getLogger(__name__)
@@ -20,24 +21,44 @@ log = logging.getLogger(__name__)
 # Spark remembers a query's last 100 batches; looking this often reads every one of them in time.
 _POLL_SECONDS = 2
 
+_STATE_PARTITIONS = 8
+
+BatchWriter = Callable[[DataFrame, int], None]
+
 
 def append_stream(rows: DataFrame, table: Table, interval: str | None = None) -> StreamingQuery:
     """Append a stream to a table through Spark's file sink, whose log makes each batch atomic."""
-    table.require_stream_writable()
+    if table.has_files() and not table.has_sink_log():
+        raise ValueError(f"{table.name} is written by batch jobs; the sink's log would hide their files")
     table.declare(rows.schema)
-    writer = _writer(table.clustered(rows), table, interval)
+    # The progress must match the sink's log, so a rebuilt version of the table starts with its own.
+    writer = _writer(table.clustered(rows), table.name, table.version, interval)
     return writer.start(table.data.path, table.format, partitionBy=list(table.spec.partition_by))
 
 
 def for_each_batch(
-    rows: DataFrame,
-    table: Table,
-    write: Callable[[DataFrame, int], None],
-    interval: str | None = None,
-    output_mode: str = "append",
+    rows: DataFrame, table: Table, write: BatchWriter, interval: str | None = None
 ) -> StreamingQuery:
     """Hand each batch and its id to `write`. After a failure the last batch comes again under the same id."""
-    return _writer(rows, table, interval).outputMode(output_mode).foreachBatch(write).start()
+    return _writer(rows, table.name, table.home, interval).foreachBatch(write).start()
+
+
+def for_each_result(
+    aggregate: DataFrame, table: Table, write: BatchWriter, output_mode: str, interval: str | None = None
+) -> StreamingQuery:
+    """Like `for_each_batch`, for a streaming aggregate that has few keys.
+
+    A stream keeps one state store per shuffle partition and commits them all in every batch, and adaptive
+    execution cannot merge them. So the stream, which copies the session's settings, is started with few.
+    """
+    conf, setting = aggregate.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = conf.get(setting)
+    conf.set(setting, min(int(usual), _STATE_PARTITIONS))
+    try:
+        writer = _writer(aggregate, table.name, table.home, interval)
+        return writer.outputMode(output_mode).foreachBatch(write).start()
+    finally:
+        conf.set(setting, usual)
 
 
 def upsert_stream(
@@ -54,7 +75,7 @@ def upsert_stream(
         table.replace(both.groupBy(*keys).agg(F.min_by(values, "_age").alias("row")).select(*keys, "row.*"))
 
     table.declare(aggregate.schema)
-    return for_each_batch(aggregate, table, upsert, interval, "update")
+    return for_each_result(aggregate, table, upsert, "update", interval)
 
 
 def await_streams(*queries: StreamingQuery) -> dict[str, RuleCounts]:
@@ -82,7 +103,7 @@ def await_streams(*queries: StreamingQuery) -> dict[str, RuleCounts]:
     return dict(totals)
 
 
-def _writer(rows: DataFrame, table: Table, interval: str | None) -> DataStreamWriter:
+def _writer(rows: DataFrame, name: str, folder: Folder, interval: str | None) -> DataStreamWriter:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = rows.writeStream.queryName(table.name).option("checkpointLocation", table.progress.path)
+    writer = rows.writeStream.queryName(name).option("checkpointLocation", (folder / "progress").path)
     return writer.trigger(**trigger)

@@ -15,8 +15,9 @@ from tillflow.operators.gold import order_day, with_units
 from tillflow.operators.parsing import parse_orders, parse_records
 from tillflow.operators.trends import dated
 from tillflow.schemas import event_fields
+from tillflow.sources.pruning import dates_in, on_dates
 from tillflow.sources.warehouse import Table
-from tillflow.streaming.merging import StagedMerge, dates_in, on_dates
+from tillflow.streaming.merging import cached, is_repeat
 from tillflow.streaming.sinks import for_each_batch
 
 
@@ -33,19 +34,18 @@ def track_summary(
     `measures` says how two values of each measure combine; all other columns are the key, in which null
     is a value like any other. `day` gives a summary row's date, and with it its partition.
     """
-    staged = StagedMerge(table)
 
     def changes_of(batch: DataFrame) -> DataFrame:
         return summarise(batch).withColumn("month", F.trunc(day, "month"))
 
-    def merge(changes: DataFrame) -> DataFrame:
-        stored = table.read().where(on_dates("month", dates_in(changes, "month")))
-        keys = [name for name in changes.columns if name not in measures]
-        combined = (combine(name).alias(name) for name, combine in measures.items())
-        return stored.unionByName(changes).groupBy(*keys).agg(*combined)
-
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        staged.apply(batch_id, changes_of(batch), merge)
+        if is_repeat(table, batch_id):
+            return
+        with cached(changes_of(batch)) as changes:
+            stored = table.read().where(on_dates("month", dates_in(changes, "month")))
+            keys = [name for name in changes.columns if name not in measures]
+            combined = (combine(name).alias(name) for name, combine in measures.items())
+            table.replace_partitions(stored.unionByName(changes).groupBy(*keys).agg(*combined), batch_id)
 
     table.declare(changes_of(rows).schema)
     return for_each_batch(rows, table, upsert, interval)

@@ -8,7 +8,7 @@ from tillflow.functions.times import MICROS_PER_SECOND, MINUTE, date_of, instant
 from tillflow.operators.drafts import apply_defaults
 from tillflow.operators.ordering import merge_sessions, time_slots
 from tillflow.sources.warehouse import Table
-from tillflow.streaming.merging import StagedMerge, dates_in
+from tillflow.streaming.merging import is_repeat
 from tillflow.streaming.sinks import for_each_batch
 
 
@@ -26,25 +26,19 @@ def track_till_sessions(
     forms = apply_defaults(headers.where(F.col("till_id").isNotNull())).select(
         "till_id", "submitted_at", F.lit(1).alias("drafts"), F.col("customer_per_order").alias("guests")
     )
-    staged = StagedMerge(table)
 
     def slots_of(batch: DataFrame) -> DataFrame:
         return time_slots(batch, ["till_id"], F.unix_micros("submitted_at"), gap, measures).drop("slot")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         from_day = batch.agg(date_of(F.unix_seconds(F.min("submitted_at")) - gap_seconds)).first()[0]
-        if from_day is None:
+        if from_day is None or is_repeat(table, batch_id):
             return
-
-        def merge(slots: DataFrame) -> DataFrame:
-            stored = _as_spans(table.read().where(F.col("last_day") >= from_day))
-            return _as_sessions(merge_sessions(stored.unionByName(slots), ["till_id"], gap, measures))
-
-        days_before = {day for day in table.partition_dates() if day >= from_day}
-        merged = staged.apply(batch_id, slots_of(batch), merge)
-        if days_before:
-            # A day whose sessions all grew past midnight has no new rows to overwrite its old ones.
-            table.empty_partitions(days_before - dates_in(merged, "last_day"))
+        stored = _as_spans(table.read().where(F.col("last_day") >= from_day))
+        sessions = merge_sessions(stored.unionByName(slots_of(batch)), ["till_id"], gap, measures)
+        # A day whose sessions all grew past midnight has no new rows to replace its old ones.
+        stored_days = [day for day in table.partition_dates() if day >= from_day]
+        table.replace_partitions(_as_sessions(sessions), batch_id, emptied=stored_days)
 
     table.declare(_as_sessions(slots_of(forms)).schema)
     return for_each_batch(forms, table, merge_batch, interval)

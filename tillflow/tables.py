@@ -19,7 +19,7 @@ QUARANTINE_UNREPAIRED = TableSpec("quarantine_unrepaired", "Dropped records that
 QUALITY_LOG = TableSpec("quality_log", "Rows checked and passed per arrival day and rule.", ("month",))
 REJECTED_DRAFTS = TableSpec("rejected_drafts", "Order forms that were not published, with the reason.")
 
-BRONZE_BY_DAY = TableSpec("records_by_day", "Recent records of the order topic, by arrival day.", ("day",))
+BRONZE_BY_DAY = TableSpec(BRONZE.name, "Recent records of the order topic, by arrival day.", ("day",))
 BRONZE_ARCHIVE = TableSpec("records_archive", "Old records of the order topic, by arrival day.", ("day",))
 
 MENU_DIMENSION = TableSpec("menu_items", "Menu items with their list price and gold columns.")
@@ -36,6 +36,12 @@ DELAY_QUANTILES = TableSpec("delay_quantiles", "Median and tail delay from till
 PRICE_ALERTS = TableSpec("price_alerts", "Entries charged at another price than the one in force.")
 TILL_SESSIONS = TableSpec("till_sessions", "Each till's spells of activity, by last day.", ("last_day",))
 
-KITCHEN_TICKETS = TableSpec("kitchen_tickets", "Freshly typed form lines with their table.", ("batch_id",))
-KITCHEN_HEADERS = TableSpec("kitchen_headers", "Form headers that later lines may join.", ("day", "batch_id"))
-KITCHEN_LINES = TableSpec("kitchen_lines", "Form lines that later headers may join.", ("day", "batch_id"))
+KITCHEN_TICKETS = TableSpec(
+    "kitchen_tickets", "Freshly typed form lines with their table.", ("batch_id",), compact=False
+)
+KITCHEN_ARRIVALS = TableSpec(
+    "kitchen_arrivals",
+    "Form headers and form lines, kept for partners that arrive later.",
+    ("side", "day", "batch_id"),
+    compact=False,
+)
