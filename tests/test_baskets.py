@@ -7,7 +7,7 @@ import pytest
 from tests.comparing import bag
 from tests.rows import entry, order, orders_frame
 from tillflow.menu import DEFAULT_MENU, Menu
-from tillflow.operators.baskets import basket_counts, frequent_sets, menu_reach
+from tillflow.operators.baskets import basket_counts, dish_pairs, frequent_sets, menu_reach
 from tillflow.operators.entries import off_menu_items
 from tillflow.operators.gold import widen_orders
 
@@ -42,6 +42,14 @@ def test_reach_picks_by_unreached_baskets_and_breaks_ties_by_menu_order(spark):
     assert list(map(tuple, picks[:3])) == [(1, "Tea", 3, 0.75), (2, "Lassi", 1, 1.0), (3, "Masala Dosa", 0, 1.0)]
 
 
+def test_pairs_of_long_baskets_equal_listing_them_all(spark):
+    dishes = [f"Dish {n:02}" for n in range(60)]
+    baskets = [dishes, dishes, dishes[::-3], dishes[50:], ["Dish 07"]]
+    orders = [order(items=[*map(entry, names * 2), None, entry("Tea", 0)]) for names in baskets]
+    expected = Counter(pair for names in baskets for pair in combinations(sorted(names), 2))
+    assert {row[:2]: row.together for row in dish_pairs(orders_frame(spark, orders)).collect()} == expected
+
+
 def test_off_menu_names_are_matched_in_code_points(spark):
     expected = {"  TEA ": ("Tea", 0), "Tea 🌶": ("Tea", 2), "Idli Va": ("Idli Vada", 2), "Pizza": (None, None)}
     orders = orders_frame(spark, [order(items=[entry(name) for name in [*expected, "Tea", None]])])

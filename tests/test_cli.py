@@ -26,7 +26,9 @@ def test_from_forms_to_the_dashboard_and_through_a_menu_change(spark, run, data_
     assert f"valid_json_parse: {published} passed, 0 dropped" in run("flow", *topic, "--archivable")
     assert run("archive") == "0 days archived\n"
 
-    run("live", "dashboard", "quality_log")
+    run("run", "live_dashboard")
+    run("run", "expectation_metrics")
+    assert f"|{published} " in run("run", "total_revenue")
     assert f"|{published} " in run("sql", "SELECT orders FROM NAMESPACE.dashboard WHERE panel = 'revenue'")
 
     (tmp_path / "menu.json").write_text(json.dumps({"Tea": 12}))
@@ -45,6 +47,14 @@ def test_a_plan_writes_its_whole_result(spark, data_root, tmp_path):
     assert spark.read.parquet(str(tmp_path / "hours")).count() == 168
 
 
+def test_a_plan_takes_its_own_settings_and_no_others(run, data_root, capsys):
+    forecast = ("run", "item_demand_forecast", "--data", data_root / "sf0.001")
+    assert run(*forecast, "--set", "cutoff", "2024-01-08", "--set", "days", 1).count("|2024-01-08|") == 10
+    with pytest.raises(SystemExit):
+        run(*forecast, "--interval", "5 seconds")
+    assert "no setting 'interval'" in capsys.readouterr().err
+
+
 def test_every_plan_is_listed_with_its_purpose(capsys):
     main(["plans"])
     assert len(capsys.readouterr().out.splitlines()) == len(PLANS)

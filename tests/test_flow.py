@@ -122,6 +122,15 @@ def test_a_flow_carries_on_after_gold_is_rebuilt_for_a_new_menu(warehouse, inbox
     assert bag(new.gold.read()) == bag(widen_orders(new.silver.read(), menu, zone))
 
 
+def test_other_prices_or_another_zone_are_never_mixed_into_gold(warehouse, inbox, topic):
+    inbox.deliver("topic_records", [record(order(), 0)])
+    OrderFlow(topic, warehouse).run()
+    with pytest.raises(ValueError, match="changed: Coffee_P$"):
+        OrderFlow(topic, warehouse, DEFAULT_MENU.with_prices({"Coffee": 18})).run()
+    with pytest.raises(ValueError, match="changed: timestamp_standard$"):
+        OrderFlow(topic, warehouse, time_zone="Asia/Kolkata").run()
+
+
 def test_incremental_gold_equals_a_full_refresh_and_one_day_can_be_read_alone(spark, warehouse, inbox):
     gold = warehouse.table(tables.GOLD_BY_DAY)
     for times in ([MONDAY + DAY, None], [MONDAY, MONDAY + DAY, 2**63 - 1], []):

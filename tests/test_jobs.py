@@ -5,8 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import bag
-from tests.rows import MONDAY, frame, instant, order, orders_frame, record, records_frame
-from tests.test_warehouse import in_new_catalog
+from tests.rows import MONDAY, frame, in_new_catalog, instant, order, orders_frame, record, records_frame
 from tillflow import tables
 from tillflow.functions.times import DAY
 from tillflow.jobs.archive import ArchiveMismatch, archive_old_records
@@ -14,16 +13,19 @@ from tillflow.jobs.backfill import backfill_silver
 from tillflow.jobs.publishing import publish_drafts
 from tillflow.menu import DEFAULT_MENU
 from tillflow.operators.drafts import REJECT_REASONS
-from tillflow.operators.parsing import by_arrival_day
+from tillflow.operators.parsing import by_arrival_day, parse_orders
 from tillflow.schemas import RECORD
 from tillflow.sources.datasets import read_drafts
 from tillflow.sources.topics import RecordFiles
 
 
-def test_every_form_is_either_published_or_set_aside(spark, warehouse, awkward_dir, tmp_path):
+def test_every_form_is_either_published_or_set_aside_and_only_once(spark, warehouse, awkward_dir, tmp_path):
     headers, lines = read_drafts(spark, str(awkward_dir))
-    topic, rejected = RecordFiles(str(tmp_path / "topic")), warehouse.table(tables.REJECTED_DRAFTS)
-    publish_drafts(headers, lines, DEFAULT_MENU, topic, rejected)
+    topic = RecordFiles(str(tmp_path / "topic"))
+    sent, rejected = warehouse.table(tables.SENT_DRAFTS), warehouse.table(tables.REJECTED_DRAFTS)
+    for submitted in (headers.where("till_id = 1"), headers, headers):
+        publish_drafts(submitted, lines, DEFAULT_MENU, topic, sent, rejected)
+    assert bag(parse_orders(topic.read(spark)).select("order_id")) == bag(sent.read().select("order_id"))
     assert topic.read(spark).count() + rejected.read().count() == headers.count()
     assert {row.reject_reason for row in rejected.read().collect()} == set(REJECT_REASONS)
 

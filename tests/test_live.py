@@ -1,6 +1,7 @@
 """Live tables must end up the same however their input is cut into batches, delayed or replayed."""
 
 from collections import Counter
+from datetime import date
 from functools import partial
 
 import pytest
@@ -8,8 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_datasets
 from tests.comparing import assert_matches_sql, bag
-from tests.rows import MONDAY, change, header, instant, line, lose_last_commit, order, record
+from tests.rows import MONDAY, change, frame, header, instant, line, lose_last_commit, order, record
 from tillflow import tables
+from tillflow.functions.times import DAY
 from tillflow.menu import DEFAULT_MENU
 from tillflow.operators.parsing import parse_orders
 from tillflow.plans import ingestion_sql, live_sql
@@ -20,6 +22,7 @@ from tillflow.streaming import monitors, prices, summaries
 from tillflow.streaming.duplicates import land_distinct_orders
 from tillflow.streaming.flow import land_silver
 from tillflow.streaming.kitchen import track_kitchen_tickets
+from tillflow.streaming.merging import append_once
 from tillflow.streaming.quarantine import land_quarantine, repair_quarantine
 from tillflow.streaming.sinks import await_streams
 from tillflow.streaming.tills import track_till_sessions
@@ -68,7 +71,7 @@ def check_in_pieces(inbox, warehouse, awkward_dir):
 
 
 def contents(table: Table):
-    return table.read().drop(*table.spec.partition_by)
+    return table.read().drop("batch_id", *table.spec.partition_columns)
 
 
 @pytest.mark.parametrize("spec", RECORD_JOBS, ids=lambda spec: spec.name)
@@ -95,8 +98,8 @@ def test_till_sessions(inbox, check_in_pieces):
 
 
 def test_kitchen_tickets(inbox, warehouse, check_in_pieces):
-    datasets, arrivals = ["draft_orders", "draft_lines"], warehouse.table(tables.KITCHEN_ARRIVALS)
-    start = partial(track_kitchen_tickets, *map(inbox.stream, datasets), arrivals)
+    datasets, waiting = ["draft_orders", "draft_lines"], warehouse.table(tables.KITCHEN_WAITING)
+    start = partial(track_kitchen_tickets, *map(inbox.stream, datasets), waiting)
     check_in_pieces(tables.KITCHEN_TICKETS, datasets, start, live_sql.LIVE_KITCHEN_TICKETS)
 
 
@@ -122,16 +125,38 @@ def test_a_late_form_joins_two_sessions_across_midnight(inbox, warehouse):
     assert bag(table.read().select("drafts", "guests")) == Counter([(3, 6)])
 
 
+def test_a_late_form_extends_a_session_of_several_days_and_rewrites_no_other_day(inbox, warehouse):
+    table = warehouse.table(tables.TILL_SESSIONS)
+
+    def files_after(times: list[int]) -> set[str]:
+        inbox.deliver("draft_orders", [header(seconds, instant(MONDAY + seconds)) for seconds in times])
+        await_streams(track_till_sessions(inbox.stream("draft_orders"), table))
+        return set(table.read().inputFiles())
+
+    nonstop = list(range(7_200, 3 * DAY + 7_200, 1_500))
+    before, after = files_after([*nonstop, 5 * DAY + 7_200]), files_after([7_000, 9 * DAY])
+    assert sorted(row.drafts for row in table.read().collect()) == [1, 1, len(nonstop) + 1]
+    assert [file.split("/")[-2] for file in before & after] == ["last_day=2024-03-09"]
+
+
+def test_a_half_written_batch_is_completed_without_doubles(spark, warehouse):
+    table, day = warehouse.table(tables.KITCHEN_TICKETS), date(2024, 3, 4)
+    for batch_id, numbers in ((0, [1]), (1, [1, None]), (1, [1, 1, None, 2]), (1, [1, 1, None, 2])):
+        rows = frame(spark, [{"n": n, "day": day} for n in numbers], {"n": "int", "day": "date"})
+        append_once(table, rows, batch_id, [day])
+    assert bag(contents(table)) == Counter({(1,): 3, (2,): 1, (None,): 1})
+
+
 @pytest.mark.parametrize("first", ["draft_orders", "draft_lines"])
 def test_a_line_finds_its_header_across_midnight_whichever_comes_first(inbox, warehouse, first):
     rows = {
         "draft_orders": header(1, instant(MONDAY + 1_799)),
         "draft_lines": line(1, "Tea", "2", entered_at=instant(MONDAY - 1)),
     }
-    arrivals, tickets = warehouse.table(tables.KITCHEN_ARRIVALS), warehouse.table(tables.KITCHEN_TICKETS)
+    waiting, tickets = warehouse.table(tables.KITCHEN_WAITING), warehouse.table(tables.KITCHEN_TICKETS)
     for expected, name in enumerate(sorted(rows, key=first.__ne__)):
         inbox.deliver(name, [rows[name]])
-        await_streams(track_kitchen_tickets(*map(inbox.stream, rows), arrivals, tickets))
+        await_streams(track_kitchen_tickets(*map(inbox.stream, rows), waiting, tickets))
         assert tickets.read().count() == expected
 
 

@@ -50,7 +50,6 @@ def test_the_payment_model_beats_the_training_shares(spark, realistic_dir):
     labelled = [row for row in rows if row.payment_mode in modes]
     loss = fmean(-math.log(row[f"p_{row.payment_mode.lower()}"]) for row in labelled)
     baseline = fmean(-math.log(trained[row.payment_mode] / sum(trained.values())) for row in labelled)
-    print("RATIO payment", loss / baseline)
     assert loss <= 0.95 * baseline
 
 
@@ -62,7 +61,6 @@ def test_the_party_model_beats_the_training_mean(spark, realistic_dir):
     labelled = [row for row in rows if row.customer_per_order in range(1, 11)]
     error = fmean((row.predicted_party - row.customer_per_order) ** 2 for row in labelled)
     baseline = fmean((usual - row.customer_per_order) ** 2 for row in labelled)
-    print("RATIO party", math.sqrt(error / baseline))
     assert math.sqrt(error) <= 0.85 * math.sqrt(baseline)
 
 
@@ -90,7 +88,6 @@ def test_the_forecast_beats_the_mean_of_four_weeks(spark, realistic_dir):
     assert sorted(row[:3] for row in rows) == sorted((*key, sold[key]) for key in horizon)
     means = {name: fmean(sold[name, CUTOFF - timedelta(n)] for n in range(1, 29)) for name in DEFAULT_MENU.names}
     error = sum(abs(row.forecast_units - row.actual_units) for row in rows)
-    print("RATIO forecast", error, sum(abs(means[row.name] - row.actual_units) for row in rows))
     assert error < sum(abs(means[row.name] - row.actual_units) for row in rows)
 
 
@@ -122,7 +119,6 @@ def test_add_ons_beat_suggesting_the_most_popular_item(spark, realistic_dir):
         hits += row.hits
         baseline_hits += cases[max(outside, key=popularity.get)]
     assert not hidden
-    print("RATIO addon", hits / baseline_hits)
     assert hits >= 1.5 * baseline_hits
 
 
@@ -140,7 +136,6 @@ def test_clusters_are_converged_and_much_tighter_than_one_centre(spark, realisti
     assert sizes == np.bincount(nearest).tolist() == sorted(sizes, reverse=True)
     assert {row.all_orders for row in rows.values()} == {len(mixes)}
     assert all(np.abs(mixes[nearest == n].mean(axis=0) - centres[n]).max() <= 0.02 for n in range(4))
-    print("RATIO kmeans", distances.min(axis=1).sum() / ((mixes - mixes.mean(axis=0)) ** 2).sum())
     assert distances.min(axis=1).sum() <= 0.8 * ((mixes - mixes.mean(axis=0)) ** 2).sum()
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.comparing import bag
 from tests.rows import MONDAY, change, frame, instant, order, orders_frame
-from tillflow.operators.copies import repeat_rows, resent_orders
+from tillflow.operators.copies import resent_orders
+from tillflow.operators.multisets import repeat_rows
 from tillflow.operators.order_values import exact_percentiles, revenue_deciles
 from tillflow.operators.ordering import merge_sessions, time_slots, with_preceding
 from tillflow.operators.prices import with_due_price

@@ -1,10 +1,12 @@
 """Every plan whose result SQL can state is compared with that SQL, run by DuckDB on the same files."""
 
 from importlib import import_module
+from inspect import signature
 
 import pytest
 
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, bag
+from tests.rows import in_new_catalog
 from tillflow.cli import PLANS
 from tillflow.plans import forms, forms_sql, gold
 
@@ -18,6 +20,12 @@ def test_plan_matches_sql(spark, data_dir, name):
     assert_matches_sql(PLANS[name](spark, str(data_dir)), sql_for(name), data_dir)
 
 
+@pytest.mark.parametrize("name", [name for name in PLANS if "warehouse" in signature(PLANS[name]).parameters])
+def test_a_second_run_on_the_same_warehouse_changes_nothing(spark, awkward_dir, warehouse, name):
+    first = bag(PLANS[name](spark, str(awkward_dir), warehouse))
+    assert first and bag(PLANS[name](spark, str(awkward_dir), in_new_catalog(warehouse))) == first
+
+
 def test_published_orders_match_sql_and_have_six_digit_ids(spark, data_dir):
     published = forms.order_publishing(spark, str(data_dir))
     assert_matches_sql(published.drop("order_id"), forms_sql.PUBLISHED_ORDER_CONTENTS, data_dir)

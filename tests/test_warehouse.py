@@ -5,18 +5,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.comparing import bag
-from tests.rows import frame, local_path, order
+from tests.rows import frame, in_new_catalog, local_path, order
 from tillflow.sources.storage import Folder, Versions, scratch_folder
 from tillflow.sources.warehouse import TableSpec, Warehouse
 from tillflow.streaming.sinks import append_stream, await_streams
 
 PLAIN = TableSpec("plain", "It's a test.")
-BY_DAY = TableSpec("by_day", "By day.", ("day",))
-
-
-def in_new_catalog(warehouse: Warehouse) -> Warehouse:
-    """The same folder as a new session without a persistent catalog finds it."""
-    return Warehouse(warehouse.spark, warehouse.root.path, f"{warehouse.namespace}_again")
+BY_DAY = TableSpec("by_day", "By day.", "day")
 
 
 def daily(spark, *rows):
@@ -94,6 +89,17 @@ def test_other_columns_are_refused_without_a_rebuild(spark, warehouse):
             catalog.table(PLAIN).append(spark.range(1).withColumn("more", F.lit(1)))
 
 
+def test_a_table_of_the_same_name_that_lies_elsewhere_is_left_alone(spark, warehouse, tmp_path):
+    spark.range(2).write.saveAsTable(f"{warehouse.namespace}.managed")
+    warehouse.table(PLAIN).replace(spark.range(3))
+    other_folder = Warehouse(spark, str(tmp_path), warehouse.namespace)
+    for owner, spec in ((warehouse, TableSpec("managed")), (other_folder, PLAIN)):
+        with pytest.raises(ValueError, match="another namespace"):
+            owner.table(spec).replace(spark.range(9))
+    assert spark.read.table(f"{warehouse.namespace}.managed").count() == 2
+    assert warehouse.table(PLAIN).read().count() == 3
+
+
 def test_streams_and_batch_jobs_cannot_write_the_same_table(warehouse, inbox):
     inbox.deliver("order_events", [order()])
     streamed, batched = warehouse.table(PLAIN), warehouse.table(TableSpec("batched"))

@@ -1,13 +1,14 @@
-"""The command line: run the flow, its live tables and upkeep on a lasting warehouse, or any single plan."""
+"""The command line: run the order flow and its upkeep on a lasting warehouse, or any single plan."""
 
 import argparse
 import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from functools import partial
+from datetime import date
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import tables
@@ -16,13 +17,11 @@ from tillflow.jobs.publishing import publish_drafts
 from tillflow.menu import DEFAULT_MENU, Menu
 from tillflow.plans import audits, baskets, forms, gold, ingestion, learning, live, sales, topic
 from tillflow.session import build_session
-from tillflow.sources.datasets import read_drafts
+from tillflow.sources.datasets import Datasets, dataset_path, read_drafts, read_menu
+from tillflow.sources.storage import Folder
 from tillflow.sources.topics import KafkaTopic, MutualTls, RecordFiles, Topic
 from tillflow.sources.warehouse import DEFAULT_NAMESPACE, Warehouse
-from tillflow.streaming import monitors, summaries
 from tillflow.streaming.flow import OrderFlow, rebuild_streamed_gold
-from tillflow.streaming.quarantine import land_quarantine
-from tillflow.streaming.sinks import await_streams
 
 PLANS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
@@ -31,6 +30,9 @@ PLANS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
+# How a plan's setting is read from the command line, by its annotation.
+_SETTING_READERS = {int: int, float: float, str: str, str | None: str, date: date.fromisoformat}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
@@ -43,7 +45,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tillflow").setLevel(logging.INFO)
     try:
         options.run(build_session(options.local), options)
-    except (FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"tillflow: {error}\n")
 
 
@@ -55,15 +57,11 @@ def _run_flow(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run_publish(spark: SparkSession, options: argparse.Namespace) -> None:
-    rejected = _warehouse(spark, options).table(tables.REJECTED_DRAFTS)
-    publish_drafts(*read_drafts(spark, options.data), _menu(options), _topic(options), rejected)
-
-
-def _run_live(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = _warehouse(spark, options)
-    records = warehouse.table(tables.BRONZE).stream()
-    chosen = {spec: job for spec, job in _live_jobs(_menu(options)).items() if spec.name in options.tables}
-    await_streams(*(job(records, warehouse.table(spec), interval=options.interval) for spec, job in chosen.items()))
+    data = _datasets(spark, options, warehouse)
+    sent, rejected = warehouse.table(tables.SENT_DRAFTS), warehouse.table(tables.REJECTED_DRAFTS)
+    publish_drafts(*read_drafts(spark, data), read_menu(spark, data), _topic(options), sent, rejected)
+    print(f"{sent.read().count()} forms sent and {rejected.read().count()} rejected so far")
 
 
 def _run_rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -84,21 +82,28 @@ def _run_sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run_plan(spark: SparkSession, options: argparse.Namespace) -> None:
-    _deliver(PLANS[options.plan](spark, options.data), options)
+    plan = PLANS[options.plan]
+    parameters = inspect.signature(plan).parameters
+    warehouse = _warehouse(spark, options) if options.warehouse else None
+    offered = {"warehouse": warehouse, "menu": _menu(options) if options.menu else None}
+    settings = {name: value for name, value in offered.items() if value is not None and name in parameters}
+    texts = dict(options.set) | ({"interval": options.interval} if options.interval else {})
+    for name, text in texts.items():
+        if name not in parameters or parameters[name].annotation not in _SETTING_READERS:
+            raise ValueError(f"{options.plan} has no setting {name!r}")
+        settings[name] = _SETTING_READERS[parameters[name].annotation](text)
+    _deliver(plan(spark, _datasets(spark, options, warehouse), **settings), options)
+
+
+def _datasets(spark: SparkSession, options: argparse.Namespace, warehouse: Warehouse | None) -> Datasets:
+    """The data folder's datasets. The warehouse's layers and the default menu fill in for those it lacks."""
 
+    def lacks(name: str) -> bool:
+        return not options.data or not Folder(spark, dataset_path(options.data, name)).exists()
 
-def _live_jobs(menu: Menu) -> dict:
-    """The tables that can be kept current from bronze alone, each with the job that does it."""
-    return {
-        tables.DASHBOARD: partial(monitors.track_dashboard, menu=menu),
-        tables.TABLE_STATUS: monitors.track_table_status,
-        tables.DELAY_QUANTILES: monitors.track_delay_quantiles,
-        tables.REVENUE_PER_MINUTE: summaries.track_revenue_per_minute,
-        tables.TRENDING_ITEMS: partial(summaries.track_trending_items, menu=menu),
-        tables.DAILY_SUMMARY: summaries.track_daily_summary,
-        tables.QUALITY_LOG: summaries.track_quality,
-        tables.QUARANTINE: land_quarantine,
-    }
+    layers = {"topic_records": tables.BRONZE, "order_events": tables.SILVER} if warehouse else {}
+    stored = {name: warehouse.table(spec) for name, spec in layers.items() if lacks(name)}
+    return Datasets(options.data, stored, _menu(options) if options.menu or lacks("menu") else None)
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
@@ -131,46 +136,42 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, run: Callable, purpose: str, *option_groups: Callable) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=purpose, description=purpose)
         subparser.set_defaults(run=run)
+        subparser.add_argument(
+            "--warehouse", required=run is not _run_plan, metavar="DIR", help="folder of tables and progress"
+        )
+        subparser.add_argument("--namespace", default=DEFAULT_NAMESPACE)
         for add_options in option_groups:
             add_options(subparser)
         return subparser
 
-    flow = command("flow", _run_flow, "ingest the topic into bronze, silver and gold", _warehouse_options)
-    for add_options in (_topic_options, _menu_options, _zone_options, _stream_options):
-        add_options(flow)
+    purpose = "ingest the topic into bronze, silver and gold"
+    flow = command("flow", _run_flow, purpose, _topic_options, _menu_options, _zone_options, _stream_options)
     flow.add_argument("--archivable", action="store_true", help="store bronze by arrival day")
 
-    purpose = "validate order forms and send the accepted ones"
-    command("publish", _run_publish, purpose, _data_options, _warehouse_options, _topic_options, _menu_options)
-
-    purpose = "keep live tables current from bronze"
-    keep_live = command("live", _run_live, purpose, _warehouse_options, _menu_options, _stream_options)
-    keep_live.add_argument("tables", nargs="+", choices=[spec.name for spec in _live_jobs(DEFAULT_MENU)])
+    purpose = "validate new order forms and send the accepted ones"
+    publish = command("publish", _run_publish, purpose, _topic_options, _menu_options)
+    publish.add_argument("--data", required=True, metavar="DIR", help="folder that holds the forms")
 
     purpose = "rebuild a stopped flow's gold under a new menu or time zone"
-    command("rebuild-gold", _run_rebuild, purpose, _warehouse_options, _menu_options, _zone_options)
+    command("rebuild-gold", _run_rebuild, purpose, _menu_options, _zone_options)
 
-    archive = command("archive", _run_archive, "move old days out of an archivable bronze", _warehouse_options)
+    archive = command("archive", _run_archive, "move old days out of a stopped flow's archivable bronze")
     archive.add_argument("--keep-days", type=int, default=30)
 
-    sql = command("sql", _run_sql, "query the warehouse's tables", _warehouse_options, _output_options)
+    sql = command("sql", _run_sql, "query the warehouse's tables", _output_options)
     sql.add_argument("statement")
 
-    run = command("run", _run_plan, "run one plan on a data folder", _data_options, _output_options)
+    purpose = "run one plan on a data folder or on the warehouse's bronze and silver"
+    run = command("run", _run_plan, purpose, _menu_options, _stream_options, _output_options)
     run.add_argument("plan", choices=PLANS, metavar="PLAN")
+    run.add_argument("--data", metavar="DIR", help="folder of input datasets")
+    run.add_argument(
+        "--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="a setting of the plan"
+    )
     commands.add_parser("plans", help="list the plans")
     return parser
 
 
-def _data_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--data", required=True, metavar="DIR", help="folder of input datasets")
-
-
-def _warehouse_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--warehouse", required=True, metavar="DIR", help="folder of tables and progress")
-    parser.add_argument("--namespace", default=DEFAULT_NAMESPACE)
-
-
 def _topic_options(parser: argparse.ArgumentParser) -> None:
     transport = parser.add_mutually_exclusive_group(required=True)
     transport.add_argument("--servers", metavar="HOST:PORT", help="Kafka bootstrap servers")
@@ -191,7 +192,7 @@ def _zone_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _stream_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--interval", help="keep running, such as every '10 seconds'; default: drain and stop")
+    parser.add_argument("--interval", help="keep running, such as every '10 seconds'; else drain and stop")
 
 
 def _output_options(parser: argparse.ArgumentParser) -> None:

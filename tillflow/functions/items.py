@@ -8,15 +8,32 @@ from pyspark.sql import functions as F
 from tillflow.menu import Menu, MenuItem
 
 
-def summed_quantity(items: Column, name: Column) -> Column:
-    """The summed quantity of the exactly named entries; null if one is null or the running sum overflows."""
-    own_entries = F.filter(items, lambda entry: entry["name"] == name)
-    return F.aggregate(own_entries["quantity"], F.lit(0), F.try_add)
+def quantity_columns(items: Column, menu: Menu) -> list[Column]:
+    """One `<Item>_Q` column per menu item: the summed quantity of its exactly named entries.
+
+    It is 0 if there is no such entry, if one has a null quantity, or if the running sum overflows.
+
+    Array lambdas are interpreted and cost several times as much as compiled code. Nearly every order names
+    each dish once, and then a compiled lookup finds the quantity; only the other orders are folded.
+    """
+    names, quantities = items["name"], items["quantity"]
+    names_each_once = F.array_size(F.array_distinct(names)) == F.array_size(names)
+
+    def units(name: str) -> Column:
+        looked_up = F.get(quantities, F.array_position(names, name).cast("int") - 1)
+        own_entries = F.filter(items, lambda entry: entry["name"] == name)
+        folded = F.aggregate(own_entries["quantity"], F.lit(0), F.try_add)
+        return F.zeroifnull(F.when(names_each_once, looked_up).otherwise(folded))
+
+    return [units(item.name).alias(item.quantity_column) for item in menu]
 
 
 def price_columns(menu: Menu) -> list[Column]:
     """One constant `<Item>_P` column per menu item: its list price, whatever the order was charged."""
-    return [F.lit(item.price).alias(item.price_column) for item in menu]
+    return [
+        F.lit(item.price).alias(item.price_column, metadata={"comment": f"List price: {item.price}"})
+        for item in menu
+    ]
 
 
 def line_amount(quantity: Column, price: Column) -> Column:

@@ -57,6 +57,12 @@ def instant_day(instant: Column) -> Column:
     return date_of(F.unix_seconds(instant))
 
 
+def days_around(instant: Column, seconds: int) -> Column:
+    """A generator of the UTC dates that lie within this many seconds of an instant."""
+    at = F.unix_seconds(instant)
+    return F.explode(F.sequence(date_of(at - seconds), date_of(at + seconds)))
+
+
 def event_time(instant: Column | None = None) -> Column:
     """An instant, by default the current one, in whole epoch seconds rounded down."""
     return F.unix_seconds(F.current_timestamp() if instant is None else instant)

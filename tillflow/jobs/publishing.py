@@ -21,14 +21,21 @@ def publish_drafts(
     lines: DataFrame,
     menu: Menu,
     topic: Topic,
+    sent: Table,
     rejected: Table,
     rules: FormRules = DEFAULT_RULES,
 ) -> None:
-    """Judge all forms, append the rejected ones to a table with their reason, and send the others.
+    """Judge the forms that are in neither table yet, set the rejected ones aside and send the others.
 
     The verdicts are stored before anything is sent, so each form goes exactly one way and a failure
-    during validation publishes nothing. Forms that are passed in again are sent again.
+    during validation publishes nothing. Forms enter `sent` last: a run that fails while sending loses
+    no order, but the next one sends some again, under the same order ids.
     """
+    for decided in (sent, rejected):
+        if decided.has_files():
+            headers = headers.join(decided.read(), "draft_id", "left_anti")
     judged = materialize(judge_drafts(headers, lines, menu, rules))
     rejected.append(rejected_drafts(judged))
-    publish_orders(assemble_orders(judged), topic)
+    orders = assemble_orders(judged, keep=["draft_id"])
+    publish_orders(orders, topic)
+    sent.append(orders.select("draft_id", "order_id"))

@@ -21,7 +21,7 @@ def refresh_gold(
     The settings apply to every order, however old: a new list price rewrites its `_P` column throughout.
     """
     observation = Observation()
-    wide = widen_orders(silver, menu, time_zone, with_day="day" in gold.spec.partition_by)
+    wide = widen_orders(silver, menu, time_zone, with_day=gold.spec.partition_by == "day")
     gold.replace(expect_or_drop(wide, VALID_ORDER_ID, observation))
     counts = RuleCounts(**observation.get)
     log.info("%s: %d passed, %d dropped", VALID_ORDER_ID.name, counts.passed, counts.dropped)

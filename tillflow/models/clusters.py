@@ -31,8 +31,10 @@ def cluster_baskets(gold: DataFrame, menu: Menu, clusters: int, seed: int = 0) -
     """
     stored = materialize(order_mixes(gold, menu))
     mixes = stored.where(F.col("mix").isNotNull()).withColumn("features", array_to_vector("mix"))
-    if mixes.isEmpty():
-        centres, assigned = [[0.0] * len(menu)], mixes.withColumn("prediction", F.lit(0))
+    # MLlib's k-means needs at least two different points.
+    centres = [row.mix for row in mixes.select("mix").distinct().take(2)] or [[0.0] * len(menu)]
+    if len(centres) == 1:
+        assigned = mixes.withColumn("prediction", F.lit(0))
     else:
         fitted = KMeans(k=clusters, weightCol="orders", seed=seed, maxIter=200, tol=1e-5).fit(mixes)
         centres, assigned = [centre.tolist() for centre in fitted.clusterCenters()], fitted.transform(mixes)

@@ -4,6 +4,8 @@ Guests repeat themselves, so each calculation first reduces the orders to distin
 Whatever multiplies rows after that works on those baskets and not on the orders.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,15 +20,15 @@ _ITEMS_PER_PASS = 10
 _SKETCH_BITS = 14
 
 
-def basket_counts(gold: DataFrame, menu: Menu) -> DataFrame:
+def basket_counts(gold: DataFrame, menu: Menu, by: Sequence[str] = ()) -> DataFrame:
     """Each non-empty `basket`, the menu items with positive units in menu order, with its `orders`.
 
-    The counts are stored, since all their users read them more than once.
+    The counts, overall or per group, are stored, since all their users read them more than once.
     """
     holds = [(item.units > 0).alias(item.quantity_column) for item in menu]
     basket = F.array_compact(F.array(*(F.when(item.units, item.name) for item in menu)))
-    counts = gold.groupBy(*holds).agg(F.count("*").alias("orders"))
-    return materialize(counts.select(basket.alias("basket"), "orders")).where(F.size("basket") > 0)
+    counts = gold.groupBy(*by, *holds).agg(F.count("*").alias("orders"))
+    return materialize(counts.select(*by, basket.alias("basket"), "orders")).where(F.size("basket") > 0)
 
 
 def set_label(names: Column | str) -> Column:
@@ -51,15 +53,21 @@ def top_baskets(gold: DataFrame, menu: Menu, by: str, places: int) -> DataFrame:
 
 
 def dish_pairs(orders: DataFrame) -> DataFrame:
-    """Every two dishes, on the menu or not, that share an order, with counts and lift."""
+    """Every two dishes, on the menu or not, that share an order, with counts and lift.
+
+    No task lists all pairs of a basket. Each dish is shuffled with the dishes that sort after it, which
+    spreads a long basket over many tasks and merges baskets that end alike, and is paired only then.
+    """
     ordered = F.filter("items", lambda entry: (entry["quantity"] > 0) & entry["name"].isNotNull())
     basket = F.sort_array(F.array_distinct(ordered["name"])).alias("basket")
     baskets = materialize(orders.groupBy(basket).count()).where(F.size("basket") > 0)
     members = baskets.select("*", F.posexplode("basket").alias("index", "name_a"))
     dishes = members.groupBy("name_a").agg(F.sum("count").alias("orders_a"))
-    later_members = F.slice("basket", F.col("index") + 2, F.size("basket"))
+    later_members = F.slice("basket", F.col("index") + 2, F.size("basket")).alias("later")
     pairs = (
-        members.withColumn("name_b", F.explode(later_members))
+        members.groupBy("name_a", later_members)
+        .agg(F.sum("count").alias("count"))
+        .withColumn("name_b", F.explode("later"))
         .groupBy("name_a", "name_b")
         .agg(F.sum("count").alias("together"))
     )

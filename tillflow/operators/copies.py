@@ -4,34 +4,23 @@ An order has no key, so two rows are the same order only if all seven fields are
 Copies are counted on the map side; however many there are, one row per task reaches the shuffle.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.aggregates import total
 from tillflow.functions.times import floor_div
 from tillflow.operators.gold import order_day
 from tillflow.operators.joins import join_null_safe
+from tillflow.operators.multisets import count_copies, except_all
 from tillflow.operators.ordering import number_sessions, time_slots
 from tillflow.operators.trends import dated
 from tillflow.schemas import EVENT
 from tillflow.sources.storage import materialize
 
-# The most copies of one row that a task generates in one go.
-_COPIES_PER_CHUNK = 100_000
-
 # The columns that look-alike orders share.
 _LOOKS = ("hash", "content")
 
 
-def count_copies(stored: DataFrame, replayed: DataFrame) -> DataFrame:
-    """Each distinct event with how often it is `stored` and how often `replayed`."""
-    is_stored = F.col("is_stored")
-    both = stored.select(*EVENT, F.lit(True).alias("is_stored")).union(replayed.select(*EVENT, F.lit(False)))
-    return both.groupBy(*EVENT).agg(
-        F.count_if(is_stored).alias("stored"), F.count_if(~is_stored).alias("replayed")
-    )
-
-
 def missing_orders(stored: DataFrame, replayed: DataFrame) -> DataFrame:
     """The copies by which the replay exceeds the stored orders. The replay is read twice.
 
@@ -39,34 +28,18 @@ def missing_orders(stored: DataFrame, replayed: DataFrame) -> DataFrame:
     There are under three million possible days, which bounds the broadcast.
     """
     replayed_days = F.broadcast(replayed.select(order_day()).distinct())
-    comparable = join_null_safe(stored.select("*", order_day()), replayed_days, ["day"], "left_semi")
-    counts = count_copies(comparable, replayed)
-    return repeat_rows(counts, F.col("replayed") - F.col("stored")).select(*EVENT)
-
-
-def repeat_rows(rows: DataFrame, times: Column, chunk: int = _COPIES_PER_CHUNK) -> DataFrame:
-    """Repeat each row `times` times, if that is positive. Large counts are shared out among tasks."""
-    counted = rows.withColumn("_times", times)
-    remaining = F.col("_times") - F.col("_done")
-    chunks = (
-        counted.where(F.col("_times") > chunk)
-        .withColumn("_done", F.explode(F.sequence(F.lit(0), F.col("_times") - 1, F.lit(chunk))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_done")
-        .select(*rows.columns, F.least(remaining, F.lit(chunk)).alias("_times"))
-    )
-    pieces = counted.where(F.col("_times").between(1, chunk)).unionByName(chunks)
-    copy = F.explode(F.array_repeat(F.lit(True), F.col("_times").cast("int")))
-    return pieces.withColumn("_copy", copy).select(*rows.columns)
+    comparable = join_null_safe(stored.select(*EVENT, order_day()), replayed_days, ["day"], "left_semi")
+    return except_all(replayed.select(*EVENT), comparable)
 
 
 def reconcile_by_day(stored: DataFrame, on_topic: DataFrame) -> DataFrame:
     """Per UTC day: copies on both sides, only stored and only on the topic, and the latter's revenue."""
-    matched = F.least("stored", "replayed")
-    only_topic = F.col("replayed") - matched
-    by_day = count_copies(stored, on_topic).groupBy(order_day())
+    matched = F.least("left_copies", "right_copies")
+    only_topic = F.col("right_copies") - matched
+    by_day = count_copies(stored.select(*EVENT), on_topic).groupBy(order_day())
     return by_day.agg(
         F.sum(matched).alias("matched"),
-        F.sum(F.col("stored") - matched).alias("only_stored"),
+        F.sum(F.col("left_copies") - matched).alias("only_stored"),
         F.sum(only_topic).alias("only_topic"),
         total(only_topic * F.col("amount")).alias("missing_revenue"),
     )

@@ -5,6 +5,8 @@ fixed-width row per form before they meet the headers, so a form with a huge num
 on the map side and never gathered in one place.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -134,9 +136,10 @@ def judge_drafts(
     )
 
 
-def assemble_orders(judged: DataFrame) -> DataFrame:
-    """The accepted forms as events."""
+def assemble_orders(judged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The accepted forms as events, after the `keep` columns."""
     return judged.where(F.col("reject_reason").isNull()).select(
+        *keep,
         order_number(F.col("draft_id")).alias("order_id"),
         "table_id",
         "customer_per_order",

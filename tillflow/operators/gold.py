@@ -5,7 +5,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.items import menu_lookup, price_columns, summed_quantity
+from tillflow.functions.items import menu_lookup, price_columns, quantity_columns
 from tillflow.functions.times import event_day, time_text
 from tillflow.menu import DEFAULT_MENU, Menu
 
@@ -18,34 +18,20 @@ def widen_orders(
     """One gold row per order: its header, a `_Q` and a `_P` column per menu item, amount and time as text.
 
     `with_day` adds the order's UTC `day`, null if it is undated, by which gold can be stored and grouped.
+
+    The prices and the zone are also column comments. A stored table refuses rows whose comments differ
+    from its own, so a flow that restarts with other settings cannot mix them into the old gold.
     """
-    item_columns = chain.from_iterable(zip((item.units for item in menu), price_columns(menu)))
-    time = time_text(F.col("timestamp"), time_zone).alias("timestamp_standard")
+    item_columns = chain.from_iterable(zip(quantity_columns(F.col("items"), menu), price_columns(menu)))
+    comment = {"comment": f"Event time in {time_zone}"}
+    time = time_text(F.col("timestamp"), time_zone).alias("timestamp_standard", metadata=comment)
     day = [order_day()] if with_day else []
-    return with_units(orders, menu).select(*_HEADER, *item_columns, "amount", time, *day)
+    return orders.select(*_HEADER, *item_columns, "amount", time, *day)
 
 
 def with_units(orders: DataFrame, menu: Menu) -> DataFrame:
-    """Add one `<Item>_Q` column per menu item: the summed quantity of its exactly named entries.
-
-    It is 0 if there is no such entry, if one has a null quantity, or if the running sum overflows.
-
-    Array lambdas are interpreted and cost several times as much as compiled code. But in nearly every
-    order each entry is a different menu item, and then a compiled lookup by position finds its quantity.
-    Only the remaining orders are folded.
-    """
-    positions = [F.array_position("items.name", item.name).cast("int") for item in menu]
-    items_found = F.array_size(F.array_remove(F.array(*positions), 0))
-    looked_up = F.array(*(F.get("items.quantity", position - 1) for position in positions))
-    to_fold = F.when(items_found < F.array_size("items.name"), F.col("items"))
-    folded = F.transform(F.lit(menu.names), lambda name: summed_quantity(F.col("_to_fold"), name))
-    units = (F.zeroifnull(F.get("_units", n)).alias(item.quantity_column) for n, item in enumerate(menu))
-    return (
-        orders.withColumns({"_units": looked_up, "_to_fold": to_fold})
-        .withColumn("_units", F.when(F.col("_to_fold").isNull(), F.col("_units")).otherwise(folded))
-        .select("*", *units)
-        .drop("_units", "_to_fold")
-    )
+    """Add gold's `_Q` columns to rows that have `items`."""
+    return orders.select("*", *quantity_columns(F.col("items"), menu))
 
 
 def order_day() -> Column:

@@ -126,7 +126,8 @@ def frequent_order_ids(records: DataFrame, min_share: float, shards: int = 64) -
         F.count("*").alias("orders"),
         F.call_function("approx_top_k_accumulate", F.col("order_id"), counters).alias("sketch"),
     )
-    merged = sketches.agg(
+    # Grouped, so that a topic without orders gives no row and not a sketch of nothing.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.sum("orders").alias("all_orders"),
         F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
     )

@@ -1,8 +1,9 @@
-"""Ready-made queries. Each takes `(spark, data_dir)` and returns a DataFrame.
+"""Ready-made queries. Each takes `(spark, data)`, where `data` is a data folder, and returns a DataFrame.
 
-A plan reads the input datasets in `data_dir`, applies the restaurant's settings and wires operators and
-jobs together. One that stores tables uses a new warehouse in the shared checkpoint folder, drains its
-streams and returns a read of what it stored.
+A plan reads the input datasets, applies the restaurant's settings and wires operators and jobs together.
+One that stores tables returns a read of what it stored. Given a `warehouse` it carries on from the tables
+and progress there; without one it starts from nothing, in the shared checkpoint folder. One that streams
+drains its input and stops, unless it is given a trigger `interval`.
 
 Beside each module, `<module>_sql` states the same results in DuckDB's SQL, for the tests to compare with.
 """

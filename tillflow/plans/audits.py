@@ -6,52 +6,52 @@ from tillflow.operators import audits, copies, entries
 from tillflow.operators.gold import order_day
 from tillflow.operators.order_values import stratified_sample
 from tillflow.operators.prices import audit_prices
-from tillflow.sources.datasets import read_menu, read_orders, read_price_changes
+from tillflow.sources.datasets import Data, read_menu, read_orders, read_price_changes
 
 
-def event_domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_domain_violations(spark: SparkSession, data: Data) -> DataFrame:
     """Every stored order and form rule that it breaks."""
-    return audits.domain_violations(read_orders(spark, data_dir), read_menu(spark, data_dir))
+    return audits.domain_violations(read_orders(spark, data), read_menu(spark, data))
 
 
-def event_amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_amount_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
     """The stored orders that are empty, or whose amount differs from the total of their own entries."""
-    return audits.amount_mismatches(read_orders(spark, data_dir))
+    return audits.amount_mismatches(read_orders(spark, data))
 
 
-def silver_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_column_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Nulls, distinct values and ranges of every field of the stored orders, nested ones too."""
-    return audits.profile_orders(read_orders(spark, data_dir))
+    return audits.profile_orders(read_orders(spark, data))
 
 
-def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_bridge(spark: SparkSession, data: Data) -> DataFrame:
     """Why each day's stated revenue differs from gold's quantities times list prices."""
-    return entries.revenue_bridge(read_orders(spark, data_dir), read_menu(spark, data_dir))
+    return entries.revenue_bridge(read_orders(spark, data), read_menu(spark, data))
 
 
-def off_menu_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def off_menu_items(spark: SparkSession, data: Data) -> DataFrame:
     """The item names that get no gold column, with their sales and the menu item they probably mean."""
-    return entries.off_menu_items(read_orders(spark, data_dir), read_menu(spark, data_dir))
+    return entries.off_menu_items(read_orders(spark, data), read_menu(spark, data))
 
 
-def charged_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def charged_price_audit(spark: SparkSession, data: Data) -> DataFrame:
     """The prices that tills charged against those in force at the time, per dish and day."""
-    return audit_prices(read_orders(spark, data_dir), read_price_changes(spark, data_dir))
+    return audit_prices(read_orders(spark, data), read_price_changes(spark, data))
 
 
-def order_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_id_collisions(spark: SparkSession, data: Data) -> DataFrame:
     """Shared order ids, telling different orders that drew the same id from copies of one order."""
-    return copies.shared_order_ids(read_orders(spark, data_dir))
+    return copies.shared_order_ids(read_orders(spark, data))
 
 
-def resent_orders(spark: SparkSession, data_dir: str, within_seconds: int = 120) -> DataFrame:
+def resent_orders(spark: SparkSession, data: Data, within_seconds: int = 120) -> DataFrame:
     """Orders probably sent again under a new id, and the revenue that they may count twice."""
-    return copies.resent_orders(read_orders(spark, data_dir), within_seconds)
+    return copies.resent_orders(read_orders(spark, data), within_seconds)
 
 
-def audit_sample(spark: SparkSession, data_dir: str, size: int = 5, seed: int = 0) -> DataFrame:
+def audit_sample(spark: SparkSession, data: Data, size: int = 5, seed: int = 0) -> DataFrame:
     """A repeatable random sample of orders for each day and payment mode, to check against receipts."""
     strata, receipt = ["day", "payment_mode"], ["order_id", "timestamp", "table_id", "amount"]
-    orders = read_orders(spark, data_dir).select(order_day(), "payment_mode", *receipt)
+    orders = read_orders(spark, data).select(order_day(), "payment_mode", *receipt)
     sample = stratified_sample(orders, strata, size, seed)
     return sample.select(*strata, "draw_no", "stratum_orders", *receipt)

@@ -8,54 +8,54 @@ from tillflow.operators import baskets
 from tillflow.operators.gold import widen_orders
 from tillflow.operators.trends import dated
 from tillflow.rules import DEFAULT_RULES
-from tillflow.sources.datasets import read_menu, read_orders
-from tillflow.sources.warehouse import Warehouse
+from tillflow.sources.datasets import Data, read_menu, read_orders
+from tillflow.sources.warehouse import Warehouse, or_scratch
 
 
-def item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_pairs(spark: SparkSession, data: Data) -> DataFrame:
     """Which dishes, on the menu or not, are ordered together more often than chance suggests."""
-    return baskets.dish_pairs(read_orders(spark, data_dir))
+    return baskets.dish_pairs(read_orders(spark, data))
 
 
-def top_baskets(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+def top_baskets(spark: SparkSession, data: Data, places: int = 10) -> DataFrame:
     """The most common complete orders for each party size, as candidates for set meals."""
-    menu = read_menu(spark, data_dir)
-    gold = widen_orders(read_orders(spark, data_dir), menu)
+    menu = read_menu(spark, data)
+    gold = widen_orders(read_orders(spark, data), menu)
     seated = gold.where(F.col("customer_per_order").between(*DEFAULT_RULES.party_range))
     parties = seated.withColumnRenamed("customer_per_order", "party_size")
     return baskets.top_baskets(parties, menu, "party_size", places)
 
 
-def frequent_item_sets(spark: SparkSession, data_dir: str, min_percent: float = 1) -> DataFrame:
+def frequent_item_sets(spark: SparkSession, data: Data, min_percent: float = 1) -> DataFrame:
     """All combinations of menu items, of any size, that often appear in one order."""
     label, size = baskets.set_label("items").alias("item_set"), F.size("items").alias("set_size")
-    return _frequent_sets(spark, data_dir, min_percent).select(label, size, "orders", "support")
+    return _frequent_sets(spark, data, min_percent).select(label, size, "orders", "support")
 
 
 def combo_rules(
-    spark: SparkSession, data_dir: str, min_percent: float = 1, min_confidence: float = 0.5
+    spark: SparkSession, data: Data, min_percent: float = 1, min_confidence: float = 0.5
 ) -> DataFrame:
     """Rules of the form 'who orders these also orders that', for combo offers."""
-    return baskets.association_rules(_frequent_sets(spark, data_dir, min_percent), min_confidence)
+    return baskets.association_rules(_frequent_sets(spark, data, min_percent), min_confidence)
 
 
-def menu_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def menu_reach(spark: SparkSession, data: Data) -> DataFrame:
     """The menu ordered so that each next item appeals to the most orders not yet reached."""
-    menu = read_menu(spark, data_dir)
-    gold = widen_orders(read_orders(spark, data_dir), menu)
+    menu = read_menu(spark, data)
+    gold = widen_orders(read_orders(spark, data), menu)
     return baskets.menu_reach(baskets.basket_counts(gold, menu), menu)
 
 
-def approx_distinct_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_baskets(spark: SparkSession, data: Data, warehouse: Warehouse | None = None) -> DataFrame:
     """How many different baskets are ordered per day, per month and overall, from stored daily sketches."""
-    menu = read_menu(spark, data_dir)
-    gold = widen_orders(dated(read_orders(spark, data_dir)), menu, with_day=True)
-    sketches = Warehouse.scratch(spark).table(tables.BASKET_SKETCHES)
+    menu = read_menu(spark, data)
+    gold = widen_orders(dated(read_orders(spark, data)), menu, with_day=True)
+    sketches = or_scratch(spark, warehouse).table(tables.BASKET_SKETCHES)
     sketches.replace(baskets.daily_basket_sketches(gold, menu))
     return baskets.distinct_basket_estimates(sketches.read())
 
 
-def _frequent_sets(spark: SparkSession, data_dir: str, min_percent: float) -> DataFrame:
-    menu = read_menu(spark, data_dir)
-    gold = widen_orders(read_orders(spark, data_dir), menu)
+def _frequent_sets(spark: SparkSession, data: Data, min_percent: float) -> DataFrame:
+    menu = read_menu(spark, data)
+    gold = widen_orders(read_orders(spark, data), menu)
     return baskets.frequent_sets(baskets.basket_counts(gold, menu), menu, min_percent)

@@ -11,66 +11,66 @@ from tillflow.operators import drafts
 from tillflow.operators.dashboard import daily_sales
 from tillflow.operators.parsing import parse_records
 from tillflow.schemas import EVENT, SENT_EVENT
-from tillflow.sources.datasets import read_drafts, read_menu, read_orders
+from tillflow.sources.datasets import Data, read_drafts, read_menu, read_orders
 from tillflow.sources.storage import scratch_folder
 from tillflow.sources.topics import RecordFiles
-from tillflow.sources.warehouse import Warehouse
+from tillflow.sources.warehouse import Warehouse, or_scratch
 from tillflow.streaming.flow import OrderFlow
 
 
-def draft_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+def draft_defaults(spark: SparkSession, data: Data) -> DataFrame:
     """Form headers completed with defaults and an event time, and how much each form left unset."""
-    return drafts.completed_headers(*read_drafts(spark, data_dir))
+    return drafts.completed_headers(*read_drafts(spark, data))
 
 
-def draft_line_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
+def draft_line_pricing(spark: SparkSession, data: Data) -> DataFrame:
     """All ordered lines at menu prices; unknown items and lines without a header stay visible."""
-    return drafts.priced_order_lines(*read_drafts(spark, data_dir), read_menu(spark, data_dir))
+    return drafts.priced_order_lines(*read_drafts(spark, data), read_menu(spark, data))
 
 
-def draft_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def draft_totals(spark: SparkSession, data: Data) -> DataFrame:
     """The lenient total that each form displays, and the number of lines it skips."""
-    return drafts.displayed_totals(*read_drafts(spark, data_dir), read_menu(spark, data_dir))
+    return drafts.displayed_totals(*read_drafts(spark, data), read_menu(spark, data))
 
 
-def draft_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def draft_validation(spark: SparkSession, data: Data) -> DataFrame:
     """Each form's reason for rejection, if any, and flags for party sizes and quantities out of range."""
-    return _judged(spark, data_dir).select("draft_id", "reject_reason", "party_flag", "quantity_flag")
+    return _judged(spark, data).select("draft_id", "reject_reason", "party_flag", "quantity_flag")
 
 
-def till_rejection_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def till_rejection_rates(spark: SparkSession, data: Data) -> DataFrame:
     """Which tills submit forms that get rejected, by day and reason."""
-    return drafts.rejection_rates(_judged(spark, data_dir))
+    return drafts.rejection_rates(_judged(spark, data))
 
 
-def order_publishing(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_publishing(spark: SparkSession, data: Data, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish each accepted form as a JSON record, set the others aside, and read the events back."""
-    topic = _publish_forms(Warehouse.scratch(spark), data_dir, read_menu(spark, data_dir))
+    topic = _publish_forms(or_scratch(spark, warehouse), data, read_menu(spark, data))
     return parse_records(topic.read(spark), SENT_EVENT)
 
 
-def drafts_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def drafts_to_dashboard(spark: SparkSession, data: Data, warehouse: Warehouse | None = None) -> DataFrame:
     """The whole system: publish the forms, ingest them through all three layers and report daily sales."""
-    warehouse, menu = Warehouse.scratch(spark), read_menu(spark, data_dir)
-    flow = OrderFlow(_publish_forms(warehouse, data_dir, menu), warehouse, menu)
+    warehouse, menu = or_scratch(spark, warehouse), read_menu(spark, data)
+    flow = OrderFlow(_publish_forms(warehouse, data, menu), warehouse, menu)
     flow.run()
     return daily_sales(flow.gold.read().withColumn("day", F.col("timestamp_standard").try_cast("date")), menu)
 
 
-def event_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_replay(spark: SparkSession, data: Data, topic_folder: str | None = None) -> DataFrame:
     """Publish the stored orders again for another consumer, and read each back beside its `payload`."""
-    topic = RecordFiles(scratch_folder(spark, "topic").path)
-    publish_orders(read_orders(spark, data_dir), topic)
+    topic = RecordFiles(topic_folder or scratch_folder(spark, "topic").path)
+    publish_orders(read_orders(spark, data), topic)
     records = topic.read(spark).withColumn("payload", payload_text(F.col("record_value")))
     return parse_records(records, keep=["payload"]).select(*EVENT, "payload")
 
 
-def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return drafts.judge_drafts(*read_drafts(spark, data_dir), read_menu(spark, data_dir))
+def _judged(spark: SparkSession, data: Data) -> DataFrame:
+    return drafts.judge_drafts(*read_drafts(spark, data), read_menu(spark, data))
 
 
-def _publish_forms(warehouse: Warehouse, data_dir: str, menu: Menu) -> RecordFiles:
-    topic = RecordFiles(scratch_folder(warehouse.spark, "topic").path)
-    headers, lines = read_drafts(warehouse.spark, data_dir)
-    publish_drafts(headers, lines, menu, topic, warehouse.table(tables.REJECTED_DRAFTS))
+def _publish_forms(warehouse: Warehouse, data: Data, menu: Menu) -> RecordFiles:
+    topic = RecordFiles((warehouse.root / "order-topic").path)
+    sent, rejected = warehouse.table(tables.SENT_DRAFTS), warehouse.table(tables.REJECTED_DRAFTS)
+    publish_drafts(*read_drafts(warehouse.spark, data), menu, topic, sent, rejected)
     return topic

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import tables
 from tillflow.jobs import refresh
-from tillflow.menu import DEFAULT_MENU
+from tillflow.menu import DEFAULT_MENU, Menu
 from tillflow.operators.entries import order_lines
 from tillflow.operators.gold import describe_menu
 from tillflow.rules import LOCAL_TIME_ZONE
-from tillflow.sources.datasets import read_menu, read_orders, stream_dataset
-from tillflow.sources.warehouse import Table, Warehouse
+from tillflow.sources.datasets import Data, read_menu, read_orders, stream_dataset
+from tillflow.sources.warehouse import Warehouse, or_scratch
 from tillflow.streaming.flow import land_gold
 from tillflow.streaming.sinks import await_streams
 
@@ -17,45 +17,65 @@ from tillflow.streaming.sinks import await_streams
 REVISED_MENU = DEFAULT_MENU.with_prices({"Coffee": 18, "Millet Upma": 45})
 
 
-def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_refresh(
+    spark: SparkSession,
+    data: Data,
+    warehouse: Warehouse | None = None,
+    menu: Menu = DEFAULT_MENU,
+    time_zone: str = "UTC",
+) -> DataFrame:
     """Rebuild gold in full: one flat row per stored order, with a quantity and a price per menu item."""
-    return _publish_gold(spark, data_dir).read()
+    gold = or_scratch(spark, warehouse).table(tables.GOLD)
+    refresh.refresh_gold(read_orders(spark, data), gold, menu, time_zone)
+    return gold.read()
 
 
-def order_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish gold and verify it in SQL: time, payment mode, amount and two quantities, newest first."""
-    return refresh.order_feed(_publish_gold(spark, data_dir))
+def order_feed(spark: SparkSession, data: Data, warehouse: Warehouse | None = None) -> DataFrame:
+    """Verify gold in SQL, publishing it first if need be: all orders with two quantities, newest first."""
+    gold = or_scratch(spark, warehouse).table(tables.GOLD)
+    if not gold.exists():
+        refresh.refresh_gold(read_orders(spark, data), gold)
+    return refresh.order_feed(gold)
 
 
-def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_incremental_refresh(
+    spark: SparkSession,
+    data: Data,
+    warehouse: Warehouse | None = None,
+    interval: str | None = None,
+    menu: Menu = DEFAULT_MENU,
+    time_zone: str = "UTC",
+) -> DataFrame:
     """Keep gold, stored by day, current by adding only the silver rows that it has not seen."""
-    gold = Warehouse.scratch(spark).table(tables.GOLD_BY_DAY)
-    await_streams(land_gold(stream_dataset(spark, data_dir, "order_events"), gold))
+    gold = or_scratch(spark, warehouse).table(tables.GOLD_BY_DAY)
+    await_streams(land_gold(stream_dataset(spark, data, "order_events"), gold, interval, menu, time_zone))
     return gold.read()
 
 
-def gold_menu_change_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish gold, then rebuild it under the same name with a revised menu and in local time."""
-    gold = _publish_gold(spark, data_dir)
-    refresh.refresh_gold(read_orders(spark, data_dir), gold, REVISED_MENU, LOCAL_TIME_ZONE)
+def gold_menu_change_rebuild(
+    spark: SparkSession,
+    data: Data,
+    warehouse: Warehouse | None = None,
+    menu: Menu = REVISED_MENU,
+    time_zone: str = LOCAL_TIME_ZONE,
+) -> DataFrame:
+    """Publish gold if need be, then rebuild it under the same name with a revised menu and in local time."""
+    gold, silver = or_scratch(spark, warehouse).table(tables.GOLD), read_orders(spark, data)
+    if not gold.exists():
+        refresh.refresh_gold(silver, gold)
+    refresh.refresh_gold(silver, gold, menu, time_zone)
     return gold.read()
 
 
-def menu_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def menu_dimension(spark: SparkSession, data: Data, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish the menu as a dimension that maps each item to its list price and its two gold columns."""
-    dimension = Warehouse.scratch(spark).table(tables.MENU_DIMENSION)
-    dimension.replace(describe_menu(spark, read_menu(spark, data_dir)))
+    dimension = or_scratch(spark, warehouse).table(tables.MENU_DIMENSION)
+    dimension.replace(describe_menu(spark, read_menu(spark, data)))
     return dimension.read()
 
 
-def order_line_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_line_facts(spark: SparkSession, data: Data, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish one row per order entry, with the charged price and the dishes that gold has no column for."""
-    lines = Warehouse.scratch(spark).table(tables.ORDER_LINES)
-    lines.replace(order_lines(read_orders(spark, data_dir), read_menu(spark, data_dir)))
+    lines = or_scratch(spark, warehouse).table(tables.ORDER_LINES)
+    lines.replace(order_lines(read_orders(spark, data), read_menu(spark, data)))
     return lines.read()
-
-
-def _publish_gold(spark: SparkSession, data_dir: str) -> Table:
-    gold = Warehouse.scratch(spark).table(tables.GOLD)
-    refresh.refresh_gold(read_orders(spark, data_dir), gold)
-    return gold

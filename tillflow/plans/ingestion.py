@@ -6,88 +6,116 @@ from pyspark.sql import functions as F
 from tillflow import tables
 from tillflow.jobs.archive import archive_old_records, manifest
 from tillflow.jobs.backfill import backfill_silver
+from tillflow.menu import DEFAULT_MENU, Menu
 from tillflow.operators.parsing import by_arrival_day
 from tillflow.schemas import EXTENDED_EVENT, RECORD_POSITION
-from tillflow.sources.datasets import dataset_path, read_orders, read_records, stream_records
+from tillflow.sources.datasets import Data, dataset_path, read_orders, read_records, stream_records
 from tillflow.sources.topics import RecordFiles, Topic
-from tillflow.sources.warehouse import Warehouse
+from tillflow.sources.warehouse import Warehouse, or_scratch
 from tillflow.streaming.flow import OrderFlow, land_bronze, land_silver
 from tillflow.streaming.quarantine import land_quarantine, repair_quarantine
 from tillflow.streaming.sinks import await_streams
 from tillflow.streaming.summaries import track_quality
 
 
-def order_flow_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drain the order topic through bronze and silver, and return the gold table that the dashboard reads."""
-    flow = OrderFlow(_order_topic(data_dir), Warehouse.scratch(spark))
-    flow.run()
+def order_flow_end_to_end(
+    spark: SparkSession,
+    data: Data,
+    warehouse: Warehouse | None = None,
+    interval: str | None = None,
+    topic: Topic | None = None,
+    menu: Menu = DEFAULT_MENU,
+    time_zone: str = "UTC",
+) -> DataFrame:
+    """Take the order topic through bronze and silver, and return the gold table that the dashboard reads."""
+    flow = OrderFlow(topic or _record_files(data), or_scratch(spark, warehouse), menu, time_zone)
+    flow.run(interval)
     return flow.gold.read()
 
 
-def bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_landing(
+    spark: SparkSession,
+    data: Data,
+    warehouse: Warehouse | None = None,
+    interval: str | None = None,
+    topic: Topic | None = None,
+) -> DataFrame:
     """Land every record of the order topic, unparsed, so that anything downstream can be replayed."""
-    bronze = Warehouse.scratch(spark).table(tables.BRONZE)
-    await_streams(land_bronze(_order_topic(data_dir).stream(spark), bronze))
+    records = (topic or _record_files(data)).stream(spark)
+    bronze = or_scratch(spark, warehouse).table(tables.BRONZE)
+    await_streams(land_bronze(records, bronze, interval))
     return bronze.read()
 
 
-def silver_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_parsing(
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None, interval: str | None = None
+) -> DataFrame:
     """Parse stored bronze records into typed, nested orders, dropping those without an order id."""
-    silver = Warehouse.scratch(spark).table(tables.SILVER)
-    await_streams(land_silver(stream_records(spark, data_dir), silver))
+    silver = or_scratch(spark, warehouse).table(tables.SILVER)
+    await_streams(land_silver(stream_records(spark, data), silver, interval))
     return silver.read()
 
 
-def silver_replay_new_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_replay_new_fields(
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None, interval: str | None = None
+) -> DataFrame:
     """Replay bronze into a new silver table that also has the tip, channel and note of newer tills."""
-    silver = Warehouse.scratch(spark).table(tables.SILVER_EXTENDED)
-    records = stream_records(spark, data_dir)
-    await_streams(land_silver(records, silver, fields=EXTENDED_EVENT, keep=RECORD_POSITION))
+    silver = or_scratch(spark, warehouse).table(tables.SILVER_EXTENDED)
+    records = stream_records(spark, data)
+    await_streams(land_silver(records, silver, interval, fields=EXTENDED_EVENT, keep=RECORD_POSITION))
     return silver.read()
 
 
-def silver_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_backfill_merge(spark: SparkSession, data: Data, warehouse: Warehouse | None = None) -> DataFrame:
     """Merge a replay of the topic into a stored copy of silver; `origin` tells stored from added rows."""
-    silver = Warehouse.scratch(spark).table(tables.SILVER_BACKFILLED)
-    silver.append(read_orders(spark, data_dir).withColumn("origin", F.lit("stored")))
-    backfill_silver(read_records(spark, data_dir), silver)
+    silver = or_scratch(spark, warehouse).table(tables.SILVER_BACKFILLED)
+    if not silver.exists():
+        silver.replace(read_orders(spark, data).withColumn("origin", F.lit("stored")))
+    backfill_silver(read_records(spark, data), silver)
     return silver.read()
 
 
-def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def expectation_metrics(
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None, interval: str | None = None
+) -> DataFrame:
     """How many records passed and failed each of the flow's two quality rules, per arrival day."""
-    quality_log = Warehouse.scratch(spark).table(tables.QUALITY_LOG)
-    await_streams(track_quality(stream_records(spark, data_dir), quality_log))
+    quality_log = or_scratch(spark, warehouse).table(tables.QUALITY_LOG)
+    await_streams(track_quality(stream_records(spark, data), quality_log, interval))
     failed = F.col("checked") - F.col("passed")
     failures = {"failed": failed, "fail_rate": F.try_divide(failed, "checked")}
     return quality_log.read().drop("month").withColumns(failures)
 
 
-def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_quarantine(
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None, interval: str | None = None
+) -> DataFrame:
     """Send each record to silver or to the quarantine, and return the quarantine with its reasons."""
-    warehouse, records = Warehouse.scratch(spark), stream_records(spark, data_dir)
-    quarantine = warehouse.table(tables.QUARANTINE)
-    await_streams(land_silver(records, warehouse.table(tables.SILVER)), land_quarantine(records, quarantine))
+    warehouse, records = or_scratch(spark, warehouse), stream_records(spark, data)
+    silver, quarantine = warehouse.table(tables.SILVER), warehouse.table(tables.QUARANTINE)
+    await_streams(land_silver(records, silver, interval), land_quarantine(records, quarantine, interval))
     return quarantine.read()
 
 
-def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_repair(spark: SparkSession, data: Data, warehouse: Warehouse | None = None) -> DataFrame:
     """Recover the orders whose payload was dropped only for being wrapped or for a misformatted id."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = or_scratch(spark, warehouse)
     quarantine, recovered = warehouse.table(tables.QUARANTINE), warehouse.table(tables.SILVER_RECOVERED)
-    await_streams(land_quarantine(stream_records(spark, data_dir), quarantine))
+    await_streams(land_quarantine(stream_records(spark, data), quarantine))
     await_streams(*repair_quarantine(quarantine, recovered, warehouse.table(tables.QUARANTINE_UNREPAIRED)))
     return recovered.read()
 
 
-def bronze_archive(spark: SparkSession, data_dir: str, keep_days: int = 30) -> DataFrame:
+def bronze_archive(
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None, keep_days: int = 30
+) -> DataFrame:
     """Move the old days of a stored copy of bronze into the archive, and list what each store then holds."""
-    warehouse = Warehouse.scratch(spark)
+    warehouse = or_scratch(spark, warehouse)
     bronze, archive = warehouse.table(tables.BRONZE_BY_DAY), warehouse.table(tables.BRONZE_ARCHIVE)
-    bronze.append(by_arrival_day(read_records(spark, data_dir)))
+    if not bronze.exists():
+        bronze.replace(by_arrival_day(read_records(spark, data)))
     archive_old_records(bronze, archive, keep_days)
     return manifest(bronze, archive)
 
 
-def _order_topic(data_dir: str) -> Topic:
-    return RecordFiles(dataset_path(data_dir, "topic_records"))
+def _record_files(data: Data) -> Topic:
+    return RecordFiles(dataset_path(data, "topic_records"))

@@ -14,62 +14,60 @@ from tillflow.models.party import PartyModel
 from tillflow.models.payment import PaymentModel
 from tillflow.models.unusual import UnusualOrderModel
 from tillflow.operators.baskets import basket_counts
-from tillflow.operators.gold import widen_orders
+from tillflow.operators.gold import widen_orders, with_units
 from tillflow.rules import DEFAULT_RULES, LOCAL_TIME_ZONE
-from tillflow.sources.datasets import read_menu, read_orders, read_price_changes
+from tillflow.sources.datasets import Data, read_menu, read_orders, read_price_changes
 
 # The first UTC day that is held out from training.
 CUTOFF = date(2024, 2, 26)
 
 
-def payment_mode_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def payment_mode_model(spark: SparkSession, data: Data, cutoff: date = CUTOFF) -> DataFrame:
     """The probability of each payment mode, for new orders and those with an unusable mode."""
-    orders = read_orders(spark, data_dir)
+    orders = read_orders(spark, data)
     trains = is_before(cutoff) & F.col("payment_mode").isin(*DEFAULT_RULES.payment_modes).eqNullSafe(True)
     scored = PaymentModel.fit(orders.where(trains), LOCAL_TIME_ZONE).predict(orders.where(~trains))
     return scored.select("order_id", "timestamp", "amount", "payment_mode", "p_cash", "p_card", "p_upi")
 
 
-def party_size_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def party_size_model(spark: SparkSession, data: Data, cutoff: date = CUTOFF) -> DataFrame:
     """The likely number of guests, for new orders and those with a missing or impossible party size."""
-    orders = read_orders(spark, data_dir)
+    orders = read_orders(spark, data)
     trains = is_before(cutoff) & party_size(F.col("customer_per_order")).isNotNull()
     scored = PartyModel.fit(orders.where(trains), LOCAL_TIME_ZONE).predict(orders.where(~trains))
     return scored.select("order_id", "timestamp", "table_id", "customer_per_order", "predicted_party")
 
 
-def item_demand_forecast(
-    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, days: int = 14
-) -> DataFrame:
+def item_demand_forecast(spark: SparkSession, data: Data, cutoff: date = CUTOFF, days: int = 14) -> DataFrame:
     """Each menu item's daily units from the cutoff on, as forecast for purchasing and as really sold."""
-    menu = read_menu(spark, data_dir)
-    gold = widen_orders(read_orders(spark, data_dir), menu, with_day=True)
+    menu = read_menu(spark, data)
+    gold = widen_orders(read_orders(spark, data), menu, with_day=True)
     return forecast_demand(gold, menu, cutoff, days)
 
 
-def add_on_recommendations(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def add_on_recommendations(spark: SparkSession, data: Data, cutoff: date = CUTOFF) -> DataFrame:
     """The item to suggest for each partly entered order, and how often it is right on held-out orders."""
-    orders, menu = read_orders(spark, data_dir), read_menu(spark, data_dir)
-    history = basket_counts(widen_orders(orders.where(is_before(cutoff)), menu), menu)
-    held_out = basket_counts(widen_orders(orders.where(~is_before(cutoff)), menu), menu)
-    return evaluate_add_ons(history, held_out, menu)
+    orders, menu = read_orders(spark, data), read_menu(spark, data)
+    marked = with_units(orders, menu).withColumn("is_history", is_before(cutoff))
+    baskets, is_history = basket_counts(marked, menu, by=["is_history"]), F.col("is_history")
+    return evaluate_add_ons(baskets.where(is_history), baskets.where(~is_history), menu)
 
 
-def basket_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
+def basket_clusters(spark: SparkSession, data: Data, clusters: int = 4) -> DataFrame:
     """Typical kinds of order, each described by its mix of menu items."""
-    menu = read_menu(spark, data_dir)
-    return cluster_baskets(widen_orders(read_orders(spark, data_dir), menu), menu, clusters)
+    menu = read_menu(spark, data)
+    return cluster_baskets(widen_orders(read_orders(spark, data), menu), menu, clusters)
 
 
-def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_elasticity(spark: SparkSession, data: Data) -> DataFrame:
     """How strongly the demand for each menu item responds to its price."""
-    menu = read_menu(spark, data_dir)
-    gold = widen_orders(read_orders(spark, data_dir), menu, with_day=True)
-    return price_elasticities(gold, menu, read_price_changes(spark, data_dir))
+    menu = read_menu(spark, data)
+    gold = widen_orders(read_orders(spark, data), menu, with_day=True)
+    return price_elasticities(gold, menu, read_price_changes(spark, data))
 
 
-def unusual_order_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def unusual_order_scores(spark: SparkSession, data: Data) -> DataFrame:
     """Every order scored by how unusual its items, amount, party and time are, with the main reason."""
-    orders = read_orders(spark, data_dir)
-    model = UnusualOrderModel.fit(orders, read_menu(spark, data_dir), LOCAL_TIME_ZONE)
+    orders = read_orders(spark, data)
+    model = UnusualOrderModel.fit(orders, read_menu(spark, data), LOCAL_TIME_ZONE)
     return model.score(orders).drop("items")

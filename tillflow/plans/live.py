@@ -1,11 +1,11 @@
-"""Live tables. Each plan drains its input stream and returns the table as it then stands."""
+"""Live tables. Each plan returns its table as it stands when the stream ends."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import tables
 from tillflow.operators.parsing import parse_orders
-from tillflow.sources.datasets import read_menu, read_price_changes, stream_dataset, stream_records
-from tillflow.sources.warehouse import Table, Warehouse
+from tillflow.sources.datasets import Data, read_menu, read_price_changes, stream_dataset, stream_records
+from tillflow.sources.warehouse import Table, Warehouse, or_scratch
 from tillflow.streaming import monitors, prices, summaries
 from tillflow.streaming.duplicates import land_distinct_orders
 from tillflow.streaming.kitchen import track_kitchen_tickets
@@ -13,87 +13,108 @@ from tillflow.streaming.sinks import await_streams
 from tillflow.streaming.tills import track_till_sessions
 
 
-def live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_dashboard(
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None, interval: str | None = None
+) -> DataFrame:
     """The dashboard's revenue, popular items and payment split, kept current while orders stream in."""
-    table, menu = Warehouse.scratch(spark).table(tables.DASHBOARD), read_menu(spark, data_dir)
-    await_streams(monitors.track_dashboard(stream_records(spark, data_dir), table, menu))
+    table, menu = or_scratch(spark, warehouse).table(tables.DASHBOARD), read_menu(spark, data)
+    await_streams(monitors.track_dashboard(stream_records(spark, data), table, menu, interval))
     return _contents(table)
 
 
-def live_table_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_table_status(
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None, interval: str | None = None
+) -> DataFrame:
     """Each table's most recent order for a floor display, whatever order the records arrive in."""
-    table = Warehouse.scratch(spark).table(tables.TABLE_STATUS)
-    await_streams(monitors.track_table_status(stream_records(spark, data_dir), table))
+    table = or_scratch(spark, warehouse).table(tables.TABLE_STATUS)
+    await_streams(monitors.track_table_status(stream_records(spark, data), table, interval))
     return _contents(table)
 
 
-def approx_live_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_live_delay_quantiles(
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None, interval: str | None = None
+) -> DataFrame:
     """The median and tail delay from till to topic per day, without keeping every delay."""
-    table = Warehouse.scratch(spark).table(tables.DELAY_QUANTILES)
-    await_streams(monitors.track_delay_quantiles(stream_records(spark, data_dir), table))
+    table = or_scratch(spark, warehouse).table(tables.DELAY_QUANTILES)
+    await_streams(monitors.track_delay_quantiles(stream_records(spark, data), table, interval))
     return _contents(table)
 
 
-def live_revenue_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_revenue_per_minute(
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None, interval: str | None = None
+) -> DataFrame:
     """Orders and revenue per minute of event time, for the real-time revenue chart."""
-    table = Warehouse.scratch(spark).table(tables.REVENUE_PER_MINUTE)
-    await_streams(summaries.track_revenue_per_minute(stream_records(spark, data_dir), table))
+    table = or_scratch(spark, warehouse).table(tables.REVENUE_PER_MINUTE)
+    await_streams(summaries.track_revenue_per_minute(stream_records(spark, data), table, interval))
     return _contents(table)
 
 
-def live_trending_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_trending_items(
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None, interval: str | None = None
+) -> DataFrame:
     """Units sold per menu item over an hour that moves every quarter of an hour, for the kitchen."""
-    table, menu = Warehouse.scratch(spark).table(tables.TRENDING_ITEMS), read_menu(spark, data_dir)
-    await_streams(summaries.track_trending_items(stream_records(spark, data_dir), table, menu))
+    table, menu = or_scratch(spark, warehouse).table(tables.TRENDING_ITEMS), read_menu(spark, data)
+    await_streams(summaries.track_trending_items(stream_records(spark, data), table, menu, interval))
     return _contents(table)
 
 
-def live_daily_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_daily_summary_upsert(
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None, interval: str | None = None
+) -> DataFrame:
     """A daily summary by table and payment mode, in which late orders correct past days."""
-    table = Warehouse.scratch(spark).table(tables.DAILY_SUMMARY)
-    await_streams(summaries.track_daily_summary(stream_records(spark, data_dir), table))
+    table = or_scratch(spark, warehouse).table(tables.DAILY_SUMMARY)
+    await_streams(summaries.track_daily_summary(stream_records(spark, data), table, interval))
     return _contents(table)
 
 
-def live_duplicate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_duplicate_removal(
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None, interval: str | None = None
+) -> DataFrame:
     """Silver without second deliveries; different orders that share an id all stay."""
-    table = Warehouse.scratch(spark).table(tables.SILVER_DISTINCT)
-    await_streams(land_distinct_orders(parse_orders(stream_records(spark, data_dir)), table))
+    table = or_scratch(spark, warehouse).table(tables.SILVER_DISTINCT)
+    await_streams(land_distinct_orders(parse_orders(stream_records(spark, data)), table, interval))
     return _contents(table)
 
 
-def live_till_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_till_sessions(
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None, interval: str | None = None
+) -> DataFrame:
     """Each till's spells of activity, followed as order forms stream in."""
-    table = Warehouse.scratch(spark).table(tables.TILL_SESSIONS)
-    await_streams(track_till_sessions(stream_dataset(spark, data_dir, "draft_orders"), table))
+    table = or_scratch(spark, warehouse).table(tables.TILL_SESSIONS)
+    await_streams(track_till_sessions(stream_dataset(spark, data, "draft_orders"), table, interval))
     return _contents(table)
 
 
-def live_kitchen_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_kitchen_tickets(
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None, interval: str | None = None
+) -> DataFrame:
     """Each freshly typed form line with its table, from the two streams of headers and lines."""
-    warehouse = Warehouse.scratch(spark)
-    headers = stream_dataset(spark, data_dir, "draft_orders")
-    lines = stream_dataset(spark, data_dir, "draft_lines")
-    arrivals, tickets = warehouse.table(tables.KITCHEN_ARRIVALS), warehouse.table(tables.KITCHEN_TICKETS)
-    await_streams(track_kitchen_tickets(headers, lines, arrivals, tickets))
-    return _contents(tickets)
+    warehouse = or_scratch(spark, warehouse)
+    headers, lines = stream_dataset(spark, data, "draft_orders"), stream_dataset(spark, data, "draft_lines")
+    waiting, tickets = warehouse.table(tables.KITCHEN_WAITING), warehouse.table(tables.KITCHEN_TICKETS)
+    await_streams(track_kitchen_tickets(headers, lines, waiting, tickets, interval))
+    return _contents(tickets).drop("batch_id")
 
 
-def live_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_price_alerts(
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None, interval: str | None = None
+) -> DataFrame:
     """An alert for each streaming order entry charged at another price than the one in force."""
-    table, changes = Warehouse.scratch(spark).table(tables.PRICE_ALERTS), read_price_changes(spark, data_dir)
-    await_streams(prices.track_price_alerts(stream_records(spark, data_dir), table, changes))
+    table, changes = or_scratch(spark, warehouse).table(tables.PRICE_ALERTS), read_price_changes(spark, data)
+    await_streams(prices.track_price_alerts(stream_records(spark, data), table, changes, interval))
     return _contents(table)
 
 
-def price_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_history_merge(
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None, interval: str | None = None
+) -> DataFrame:
     """The price change log merged into validity periods, despite corrections and changes recorded late."""
-    warehouse, changes = Warehouse.scratch(spark), stream_dataset(spark, data_dir, "price_changes")
+    warehouse, changes = or_scratch(spark, warehouse), stream_dataset(spark, data, "price_changes")
     price_log, history = warehouse.table(tables.PRICE_LOG), warehouse.table(tables.PRICE_HISTORY)
-    await_streams(prices.track_price_history(changes, price_log, history))
+    await_streams(prices.track_price_history(changes, price_log, history, interval))
     return _contents(history)
 
 
 def _contents(table: Table) -> DataFrame:
-    """The stored rows without the columns that only lay out their files."""
-    return table.read().drop(*table.spec.partition_by)
+    """The stored rows without the column that only lays out their files."""
+    return table.read().drop(*table.spec.partition_columns)

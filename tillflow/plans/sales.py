@@ -7,101 +7,101 @@ from tillflow.functions.times import MINUTE
 from tillflow.operators import dashboard, floor, order_values, trends
 from tillflow.operators.gold import order_day, widen_orders
 from tillflow.rules import LOCAL_TIME_ZONE
-from tillflow.sources.datasets import read_menu, read_orders
+from tillflow.sources.datasets import Data, read_menu, read_orders
 
 
-def total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_revenue(spark: SparkSession, data: Data) -> DataFrame:
     """The dashboard's revenue panel: orders, revenue and average order value of all time."""
-    return dashboard.revenue(read_orders(spark, data_dir))
+    return dashboard.revenue(read_orders(spark, data))
 
 
-def revenue_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_day(spark: SparkSession, data: Data) -> DataFrame:
     """Orders, revenue and average order value per day."""
-    return dashboard.revenue(read_orders(spark, data_dir), by=[order_day()])
+    return dashboard.revenue(read_orders(spark, data), by=[order_day()])
 
 
-def item_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_popularity(spark: SparkSession, data: Data) -> DataFrame:
     """The dashboard's popular items panel: all menu items ranked by units sold."""
-    menu = read_menu(spark, data_dir)
-    return dashboard.item_popularity(widen_orders(read_orders(spark, data_dir), menu), menu)
+    menu = read_menu(spark, data)
+    return dashboard.item_popularity(widen_orders(read_orders(spark, data), menu), menu)
 
 
-def best_sellers_by_day(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
+def best_sellers_by_day(spark: SparkSession, data: Data, places: int = 3) -> DataFrame:
     """Each day's best-selling menu items."""
-    menu = read_menu(spark, data_dir)
-    gold = widen_orders(trends.dated(read_orders(spark, data_dir)), menu, with_day=True)
+    menu = read_menu(spark, data)
+    gold = widen_orders(trends.dated(read_orders(spark, data)), menu, with_day=True)
     return dashboard.best_sellers(gold, menu, places, by=["day"])
 
 
-def payment_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_split(spark: SparkSession, data: Data) -> DataFrame:
     """The dashboard's payment panel: orders, revenue and share per payment mode."""
-    return dashboard.payment_split(read_orders(spark, data_dir))
+    return dashboard.payment_split(read_orders(spark, data))
 
 
-def item_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_revenue_share(spark: SparkSession, data: Data) -> DataFrame:
     """Monthly sales per menu item at list price, with each item's share and cumulative share."""
-    menu = read_menu(spark, data_dir)
-    gold = widen_orders(read_orders(spark, data_dir), menu, with_day=True)
+    menu = read_menu(spark, data)
+    gold = widen_orders(read_orders(spark, data), menu, with_day=True)
     return dashboard.monthly_item_shares(gold, menu)
 
 
-def latest_orders(spark: SparkSession, data_dir: str, places: int = 100) -> DataFrame:
+def latest_orders(spark: SparkSession, data: Data, places: int = 100) -> DataFrame:
     """The newest orders, for the dashboard's order list."""
-    return trends.latest_orders(read_orders(spark, data_dir), places)
+    return trends.latest_orders(read_orders(spark, data), places)
 
 
-def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_cube(spark: SparkSession, data: Data) -> DataFrame:
     """Orders and revenue for every dashboard filter of month, table and payment mode."""
-    return trends.revenue_cube(read_orders(spark, data_dir))
+    return trends.revenue_cube(read_orders(spark, data))
 
 
-def revenue_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_running_total(spark: SparkSession, data: Data) -> DataFrame:
     """The revenue reached at the moment of each order, for its day and for all time."""
-    return trends.running_revenue(read_orders(spark, data_dir))
+    return trends.running_revenue(read_orders(spark, data))
 
 
-def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_trend(spark: SparkSession, data: Data) -> DataFrame:
     """Daily revenue smoothed over seven days and compared with the week before."""
-    return trends.revenue_trend(read_orders(spark, data_dir))
+    return trends.revenue_trend(read_orders(spark, data))
 
 
-def payment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_trend(spark: SparkSession, data: Data) -> DataFrame:
     """How the mix of payment modes shifts from week to week."""
-    return trends.payment_trend(read_orders(spark, data_dir))
+    return trends.payment_trend(read_orders(spark, data))
 
 
-def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_hours(spark: SparkSession, data: Data) -> DataFrame:
     """Orders, guests and revenue by local weekday and hour, for staffing."""
-    return trends.peak_hours(read_orders(spark, data_dir), LOCAL_TIME_ZONE)
+    return trends.peak_hours(read_orders(spark, data), LOCAL_TIME_ZONE)
 
 
-def hourly_order_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_order_anomalies(spark: SparkSession, data: Data) -> DataFrame:
     """Every hour of trade, flagged if it had far more or fewer orders than is usual for it."""
-    return trends.hourly_anomalies(read_orders(spark, data_dir))
+    return trends.hourly_anomalies(read_orders(spark, data))
 
 
-def table_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_performance(spark: SparkSession, data: Data) -> DataFrame:
     """Tables and party sizes compared by orders, revenue and spend per guest."""
-    return floor.table_performance(read_orders(spark, data_dir))
+    return floor.table_performance(read_orders(spark, data))
 
 
-def table_sittings(spark: SparkSession, data_dir: str, gap_seconds: int = 45 * MINUTE) -> DataFrame:
+def table_sittings(spark: SparkSession, data: Data, gap_seconds: int = 45 * MINUTE) -> DataFrame:
     """How long each table stays busy, and what a sitting brings in."""
-    return floor.table_sittings(read_orders(spark, data_dir), gap_seconds)
+    return floor.table_sittings(read_orders(spark, data), gap_seconds)
 
 
-def order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_value_percentiles(spark: SparkSession, data: Data) -> DataFrame:
     """The exact median and upper percentiles of order value, per month and payment mode."""
-    orders = read_orders(spark, data_dir).withColumn("month", F.trunc(order_day(), "month"))
+    orders = read_orders(spark, data).withColumn("month", F.trunc(order_day(), "month"))
     return order_values.exact_percentiles(orders, ["month", "payment_mode"], (50, 90, 99))
 
 
-def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_order_value_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """Typical and high order values per week and table, estimated in a single pass."""
-    orders = read_orders(spark, data_dir).withColumn("week", F.trunc(order_day(), "week"))
+    orders = read_orders(spark, data).withColumn("week", F.trunc(order_day(), "week"))
     return order_values.approximate_percentiles(orders, ["week", "table_id"], (50, 90, 99))
 
 
-def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_concentration(spark: SparkSession, data: Data) -> DataFrame:
     """How much of the revenue comes from the largest orders, by tenths of all orders."""
-    return order_values.revenue_deciles(read_orders(spark, data_dir))
+    return order_values.revenue_deciles(read_orders(spark, data))

@@ -7,44 +7,44 @@ from tillflow.operators import topic_health
 from tillflow.operators.copies import reconcile_by_day
 from tillflow.operators.drift import field_census
 from tillflow.operators.parsing import parse_orders
-from tillflow.sources.datasets import read_orders, read_records
+from tillflow.sources.datasets import Data, read_orders, read_records
 
 
-def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def offset_gaps(spark: SparkSession, data: Data) -> DataFrame:
     """The offset ranges missing from bronze, since ingestion carries on silently after data loss."""
-    return topic_health.offset_gaps(read_records(spark, data_dir))
+    return topic_health.offset_gaps(read_records(spark, data))
 
 
-def partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def partition_load(spark: SparkSession, data: Data) -> DataFrame:
     """Volume, bursts and skew of the topic's partitions, for sizing ingestion."""
-    return topic_health.partition_load(read_records(spark, data_dir))
+    return topic_health.partition_load(read_records(spark, data))
 
 
-def arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrival_delay(spark: SparkSession, data: Data) -> DataFrame:
     """How long orders take from the till to the topic each day, and so how fresh the dashboard can be."""
-    return topic_health.arrival_delays(read_records(spark, data_dir))
+    return topic_health.arrival_delays(read_records(spark, data))
 
 
-def out_of_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def out_of_order_events(spark: SparkSession, data: Data) -> DataFrame:
     """The orders that reached their partition after newer ones, which a lateness limit might lose."""
-    return topic_health.out_of_order_events(read_records(spark, data_dir))
+    return topic_health.out_of_order_events(read_records(spark, data))
 
 
-def topic_silences(spark: SparkSession, data_dir: str, min_seconds: int = 30 * MINUTE) -> DataFrame:
+def topic_silences(spark: SparkSession, data: Data, min_seconds: int = 30 * MINUTE) -> DataFrame:
     """The periods in which nothing at all reached the topic: nights, closed days and outages."""
-    return topic_health.silences(read_records(spark, data_dir), min_seconds)
+    return topic_health.silences(read_records(spark, data), min_seconds)
 
 
-def approx_frequent_order_ids(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+def approx_frequent_order_ids(spark: SparkSession, data: Data, min_share: float = 0.01) -> DataFrame:
     """The order ids that take a large share of the topic, which betray a sender that is stuck on one."""
-    return topic_health.frequent_order_ids(read_records(spark, data_dir), min_share)
+    return topic_health.frequent_order_ids(read_records(spark, data), min_share)
 
 
-def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_field_census(spark: SparkSession, data: Data) -> DataFrame:
     """Which top-level keys and JSON types the payloads carry, and since when."""
-    return field_census(read_records(spark, data_dir))
+    return field_census(read_records(spark, data))
 
 
-def topic_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_silver_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
     """The orders on the topic against stored silver, day by day, to see what either side lacks."""
-    return reconcile_by_day(read_orders(spark, data_dir), parse_orders(read_records(spark, data_dir)))
+    return reconcile_by_day(read_orders(spark, data), parse_orders(read_records(spark, data)))

@@ -10,8 +10,12 @@ _COMMON = {
     # The default, INT96, has no column statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
+    # Recording each column's Python call site takes as long as building a wide projection does.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_JVM_OPTIONS = "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on this machine's cores or, by default, on the cluster that spark-submit names."""
@@ -28,4 +32,6 @@ def _local_settings(cores: int) -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(cores),
         # Lets several cores share an input file of a few megabytes.
         "spark.sql.files.openCostInBytes": "512k",
+        # Parsing JSON makes much short-lived garbage, which the throughput collector clears fastest.
+        "spark.driver.extraJavaOptions": _JVM_OPTIONS,
     }

@@ -1,0 +1,68 @@
+"""The SQL statements that give a folder of files a name in the session's catalog."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+# The folder name that Spark gives a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+@dataclass(frozen=True)
+class Definition:
+    """What CREATE TABLE needs to know besides a name and a location. `columns` is a DDL string."""
+
+    columns: str
+    format: str
+    partition_by: str | None
+    comment: str
+
+
+@dataclass(frozen=True)
+class CatalogEntry:
+    """An external table, so no statement here touches a file. Partitions are named like `day=2024-03-04`."""
+
+    spark: SparkSession
+    name: str
+
+    def exists(self) -> bool:
+        return self.spark.catalog.tableExists(self.name)
+
+    def location(self) -> str:
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
+        return {row.col_name: row.data_type for row in details}.get("Location", "")
+
+    def create(self, definition: Definition, location: str) -> None:
+        partitioning = f"PARTITIONED BY ({definition.partition_by})" if definition.partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE {self.name} ({definition.columns}) USING {definition.format} {partitioning} "
+            "LOCATION :location COMMENT :comment",
+            {"location": location, "comment": definition.comment},
+        )
+
+    def drop(self) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+
+    def move(self, location: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION :location", {"location": location})
+
+    def partitions(self) -> set[str]:
+        return {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+
+    def move_partitions(self, locations: Mapping[str, str]) -> None:
+        """Point each partition at its location, adding those that the catalog lacks."""
+        known = locations.keys() & self.partitions() if locations else set()
+        for partition in known:
+            change = f"ALTER TABLE {self.name} {_clause(partition)} SET LOCATION :location"
+            self.spark.sql(change, {"location": locations[partition]})
+        added = {f"location_{n}": partition for n, partition in enumerate(locations.keys() - known)}
+        if added:
+            clauses = " ".join(f"{_clause(partition)} LOCATION :{key}" for key, partition in added.items())
+            values = {key: locations[partition] for key, partition in added.items()}
+            self.spark.sql(f"ALTER TABLE {self.name} ADD {clauses}", values)
+
+
+def _clause(partition: str) -> str:
+    column, _, value = partition.partition("=")
+    return f"PARTITION ({column} = {'NULL' if value == _NULL_PARTITION else repr(value)})"

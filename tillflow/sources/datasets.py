@@ -1,10 +1,14 @@
 """The input datasets: `<name>.parquet` in a data folder, each a single file or a folder of files."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import schemas
 from tillflow.menu import Menu
 from tillflow.sources.storage import Folder
+from tillflow.sources.warehouse import Table
 
 DATASETS = {
     "topic_records": schemas.RECORD,
@@ -19,45 +23,65 @@ DATASETS = {
 _ANY_FILE_AGE = "36500d"
 
 
-def dataset_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+@dataclass(frozen=True)
+class Datasets:
+    """A data folder in which stored `tables`, such as a flow's silver, and a `menu` stand in for files."""
+
+    folder: str | None = None
+    tables: Mapping[str, Table] = field(default_factory=dict)
+    menu: Menu | None = None
+
+
+# Where to find the datasets: the path of a data folder will do.
+Data = str | Datasets
 
 
-def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def dataset_path(data: Data, name: str) -> str:
+    folder = _datasets(data).folder
+    if folder is None:
+        raise ValueError(f"reading {name} needs a data folder")
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
+def read_dataset(spark: SparkSession, data: Data, name: str) -> DataFrame:
     """A snapshot of a dataset under its declared schema."""
-    return spark.read.schema(schemas.ddl(DATASETS[name])).parquet(dataset_path(data_dir, name))
+    if table := _datasets(data).tables.get(name):
+        return table.read().select(*DATASETS[name])
+    return spark.read.schema(schemas.ddl(DATASETS[name])).parquet(dataset_path(data, name))
 
 
-def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_records(spark: SparkSession, data: Data) -> DataFrame:
     """The order topic's records, which are also the rows of bronze."""
-    return read_dataset(spark, data_dir, "topic_records")
+    return read_dataset(spark, data, "topic_records")
 
 
-def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_orders(spark: SparkSession, data: Data) -> DataFrame:
     """The stored silver orders."""
-    return read_dataset(spark, data_dir, "order_events")
+    return read_dataset(spark, data, "order_events")
 
 
-def read_drafts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def read_drafts(spark: SparkSession, data: Data) -> tuple[DataFrame, DataFrame]:
     """The headers and the lines of the submitted order forms."""
-    return read_dataset(spark, data_dir, "draft_orders"), read_dataset(spark, data_dir, "draft_lines")
+    return read_dataset(spark, data, "draft_orders"), read_dataset(spark, data, "draft_lines")
 
 
-def read_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dataset(spark, data_dir, "price_changes")
+def read_price_changes(spark: SparkSession, data: Data) -> DataFrame:
+    return read_dataset(spark, data, "price_changes")
 
 
-def read_menu(spark: SparkSession, data_dir: str) -> Menu:
-    return Menu.from_table(read_dataset(spark, data_dir, "menu"))
+def read_menu(spark: SparkSession, data: Data) -> Menu:
+    return _datasets(data).menu or Menu.from_table(read_dataset(spark, data, "menu"))
 
 
-def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_dataset(spark: SparkSession, data: Data, name: str) -> DataFrame:
     """A dataset as a stream of its files."""
-    return stream_files(spark, dataset_path(data_dir, name), DATASETS[name])
+    if table := _datasets(data).tables.get(name):
+        return table.stream()
+    return stream_files(spark, dataset_path(data, name), DATASETS[name])
 
 
-def stream_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_dataset(spark, data_dir, "topic_records")
+def stream_records(spark: SparkSession, data: Data) -> DataFrame:
+    return stream_dataset(spark, data, "topic_records")
 
 
 def stream_files(spark: SparkSession, path: str, fields: schemas.Fields, **options: str | bool) -> DataFrame:
@@ -68,3 +92,7 @@ def stream_files(spark: SparkSession, path: str, fields: schemas.Fields, **optio
         path = f"{parent}{slash}{{{name}}}"
     reader = spark.readStream.schema(schemas.ddl(fields)).options(maxFileAge=_ANY_FILE_AGE, **options)
     return reader.parquet(path)
+
+
+def _datasets(data: Data) -> Datasets:
+    return data if isinstance(data, Datasets) else Datasets(str(data))

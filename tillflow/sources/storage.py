@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import closing
 from dataclasses import dataclass, field
 
@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _PUBLISHED = "_published"
 
+# How many superseded versions a run leaves in place, for readers that are still scanning them.
+_SUPERSEDED_KEPT = 2
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -26,6 +29,9 @@ class Folder:
         file_system, path = self._resolve()
         return Folder(self.spark, file_system.makeQualified(path).toString())
 
+    def contains(self, path: str) -> bool:
+        return bool(path) and Folder(self.spark, path).absolute().path.startswith(f"{self.absolute().path}/")
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)
@@ -67,6 +73,7 @@ class Versions:
         self._parent = parent
         self._last_number: int | None = None
         self._made: set[Folder] = set()
+        self._superseded: list[Folder] = []
 
     def newest_first(self) -> Iterator[Folder]:
         """The published versions."""
@@ -86,6 +93,12 @@ class Versions:
     def publish(self, version: Folder) -> None:
         (version / _PUBLISHED).write_text()
 
+    def retire(self, version: Folder) -> None:
+        """Note that a version is superseded, and remove an earlier such version if this object created it."""
+        self._superseded.append(version)
+        if len(self._superseded) > _SUPERSEDED_KEPT:
+            self.remove_if_own(self._superseded.pop(0))
+
     def remove_if_own(self, version: Folder) -> None:
         """Remove a version that this object created; any other stays."""
         if version in self._made:
@@ -98,11 +111,14 @@ class Versions:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
-    """A new path below the shared folder that `spark.checkpoint.dir` names."""
+    """A new path below the shared folder that `spark.checkpoint.dir` names.
+
+    Only a session that runs on a single machine may leave the setting out.
+    """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tillflow-"))
         shared = context.getCheckpointDir()

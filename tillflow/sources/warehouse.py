@@ -1,49 +1,50 @@
 """Named, commented tables in one namespace, stored below one folder.
 
-Plain file formats cannot overwrite atomically, so nothing is overwritten in place. New files go into a
-new folder, and the catalog's table or partitions are then pointed at it. Readers never see half a write,
+Spark cannot overwrite plain files atomically, so nothing is overwritten in place. Replacements go into a
+new folder, and ALTER TABLE then points the table or its partitions there. Readers never see half a write,
 and a crash leaves the old rows.
 
     <root>/<table>/v<N>/data                 the table's files; a rebuild fills the next version
     <root>/<table>/v<N>/patches/v<M>/data    partitions that were replaced since
-    <root>/<table>/v<N>/definition.json      lets a session without a persistent catalog find the table
+    <root>/<table>/v<N>/definition.json      lets a session without a metastore find the table
 
-All tables are external, so no catalog change deletes a file. A run removes only the superseded folders
-that it wrote itself.
+A run removes only the superseded folders that it wrote itself.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillflow.sources.catalog import CatalogEntry, Definition
 from tillflow.sources.storage import Folder, Versions, scratch_folder
 
 DEFAULT_NAMESPACE = "restaurant_sales"
 
-# How many superseded folders a run leaves in place, for readers that are still scanning them.
-_SUPERSEDED_KEPT = 2
 
-# The folder name that Spark gives a null partition value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class TableSpec:
-    """A table's name, comment and layout. `compact` spends a shuffle on few files per partition."""
+    """A table's name and comment, and the date column by which its files are laid out, if any."""
 
     name: str
     comment: str = ""
-    partition_by: tuple[str, ...] = ()
-    compact: bool = True
+    partition_by: str | None = None
+
+    @property
+    def partition_columns(self) -> list[str]:
+        return [self.partition_by] if self.partition_by else []
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together before a write; a huge partition is split among tasks."""
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
 
 
 class Warehouse:
@@ -79,6 +80,11 @@ class Warehouse:
                 table.attach()
 
 
+def or_scratch(spark: SparkSession, warehouse: Warehouse | None) -> Warehouse:
+    """The warehouse given, or else a new scratch one."""
+    return warehouse or Warehouse.scratch(spark)
+
+
 class Table:
     """One stored table. It takes one writer at a time."""
 
@@ -89,25 +95,20 @@ class Table:
         self.format = warehouse.table_format
         self.home = home
         self._warehouse = warehouse
+        self._entry = CatalogEntry(self.spark, self.name)
+        if self._entry.exists() and not home.contains(self._entry.location()):
+            raise ValueError(f"the catalog's {self.name} is not stored in {home.path}; use another namespace")
         self._versions = Versions(home)
-        self._superseded: list[tuple[Versions, Folder]] = []
         self._use(version or next(self._versions.newest_first(), home / "v0"))
 
-    def _use(self, version: Folder) -> None:
-        self.version = version
-        self.data = version / "data"
-        self._definition = version / "definition.json"
-        self._patches = Versions(version / "patches")
-        self._current_partitions: dict[Folder, set[str]] = {}
-
     def exists(self) -> bool:
-        return self._definition.exists()
+        return self._definition_file.exists()
 
     def has_files(self) -> bool:
         return any(not name.startswith(("_", ".")) for name in self.data.names())
 
     def has_sink_log(self) -> bool:
-        """Whether Spark's streaming file sink writes the table. Readers then see only the files in its log."""
+        """Whether Spark's streaming file sink writes the table. Readers then see only the files it logged."""
         return (self.data / "_spark_metadata").exists()
 
     def has_batch(self, batch_id: int) -> bool:
@@ -115,10 +116,6 @@ class Table:
         last = next(self._patches.newest_first(), None)
         return last is not None and (last / f"_batch-{batch_id}").exists()
 
-    def partition_dates(self) -> set[date]:
-        """The partitions of a table that is partitioned by one date column that is never null."""
-        return {date.fromisoformat(partition.partition("=")[2]) for partition in self._catalog_partitions()}
-
     def declare(self, schema: StructType) -> None:
         """Create the table, empty, unless it exists. Refuses other columns than it has."""
         self._define(schema)
@@ -126,8 +123,14 @@ class Table:
 
     def attach(self) -> None:
         """Put the stored table into this session's catalog, unless it is there."""
-        if not self.spark.catalog.tableExists(self.name):
-            self._register()
+        if self._entry.exists():
+            return
+        definition = self._definition()
+        self._entry.create(definition, self.data.path)
+        if definition.partition_by:
+            if self.has_files():
+                self.spark.catalog.recoverPartitions(self.name)
+            self._point_partitions(self._patches.newest_first())
 
     def read(self) -> DataFrame:
         """A snapshot of the whole table."""
@@ -136,20 +139,21 @@ class Table:
         return self.spark.read.table(self.name)
 
     def stream(self) -> DataFrame:
-        """The rows appended to the table, without its partition columns, as a stream."""
+        """The rows appended to the table, without its partition column, as a stream."""
         self.attach()
-        partition_by = json.loads(self._definition.read_text())["partition_by"]
-        rows = self.spark.readStream.table(self.name).drop(*partition_by)
-        if self.has_sink_log() or not partition_by:
+        rows, partition_by = self.spark.readStream.table(self.name), self._definition().partition_by
+        if not partition_by:
             return rows
+        if self.has_sink_log():
+            return rows.drop(partition_by)
         # Rows appended to a partition that was once emptied lie among the patches.
         reader = self.spark.readStream.options(recursiveFileLookup=True, pathGlobFilter="part-*")
-        return reader.load(self.version.path, self.format, rows.schema)
+        return reader.load(self.version.path, self.format, rows.drop(partition_by).schema)
 
     def append(self, rows: DataFrame) -> None:
         self._refuse_sink_log()
         self.declare(rows.schema)
-        self.clustered(rows.to(self.read().schema)).write.insertInto(self.name)
+        self.spec.clustered(rows.to(self.read().schema)).write.insertInto(self.name)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows, and the columns too if they differ. The rows may come from this table."""
@@ -158,137 +162,104 @@ class Table:
             successor._define(rows.schema)
             self._write(rows, successor.data)
 
+    @contextmanager
+    def rebuilding(self) -> Iterator[Table]:
+        """Yield an empty successor to fill. Readers switch over to it only if the block succeeds."""
+        spec = dataclasses.replace(self.spec, name=f"{self.spec.name}_rebuild_{uuid.uuid4().hex[:8]}")
+        successor = Table(self._warehouse, spec, self.home, self._versions.begin())
+        try:
+            yield successor
+        finally:
+            successor._entry.drop()
+        can_move = self._entry.exists() and self._definition() == successor._definition()
+        predecessor = self.version
+        self._versions.publish(successor.version)
+        self._use(successor.version)
+        if can_move and not self.spec.partition_by:
+            self._entry.move(self.data.path)
+        else:
+            self._entry.drop()
+            self.attach()
+        self._versions.retire(predecessor)
+
     def replace_partitions(
         self, rows: DataFrame, batch_id: int | None = None, emptied: Iterable[date] = ()
     ) -> None:
         """Replace the partitions that occur in the rows, which may come from this table.
 
-        The `emptied` partitions, of a table partitioned by one date, are replaced even if no row is in them.
+        The `emptied` partitions are replaced even if no row is in them.
         """
         self._refuse_sink_log()
         self.declare(rows.schema)
         patch = self._patches.begin()
         self._write(rows, patch / "data")
         for day in emptied:
-            (patch / "data" / f"{self.spec.partition_by[0]}={day}").create()
+            (patch / "data" / f"{self.spec.partition_by}={day}").create()
         if batch_id is not None:
             (patch / f"_batch-{batch_id}").write_text()
         self._patches.publish(patch)
-        replaced = self._point_partitions([patch], len(self.spec.partition_by))
+        replaced = self._point_partitions([patch])
 
-        for older, partitions in list(self._current_partitions.items()):
+        for older, partitions in list(self._partitions_served.items()):
             partitions -= replaced
             if not partitions:
-                del self._current_partitions[older]
-                self._retire(self._patches, older)
-        self._current_partitions[patch] = replaced
+                del self._partitions_served[older]
+                self._patches.retire(older)
+        self._partitions_served[patch] = replaced
 
     def repoint_last_patch(self) -> None:
-        """Finish a `replace_partitions` that crashed after publishing its files but before the catalog knew."""
+        """Finish a `replace_partitions` that crashed after publishing its files, before the catalog knew."""
         self.attach()
-        self._point_partitions([next(self._patches.newest_first())], len(self.spec.partition_by))
-
-    @contextmanager
-    def rebuilding(self) -> Iterator[Table]:
-        """Yield an empty successor to fill. Readers switch over to it only if the block succeeds."""
-        spec = replace(self.spec, name=f"{self.spec.name}_rebuild_{uuid.uuid4().hex[:8]}")
-        successor = Table(self._warehouse, spec, self.home, self._versions.begin())
-        try:
-            yield successor
-        finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {successor.name}")
-        is_alike = self.exists() and self._definition.read_text() == successor._definition.read_text()
-        predecessor = self.version
-        self._versions.publish(successor.version)
-        self._use(successor.version)
-        if is_alike and not self.spec.partition_by and self.spark.catalog.tableExists(self.name):
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION :path", {"path": self.data.path})
-        else:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-            self._register()
-        self._retire(self._versions, predecessor)
+        self._point_partitions([next(self._patches.newest_first())])
 
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together before a write; a huge partition is split among tasks."""
-        if self.spec.partition_by and self.spec.compact:
-            return rows.hint("rebalance", *self.spec.partition_by)
-        return rows
+    def _use(self, version: Folder) -> None:
+        self.version = version
+        self.data = version / "data"
+        self._definition_file = version / "definition.json"
+        self._patches = Versions(version / "patches")
+        self._partitions_served: dict[Folder, set[str]] = {}
 
     def _refuse_sink_log(self) -> None:
         if self.has_sink_log():
             raise ValueError(f"{self.name} is written by a stream; a batch job cannot change it")
 
     def _write(self, rows: DataFrame, folder: Folder) -> None:
-        self.clustered(rows).write.save(folder.path, self.format, partitionBy=list(self.spec.partition_by))
+        writer = self.spec.clustered(rows).write.partitionBy(self.spec.partition_columns)
+        writer.save(folder.path, self.format)
 
-    def _retire(self, owner: Versions, folder: Folder) -> None:
-        self._superseded.append((owner, folder))
-        if len(self._superseded) > _SUPERSEDED_KEPT:
-            owner, folder = self._superseded.pop(0)
-            owner.remove_if_own(folder)
+    def _definition(self) -> Definition:
+        if not self.exists():
+            raise FileNotFoundError(f"{self.name} has not been written to {self.home.path}")
+        return Definition(**json.loads(self._definition_file.read_text()))
 
     def _define(self, schema: StructType) -> None:
-        columns = schema.toNullable()
-        layout = {"partition_by": list(self.spec.partition_by), "format": self.format}
+        columns = schema.toNullable().toDDL()
+        wanted = Definition(columns, self.format, self.spec.partition_by, self.spec.comment)
         if not self.exists():
-            definition = {"columns": columns.toDDL(), "comment": self.spec.comment, **layout}
-            self._definition.write_text(json.dumps(definition, indent=2))
-            return
-        stored = json.loads(self._definition.read_text())
-        changed = sorted(set(StructType.fromDDL(stored["columns"]).names) ^ set(columns.names))
-        changed += [key for key, value in layout.items() if stored[key] != value]
-        if changed:
+            self._definition_file.write_text(json.dumps(dataclasses.asdict(wanted), indent=2))
+        elif changed := _differences(self._definition(), wanted):
             raise ValueError(f"{self.name} needs a rebuild, since these changed: {', '.join(changed)}")
 
-    def _register(self) -> None:
-        if not self.exists():
-            raise FileNotFoundError(f"{self.name} has not been written to {self.home.path}")
-        stored = json.loads(self._definition.read_text())
-        partition_by = stored["partition_by"]
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({stored['columns']}) USING {stored['format']} "
-            + (f"PARTITIONED BY ({', '.join(partition_by)}) " if partition_by else "")
-            + "LOCATION :path COMMENT :comment",
-            {"path": self.data.path, "comment": stored["comment"]},
-        )
-        if partition_by:
-            if self.has_files():
-                self.spark.catalog.recoverPartitions(self.name)
-            self._point_partitions(self._patches.newest_first(), len(partition_by))
-
-    def _point_partitions(self, newest_first: Iterable[Folder], depth: int) -> set[str]:
+    def _point_partitions(self, newest_first: Iterable[Folder]) -> set[str]:
         """Point each partition that the patches hold at its newest folder; returns those partitions."""
         locations: dict[str, str] = {}
         for patch in newest_first:
-            for partition in _partition_paths(patch / "data", depth):
-                locations.setdefault(partition, (patch / "data" / partition).path)
-        known = locations.keys() & self._catalog_partitions() if locations else set()
-        for partition in known:
-            change = f"ALTER TABLE {self.name} {_spec(partition)} SET LOCATION :path"
-            self.spark.sql(change, {"path": locations[partition]})
-        new = {f"path_{n}": partition for n, partition in enumerate(locations.keys() - known)}
-        if new:
-            clauses = " ".join(f"{_spec(partition)} LOCATION :{key}" for key, partition in new.items())
-            paths = {key: locations[partition] for key, partition in new.items()}
-            self.spark.sql(f"ALTER TABLE {self.name} ADD {clauses}", paths)
+            for name in (patch / "data").names():
+                if "=" in name:
+                    locations.setdefault(name, (patch / "data" / name).path)
+        self._entry.move_partitions(locations)
         return set(locations)
 
-    def _catalog_partitions(self) -> set[str]:
-        return {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
-
 
-def _partition_paths(folder: Folder, depth: int) -> list[str]:
-    """Relative paths such as `day=2024-03-04/batch_id=7`."""
-    names = [name for name in folder.names() if "=" in name]
-    if depth == 1:
-        return names
-    return [f"{name}/{rest}" for name in names for rest in _partition_paths(folder / name, depth - 1)]
+def _differences(stored: Definition, wanted: Definition) -> list[str]:
+    """The settings that differ, and the columns whose name, type or comment does."""
 
+    def traits(definition: Definition) -> set[tuple]:
+        columns = StructType.fromDDL(definition.columns)
+        layout = {("format", definition.format), ("partitioning", definition.partition_by)}
+        return layout | {(each.name, each.dataType, each.metadata.get("comment")) for each in columns}
 
-def _spec(partition_path: str) -> str:
-    pairs = (part.split("=") for part in partition_path.split("/"))
-    values = (f"{column} = {'NULL' if value == _NULL_PARTITION else repr(value)}" for column, value in pairs)
-    return f"PARTITION ({', '.join(values)})"
+    return sorted({name for name, *_ in traits(stored) ^ traits(wanted)})
 
 
 def _identifier(name: str) -> str:

@@ -69,7 +69,7 @@ def land_gold(
     time_zone: str = "UTC",
 ) -> StreamingQuery:
     """Append one flat row per new silver row. Silver only grows, so this always equals a full refresh."""
-    wide = widen_orders(orders, menu, time_zone, with_day="day" in gold.spec.partition_by)
+    wide = widen_orders(orders, menu, time_zone, with_day=gold.spec.partition_by == "day")
     return append_stream(expect_or_drop(wide, VALID_ORDER_ID), gold, interval)
 
 

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.functions.times import MICROS_PER_SECOND, MINUTE, date_of
+from tillflow.functions.times import MICROS_PER_SECOND, MINUTE, days_around, instant_day
 from tillflow.operators.drafts import apply_defaults, ordered_lines
 from tillflow.sources.pruning import dates_in, on_dates
 from tillflow.sources.warehouse import Table
-from tillflow.streaming.merging import is_repeat
+from tillflow.streaming.merging import append_once, cached, with_batch_id
 from tillflow.streaming.sinks import for_each_batch
 
 _HEADER = ("draft_id", "table_id", "submitted_at")
@@ -26,7 +26,7 @@ def ticket_lines(headers: DataFrame, lines: DataFrame, fresh_seconds: int) -> Da
 def track_kitchen_tickets(
     headers: DataFrame,
     lines: DataFrame,
-    arrivals: Table,
+    waiting: Table,
     tickets: Table,
     interval: str | None = None,
     fresh_seconds: int = 30 * MINUTE,
@@ -34,30 +34,38 @@ def track_kitchen_tickets(
     """Append a ticket line as soon as both an ordered line and its header have arrived, in either order.
 
     Without a watermark, Spark's stream-to-stream join would hold both streams in state for good, with all
-    lines of a form in one task. Here both sides are stored by day in `arrivals` instead. A batch joins its
-    new lines with all headers, and its new headers with the earlier lines, reading only the days in reach.
+    lines of a form in one task. Here whatever may yet find a partner is stored by day in `waiting`: every
+    header, and the lines whose header has not come. A batch reads only the days within its reach, and its
+    joins are batch joins, in which adaptive execution splits a form with very many lines.
     """
-    headers = apply_defaults(headers).select(*_HEADER, F.lit("header").alias("side"))
+    headers = apply_defaults(headers).select(*_HEADER, F.lit(True).alias("is_header"))
     timed_lines = lines.where(F.col("entered_at").isNotNull())
-    lines = ordered_lines(timed_lines).select(*_LINE, F.lit("line").alias("side"))
-    seconds = F.unix_seconds(F.coalesce("submitted_at", "entered_at"))
-    days_in_reach = F.explode(F.sequence(date_of(seconds - fresh_seconds), date_of(seconds + fresh_seconds)))
+    lines = ordered_lines(timed_lines).select(*_LINE, F.lit(False).alias("is_header"))
+    arrivals = headers.unionByName(lines, allowMissingColumns=True)
+    time = F.coalesce("submitted_at", "entered_at")
+
+    def by_day(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("day", instant_day(time))
 
     def join_batch(batch: DataFrame, batch_id: int) -> None:
-        if is_repeat(tickets, batch_id):
-            return
-        if not is_repeat(arrivals, batch_id):
-            arrivals.replace_partitions(_stamped(batch.withColumn("day", date_of(seconds)), batch_id), batch_id)
-        stored, is_new = arrivals.read(), F.col("batch_id") == batch_id
-        near = stored.where(on_dates("day", dates_in(stored.where(is_new), days_in_reach)))
-        near_headers, near_lines = near.where("side = 'header'"), near.where("side = 'line'")
-        from_new_lines = ticket_lines(near_headers, near_lines.where(is_new), fresh_seconds)
-        from_new_headers = ticket_lines(near_headers.where(is_new), near_lines.where(~is_new), fresh_seconds)
-        tickets.replace_partitions(_stamped(from_new_lines.union(from_new_headers), batch_id), batch_id)
-
-    tickets.declare(_stamped(ticket_lines(headers, lines, fresh_seconds), 0).schema)
-    return for_each_batch(headers.unionByName(lines, allowMissingColumns=True), tickets, join_batch, interval)
-
-
-def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
-    return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        with cached(batch):
+            days = dates_in(batch, days_around(time, fresh_seconds))
+            earlier = waiting.read().where(on_dates("day", days) & (F.col("batch_id") < batch_id))
+            matches, unmatched = _match(batch, earlier.select(*batch.columns), fresh_seconds)
+            append_once(tickets, by_day(matches), batch_id, days)
+            append_once(waiting, by_day(unmatched), batch_id, days)
+
+    waiting.declare(with_batch_id(by_day(arrivals), 0).schema)
+    tickets.declare(with_batch_id(by_day(ticket_lines(headers, lines, fresh_seconds)), 0).schema)
+    return for_each_batch(arrivals, tickets, join_batch, interval)
+
+
+def _match(new: DataFrame, earlier: DataFrame, fresh_seconds: int) -> tuple[DataFrame, DataFrame]:
+    """The ticket lines that the new arrivals complete, and the new arrivals that must wait."""
+    is_header = F.col("is_header")
+    new_headers, new_lines = new.where(is_header), new.where(~is_header)
+    all_headers = new_headers.union(earlier.where(is_header))
+    from_new_lines = ticket_lines(all_headers, new_lines, fresh_seconds)
+    from_earlier_lines = ticket_lines(new_headers, earlier.where(~is_header), fresh_seconds)
+    without_header = new_lines.join(all_headers.select("draft_id"), "draft_id", "left_anti")
+    return from_new_lines.union(from_earlier_lines), new_headers.unionByName(without_header)

@@ -5,11 +5,15 @@ jobs instead merge each batch into the date partitions that it touches. No order
 accumulates in executor memory, and a batch costs the same however long the history has grown.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillflow.operators.multisets import except_all
+from tillflow.sources.pruning import on_dates
 from tillflow.sources.warehouse import Table
 
 
@@ -28,3 +32,21 @@ def is_repeat(table: Table, batch_id: int) -> bool:
         return False
     table.repoint_last_patch()
     return True
+
+
+def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
+
+def append_once(table: Table, rows: DataFrame, batch_id: int, days: Collection[date]) -> None:
+    """Append a batch's rows, which fall on these `days`, stamped with its id.
+
+    An append is not atomic, so an attempt that failed may have left any part of the rows in the table.
+    Exactly the rest is added then.
+    """
+    rows = with_batch_id(rows, batch_id)
+    if table.has_files():
+        written = table.read().where(on_dates("day", days) & (F.col("batch_id") == batch_id))
+        if not written.isEmpty():
+            rows = except_all(rows, written)
+    table.append(rows)

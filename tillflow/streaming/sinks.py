@@ -21,6 +21,7 @@ log = logging.getLogger(__name__)
 # Spark remembers a query's last 100 batches; looking this often reads every one of them in time.
 _POLL_SECONDS = 2
 
+# Enough for aggregates with a row per payment mode, restaurant table or day.
 _STATE_PARTITIONS = 8
 
 BatchWriter = Callable[[DataFrame, int], None]
@@ -32,8 +33,8 @@ def append_stream(rows: DataFrame, table: Table, interval: str | None = None) ->
         raise ValueError(f"{table.name} is written by batch jobs; the sink's log would hide their files")
     table.declare(rows.schema)
     # The progress must match the sink's log, so a rebuilt version of the table starts with its own.
-    writer = _writer(table.clustered(rows), table.name, table.version, interval)
-    return writer.start(table.data.path, table.format, partitionBy=list(table.spec.partition_by))
+    writer = _writer(table.spec.clustered(rows), table.name, table.version, interval)
+    return writer.start(table.data.path, table.format, partitionBy=table.spec.partition_columns)
 
 
 def for_each_batch(

@@ -1,12 +1,15 @@
 """Each till's spells of activity, kept current as order forms arrive."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.functions.times import MICROS_PER_SECOND, MINUTE, date_of, instant_day
+from tillflow.functions.times import MICROS_PER_SECOND, MINUTE, days_around, instant_day
 from tillflow.operators.drafts import apply_defaults
 from tillflow.operators.ordering import merge_sessions, time_slots
+from tillflow.sources.pruning import dates_in, on_dates
 from tillflow.sources.warehouse import Table
 from tillflow.streaming.merging import is_repeat
 from tillflow.streaming.sinks import for_each_batch
@@ -17,9 +20,9 @@ def track_till_sessions(
 ) -> StreamingQuery:
     """Keep every till's sessions, open ones too, in a table partitioned by `last_day`.
 
-    A pause of `gap_seconds` or more ends a session. A late form may extend a stored session or join two,
-    but only sessions that end less than a gap before it or later. So a batch rewrites the days from its
-    oldest form onward, which is normally just the current one.
+    A pause of `gap_seconds` or more ends a session. A late form may extend a stored session or join two.
+    A batch rewrites only the days within a gap of its forms, and those on which a session that touches
+    such a day ends. That is normally just the current day.
     """
     gap = gap_seconds * MICROS_PER_SECOND
     measures = {"drafts": F.sum("drafts"), "guests": F.sum("guests")}
@@ -31,19 +34,26 @@ def track_till_sessions(
         return time_slots(batch, ["till_id"], F.unix_micros("submitted_at"), gap, measures).drop("slot")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        from_day = batch.agg(date_of(F.unix_seconds(F.min("submitted_at")) - gap_seconds)).first()[0]
-        if from_day is None or is_repeat(table, batch_id):
+        days = dates_in(batch, days_around(F.col("submitted_at"), gap_seconds))
+        if not days or is_repeat(table, batch_id):
             return
-        stored = _as_spans(table.read().where(F.col("last_day") >= from_day))
-        sessions = merge_sessions(stored.unionByName(slots_of(batch)), ["till_id"], gap, measures)
+        stored = table.read()
+        days |= dates_in(_touching(stored, days), "last_day")
+        spans = _as_spans(stored.where(on_dates("last_day", days))).unionByName(slots_of(batch))
+        sessions = merge_sessions(spans, ["till_id"], gap, measures)
         # A day whose sessions all grew past midnight has no new rows to replace its old ones.
-        stored_days = [day for day in table.partition_dates() if day >= from_day]
-        table.replace_partitions(_as_sessions(sessions), batch_id, emptied=stored_days)
+        table.replace_partitions(_as_sessions(sessions), batch_id, emptied=days)
 
     table.declare(_as_sessions(slots_of(forms)).schema)
     return for_each_batch(forms, table, merge_batch, interval)
 
 
+def _touching(sessions: DataFrame, days: set[date]) -> DataFrame:
+    first_day, last_day = instant_day(F.col("first_at")), F.col("last_day")
+    touches = F.exists(F.lit(sorted(days)), lambda day: day.between(first_day, last_day))
+    return sessions.where((last_day >= min(days)) & touches)
+
+
 def _as_spans(sessions: DataFrame) -> DataFrame:
     first, last = F.unix_micros("first_at").alias("first"), F.unix_micros("last_at").alias("last")
     return sessions.select("till_id", first, last, "drafts", "guests")

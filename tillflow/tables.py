@@ -7,20 +7,22 @@ BRONZE = TableSpec("kafka_raw_bronze", "Every record of the order topic, unparse
 SILVER = TableSpec("sales_raw_delta", "Typed, nested orders: the payloads that carry an order id.")
 GOLD = TableSpec("sales_transformed_mv", "One flat row per order, with a quantity and a price per menu item.")
 
-GOLD_BY_DAY = TableSpec("sales_by_day", "Gold, stored by the order's UTC day.", ("day",))
+GOLD_BY_DAY = TableSpec("sales_by_day", "Gold, stored by the order's UTC day.", "day")
 SILVER_EXTENDED = TableSpec("orders_extended", "Orders with their record position, tip, channel and note.")
-SILVER_DISTINCT = TableSpec("orders_distinct", "Orders without second deliveries, by UTC day.", ("day",))
+SILVER_DISTINCT = TableSpec("orders_distinct", "Orders without second deliveries, by UTC day.", "day")
 SILVER_BACKFILLED = TableSpec("orders_backfilled", "Stored orders and those added by a replay of the topic.")
 SILVER_RECOVERED = TableSpec("orders_recovered", "Orders recovered from dropped payloads.")
 ORDER_LINES = TableSpec("order_lines", "One row per order entry, with its charged and its list price.")
 
 QUARANTINE = TableSpec("quarantine", "The records that silver drops, with the reason.")
 QUARANTINE_UNREPAIRED = TableSpec("quarantine_unrepaired", "Dropped records that hold no recoverable order.")
-QUALITY_LOG = TableSpec("quality_log", "Rows checked and passed per arrival day and rule.", ("month",))
+QUALITY_LOG = TableSpec("quality_log", "Rows checked and passed per arrival day and rule.", "month")
+
+SENT_DRAFTS = TableSpec("sent_drafts", "Order forms that were published, with the order id each drew.")
 REJECTED_DRAFTS = TableSpec("rejected_drafts", "Order forms that were not published, with the reason.")
 
-BRONZE_BY_DAY = TableSpec(BRONZE.name, "Recent records of the order topic, by arrival day.", ("day",))
-BRONZE_ARCHIVE = TableSpec("records_archive", "Old records of the order topic, by arrival day.", ("day",))
+BRONZE_BY_DAY = TableSpec(BRONZE.name, "Recent records of the order topic, by arrival day.", "day")
+BRONZE_ARCHIVE = TableSpec("records_archive", "Old records of the order topic, by arrival day.", "day")
 
 MENU_DIMENSION = TableSpec("menu_items", "Menu items with their list price and gold columns.")
 PRICE_LOG = TableSpec("price_log", "The price changes received so far.")
@@ -28,20 +30,12 @@ PRICE_HISTORY = TableSpec("price_history", "The periods in which each dish had e
 BASKET_SKETCHES = TableSpec("basket_sketches", "One sketch of distinct baskets per UTC day.")
 
 DASHBOARD = TableSpec("dashboard", "The current revenue, item and payment panels.")
-REVENUE_PER_MINUTE = TableSpec("revenue_per_minute", "Orders and revenue per event minute.", ("month",))
-TRENDING_ITEMS = TableSpec("trending_items", "Units per menu item and sliding window.", ("month",))
-DAILY_SUMMARY = TableSpec("daily_summary", "Orders and revenue per day, table and payment mode.", ("month",))
+REVENUE_PER_MINUTE = TableSpec("revenue_per_minute", "Orders and revenue per event minute.", "month")
+TRENDING_ITEMS = TableSpec("trending_items", "Units per menu item and sliding window.", "month")
+DAILY_SUMMARY = TableSpec("daily_summary", "Orders and revenue per day, table and payment mode.", "month")
 TABLE_STATUS = TableSpec("table_status", "Each restaurant table's order count and latest order.")
 DELAY_QUANTILES = TableSpec("delay_quantiles", "Median and tail delay from till to topic per arrival day.")
 PRICE_ALERTS = TableSpec("price_alerts", "Entries charged at another price than the one in force.")
-TILL_SESSIONS = TableSpec("till_sessions", "Each till's spells of activity, by last day.", ("last_day",))
-
-KITCHEN_TICKETS = TableSpec(
-    "kitchen_tickets", "Freshly typed form lines with their table.", ("batch_id",), compact=False
-)
-KITCHEN_ARRIVALS = TableSpec(
-    "kitchen_arrivals",
-    "Form headers and form lines, kept for partners that arrive later.",
-    ("side", "day", "batch_id"),
-    compact=False,
-)
+TILL_SESSIONS = TableSpec("till_sessions", "Each till's spells of activity, by last day.", "last_day")
+KITCHEN_TICKETS = TableSpec("kitchen_tickets", "Freshly typed form lines with their table.", "day")
+KITCHEN_WAITING = TableSpec("kitchen_waiting", "Form headers, and the lines that came before theirs.", "day")
