@@ -1,4 +1,4 @@
-"""A small, made-up data set that sits on every boundary: nulls, copies, ties, overflow and broken payloads."""
+"""A small, made-up data set on every boundary: nulls, copies, ties, overflow and broken payloads."""
 
 import json
 import random
@@ -7,7 +7,8 @@ from tests.rows import INT_MAX, MONDAY, change, entry, header, instant, line, or
 from tillflow.functions.times import DAY
 from tillflow.menu import DEFAULT_MENU
 
-_NAMES = [*DEFAULT_MENU.names * 3, "tea", " Coffee", "Lasssi", "Tea 🌶", "Ragi Crêpe", "Millet Upma", "", None]
+_ODD_NAMES = ["tea", " Coffee", "Lasssi", "Tea 🌶", "Ragi Crêpe", "Millet Upma", "", None]
+_NAMES = DEFAULT_MENU.names * 3 + _ODD_NAMES
 _QUANTITIES = [1, 1, 1, 1, 2, 2, 3, 50, 51, 0, -2, INT_MAX, None]
 _ODD_TIMES = [None, 0, 899, -1, 253_402_300_799, 253_402_300_800, 9 * 10**12, 9 * 10**12 + 1, 2**63 - 1]
 _PAUSES = [0, 0, 1, 59, 60, 120, 121, 900, 1_799, 1_800, 2_699, 2_700, 3_600, DAY, 7 * DAY]
@@ -82,7 +83,8 @@ def _records(dice: random.Random, orders: list[dict]) -> list[dict]:
         topic, partition = position = dice.choice(list(next_offsets))
         next_offsets[position] += dice.choice([1] * 12 + [2, 70_000])
         payload = dice.choice(variants) if dice.random() < 0.4 else event
-        records.append(record(payload, next_offsets[position], arrival, topic=topic, record_partition=partition))
+        offset = next_offsets[position]
+        records.append(record(payload, offset, arrival, topic=topic, record_partition=partition))
     return records
 
 
@@ -107,7 +109,8 @@ def _forms(dice: random.Random) -> tuple[list[dict], list[dict]]:
 
 
 def _price_changes(dice: random.Random, orders: list[dict]) -> list[dict]:
-    times = dice.sample([event["timestamp"] for event in orders if 10**9 < (event["timestamp"] or 0) < 10**10], 9)
+    usual_times = [event["timestamp"] for event in orders if 10**9 < (event["timestamp"] or 0) < 10**10]
+    times = dice.sample(usual_times, 9)
     return [
         change(
             change_id,

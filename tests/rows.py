@@ -62,7 +62,7 @@ def header(draft_id: int, at: datetime | None = None, **changes) -> dict:
 
 
 def line(draft_id: int, name: str | None, quantity: str | None, **changes) -> dict:
-    return {"draft_id": draft_id, "name": name, "quantity": quantity, "entered_at": instant(MONDAY), **changes}
+    return {"draft_id": draft_id, "name": name, "quantity": quantity, "entered_at": instant(MONDAY)} | changes
 
 
 def change(change_id: int, name: str, price: int | None, at: datetime) -> dict:

@@ -39,7 +39,7 @@ def test_reach_picks_by_unreached_baskets_and_breaks_ties_by_menu_order(spark):
     baskets = [["Tea", "Coffee"]] * 3 + [["Lassi"]]
     picks = menu_reach(counted(spark, baskets), DEFAULT_MENU).orderBy("pick_no").collect()
     assert len(picks) == len(DEFAULT_MENU)
-    assert list(map(tuple, picks[:3])) == [(1, "Tea", 3, 0.75), (2, "Lassi", 1, 1.0), (3, "Masala Dosa", 0, 1.0)]
+    assert picks[:3] == [(1, "Tea", 3, 0.75), (2, "Lassi", 1, 1.0), (3, "Masala Dosa", 0, 1.0)]
 
 
 def test_pairs_of_long_baskets_equal_listing_them_all(spark):

@@ -107,7 +107,8 @@ def test_an_event_has_defaults_and_one_entry_per_item_in_menu_order(spark):
 
 def test_order_numbers_spread_over_all_six_digit_ids(spark):
     number = order_number(F.col("id"))
-    low, high, distinct = spark.range(-5_000, 5_000).agg(F.min(number), F.max(number), F.count_distinct(number)).first()
+    keys = spark.range(-5_000, 5_000)
+    low, high, distinct = keys.agg(F.min(number), F.max(number), F.count_distinct(number)).first()
     assert 100_000 <= low < 110_000 and 990_000 < high <= 999_999 and distinct > 9_900
 
 

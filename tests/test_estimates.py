@@ -55,7 +55,8 @@ def test_delay_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
 def test_delay_quantiles_of_a_busy_day_survive_restarts(inbox, warehouse):
     seconds = range(30_000)
     for piece in (seconds[20_000:], seconds[:20_000]):
-        inbox.deliver("topic_records", [record(order(timestamp=MONDAY - n), n, instant(MONDAY)) for n in piece])
+        delayed = [record(order(timestamp=MONDAY - n), n, instant(MONDAY)) for n in piece]
+        inbox.deliver("topic_records", delayed)
         table = warehouse.table(tables.DELAY_QUANTILES)
         await_streams(track_delay_quantiles(inbox.stream("topic_records"), table))
         lose_last_commit(table)
@@ -90,7 +91,7 @@ def assert_frequent_ids(reported, true_counts: Counter) -> None:
 
 
 def test_the_stuck_sender_is_found(spark, data_dir):
-    ids = connect(data_dir).sql(f"WITH {TOPIC_ORDERS} SELECT order_id, count(*) FROM topic_orders GROUP BY ALL")
+    ids = connect(data_dir).sql(f"WITH {TOPIC_ORDERS} SELECT order_id, count(*) FROM topic_orders GROUP BY 1")
     reported = topic.approx_frequent_order_ids(spark, str(data_dir)).collect()
     assert reported
     assert_frequent_ids(reported, Counter(dict(ids.fetchall())))
@@ -120,7 +121,8 @@ def test_the_audit_sample_draws_five_real_orders_per_stratum_without_bias(spark,
         assert {row.stratum_orders for row in sample} == {len(orders)}
         assert Counter(row[4:] for row in sample) <= Counter(orders)
         for field in ranks if len(orders) > 5 else ():
-            ranks[field] += [relative_rank(row[4 + field], [each[field] for each in orders]) for row in sample]
+            peers = [each[field] for each in orders]
+            ranks[field] += [relative_rank(row[4 + field], peers) for row in sample]
     assert not drawn
     assert all(0.43 <= mean(values) <= 0.57 for values in ranks.values() if len(values) >= 500)
 
@@ -133,7 +135,7 @@ def relative_rank(value: int | None, peers: list[int | None]) -> float:
 
 def test_each_copy_has_its_own_chance_and_the_layout_does_not_matter(spark):
     # In each of 2,000 strata, 20 of 30 rows are copies of one another.
-    rows = spark.range(60_000).select((F.col("id") % 2_000).alias("stratum"), F.expr("least(id div 2000, 10) AS n"))
+    rows = spark.range(60_000).selectExpr("id % 2000 AS stratum", "least(id div 2000, 10) AS n")
     sample = stratified_sample(rows, ["stratum"], 5)
     assert bag(sample) == bag(stratified_sample(rows.repartition(7), ["stratum"], 5))
     assert abs(sample.where("n = 10").count() / 10_000 - 2 / 3) < 0.02

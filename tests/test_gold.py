@@ -79,14 +79,15 @@ entries = st.none() | st.builds(
 def test_units_equal_a_plain_loop(spark, lists):
     gold = dicts(widen_orders(orders_frame(spark, [order(items=items) for items in lists])))
     for item in DEFAULT_MENU:
-        assert [row[item.quantity_column] for row in gold] == [units_by_hand(items, item.name) for items in lists]
+        by_hand = [units_by_hand(items, item.name) for items in lists]
+        assert [row[item.quantity_column] for row in gold] == by_hand
 
 
 def test_dish_names_may_hold_any_character(spark):
     name = "St. John's `special` {1}"
     menu = Menu.of({name: 5, "चाय": 7})
     gold = widen_orders(orders_frame(spark, [order(items=[entry(name, 2)])]), menu)
-    assert [tuple(row) for row in item_popularity(gold, menu).collect()] == [(name, 2, 1, 1), ("चाय", 0, 0, 2)]
+    assert item_popularity(gold, menu).collect() == [(name, 2, 1, 1), ("चाय", 0, 0, 2)]
 
 
 @pytest.mark.parametrize("names", [("Tea", "TEA"), ("Cold Drink", "cold_drink"), ()])

@@ -170,7 +170,7 @@ def test_a_late_change_revives_one_that_only_restated_the_price(inbox, warehouse
 
 
 @pytest.mark.parametrize("failing_step", [(Versions, "publish"), (Table, "_point_partitions")])
-def test_a_crash_in_the_middle_of_a_merge_neither_loses_nor_doubles(inbox, warehouse, monkeypatch, failing_step):
+def test_a_crash_during_a_merge_neither_loses_nor_doubles(inbox, warehouse, monkeypatch, failing_step):
     def run():
         table = warehouse.table(tables.REVENUE_PER_MINUTE)
         await_streams(summaries.track_revenue_per_minute(inbox.stream("topic_records"), table))

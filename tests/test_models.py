@@ -39,12 +39,8 @@ def query(data_dir, sql: str) -> list[tuple]:
 
 def test_the_payment_model_beats_the_training_shares(spark, realistic_dir):
     modes = DEFAULT_RULES.payment_modes
-    trained = dict(
-        query(
-            realistic_dir,
-            f"SELECT payment_mode, count(*) FROM order_events WHERE {IS_EARLY} AND payment_mode IN {modes} GROUP BY 1",
-        )
-    )
+    training = f"FROM order_events WHERE {IS_EARLY} AND payment_mode IN {modes}"
+    trained = dict(query(realistic_dir, f"SELECT payment_mode, count(*) {training} GROUP BY 1"))
     rows = learning.payment_mode_model(spark, str(realistic_dir)).collect()
     assert len(rows) + sum(trained.values()) == read_orders(spark, str(realistic_dir)).count()
     labelled = [row for row in rows if row.payment_mode in modes]
@@ -68,7 +64,8 @@ def test_predictions_are_valid_whatever_fields_are_missing(spark, awkward_dir):
     for row in learning.payment_mode_model(spark, str(awkward_dir)).collect():
         assert all(0 <= chance <= 1 for chance in row[4:]) and sum(row[4:]) == pytest.approx(1, abs=1e-9)
     assert all(1 <= row[-1] <= 10 for row in learning.party_size_model(spark, str(awkward_dir)).collect())
-    assert all(0 <= row[-1] < math.inf for row in learning.item_demand_forecast(spark, str(awkward_dir)).collect())
+    forecasts = learning.item_demand_forecast(spark, str(awkward_dir)).collect()
+    assert all(0 <= row.forecast_units < math.inf for row in forecasts)
     scored = learning.unusual_order_scores(spark, str(awkward_dir)).collect()
     assert len(scored) == read_orders(spark, str(awkward_dir)).count()
     assert all(0 <= row.score < math.inf for row in scored)
@@ -86,7 +83,8 @@ def test_the_forecast_beats_the_mean_of_four_weeks(spark, realistic_dir):
     rows = learning.item_demand_forecast(spark, str(realistic_dir)).collect()
     horizon = [(name, CUTOFF + timedelta(n)) for name in DEFAULT_MENU.names for n in range(14)]
     assert sorted(row[:3] for row in rows) == sorted((*key, sold[key]) for key in horizon)
-    means = {name: fmean(sold[name, CUTOFF - timedelta(n)] for n in range(1, 29)) for name in DEFAULT_MENU.names}
+    four_weeks = [CUTOFF - timedelta(n) for n in range(1, 29)]
+    means = {name: fmean(sold[name, day] for day in four_weeks) for name in DEFAULT_MENU.names}
     error = sum(abs(row.forecast_units - row.actual_units) for row in rows)
     assert error < sum(abs(means[row.name] - row.actual_units) for row in rows)
 
@@ -109,7 +107,8 @@ def test_add_ons_beat_suggesting_the_most_popular_item(spark, realistic_dir):
             if is_early:
                 popularity[name] += 1
             elif len(basket) > 1:
-                hidden.setdefault(" + ".join(other for other in basket if other != name), Counter())[name] += 1
+                given = " + ".join(other for other in basket if other != name)
+                hidden.setdefault(given, Counter())[name] += 1
 
     hits = baseline_hits = 0
     for row in learning.add_on_recommendations(spark, str(realistic_dir)).collect():
@@ -158,7 +157,8 @@ def test_odd_orders_outscore_most_real_ones_for_the_right_reason(spark, data_roo
         "items": {"items": [entry(name) for name in DEFAULT_MENU.names], "amount": 400},
         "entries": {"items": [*breakfast["items"], *[entry("Pizza", 0)] * 30]},
     }
-    plain, *odd = model.score(orders_frame(spark, [breakfast | each for each in ({}, *oddities.values())])).collect()
+    variants = [breakfast | changes for changes in ({}, *oddities.values())]
+    plain, *odd = model.score(orders_frame(spark, variants)).collect()
     scores = sorted(row.score for row in model.score(history).collect())
     assert [row.main_reason for row in odd] == list(oddities)
     assert plain.score < scores[len(scores) * 3 // 4] < min(row.score for row in odd)

@@ -44,23 +44,28 @@ def test_sessions_from_slots_equal_sessions_from_rows(spark, gap):
             sessions.append([])
         sessions[-1].append(time)
 
-    rows = frame(spark, [{"key": 1, "time": time, "n": 1} for time in times], dict.fromkeys(("key", "time", "n"), "int"))
+    fields = dict.fromkeys(("key", "time", "n"), "int")
+    rows = frame(spark, [{"key": 1, "time": time, "n": 1} for time in times], fields)
     measures = {"n": F.sum("n")}
     merged = merge_sessions(time_slots(rows, ["key"], F.col("time"), gap, measures), ["key"], gap, measures)
     assert bag(merged) == Counter((1, each[0], each[-1], len(each)) for each in sessions)
 
 
-@pytest.mark.parametrize("amounts", [[], [5], [7, 7, 7], [5, -5], [3] * 25 + [70_000, 1, 1], [*range(-40, 61)]])
+@pytest.mark.parametrize(
+    "amounts", [[], [5], [7, 7, 7], [5, -5], [3] * 25 + [70_000, 1, 1], [*range(-40, 61)]]
+)
 def test_deciles_and_percentiles_of_few_or_tied_amounts(spark, amounts):
     orders = orders_frame(spark, [order(amount=amount) for amount in [*amounts, None]])
     tenths: dict[int, list[int]] = {}
     for rank, amount in enumerate(sorted(amounts, reverse=True)):
         tenths.setdefault(1 + 10 * rank // len(amounts), []).append(amount)
     deciles = revenue_deciles(orders).drop("cumulative_share")
-    assert bag(deciles) == Counter((n, len(each), min(each), max(each), sum(each)) for n, each in tenths.items())
+    expected = [(n, len(each), min(each), max(each), sum(each)) for n, each in tenths.items()]
+    assert bag(deciles) == Counter(expected)
 
     percentiles = exact_percentiles(orders, ["table_id"], (50, 99)).select("p50", "p99")
-    by_hand = [tuple(sorted(amounts)[math.ceil(p * len(amounts) / 100) - 1] for p in (50, 99))] if amounts else []
+    places = [math.ceil(percent * len(amounts) / 100) for percent in (50, 99)]
+    by_hand = [tuple(sorted(amounts)[place - 1] for place in places)] if amounts else []
     assert bag(percentiles) == Counter(by_hand)
 
 
@@ -74,8 +79,10 @@ def test_the_due_price_is_the_last_change_not_after_the_sale(spark, max_broadcas
     sales = [{"name": name, "timestamp": seconds} for name in "abc" for seconds in range(-35, 36)]
 
     def by_hand(name: str, seconds: int) -> int | None:
-        earlier = [each for each in changes if each["name"] == name and each["effective_at"] <= instant(seconds)]
-        return max(earlier, key=lambda each: (each["effective_at"], each["change_id"]), default={}).get("price")
+        sold_at = instant(seconds)
+        earlier = [each for each in changes if each["name"] == name and each["effective_at"] <= sold_at]
+        last = max(earlier, key=lambda each: (each["effective_at"], each["change_id"]), default={})
+        return last.get("price")
 
     sold = frame(spark, sales, {"name": "string", "timestamp": "bigint"})
     priced = with_due_price(sold, frame(spark, changes, PRICE_CHANGE), max_broadcast_bytes)

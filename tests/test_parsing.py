@@ -28,7 +28,8 @@ def test_payloads_without_an_integer_id_are_dropped(spark):
 
 
 def test_a_payload_cut_off_anywhere_is_dropped_whichever_fields_are_read(spark):
-    damaged = [TEXT[:length] for length in range(len(TEXT))] + [TEXT.replace('"quantity": 2', '"quantity": 2x')]
+    damaged = [TEXT[:length] for length in range(len(TEXT))]
+    damaged.append(TEXT.replace('"quantity": 2', '"quantity": 2x'))
     for fields in (EVENT, event_fields(), event_fields("items"), event_fields("table_id", "timestamp")):
         assert parsed(spark, *damaged, fields=fields) == []
 

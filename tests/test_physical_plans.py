@@ -15,6 +15,7 @@ from tillflow.operators.drafts import priced_order_lines
 from tillflow.operators.gold import widen_orders
 from tillflow.operators.parsing import parse_orders
 from tillflow.operators.prices import with_due_price
+from tillflow.operators.skew import hot_keys
 from tillflow.operators.trends import running_revenue
 from tillflow.sources.datasets import read_orders, read_price_changes, read_records
 from tillflow.streaming.kitchen import ticket_lines
@@ -29,13 +30,14 @@ def small_dir(data_root) -> str:
 
 @contextmanager
 def settings(spark, values: dict[str, str]):
+    usual = {key: spark.conf.get(key) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in values:
-            spark.conf.unset(key)
+        for key, value in usual.items():
+            spark.conf.set(key, value)
 
 
 def final_plan(result: DataFrame) -> str:
@@ -47,7 +49,8 @@ def final_plan(result: DataFrame) -> str:
 def test_every_plan_runs_on_empty_input_without_python_or_a_cross_join(spark, inbox, name):
     inbox.deliver("menu", map(vars, DEFAULT_MENU))
     result = PLANS[name](spark, str(inbox.path))
-    assert not re.search("Cartesian|NestedLoop|Python|Pandas", result._jdf.queryExecution().executedPlan().toString())
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan)
     result.collect()
 
 
@@ -94,20 +97,20 @@ def test_a_backfill_shuffles_the_orders_once(spark, small_dir):
     assert "ReusedExchange" in plan
 
 
-def test_joins_on_a_hot_key_are_split_among_tasks(spark):
-    # A third of the rows share one key. The thresholds are scaled down to suit the test's size.
+def test_joins_on_a_hot_key_are_split_among_tasks_even_without_adaptive_execution(spark):
+    # A third of the rows are copies of one another.
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     rows, at = spark.range(0, 60_000, numPartitions=8), F.timestamp_seconds(F.lit(MONDAY))
-    orders = rows.select(F.hash("id").alias("order_id"), (key + MONDAY).alias("timestamp"), F.lit(5).alias("amount"))
-    headers = rows.select(F.col("id").alias("draft_id"), F.lit("T1").alias("table_id"), at.alias("submitted_at"))
-    quantity = (F.col("id") + 1).cast("string").alias("quantity")
-    lines = rows.select(key.alias("draft_id"), F.lit("Tea").alias("name"), quantity, at.alias("entered_at"))
-    scaled_down = {
-        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "40",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with settings(spark, NO_AUTOMATIC_BROADCAST | scaled_down):
-        assert "skew=true" in final_plan(running_revenue(orders))
-        assert "skew=true" in final_plan(priced_order_lines(headers, lines, DEFAULT_MENU))
-        assert "skew=true" in final_plan(ticket_lines(headers, lines, 60))
+    orders = rows.withColumns({"order_id": F.lit(1), "timestamp": key + MONDAY, "amount": F.lit(5)})
+    headers = rows.withColumns({"draft_id": F.col("id"), "table_id": F.lit("T1"), "submitted_at": at})
+    cells = {"draft_id": key, "name": F.lit("Tea"), "quantity": F.lit("1"), "entered_at": at}
+    lines = rows.withColumns(cells)
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "40"}
+    with settings(spark, NO_AUTOMATIC_BROADCAST | unaided):
+        for joined in (
+            running_revenue(orders),
+            priced_order_lines(headers, lines, DEFAULT_MENU),
+            ticket_lines(headers, lines, 60, hot_keys(lines, ["draft_id"])),
+        ):
+            per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+            assert sum(per_task) == 60_000 and max(per_task) < 10_000

@@ -14,15 +14,19 @@ def with_id(written: str) -> str:
 
 
 def test_each_dropped_record_gets_the_first_reason_that_applies(spark):
+    cut_off = [TEXT[:-1], TEXT.partition(' 2, "price')[0]]
+    misplaced_ids = [TEXT.replace("order_id", "ORDER_ID"), "{'a': {'order_id': 1}} ok"]
+    mistyped_ids = ['"100001"', '""', "100001.0", "3000000000", "false", "{}"]
     expected = {
         "no_payload": [None, "", " \t\r\n"],
-        "not_object": ["\x0b", "null", "42", f"[{TEXT}]", TEXT[:-1], TEXT.partition(" 2, \"price")[0], b"\xff"],
-        "id_missing": ["{}", with_id("null"), TEXT.replace("order_id", "ORDER_ID"), "{'a': {'order_id': 1}} ok"],
-        "id_mistyped": [with_id(text) for text in ('"100001"', '""', "100001.0", "3000000000", "false", "{}")],
+        "not_object": ["\x0b", "null", "42", f"[{TEXT}]", *cut_off, b"\xff"],
+        "id_missing": ["{}", with_id("null"), *misplaced_ids],
+        "id_mistyped": [with_id(text) for text in mistyped_ids],
     }
     payloads = [payload for group in expected.values() for payload in group]
     dropped = dropped_records(records_frame(spark, [*payloads, TEXT, order(amount="x")]))
-    assert [row.reason for row in dropped.collect()] == [key for key, group in expected.items() for _ in group]
+    reasons = [reason for reason, group in expected.items() for _ in group]
+    assert [row.reason for row in dropped.collect()] == reasons
 
 
 def test_wrapped_payloads_and_misformatted_ids_are_recovered(spark):
@@ -46,7 +50,8 @@ def test_wrapped_payloads_and_misformatted_ids_are_recovered(spark):
 
 
 def test_anything_else_stays_in_quarantine(spark):
-    ids = ['"-5"', '"5.0"', '" 5"', '""', '"२"', "1e5", "1.0e0", "5.5", "5." + "0" * 60 + "1", "2147483648", "true"]
+    ids = ['"-5"', '"5.0"', '" 5"', '""', '"२"', "1e5", "1.0e0", "5.5", "2147483648", "true"]
+    ids.append("5." + "0" * 60 + "1")
     wrappings = [f"[{TEXT}, {TEXT}]", f"[[{TEXT}]]", f"[{TEXT}", json.dumps([TEXT]), json.dumps(f"[{TEXT}]")]
     others = [None, "[]", "[null]", with_id('"7"')[:-1], json.dumps(TEXT[:-1]), with_id('"x", "ORDER_ID": 9')]
     payloads = [*map(with_id, ids), *wrappings, *others]
@@ -61,7 +66,8 @@ def test_other_fields_of_a_recovered_order_are_not_repaired(spark):
 
 
 def fields_of(spark, *payloads) -> list[tuple[str, str]]:
-    return [(row.field_name, row.json_type) for row in top_level_fields(records_frame(spark, payloads)).collect()]
+    fields = top_level_fields(records_frame(spark, payloads))
+    return [(row.field_name, row.json_type) for row in fields.collect()]
 
 
 def test_the_census_tells_every_json_type_apart(spark):

@@ -112,7 +112,8 @@ def test_streams_and_batch_jobs_cannot_write_the_same_table(warehouse, inbox):
 
 
 def test_scratch_folders_lie_in_the_sessions_checkpoint_folder(spark):
-    assert local_path(scratch_folder(spark, "x").path).parent == local_path(spark.conf.get("spark.checkpoint.dir"))
+    shared = local_path(spark.conf.get("spark.checkpoint.dir"))
+    assert local_path(scratch_folder(spark, "x").path).parent == shared
 
 
 def test_a_namespace_must_be_a_plain_name(spark, tmp_path):

@@ -118,7 +118,9 @@ def _topic(options: argparse.Namespace) -> Topic:
     if options.topic_folder:
         return RecordFiles(options.topic_folder, options.topic, options.fail_on_data_loss)
     tls = MutualTls(*options.tls, verify_hostname=not options.skip_hostname_check) if options.tls else None
-    return KafkaTopic(options.servers, options.topic, tls, options.starting_offsets, options.fail_on_data_loss)
+    return KafkaTopic(
+        options.servers, options.topic, tls, options.starting_offsets, options.fail_on_data_loss
+    )
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:

@@ -48,7 +48,7 @@ class UnusualOrderModel:
         for name, part in parts.items():
             learnt = self.surprises.where(F.col("trait") == name).select("value", "surprise")
             scored = scored.join(F.broadcast(learnt.toDF(f"_{name}", part)), f"_{name}", "left")
-        ranked = (F.struct(F.col(part).alias("size"), F.lit(name).alias("trait")) for name, part in parts.items())
+        ranked = (F.struct(F.col(parts[name]).alias("size"), F.lit(name).alias("trait")) for name in parts)
         return scored.fillna(unseen, list(parts.values())).select(
             *orders.columns,
             *parts.values(),

@@ -166,8 +166,11 @@ def distinct_basket_estimates(sketches: DataFrame) -> DataFrame:
         F.lit("day"), F.col("day"), F.lit("month"), F.trunc("day", "month"), F.lit("all"), F.lit(None)
     )
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    # All time has a row even without any orders.
+    all_time = sketches.sparkSession.tvf.explode(F.lit(["all"])).toDF("grain")
     return (
         sketches.select("orders", "sketch", F.explode(periods).alias("grain", "period_start"))
+        .unionByName(all_time, allowMissingColumns=True)
         .groupBy("grain", "period_start")
-        .agg(F.sum("orders").alias("orders"), estimate.alias("baskets"))
+        .agg(total("orders").alias("orders"), estimate.alias("baskets"))
     )

@@ -13,6 +13,7 @@ from tillflow.operators.gold import order_day
 from tillflow.operators.joins import join_null_safe
 from tillflow.operators.multisets import count_copies, except_all
 from tillflow.operators.ordering import number_sessions, time_slots
+from tillflow.operators.skew import hot_counted_keys, join_salted
 from tillflow.operators.trends import dated
 from tillflow.schemas import EVENT
 from tillflow.sources.storage import materialize
@@ -82,7 +83,8 @@ def resent_orders(orders: DataFrame, within_seconds: int) -> DataFrame:
     outer_ids = suspects.select(*chain, F.explode(F.array("lowest_id", "highest_id")).alias("order_id"))
     may_hold_more = suspects.where((F.col("rows") > 2) & (F.col("lowest_id") < F.col("highest_id")))
     slotted = rows.withColumn("slot", floor_div(F.col("timestamp"), gap))
-    inner_ids = slotted.join(may_hold_more, ["slot", *_LOOKS]).select(*chain, "order_id")
+    crowded = hot_counted_keys(may_hold_more, ["slot", *_LOOKS], "rows")
+    inner_ids = join_salted(slotted, may_hold_more, ["slot", *_LOOKS], crowded).select(*chain, "order_id")
     chains = outer_ids.union(inner_ids).groupBy(*chain).agg(F.count_distinct("order_id").alias("order_ids"))
     return chains.select(
         "content.table_id",
@@ -93,17 +95,38 @@ def resent_orders(orders: DataFrame, within_seconds: int) -> DataFrame:
     )
 
 
+def net_revenue(orders: DataFrame, resent_within_seconds: int) -> DataFrame:
+    """Per UTC day: stated revenue, how much of it comes from copies and from resent orders, and the rest.
+
+    A chain of resent orders counts on the day on which it ends.
+    """
+    amount, copies = F.col("amount"), F.col("count")
+    stated = (
+        orders.groupBy(*EVENT)
+        .count()
+        .select("timestamp", (copies * amount).alias("stated"), ((copies - 1) * amount).alias("copied"))
+    )
+    chains = resent_orders(orders, resent_within_seconds)
+    resent = chains.select("last_timestamp", "suspect_revenue").toDF("timestamp", "resent")
+    days = stated.unionByName(resent, allowMissingColumns=True).groupBy(order_day())
+    return days.agg(
+        total("stated").alias("revenue"),
+        total("copied").alias("copied_revenue"),
+        total("resent").alias("resent_revenue"),
+        (total("stated") - total("copied") - total("resent")).alias("net_revenue"),
+    )
+
+
 def _suspect_slots(rows: DataFrame, gap: int) -> DataFrame:
     """The time slots of chains with several ids: each slot's range of ids and its whole chain's extent."""
     measures = {"rows": F.count("*"), "lowest_id": F.min("order_id"), "highest_id": F.max("order_id")}
     in_time_order = Window.partitionBy(*_LOOKS).orderBy("first", "last")
-    to_neighbour = F.least(
-        F.col("first") - F.lag("last").over(in_time_order), F.lead("first").over(in_time_order) - F.col("last")
-    )
+    pause_before = F.col("first") - F.lag("last").over(in_time_order)
+    pause_after = F.lead("first").over(in_time_order) - F.col("last")
     # Most slots hold one id and have no neighbour; dropping them spares the other windows nearly all rows.
     slots = (
         time_slots(rows, _LOOKS, F.col("timestamp"), gap, measures)
-        .withColumn("to_neighbour", to_neighbour)
+        .withColumn("to_neighbour", F.least(pause_before, pause_after))
         .where((F.col("to_neighbour") < gap) | (F.col("lowest_id") < F.col("highest_id")))
     )
     chain = Window.partitionBy(*_LOOKS, "session")

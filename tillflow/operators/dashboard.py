@@ -67,7 +67,9 @@ def mode_totals(gold: DataFrame, menu: Menu) -> DataFrame:
 def panels(totals: DataFrame, menu: Menu) -> DataFrame:
     """The revenue, item and payment panels as one table, derived from `mode_totals`."""
     overall = totals.agg(total("orders").alias("orders"), total("revenue").alias("revenue"))
-    items = item_units(totals, menu).select(F.lit("item").alias("panel"), F.col("name").alias("label"), "units")
+    items = item_units(totals, menu).select(
+        F.lit("item").alias("panel"), F.col("name").alias("label"), "units"
+    )
     payments = totals.select(
         F.lit("payment").alias("panel"),
         F.col("payment_mode").alias("label"),

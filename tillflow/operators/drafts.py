@@ -1,8 +1,8 @@
 """From order forms to events: defaults, pricing, validation and assembly.
 
-A form is a header, unique by `draft_id`, and any number of lines. Lines are always reduced to one
-fixed-width row per form before they meet the headers, so a form with a huge number of lines is combined
-on the map side and never gathered in one place.
+A form is a header, unique by `draft_id`, and any number of lines. A form with a huge number of lines is
+never gathered in one place: its lines are combined into one fixed-width row on the map side before they
+meet the header or, where the result lists every line, the join is salted.
 """
 
 from collections.abc import Sequence
@@ -10,10 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions.aggregates import total
 from tillflow.functions.forms import order_number, typed_quantity
 from tillflow.functions.items import line_amount
 from tillflow.functions.times import event_time, instant_day
 from tillflow.menu import Menu, MenuItem
+from tillflow.operators.skew import hot_keys, join_salted
 from tillflow.rules import DEFAULT_RULES, FormRules
 
 # In order of precedence.
@@ -58,7 +60,8 @@ def completed_headers(headers: DataFrame, lines: DataFrame, rules: FormRules = D
 def priced_order_lines(headers: DataFrame, lines: DataFrame, menu: Menu) -> DataFrame:
     """Every ordered line with its menu price, and whether its form has a header."""
     known = headers.select("draft_id", F.lit(True).alias("has_header"))
-    priced = price_lines(ordered_lines(lines).join(known, "draft_id", "left"), menu)
+    long_forms = hot_keys(lines, ["draft_id"])
+    priced = price_lines(join_salted(ordered_lines(lines), known, ["draft_id"], long_forms, "left"), menu)
     columns = ("draft_id", "name", "quantity", "pos", "price", "line_amount", "has_header")
     return priced.select(*columns).fillna({"has_header": False})
 
@@ -113,24 +116,13 @@ def judge_drafts(
     The reason is the first of REJECT_REASONS that applies, and null for an accepted form. The flags
     mark numbers outside the form's ranges; they reject nothing, since the form lets them be typed.
     """
-    defaulted = apply_defaults(headers, rules)
-    nested = nest_lines(price_lines(read_quantities(lines), menu), menu)
-    drafts = defaulted.join(nested, "draft_id", "left").withColumn("items", F.array_compact("items"))
-
-    known_header = F.col("table_id").isin(*rules.tables) & F.col("payment_mode").isin(*rules.payment_modes)
-    most_units = F.array_max("items.quantity")
-    failures = (
-        ~known_header | F.col("has_unknown_item"),
-        F.col("has_unreadable"),
-        most_units.isNull(),
-        ~F.col("shown").eqNullSafe(F.col("amount")),
-    )
-    odd_quantity = F.col("has_negative") | (most_units > rules.quantity_range[1])
+    drafts = _with_nested_lines(apply_defaults(headers, rules), lines, menu, "left")
+    odd_quantity = F.col("has_negative") | (F.array_max("items.quantity") > rules.quantity_range[1])
     return drafts.select(
         *headers.columns,
         "items",
         "amount",
-        F.coalesce(*map(F.when, failures, REJECT_REASONS)).alias("reject_reason"),
+        _reject_reason(rules).alias("reject_reason"),
         (~F.col("customer_per_order").between(*rules.party_range)).alias("party_flag"),
         F.coalesce(odd_quantity, F.lit(False)).alias("quantity_flag"),
     )
@@ -164,3 +156,33 @@ def rejection_rates(judged: DataFrame) -> DataFrame:
         *(F.count_if(reason == name).alias(name) for name in REJECT_REASONS),
         (F.count(reason) / F.count("*")).alias("reject_rate"),
     )
+
+
+def lost_sales(
+    headers: DataFrame, lines: DataFrame, menu: Menu, rules: FormRules = DEFAULT_RULES
+) -> DataFrame:
+    """The forms that gave no order, by `reason`, and what their ordered lines were worth at menu prices.
+
+    Besides the REJECT_REASONS there is 'never_submitted', for lines whose form has no header.
+    """
+    submitted = apply_defaults(headers, rules).withColumn("is_submitted", F.lit(True))
+    forms = _with_nested_lines(submitted, lines, menu, "full")
+    reason = F.when(F.col("is_submitted"), _reject_reason(rules)).otherwise("never_submitted")
+    lost = forms.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return lost.groupBy("reason").agg(F.count("*").alias("drafts"), total("amount").alias("ordered_value"))
+
+
+def _with_nested_lines(headers: DataFrame, lines: DataFrame, menu: Menu, how: str) -> DataFrame:
+    nested = nest_lines(price_lines(read_quantities(lines), menu), menu)
+    return headers.join(nested, "draft_id", how).withColumn("items", F.array_compact("items"))
+
+
+def _reject_reason(rules: FormRules) -> Column:
+    known_header = F.col("table_id").isin(*rules.tables) & F.col("payment_mode").isin(*rules.payment_modes)
+    failures = (
+        ~known_header | F.col("has_unknown_item"),
+        F.col("has_unreadable"),
+        F.zeroifnull(F.array_size("items")) == 0,
+        ~F.col("shown").eqNullSafe(F.col("amount")),
+    )
+    return F.coalesce(*map(F.when, failures, REJECT_REASONS))

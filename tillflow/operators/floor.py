@@ -31,7 +31,11 @@ def table_sittings(orders: DataFrame, gap_seconds: int, rules: FormRules = DEFAU
         F.col("amount").alias("revenue"),
         party_size(F.col("customer_per_order"), rules).alias("largest_party"),
     )
-    measures = {"orders": total("orders"), "revenue": total("revenue"), "largest_party": F.max("largest_party")}
+    measures = {
+        "orders": total("orders"),
+        "revenue": total("revenue"),
+        "largest_party": F.max("largest_party"),
+    }
     slots = time_slots(rows, ["table_id"], F.col("timestamp"), gap_seconds, measures)
     sittings = merge_sessions(slots, ["table_id"], gap_seconds, measures)
     return sittings.withColumnsRenamed({"first": "first_timestamp", "last": "last_timestamp"})

@@ -72,7 +72,9 @@ def number_sessions(spans: DataFrame, keys: Sequence[str], gap: int) -> DataFram
     return starts.withColumn("session", F.sum("session").over(in_time_order))
 
 
-def merge_sessions(spans: DataFrame, keys: Sequence[str], gap: int, measures: Mapping[str, Column]) -> DataFrame:
+def merge_sessions(
+    spans: DataFrame, keys: Sequence[str], gap: int, measures: Mapping[str, Column]
+) -> DataFrame:
     """Merge slots, or sessions found earlier, into one row per session: `first`, `last` and the measures."""
     return (
         number_sessions(spans, keys, gap)

@@ -1,5 +1,7 @@
 """The price change log: validity periods, and the price in force at any moment."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,12 +43,15 @@ def price_periods(changes: DataFrame) -> DataFrame:
 
 
 def with_due_price(
-    rows: DataFrame, changes: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_LOG_BYTES
+    rows: DataFrame,
+    changes: DataFrame,
+    max_broadcast_bytes: int = MAX_BROADCAST_LOG_BYTES,
+    details: Sequence[str] = (),
 ) -> DataFrame:
     """As-of join: add `due_price`, in force for each row's `name` at its `timestamp`. Rows may be a stream.
 
     It is null before a dish's first price and while the dish is withdrawn. Rows for dishes that the log
-    never mentions are left out.
+    never mentions are left out. `details` may ask for the price's `valid_from` and `previous_price` too.
 
     The log's time span is cut into as many buckets as a dish has changes on average, and the join is on
     name and bucket. So a row meets a few periods, not its dish's whole history, and the price side
@@ -74,7 +79,7 @@ def with_due_price(
         rows.withColumn("_bucket", bucket(at))
         .join(spans, ["name", "_bucket"])
         .where((at >= F.col("_from")) & (at < F.col("_until")))
-        .select(*rows.columns, "due_price")
+        .select(*rows.columns, "due_price", *details)
     )
 
 
@@ -89,6 +94,8 @@ def _timeline(changes: DataFrame) -> DataFrame:
         "_from",
         F.lead("_from", default=_AFTER_ALL_TIME).over(in_time_order).alias("_until"),
         F.col("price").alias("due_price"),
+        "valid_from",
+        F.lag("price").over(in_time_order).alias("previous_price"),
     )
 
 
@@ -105,6 +112,25 @@ def audit_prices(orders: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def price_rollouts(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per repricing under which the dish was sold: the entries still charged at the price before it.
+
+    `lag_seconds` is how long after the change the last of them was sold, and `lost_revenue` what they fell
+    short by, negative after a price cut.
+    """
+    sold = dated(orders).select("timestamp", F.inline("items"))
+    entries = with_due_price(sold, changes, details=["valid_from", "previous_price"])
+    is_stale = F.col("price") == F.col("previous_price")
+    shortfall = line_amount(F.col("quantity"), F.col("due_price").cast("bigint") - F.col("price"))
+    repriced = entries.dropna(subset=["previous_price", "due_price"])
+    return repriced.groupBy("name", "valid_from", "previous_price", "due_price").agg(
+        F.count("*").alias("entries"),
+        F.count_if(is_stale).alias("stale_entries"),
+        F.max(F.when(is_stale, F.col("timestamp") - F.unix_seconds("valid_from"))).alias("lag_seconds"),
+        total(F.when(is_stale, shortfall)).alias("lost_revenue"),
+    )
+
+
 def price_alerts(orders: DataFrame, changes: DataFrame) -> DataFrame:
     """One row per entry charged at another price than the one in force; orders carry their position."""
     entries = dated(orders).select(

@@ -1,8 +1,11 @@
 """The health of the order topic, judged from its records: losses, load, delays and stuck senders."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.functions.aggregates import total
 from tillflow.functions.times import (
     DAY,
     HOUR,
@@ -15,7 +18,8 @@ from tillflow.functions.times import (
 )
 from tillflow.operators.ordering import time_slots, with_preceding
 from tillflow.operators.parsing import parse_orders
-from tillflow.schemas import RECORD_POSITION, event_fields
+from tillflow.operators.skew import frequent_values
+from tillflow.schemas import EVENT, RECORD_POSITION, event_fields
 from tillflow.sources.storage import materialize
 
 _PARTITION = ("topic", "record_partition")
@@ -53,6 +57,20 @@ def out_of_order_events(records: DataFrame) -> DataFrame:
     )
 
 
+def lateness_losses(late_orders: DataFrame, limits: Sequence[int]) -> DataFrame:
+    """From `out_of_order_events`: the orders and revenue that are further behind than each limit."""
+
+    def losses(limit: int) -> Column:
+        is_lost = F.col("seconds_behind") > limit
+        return F.struct(
+            F.lit(limit).alias("limit_seconds"),
+            F.count_if(is_lost).alias("lost_orders"),
+            total(F.when(is_lost, F.col("amount"))).alias("lost_revenue"),
+        )
+
+    return late_orders.agg(F.array(*map(losses, limits)).alias("limits")).select(F.inline("limits"))
+
+
 def _in_blocks(records: DataFrame) -> DataFrame:
     return records.withColumn("block", F.shiftright("record_offset", _OFFSET_BLOCK_BITS))
 
@@ -114,23 +132,24 @@ def silences(records: DataFrame, min_seconds: int) -> DataFrame:
     )
 
 
-def frequent_order_ids(records: DataFrame, min_share: float, shards: int = 64) -> DataFrame:
-    """The ids on at least `min_share` of the orders, and none on less than half that share, in one pass.
-
-    Each task keeps a frequent-items sketch whose counts are off by under a quarter of the share. The
-    sketches are merged in `shards` first, so that no task receives one from every other.
-    """
-    counters = F.lit(int(16 / min_share))
-    ids = parse_orders(records, event_fields())
-    sketches = ids.groupBy((F.spark_partition_id() % shards).alias("shard")).agg(
-        F.count("*").alias("orders"),
-        F.call_function("approx_top_k_accumulate", F.col("order_id"), counters).alias("sketch"),
+def second_deliveries(records: DataFrame) -> DataFrame:
+    """Per day of first arrival: the orders that came again, how often, for how much and how much later."""
+    deliveries = parse_orders(records, keep=["record_time"]).groupBy(*EVENT)
+    orders = deliveries.agg(
+        (F.count("*") - 1).alias("extra"),
+        F.min("record_time").alias("first"),
+        F.max("record_time").alias("last"),
     )
-    # Grouped, so that a topic without orders gives no row and not a sketch of nothing.
-    merged = sketches.groupBy(F.lit("all")).agg(
-        F.sum("orders").alias("all_orders"),
-        F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
+    days = orders.where(F.col("extra") > 0).groupBy(instant_day(F.col("first")).alias("day"))
+    return days.agg(
+        F.count("*").alias("repeated_orders"),
+        F.sum("extra").alias("extra_deliveries"),
+        total(F.col("extra") * F.col("amount")).alias("extra_revenue"),
+        F.max(F.unix_seconds("last") - F.unix_seconds("first")).alias("max_seconds_apart"),
     )
-    estimates = F.call_function("approx_top_k_estimate", F.col("sketch"), counters)
-    candidates = merged.select(F.inline(estimates).alias("order_id", "estimated_orders"), "all_orders")
-    return candidates.where(F.col("estimated_orders") >= 0.75 * min_share * F.col("all_orders"))
+
+
+def frequent_order_ids(records: DataFrame, min_share: float) -> DataFrame:
+    """The ids on at least `min_share` of the orders, and none on less than half that share, in one pass."""
+    ids = frequent_values(parse_orders(records, event_fields()), F.col("order_id"), min_share)
+    return ids.toDF("order_id", "estimated_orders", "all_orders")

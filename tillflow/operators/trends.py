@@ -12,7 +12,9 @@ from tillflow.functions.forms import party_size
 from tillflow.functions.times import date_of, hour_of, is_dated, local_seconds, time_text
 from tillflow.operators.gold import order_day
 from tillflow.operators.ordering import with_preceding
+from tillflow.operators.skew import hot_counted_keys, join_salted
 from tillflow.rules import DEFAULT_RULES, FormRules
+from tillflow.sources.storage import materialize
 
 _WEEK_DAYS = 7
 _DAY_HOURS = 24
@@ -53,9 +55,13 @@ def revenue_cube(orders: DataFrame) -> DataFrame:
 
 
 def running_revenue(orders: DataFrame) -> DataFrame:
-    """Each dated order with its day's orders and revenue, and all-time revenue, up to and including its second."""
+    """Each dated order with its day's orders and revenue, and all-time revenue, through its own second.
+
+    The totals are worked out per second and joined back. The join is salted, since a stuck clock puts very
+    many orders on one second.
+    """
     orders = dated(orders).select("order_id", "timestamp", "amount")
-    seconds = orders.groupBy("timestamp").agg(*orders_and_revenue()).select("*", order_day())
+    seconds = materialize(orders.groupBy("timestamp").agg(*orders_and_revenue())).select("*", order_day())
     day_so_far = Window.partitionBy("day").orderBy("timestamp")
     reached = with_preceding(seconds, [], "day", "timestamp", {"revenue": F.sum("revenue")}).select(
         "timestamp",
@@ -64,7 +70,8 @@ def running_revenue(orders: DataFrame) -> DataFrame:
         (F.zeroifnull("revenue_before") + F.col("revenue")).alias("total_revenue"),
     )
     figures = ("day_orders", "day_revenue", "total_revenue")
-    return orders.join(reached, "timestamp").select(*orders.columns, *figures)
+    hot = hot_counted_keys(seconds, ["timestamp"], "orders")
+    return join_salted(orders, reached, ["timestamp"], hot).select(*orders.columns, *figures)
 
 
 def revenue_trend(orders: DataFrame) -> DataFrame:
@@ -114,6 +121,17 @@ def payment_trend(orders: DataFrame, rules: FormRules = DEFAULT_RULES) -> DataFr
     return shares.withColumn("previous_share", previous)
 
 
+def channel_tips(orders: DataFrame) -> DataFrame:
+    """Per UTC month and channel of orders with the newer tills' fields: revenue, and the positive tips."""
+    tip = F.when(F.col("tip") > 0, F.col("tip"))
+    return orders.groupBy(F.trunc(order_day(), "month").alias("month"), "channel").agg(
+        *orders_and_revenue(),
+        F.count(tip).alias("tipped_orders"),
+        total(tip).alias("tips"),
+        F.try_divide(total(tip), total("amount")).alias("tip_rate"),
+    )
+
+
 def peak_hours(orders: DataFrame, time_zone: str, rules: FormRules = DEFAULT_RULES) -> DataFrame:
     """Orders, guests and revenue for all 168 local hours of the week (Monday is 1), with each day's peak."""
     clock = F.col("clock")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow.operators import audits, copies, entries
 from tillflow.operators.gold import order_day
 from tillflow.operators.order_values import stratified_sample
-from tillflow.operators.prices import audit_prices
+from tillflow.operators.prices import audit_prices, price_rollouts
 from tillflow.sources.datasets import Data, read_menu, read_orders, read_price_changes
 
 
@@ -39,6 +39,11 @@ def charged_price_audit(spark: SparkSession, data: Data) -> DataFrame:
     return audit_prices(read_orders(spark, data), read_price_changes(spark, data))
 
 
+def price_rollout_lag(spark: SparkSession, data: Data) -> DataFrame:
+    """How long tills went on charging the old price after each price change, and what that cost."""
+    return price_rollouts(read_orders(spark, data), read_price_changes(spark, data))
+
+
 def order_id_collisions(spark: SparkSession, data: Data) -> DataFrame:
     """Shared order ids, telling different orders that drew the same id from copies of one order."""
     return copies.shared_order_ids(read_orders(spark, data))
@@ -49,6 +54,11 @@ def resent_orders(spark: SparkSession, data: Data, within_seconds: int = 120) ->
     return copies.resent_orders(read_orders(spark, data), within_seconds)
 
 
+def net_revenue_by_day(spark: SparkSession, data: Data, within_seconds: int = 120) -> DataFrame:
+    """Each day's revenue without the exact copies and resent orders that the dashboard counts."""
+    return copies.net_revenue(read_orders(spark, data), within_seconds)
+
+
 def audit_sample(spark: SparkSession, data: Data, size: int = 5, seed: int = 0) -> DataFrame:
     """A repeatable random sample of orders for each day and payment mode, to check against receipts."""
     strata, receipt = ["day", "payment_mode"], ["order_id", "timestamp", "table_id", "amount"]

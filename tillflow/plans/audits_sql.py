@@ -8,6 +8,7 @@ from tillflow.plans.common_sql import (
     PAYMENT_MODES,
     TABLES,
     entries,
+    epoch_second,
     item_units,
 )
 
@@ -28,11 +29,13 @@ WHERE offenders > 0
 
 EVENT_AMOUNT_RECONCILIATION = """
 WITH charged AS (
-    SELECT *, [entry.quantity::BIGINT * entry.price FOR entry IN coalesce(items, []) IF entry.quantity > 0] AS terms
+    SELECT *, [entry.quantity::BIGINT * entry.price
+               FOR entry IN coalesce(items, []) IF entry.quantity > 0] AS terms
     FROM order_events
 )
 SELECT order_id, "timestamp", amount,
-       CASE WHEN list_count(terms) = len(terms) THEN coalesce(list_sum(terms), 0) END::BIGINT AS computed_amount,
+       CASE WHEN list_count(terms) = len(terms)
+            THEN coalesce(list_sum(terms), 0) END::BIGINT AS computed_amount,
        amount - computed_amount AS difference,
        CASE WHEN len(terms) = 0 THEN 'empty_order' ELSE 'total_mismatch' END AS reason
 FROM charged
@@ -111,6 +114,24 @@ FROM sold ASOF LEFT JOIN due_prices USING (name, since)
 GROUP BY ALL
 """
 
+PRICE_ROLLOUT_LAG = f"""
+WITH {DUE_PRICES},
+steps AS (
+    SELECT *, lag(due_price) OVER (PARTITION BY name ORDER BY since) AS previous_price
+    FROM due_prices
+    QUALIFY previous_price IS DISTINCT FROM due_price
+),
+sold AS (SELECT *, timestamp * 1000000 AS since FROM {entries("order_events")} WHERE {IS_DATED})
+SELECT name, effective_at AS valid_from, previous_price, due_price, count(*) AS entries,
+       count(*) FILTER (price = previous_price) AS stale_entries,
+       max(timestamp - {epoch_second("effective_at")}) FILTER (price = previous_price) AS lag_seconds,
+       coalesce(sum(quantity * (due_price::BIGINT - price)) FILTER (price = previous_price), 0)::BIGINT
+           AS lost_revenue
+FROM sold ASOF JOIN steps USING (name, since)
+GROUP BY name, effective_at, previous_price, due_price
+HAVING count(previous_price + due_price) > 0
+"""
+
 ORDER_ID_COLLISIONS = f"""
 SELECT order_id, count(*) AS events, count(DISTINCT ({EVENT_COLUMNS})) AS distinct_events,
        CASE distinct_events WHEN 1 THEN 'copies' WHEN events THEN 'collision' ELSE 'both' END AS kind,
@@ -128,7 +149,8 @@ WITH pauses AS (
     FROM order_events WHERE {IS_DATED}
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (pause > 120) OVER (PARTITION BY {_LOOKS} ORDER BY timestamp) AS chain FROM pauses
+    SELECT *, count(*) FILTER (pause > 120) OVER (PARTITION BY {_LOOKS} ORDER BY timestamp) AS chain
+    FROM pauses
 )
 SELECT table_id, payment_mode, amount, min(timestamp) AS first_timestamp, max(timestamp) AS last_timestamp,
        count(*) AS events, count(DISTINCT order_id) AS order_ids, amount * (order_ids - 1) AS suspect_revenue
@@ -136,3 +158,18 @@ FROM numbered
 GROUP BY {_LOOKS}, chain
 HAVING order_ids > 1
 """
+
+NET_REVENUE_BY_DAY = f"""
+WITH parts AS (
+    SELECT 'stated' AS part, "timestamp", amount FROM order_events
+    UNION ALL SELECT 'distinct', "timestamp", amount FROM (SELECT DISTINCT {EVENT_COLUMNS} FROM order_events)
+    UNION ALL SELECT 'resent', last_timestamp, suspect_revenue FROM ({RESENT_ORDERS})
+)
+SELECT {EVENT_DAY} AS day,
+       coalesce(sum(amount) FILTER (part = 'stated'), 0)::BIGINT AS revenue,
+       revenue - coalesce(sum(amount) FILTER (part = 'distinct'), 0)::BIGINT AS copied_revenue,
+       coalesce(sum(amount) FILTER (part = 'resent'), 0)::BIGINT AS resent_revenue,
+       revenue - copied_revenue - resent_revenue AS net_revenue
+FROM parts
+GROUP BY day
+"""

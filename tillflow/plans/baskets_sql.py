@@ -34,7 +34,8 @@ QUALIFY place <= 10
 _BASKETS = f"""
 baskets AS (
     SELECT basket, count(*) AS weight
-    FROM (SELECT bit_or(1 << pos) AS basket FROM {item_units("order_events")} WHERE units > 0 GROUP BY order_no)
+    FROM (SELECT bit_or(1 << pos) AS basket
+          FROM {item_units("order_events")} WHERE units > 0 GROUP BY order_no)
     GROUP BY basket
 )"""
 

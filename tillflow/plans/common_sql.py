@@ -59,7 +59,8 @@ def strict_json(text: str) -> str:
         [{{'json': CASE WHEN token LIKE '''%'''
                         THEN '"' || replace(replace(token[2:-2], '\''', ''''), '"', '\"') || '"'
                         ELSE token END,
-           'depth': (token IN ('{{', '['))::INT - (token IN ('}}', ']'))::INT}} FOR token IN {tokens} || ['']],
+           'depth': (token IN ('{{', '['))::INT - (token IN ('}}', ']'))::INT}}
+         FOR token IN {tokens} || ['']],
         lambda head, next: CASE WHEN head.depth = 0 THEN head
                                 ELSE {{'json': head.json || next.json, 'depth': head.depth + next.depth}} END
     ).json AS JSON) END"""
@@ -111,7 +112,8 @@ def item_units(orders: str) -> str:
 def entries(orders: str) -> str:
     """One row per entry of a table's orders: `entry_no`, `name`, `quantity` and `price`."""
     return f"""(SELECT *, entry.name, entry.quantity, entry.price
-        FROM (SELECT *, unnest(items) AS entry, generate_subscripts(items, 1)::INT AS entry_no FROM {orders}))"""
+        FROM (SELECT *, unnest(items) AS entry, generate_subscripts(items, 1)::INT AS entry_no
+              FROM {orders}))"""
 
 
 # The changes that count, with the epoch microsecond from which each holds.

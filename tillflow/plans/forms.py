@@ -43,6 +43,11 @@ def till_rejection_rates(spark: SparkSession, data: Data) -> DataFrame:
     return drafts.rejection_rates(_judged(spark, data))
 
 
+def lost_sales(spark: SparkSession, data: Data) -> DataFrame:
+    """What the forms that were rejected or never submitted would have brought in, by reason."""
+    return drafts.lost_sales(*read_drafts(spark, data), read_menu(spark, data))
+
+
 def order_publishing(spark: SparkSession, data: Data, warehouse: Warehouse | None = None) -> DataFrame:
     """Publish each accepted form as a JSON record, set the others aside, and read the events back."""
     topic = _publish_forms(or_scratch(spark, warehouse), data, read_menu(spark, data))

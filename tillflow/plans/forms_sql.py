@@ -95,3 +95,14 @@ SELECT day, payment_mode, count(*) AS orders,
 FROM sent
 GROUP BY ALL
 """
+
+LOST_SALES = f"""
+WITH {_JUDGED},
+lost AS (
+    SELECT draft_id, reject_reason AS reason FROM judged WHERE reject_reason IS NOT NULL
+    UNION SELECT draft_id, 'never_submitted' FROM draft_lines ANTI JOIN draft_orders USING (draft_id)
+)
+SELECT reason, count(DISTINCT draft_id) AS drafts, coalesce(sum(quantity * price), 0)::BIGINT AS ordered_value
+FROM lost LEFT JOIN form_entries USING (draft_id)
+GROUP BY reason
+"""

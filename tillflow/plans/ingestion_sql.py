@@ -44,7 +44,8 @@ checks AS (
     SELECT 'valid_order_id', record_time, order_id FROM topic_orders
 ),
 grid AS (
-    SELECT DISTINCT {utc_day("record_time")} AS day, unnest(['valid_json_parse', 'valid_order_id']) AS rule_name
+    SELECT DISTINCT {utc_day("record_time")} AS day,
+           unnest(['valid_json_parse', 'valid_order_id']) AS rule_name
     FROM topic_records
 )
 SELECT day, grid.rule_name, count(record_time) AS checked, count(order_id) AS passed,

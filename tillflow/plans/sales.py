@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tillflow.functions.times import MINUTE
 from tillflow.operators import dashboard, floor, order_values, trends
 from tillflow.operators.gold import order_day, widen_orders
+from tillflow.operators.parsing import parse_orders
 from tillflow.rules import LOCAL_TIME_ZONE
-from tillflow.sources.datasets import Data, read_menu, read_orders
+from tillflow.schemas import event_fields
+from tillflow.sources.datasets import Data, read_menu, read_orders, read_records
 
 
 def total_revenue(spark: SparkSession, data: Data) -> DataFrame:
@@ -70,6 +72,12 @@ def payment_trend(spark: SparkSession, data: Data) -> DataFrame:
     return trends.payment_trend(read_orders(spark, data))
 
 
+def tips_by_channel(spark: SparkSession, data: Data) -> DataFrame:
+    """Revenue and tips per month and ordering channel, read from bronze because silver has neither field."""
+    fields = event_fields("amount", "timestamp", "tip", "channel")
+    return trends.channel_tips(parse_orders(read_records(spark, data), fields))
+
+
 def peak_hours(spark: SparkSession, data: Data) -> DataFrame:
     """Orders, guests and revenue by local weekday and hour, for staffing."""
     return trends.peak_hours(read_orders(spark, data), LOCAL_TIME_ZONE)

@@ -8,7 +8,9 @@ from tillflow.plans.common_sql import (
     PARTY_SIZE,
     PAYMENT_MODES,
     REVENUE,
+    TOPIC_ORDERS,
     item_units,
+    json_integer,
     time_text,
 )
 
@@ -112,7 +114,9 @@ LEFT JOIN shares AS earlier ON earlier.week = shares.week - 7 AND earlier.mode_g
 """
 
 PEAK_HOURS = f"""
-WITH local AS (SELECT *, make_timestamp((timestamp + 19800) * 1000000) AS clock FROM order_events WHERE {IS_DATED})
+WITH local AS (
+    SELECT *, make_timestamp((timestamp + 19800) * 1000000) AS clock FROM order_events WHERE {IS_DATED}
+)
 SELECT day_no::INT AS weekday, hour_no::INT AS local_hour, count(clock) AS orders,
        coalesce(sum({PARTY_SIZE}), 0)::BIGINT AS guests, {REVENUE} AS revenue,
        orders > 0 AND orders = max(orders) OVER (PARTITION BY day_no) AS is_peak
@@ -123,7 +127,8 @@ GROUP BY day_no, hour_no
 
 HOURLY_ORDER_ANOMALIES = f"""
 WITH placed AS (
-    SELECT {EVENT_DAY} AS day, timestamp % 86400 // 3600 AS utc_hour, order_id FROM order_events WHERE {IS_DATED}
+    SELECT {EVENT_DAY} AS day, timestamp % 86400 // 3600 AS utc_hour, order_id
+    FROM order_events WHERE {IS_DATED}
 ),
 hours AS (
     SELECT day, utc_hour::INT AS utc_hour, count(order_id) AS orders,
@@ -132,7 +137,9 @@ hours AS (
     LEFT JOIN placed USING (day, utc_hour)
     GROUP BY day, utc_hour
 ),
-spreads AS (SELECT *, median(abs(orders - usual)) OVER (PARTITION BY isodow(day), utc_hour) AS spread FROM hours)
+spreads AS (
+    SELECT *, median(abs(orders - usual)) OVER (PARTITION BY isodow(day), utc_hour) AS spread FROM hours
+)
 SELECT *, CASE WHEN abs(orders - usual) <= 5 * greatest(spread, 1) THEN 'normal'
                WHEN orders > usual THEN 'high' ELSE 'low' END AS verdict
 FROM spreads
@@ -176,7 +183,8 @@ FROM sorted
 
 REVENUE_CONCENTRATION = f"""
 WITH ranked AS (
-    SELECT amount, (1 + 10 * (row_number() OVER (ORDER BY amount DESC) - 1) // count(*) OVER ())::INT AS decile
+    SELECT amount,
+           (1 + 10 * (row_number() OVER (ORDER BY amount DESC) - 1) // count(*) OVER ())::INT AS decile
     FROM order_events WHERE amount IS NOT NULL
 )
 SELECT decile, count(*) AS orders, min(amount) AS lowest, max(amount) AS highest, {REVENUE} AS revenue,
@@ -184,3 +192,13 @@ SELECT decile, count(*) AS orders, min(amount) AS lowest, max(amount) AS highest
 FROM ranked
 GROUP BY decile
 """
+
+TIPS_BY_CHANNEL = f"""
+WITH {TOPIC_ORDERS},
+tipped AS (SELECT *, {json_integer("document", "tip")} AS tip FROM topic_orders)
+SELECT {EVENT_MONTH} AS month, json_extract_string(document, '$.channel') AS channel,
+       count(*) AS orders, {REVENUE} AS revenue, count(*) FILTER (tip > 0) AS tipped_orders,
+       coalesce(sum(tip) FILTER (tip > 0), 0)::BIGINT AS tips, tips / nullif(revenue, 0) AS tip_rate
+FROM tipped
+GROUP BY month, channel
+"""

@@ -1,9 +1,12 @@
 """Monitoring the order topic from its stored records."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.functions.times import MINUTE
+from tillflow.functions.times import DAY, HOUR, MINUTE
 from tillflow.operators import topic_health
+from tillflow.operators.clocks import repair_event_times
 from tillflow.operators.copies import reconcile_by_day
 from tillflow.operators.drift import field_census
 from tillflow.operators.parsing import parse_orders
@@ -30,6 +33,25 @@ def out_of_order_events(spark: SparkSession, data: Data) -> DataFrame:
     return topic_health.out_of_order_events(read_records(spark, data))
 
 
+def lateness_limit_losses(
+    spark: SparkSession, data: Data, limits: Sequence[int] = (0, MINUTE, 10 * MINUTE, HOUR, DAY, 7 * DAY)
+) -> DataFrame:
+    """The orders and revenue that a consumer of the topic would lose under each choice of watermark."""
+    return topic_health.lateness_losses(out_of_order_events(spark, data), limits)
+
+
+def second_deliveries(spark: SparkSession, data: Data) -> DataFrame:
+    """How many orders reach the topic again each day and how much later, for sizing duplicate removal."""
+    return topic_health.second_deliveries(read_records(spark, data))
+
+
+def event_time_repair(
+    spark: SparkSession, data: Data, max_ahead: int = 15 * MINUTE, max_behind: int = 30 * DAY
+) -> DataFrame:
+    """The orders whose till had a wrong clock, with the kind of fault and a time that can be reported on."""
+    return repair_event_times(read_records(spark, data), max_ahead, max_behind)
+
+
 def topic_silences(spark: SparkSession, data: Data, min_seconds: int = 30 * MINUTE) -> DataFrame:
     """The periods in which nothing at all reached the topic: nights, closed days and outages."""
     return topic_health.silences(read_records(spark, data), min_seconds)

@@ -5,6 +5,7 @@ from tillflow.plans.common_sql import (
     EVENT_DAY,
     IS_DATED,
     POSITION,
+    REVENUE,
     TOPIC_ORDERS,
     epoch_second,
     utc_day,
@@ -65,6 +66,45 @@ WHERE timestamp BETWEEN 0 AND {epoch_second("record_time")}
 QUALIFY seconds_behind > 0
 """
 
+LATENESS_LIMIT_LOSSES = f"""
+SELECT limit_seconds, count(order_id) AS lost_orders, {REVENUE} AS lost_revenue
+FROM (VALUES (0), (60), (600), (3600), (86400), (604800)) AS limits(limit_seconds)
+LEFT JOIN ({OUT_OF_ORDER_EVENTS}) ON seconds_behind > limit_seconds
+GROUP BY limit_seconds
+"""
+
+SECOND_DELIVERIES = f"""
+WITH {TOPIC_ORDERS},
+deliveries AS (
+    SELECT *, row_number() OVER copies AS delivery_no, first(record_time) OVER copies AS first_time
+    FROM topic_orders
+    WINDOW copies AS (PARTITION BY {EVENT_COLUMNS} ORDER BY record_time)
+)
+SELECT {utc_day("first_time")} AS day, count(*) FILTER (delivery_no = 2) AS repeated_orders,
+       count(*) AS extra_deliveries, {REVENUE} AS extra_revenue,
+       max({epoch_second("record_time")} - {epoch_second("first_time")}) AS max_seconds_apart
+FROM deliveries
+WHERE delivery_no > 1
+GROUP BY day
+"""
+
+EVENT_TIME_REPAIR = f"""
+WITH {TOPIC_ORDERS},
+arrivals AS (
+    SELECT *, {epoch_second("record_time")} AS arrival,
+           arrival - 30 * 86400 AS earliest, arrival + 900 AS latest
+    FROM topic_orders
+)
+SELECT {POSITION}, order_id, "timestamp",
+       CASE WHEN timestamp IS NULL THEN 'missing'
+            WHEN timestamp < earliest THEN 'behind'
+            WHEN timestamp // 1000 BETWEEN earliest AND latest THEN 'milliseconds'
+            ELSE 'ahead' END AS fault,
+       CASE fault WHEN 'milliseconds' THEN timestamp // 1000 ELSE arrival END AS repaired_timestamp
+FROM arrivals
+WHERE (timestamp BETWEEN earliest AND latest) IS NOT TRUE
+"""
+
 TOPIC_SILENCES = """
 SELECT topic, lag(record_time) OVER (PARTITION BY topic ORDER BY record_time) AS silent_from,
        record_time AS silent_until,
@@ -77,7 +117,8 @@ PAYLOAD_FIELD_CENSUS = f"""
 WITH {TOPIC_ORDERS},
 members AS (
     SELECT {POSITION}, record_time, unnest(json_keys(document)) AS field_name,
-           unnest(json_extract(document, '$.*')) AS member, generate_subscripts(json_keys(document), 1) AS place
+           unnest(json_extract(document, '$.*')) AS member,
+           generate_subscripts(json_keys(document), 1) AS place
     FROM parsed WHERE json_type(document) = 'OBJECT'
 ),
 typed AS (

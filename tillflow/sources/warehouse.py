@@ -126,6 +126,11 @@ class Table:
         if self._entry.exists():
             return
         definition = self._definition()
+        if self.has_sink_log():
+            # Created right on top of a sink's log, a partitioned table would lose its declared columns.
+            self._entry.create(definition, (self.version / "empty").path)
+            self._entry.move(self.data.path)
+            return
         self._entry.create(definition, self.data.path)
         if definition.partition_by:
             if self.has_files():

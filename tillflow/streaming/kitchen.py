@@ -1,24 +1,30 @@
 """Kitchen tickets: the stream of form lines joined with the stream of form headers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.times import MICROS_PER_SECOND, MINUTE, days_around, instant_day
 from tillflow.operators.drafts import apply_defaults, ordered_lines
+from tillflow.operators.skew import hot_keys, join_salted
 from tillflow.sources.pruning import dates_in, on_dates
 from tillflow.sources.warehouse import Table
 from tillflow.streaming.merging import append_once, cached, with_batch_id
 from tillflow.streaming.sinks import for_each_batch
 
+_KEY = ("draft_id",)
 _HEADER = ("draft_id", "table_id", "submitted_at")
 _LINE = ("draft_id", "name", "quantity", "entered_at")
 
 
-def ticket_lines(headers: DataFrame, lines: DataFrame, fresh_seconds: int) -> DataFrame:
+def ticket_lines(
+    headers: DataFrame, lines: DataFrame, fresh_seconds: int, long_forms: Sequence[int] = ()
+) -> DataFrame:
     """The lines typed at most `fresh_seconds` before their form was submitted, with its table."""
     age = F.unix_micros("submitted_at") - F.unix_micros("entered_at")
-    joined = lines.select(*_LINE).join(headers.select(*_HEADER), "draft_id")
+    joined = join_salted(lines.select(*_LINE), headers.select(*_HEADER), _KEY, long_forms)
     fresh = joined.where(age.between(0, fresh_seconds * MICROS_PER_SECOND))
     return fresh.select("draft_id", "table_id", "name", "quantity", "entered_at", "submitted_at")
 
@@ -35,8 +41,8 @@ def track_kitchen_tickets(
 
     Without a watermark, Spark's stream-to-stream join would hold both streams in state for good, with all
     lines of a form in one task. Here whatever may yet find a partner is stored by day in `waiting`: every
-    header, and the lines whose header has not come. A batch reads only the days within its reach, and its
-    joins are batch joins, in which adaptive execution splits a form with very many lines.
+    header, and the lines whose header has not come. A batch reads only the days within its reach, and it
+    salts the forms that have very many lines.
     """
     headers = apply_defaults(headers).select(*_HEADER, F.lit(True).alias("is_header"))
     timed_lines = lines.where(F.col("entered_at").isNotNull())
@@ -65,7 +71,8 @@ def _match(new: DataFrame, earlier: DataFrame, fresh_seconds: int) -> tuple[Data
     is_header = F.col("is_header")
     new_headers, new_lines = new.where(is_header), new.where(~is_header)
     all_headers = new_headers.union(earlier.where(is_header))
-    from_new_lines = ticket_lines(all_headers, new_lines, fresh_seconds)
-    from_earlier_lines = ticket_lines(new_headers, earlier.where(~is_header), fresh_seconds)
-    without_header = new_lines.join(all_headers.select("draft_id"), "draft_id", "left_anti")
+    long_forms = hot_keys(new.union(earlier).where(~is_header), _KEY)
+    from_new_lines = ticket_lines(all_headers, new_lines, fresh_seconds, long_forms)
+    from_earlier_lines = ticket_lines(new_headers, earlier.where(~is_header), fresh_seconds, long_forms)
+    without_header = join_salted(new_lines, all_headers.select(*_KEY), _KEY, long_forms, "left_anti")
     return from_new_lines.union(from_earlier_lines), new_headers.unionByName(without_header)
