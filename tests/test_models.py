@@ -19,6 +19,7 @@ from tillflow.models.party import PartyModel
 from tillflow.models.payment import PaymentModel
 from tillflow.models.unusual import UnusualOrderModel
 from tillflow.operators.gold import widen_orders
+from tillflow.operators.trends import dated
 from tillflow.plans import learning
 from tillflow.plans.common_sql import EVENT_DAY, item_units, units
 from tillflow.rules import DEFAULT_RULES, LOCAL_TIME_ZONE
@@ -71,6 +72,18 @@ def test_predictions_are_valid_whatever_fields_are_missing(spark, awkward_dir):
     assert all(0 <= row.score < math.inf for row in scored)
 
 
+def test_a_few_odd_training_orders_do_not_decide_all_undated_ones(spark, data_root):
+    history = dated(read_orders(spark, str(data_root / "sf0.01")))
+    stray = orders_frame(spark, [order(timestamp=-5, payment_mode="CASH", customer_per_order=10)] * 3)
+    undated = orders_frame(spark, [order(timestamp=None)])
+    for model, column, tolerance in ((PaymentModel, "p_cash", 0.1), (PartyModel, "predicted_party", 1.0)):
+        usual, swayed = (
+            model.fit(orders, LOCAL_TIME_ZONE).predict(undated).first()[column]
+            for orders in (history, history.union(stray))
+        )
+        assert swayed == pytest.approx(usual, abs=tolerance)
+
+
 def test_models_without_training_orders_fall_back(spark):
     nothing, new = orders_frame(spark, []), orders_frame(spark, [order()])
     assert PaymentModel.fit(nothing, "UTC").predict(new).first()[-3:] == pytest.approx([1 / 3] * 3)

@@ -23,11 +23,12 @@ def order_mixes(gold: DataFrame, menu: Menu) -> DataFrame:
     )
 
 
-def cluster_baskets(gold: DataFrame, menu: Menu, clusters: int, seed: int = 0) -> DataFrame:
+def cluster_baskets(gold: DataFrame, menu: Menu, clusters: int, starts: int = 3) -> DataFrame:
     """One row per cluster, numbered by size, and menu item: the `centre` and the cluster's `orders`.
 
     K-means runs on the distinct mixes, weighted by their orders. That has the same optimum as running on
-    all orders, which are then scanned once and not in every iteration.
+    all orders, which are then scanned once and not in every iteration. It can settle in a poor local
+    optimum, so the best of several `starts` is kept.
     """
     stored = materialize(order_mixes(gold, menu))
     mixes = stored.where(F.col("mix").isNotNull()).withColumn("features", array_to_vector("mix"))
@@ -36,7 +37,9 @@ def cluster_baskets(gold: DataFrame, menu: Menu, clusters: int, seed: int = 0) -
     if len(centres) == 1:
         assigned = mixes.withColumn("prediction", F.lit(0))
     else:
-        fitted = KMeans(k=clusters, weightCol="orders", seed=seed, maxIter=200, tol=1e-5).fit(mixes)
+        k_means = KMeans(k=clusters, weightCol="orders", maxIter=200, tol=1e-5)
+        fits = (k_means.setSeed(seed).fit(mixes) for seed in range(starts))
+        fitted = min(fits, key=lambda fit: fit.summary.trainingCost)
         centres, assigned = [centre.tolist() for centre in fitted.clusterCenters()], fitted.transform(mixes)
     # With fewer distinct mixes than clusters, the spare clusters repeat a centre and stay empty.
     centres += [centres[-1]] * (clusters - len(centres))

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from tillflow.functions.times import day_start, hour_of, local_seconds
 from tillflow.sources.storage import materialize
 
+# The strength of the pull towards no effect, as a number of orders.
+_PRIOR_ORDERS = 50
+
 
 @dataclass(frozen=True)
 class Category:
@@ -71,6 +74,16 @@ class Features:
         return score
 
 
+def fit_settings(cells: DataFrame) -> dict:
+    """MLlib settings that weight the cells and shrink each category by how few orders it has.
+
+    Standardised features would hardly shrink at all where they are rare. The few undated orders that are
+    old enough to learn from would then decide the predictions for all orders without a time.
+    """
+    orders = cells.agg(F.sum("weight")).first()[0]
+    return {"weightCol": "weight", "standardization": False, "regParam": _PRIOR_ORDERS / orders}
+
+
 def _one_hot(index: Column, size: int) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda place: (place == index).cast("double"))
 

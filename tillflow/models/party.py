@@ -8,7 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.models.features import Category, Features
+from tillflow.models.features import Category, Features, fit_settings
 from tillflow.rules import DEFAULT_RULES, FormRules
 
 
@@ -25,7 +25,7 @@ class PartyModel:
         features = _features(time_zone, rules)
         labelled = _with_portions(orders.where(label.between(smallest, largest)), rules)
         cells = features.training_cells(labelled, label, prior_labels=[smallest])
-        fitted = LinearRegression(weightCol="weight", regParam=0.001, solver="normal").fit(cells)
+        fitted = LinearRegression(solver="normal", **fit_settings(cells)).fit(cells)
         score = features.linear_score(fitted.coefficients.toArray(), fitted.intercept)
         return cls(F.least(F.greatest(score, F.lit(smallest)), F.lit(largest)), rules)
 

@@ -8,7 +8,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.models.features import Category, Features
+from tillflow.models.features import Category, Features, fit_settings
 from tillflow.rules import DEFAULT_RULES, FormRules
 
 # Amounts enter as doublings of a typical bill, in quarter steps. The cap stops wild totals from dominating.
@@ -30,8 +30,7 @@ class PaymentModel:
         label = Category.one_of(F.col("payment_mode"), modes).index - 1
         labelled = orders.where(F.col("payment_mode").isin(*modes))
         cells = features.training_cells(labelled, label, prior_labels=range(len(modes)))
-        regression = LogisticRegression(family="multinomial", weightCol="weight", regParam=0.003, tol=1e-5)
-        fitted = regression.fit(cells)
+        fitted = LogisticRegression(family="multinomial", tol=1e-5, **fit_settings(cells)).fit(cells)
         lines = zip(modes, fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray())
         return cls({mode: features.linear_score(weights, intercept) for mode, weights, intercept in lines})
 
