@@ -131,3 +131,8 @@ def lose_last_commit(table: Table) -> None:
     for file in commits.iterdir():
         if file.name.strip(".").split(".")[0] == str(last):
             file.unlink()
+
+
+def leave_staged_files(rows: DataFrame, folder: str) -> None:
+    """Make it look as if a job had been killed after its tasks had written these rows into a folder."""
+    rows.write.parquet(f"{folder}/_temporary/0/task_202403040000_0000_m_000000")

@@ -1,6 +1,6 @@
 import pytest
 
-from tests.rows import frame, instant, order, orders_frame
+from tests.rows import frame, instant, leave_staged_files, order, orders_frame
 from tillflow.jobs.publishing import publish_orders
 from tillflow.operators.topic_health import offset_gaps
 from tillflow.schemas import RECORD, RECORD_POSITION
@@ -67,8 +67,9 @@ def test_kafka_rows_become_records(spark):
 def test_records_published_to_a_folder_are_keyless_and_have_unique_gapless_positions(spark, tmp_path):
     topic = RecordFiles(str(tmp_path / "topic"))
     orders = orders_frame(spark, [order()] * 30).repartition(3)
-    for _ in range(2):
-        publish_orders(orders, topic)
+    publish_orders(orders, topic)
+    leave_staged_files(topic.read(spark), topic.path)
+    publish_orders(orders, topic)
     records = topic.read(spark)
     assert records.count() == records.select(*RECORD_POSITION).distinct().count() == 60
     assert records.where("record_key IS NOT NULL").isEmpty()

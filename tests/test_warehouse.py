@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.comparing import bag
-from tests.rows import frame, in_new_catalog, local_path, order
+from tests.rows import frame, in_new_catalog, leave_staged_files, local_path, order
 from tillflow.sources.storage import Folder, Versions, scratch_folder
 from tillflow.sources.warehouse import TableSpec, Warehouse
 from tillflow.streaming.sinks import append_stream, await_streams
@@ -33,6 +33,14 @@ def test_a_failed_replace_leaves_the_published_rows(spark, warehouse):
     assert warehouse.table(PLAIN).read().count() == in_new_catalog(warehouse).table(PLAIN).read().count() == 3
 
 
+def test_an_append_does_not_commit_the_files_that_a_killed_run_had_staged(spark, warehouse):
+    table = warehouse.table(PLAIN)
+    table.append(spark.range(1))
+    leave_staged_files(spark.range(1, 4), table.data.path)
+    table.append(spark.range(1, 4))
+    assert bag(table.read()) == bag(spark.range(4))
+
+
 def test_only_versions_made_in_this_run_are_removed(spark, warehouse):
     warehouse.table(PLAIN).replace(spark.range(1))
     this_run = warehouse.table(PLAIN)

@@ -13,7 +13,7 @@ from tillflow.operators.gold import order_day
 from tillflow.operators.joins import join_null_safe
 from tillflow.operators.multisets import count_copies, except_all
 from tillflow.operators.ordering import number_sessions, time_slots
-from tillflow.operators.skew import hot_counted_keys, join_salted
+from tillflow.operators.skew import MIN_HOT_ROWS, hot_counted_keys, join_salted
 from tillflow.operators.trends import dated
 from tillflow.schemas import EVENT
 from tillflow.sources.storage import materialize
@@ -77,13 +77,14 @@ def resent_orders(orders: DataFrame, within_seconds: int) -> DataFrame:
     rows = dated(orders).select(
         F.xxhash64(content).alias("hash"), content.alias("content"), "order_id", "timestamp"
     )
-    suspects = materialize(_suspect_slots(rows, gap))
+    slots = materialize(_notable_slots(rows, gap))
+    suspects = slots.where("is_suspect")
 
     chain = ("content", "first_timestamp", "last_timestamp", "events")
     outer_ids = suspects.select(*chain, F.explode(F.array("lowest_id", "highest_id")).alias("order_id"))
     may_hold_more = suspects.where((F.col("rows") > 2) & (F.col("lowest_id") < F.col("highest_id")))
     slotted = rows.withColumn("slot", floor_div(F.col("timestamp"), gap))
-    crowded = hot_counted_keys(may_hold_more, ["slot", *_LOOKS], "rows")
+    crowded = hot_counted_keys(slots, ["slot", *_LOOKS], "rows")
     inner_ids = join_salted(slotted, may_hold_more, ["slot", *_LOOKS], crowded).select(*chain, "order_id")
     chains = outer_ids.union(inner_ids).groupBy(*chain).agg(F.count_distinct("order_id").alias("order_ids"))
     return chains.select(
@@ -117,8 +118,12 @@ def net_revenue(orders: DataFrame, resent_within_seconds: int) -> DataFrame:
     )
 
 
-def _suspect_slots(rows: DataFrame, gap: int) -> DataFrame:
-    """The time slots of chains with several ids: each slot's range of ids and its whole chain's extent."""
+def _notable_slots(rows: DataFrame, gap: int) -> DataFrame:
+    """The time slots of chains with several ids, marked `is_suspect`, and the slots crowded enough to salt.
+
+    Each has its range of ids and its whole chain's extent.
+    """
+    is_crowded = F.col("rows") >= MIN_HOT_ROWS
     measures = {"rows": F.count("*"), "lowest_id": F.min("order_id"), "highest_id": F.max("order_id")}
     in_time_order = Window.partitionBy(*_LOOKS).orderBy("first", "last")
     pause_before = F.col("first") - F.lag("last").over(in_time_order)
@@ -127,7 +132,7 @@ def _suspect_slots(rows: DataFrame, gap: int) -> DataFrame:
     slots = (
         time_slots(rows, _LOOKS, F.col("timestamp"), gap, measures)
         .withColumn("to_neighbour", F.least(pause_before, pause_after))
-        .where((F.col("to_neighbour") < gap) | (F.col("lowest_id") < F.col("highest_id")))
+        .where((F.col("to_neighbour") < gap) | (F.col("lowest_id") < F.col("highest_id")) | is_crowded)
     )
     chain = Window.partitionBy(*_LOOKS, "session")
     extent = {
@@ -136,4 +141,4 @@ def _suspect_slots(rows: DataFrame, gap: int) -> DataFrame:
         "events": F.sum("rows").over(chain),
         "is_suspect": F.min("lowest_id").over(chain) < F.max("highest_id").over(chain),
     }
-    return number_sessions(slots, _LOOKS, gap).withColumns(extent).where("is_suspect")
+    return number_sessions(slots, _LOOKS, gap).withColumns(extent).where(F.col("is_suspect") | is_crowded)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 _MAX_HOT_KEYS = 1_000
 
 # A key with fewer rows is not worth splitting, whatever its share.
-_MIN_HOT_ROWS = 10_000
+MIN_HOT_ROWS = 10_000
 
 
 def frequent_values(rows: DataFrame, value: Column, min_share: float, shards: int = 64) -> DataFrame:
@@ -66,5 +66,5 @@ def join_salted(
 
 
 def _hottest(counts: DataFrame, key_hash: Column, count: str) -> list[int]:
-    large = counts.where(F.col(count) >= _MIN_HOT_ROWS).orderBy(F.desc(count))
+    large = counts.where(F.col(count) >= MIN_HOT_ROWS).orderBy(F.desc(count))
     return [row[0] for row in large.select(key_hash).take(_MAX_HOT_KEYS)]

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # The folder name that Spark gives a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -21,7 +21,7 @@ class Definition:
 
 @dataclass(frozen=True)
 class CatalogEntry:
-    """An external table, so no statement here touches a file. Partitions are named like `day=2024-03-04`."""
+    """An external table, so no statement here deletes a file. Partitions are named like `day=2024-03-04`."""
 
     spark: SparkSession
     name: str
@@ -41,6 +41,13 @@ class CatalogEntry:
             {"location": location, "comment": definition.comment},
         )
 
+    def insert(self, rows: DataFrame, options: Mapping[str, str]) -> None:
+        """Append rows by column name. `insertInto` would ignore the writer options."""
+        # Inside a stream the rows have a session of their own, which caches the table separately.
+        session, settings = rows.sparkSession, ", ".join(f"{key!r} = {options[key]!r}" for key in options)
+        session.catalog.refreshTable(self.name)
+        session.sql(f"INSERT INTO {self.name} WITH ({settings}) BY NAME SELECT * FROM {{rows}}", rows=rows)
+
     def drop(self) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import schemas
 from tillflow.menu import Menu
-from tillflow.sources.storage import Folder
+from tillflow.sources.storage import MAX_BATCH_BYTES, Folder
 from tillflow.sources.warehouse import Table
 
 DATASETS = {
@@ -90,6 +90,8 @@ def stream_files(spark: SparkSession, path: str, fields: schemas.Fields, **optio
         # A file stream takes a folder or a pattern, so a single file becomes a pattern with one choice.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
+    if "maxFilesPerTrigger" not in options:
+        options["maxBytesPerTrigger"] = str(MAX_BATCH_BYTES)
     reader = spark.readStream.schema(schemas.ddl(fields)).options(maxFileAge=_ANY_FILE_AGE, **options)
     return reader.parquet(path)
 

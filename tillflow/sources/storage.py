@@ -9,6 +9,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Streams work through a backlog in batches of this size, so that a failure costs no more than one of them.
+MAX_BATCH_BYTES = 256 << 30
+
 _PUBLISHED = "_published"
 
 # How many superseded versions a run leaves in place, for readers that are still scanning them.
@@ -110,6 +113,14 @@ class Versions:
         return sorted(int(name[1:]) for name in self._parent.names() if re.fullmatch(r"v\d+", name))
 
 
+def own_staging() -> dict[str, str]:
+    """Writer options that give one append a staging folder of its own.
+
+    By default all appends to a folder share one, and each commits whatever a killed run has left in it.
+    """
+    return {"mapreduce.job.application.attempt.id": str(uuid.uuid4().int % 2**31)}
+
+
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
     """A new path below the shared folder that `spark.checkpoint.dir` names.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillflow.schemas import RECORD, ddl
 from tillflow.sources.datasets import stream_files
-from tillflow.sources.storage import Folder
+from tillflow.sources.storage import Folder, own_staging
 
 # The Kafka source's name for each record column.
 _KAFKA_COLUMNS = {
@@ -150,7 +150,7 @@ class RecordFiles:
             F.col("value").alias("record_value"),
             F.current_timestamp().alias("record_time"),
             F.lit(_CREATE_TIME).alias("record_time_type"),
-        ).write.parquet(self.path, mode="append")
+        ).write.options(**own_staging()).parquet(self.path, mode="append")
 
     def _next_partition(self, spark: SparkSession) -> int:
         if not Folder(spark, self.path).exists():

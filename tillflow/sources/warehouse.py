@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillflow.sources.catalog import CatalogEntry, Definition
-from tillflow.sources.storage import Folder, Versions, scratch_folder
+from tillflow.sources.storage import MAX_BATCH_BYTES, Folder, Versions, own_staging, scratch_folder
 
 DEFAULT_NAMESPACE = "restaurant_sales"
 
@@ -119,6 +119,7 @@ class Table:
     def declare(self, schema: StructType) -> None:
         """Create the table, empty, unless it exists. Refuses other columns than it has."""
         self._define(schema)
+        self.data.create()
         self.attach()
 
     def attach(self) -> None:
@@ -126,9 +127,9 @@ class Table:
         if self._entry.exists():
             return
         definition = self._definition()
-        if self.has_sink_log():
+        if definition.partition_by and self.has_sink_log():
             # Created right on top of a sink's log, a partitioned table would lose its declared columns.
-            self._entry.create(definition, (self.version / "empty").path)
+            self._entry.create(definition, self.version.path)
             self._entry.move(self.data.path)
             return
         self._entry.create(definition, self.data.path)
@@ -146,19 +147,20 @@ class Table:
     def stream(self) -> DataFrame:
         """The rows appended to the table, without its partition column, as a stream."""
         self.attach()
-        rows, partition_by = self.spark.readStream.table(self.name), self._definition().partition_by
+        reader = self.spark.readStream.options(maxBytesPerTrigger=MAX_BATCH_BYTES)
+        rows, partition_by = reader.table(self.name), self._definition().partition_by
         if not partition_by:
             return rows
         if self.has_sink_log():
             return rows.drop(partition_by)
         # Rows appended to a partition that was once emptied lie among the patches.
-        reader = self.spark.readStream.options(recursiveFileLookup=True, pathGlobFilter="part-*")
+        reader = reader.options(recursiveFileLookup=True, pathGlobFilter="part-*")
         return reader.load(self.version.path, self.format, rows.drop(partition_by).schema)
 
     def append(self, rows: DataFrame) -> None:
         self._refuse_sink_log()
         self.declare(rows.schema)
-        self.spec.clustered(rows.to(self.read().schema)).write.insertInto(self.name)
+        self._entry.insert(self.spec.clustered(rows), own_staging())
 
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows, and the columns too if they differ. The rows may come from this table."""

@@ -28,7 +28,9 @@ def land_distinct_orders(orders: DataFrame, table: Table, interval: str | None =
             return
         with cached(batch.distinct()) as events:
             stored = table.read().where(on_dates("day", dates_in(events, "day")))
-            table.append(join_null_safe(events, stored, list(EVENT), "left_anti"))
+            # With the batch on the right, Spark can broadcast it if it is small, and not shuffle the days.
+            seen = join_null_safe(stored, events, list(EVENT), "left_semi")
+            table.append(join_null_safe(events, seen, list(EVENT), "left_anti"))
 
     table.declare(rows.schema)
     return for_each_batch(rows, table, append_unseen, interval)
