@@ -1,9 +1,13 @@
 import json
 import uuid
+from collections import Counter
+from pathlib import Path
 
 import pytest
 
+from tests.comparing import bag
 from tillflow.cli import PLANS, main
+from tillflow.operators.parsing import parse_orders
 
 
 @pytest.fixture
@@ -19,6 +23,10 @@ def run(spark, tmp_path, capsys):
     return run_command
 
 
+def orders_in(spark, topic_folder: Path) -> Counter:
+    return bag(parse_orders(spark.read.parquet(str(topic_folder))))
+
+
 def test_from_forms_to_the_dashboard_and_through_a_menu_change(spark, run, data_root, tmp_path):
     topic = ("--topic-folder", tmp_path / "topic")
     run("publish", "--data", data_root / "sf0.001", *topic)
@@ -31,6 +39,9 @@ def test_from_forms_to_the_dashboard_and_through_a_menu_change(spark, run, data_
     assert f"|{published} " in run("run", "total_revenue")
     assert f"|{published} " in run("sql", "SELECT orders FROM NAMESPACE.dashboard WHERE panel = 'revenue'")
 
+    run("replay", "--topic-folder", tmp_path / "other")
+    assert orders_in(spark, tmp_path / "other") == orders_in(spark, tmp_path / "topic")
+
     (tmp_path / "menu.json").write_text(json.dumps({"Tea": 12}))
     run("rebuild-gold", "--menu", tmp_path / "menu.json")
     assert f"|{12 * published} " in run("sql", "SELECT sum(Tea_P) FROM NAMESPACE.sales_transformed_mv")
@@ -59,3 +70,8 @@ def test_every_plan_is_listed_with_its_purpose(capsys):
     main(["plans"])
     assert len(capsys.readouterr().out.splitlines()) == len(PLANS)
     assert all(plan.__doc__ for plan in PLANS.values())
+
+
+def test_the_documentation_lists_every_plan_with_its_purpose():
+    text = (Path(__file__).parents[1] / "docs" / "plans.md").read_text()
+    assert [name for name, plan in PLANS.items() if f"| `{name}` | {plan.__doc__} |" not in text] == []

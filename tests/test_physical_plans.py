@@ -95,6 +95,7 @@ def test_a_backfill_shuffles_the_orders_once(spark, small_dir):
     many_copies = orders.limit(1).withColumn("n", F.explode(F.sequence(F.lit(0), F.lit(100_005)))).drop("n")
     plan = final_plan(missing_orders(orders, orders.union(many_copies)).select("order_id"))
     assert "ReusedExchange" in plan
+    assert plan.count("- Exchange hashpartitioning(order_id") == 1
 
 
 def test_joins_on_a_hot_key_are_split_among_tasks_even_without_adaptive_execution(spark):

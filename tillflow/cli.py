@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import tables
 from tillflow.jobs.archive import archive_old_records
-from tillflow.jobs.publishing import publish_drafts
+from tillflow.jobs.publishing import publish_drafts, publish_orders
 from tillflow.menu import DEFAULT_MENU, Menu
 from tillflow.plans import audits, baskets, forms, gold, ingestion, learning, live, sales, topic
 from tillflow.session import build_session
@@ -64,6 +64,10 @@ def _run_publish(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"{sent.read().count()} forms sent and {rejected.read().count()} rejected so far")
 
 
+def _run_replay(spark: SparkSession, options: argparse.Namespace) -> None:
+    publish_orders(_warehouse(spark, options).table(tables.SILVER).read(), _topic(options))
+
+
 def _run_rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = _warehouse(spark, options)
     layers = warehouse.table(tables.SILVER), warehouse.table(tables.GOLD)
@@ -154,6 +158,8 @@ def _parser() -> argparse.ArgumentParser:
     publish = command("publish", _run_publish, purpose, _topic_options, _menu_options)
     publish.add_argument("--data", required=True, metavar="DIR", help="folder that holds the forms")
 
+    command("replay", _run_replay, "send all of silver to another consumer's topic", _topic_options)
+
     purpose = "rebuild a stopped flow's gold under a new menu or time zone"
     command("rebuild-gold", _run_rebuild, purpose, _menu_options, _zone_options)
 

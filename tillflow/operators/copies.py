@@ -23,14 +23,20 @@ _LOOKS = ("hash", "content")
 
 
 def missing_orders(stored: DataFrame, replayed: DataFrame) -> DataFrame:
-    """The copies by which the replay exceeds the stored orders. The replay is read twice.
+    """The copies by which the replay exceeds the stored orders. Both sides are read more than once.
 
-    Only stored orders of the replay's days are compared, so a short replay does not shuffle all history.
-    There are under three million possible days, which bounds the broadcast.
+    Only the days that both sides have are shuffled and compared. So a short replay does not move all
+    history, and a day that was lost altogether passes straight through. There are under three million
+    possible days, which bounds the broadcast.
     """
-    replayed_days = F.broadcast(replayed.select(order_day()).distinct())
-    comparable = join_null_safe(stored.select(*EVENT, order_day()), replayed_days, ["day"], "left_semi")
-    return except_all(replayed.select(*EVENT), comparable)
+    stored_days, replayed_days = (orders.select(order_day()).distinct() for orders in (stored, replayed))
+    shared_days = F.broadcast(stored_days.intersect(replayed_days))
+
+    def by_shared_days(orders: DataFrame, how: str) -> DataFrame:
+        return join_null_safe(orders.select(*EVENT, order_day()), shared_days, ["day"], how).drop("day")
+
+    surplus = except_all(by_shared_days(replayed, "left_semi"), by_shared_days(stored, "left_semi"))
+    return surplus.union(by_shared_days(replayed, "left_anti"))
 
 
 def reconcile_by_day(stored: DataFrame, on_topic: DataFrame) -> DataFrame:

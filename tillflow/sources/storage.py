@@ -59,10 +59,13 @@ class Folder:
             return bytes(file.readAllBytes()).decode()
 
     def write_text(self, text: str = "") -> None:
-        """Create a small file at this path; fails if there is one."""
+        """Create a small file at this path, complete or not at all; fails if there is one."""
         file_system, path = self._resolve()
-        with closing(file_system.create(path, False)) as file:
+        unfinished = path.suffix(f".{uuid.uuid4().hex}")
+        with closing(file_system.create(unfinished, False)) as file:
             file.write(text.encode())
+        if file_system.exists(path) or not file_system.rename(unfinished, path):
+            raise FileExistsError(self.path)
 
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
