@@ -45,6 +45,7 @@ def test_from_forms_to_the_dashboard_and_through_a_menu_change(spark, run, data_
     (tmp_path / "menu.json").write_text(json.dumps({"Tea": 12}))
     run("rebuild-gold", "--menu", tmp_path / "menu.json")
     assert f"|{12 * published} " in run("sql", "SELECT sum(Tea_P) FROM NAMESPACE.sales_transformed_mv")
+    assert run("unused") == f"file:{tmp_path}/tables/sales_transformed_mv/v0\n"
 
 
 def test_a_missing_certificate_ends_with_a_message(run, capsys):

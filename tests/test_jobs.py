@@ -5,12 +5,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import bag
-from tests.rows import MONDAY, frame, in_new_catalog, instant, order, orders_frame, record, records_frame
+from tests.rows import (
+    MONDAY,
+    frame,
+    in_new_catalog,
+    instant,
+    local_path,
+    order,
+    orders_frame,
+    record,
+    records_frame,
+)
 from tillflow import tables
 from tillflow.functions.times import DAY
 from tillflow.jobs.archive import ArchiveMismatch, archive_old_records
 from tillflow.jobs.backfill import backfill_silver
 from tillflow.jobs.publishing import publish_drafts
+from tillflow.jobs.retention import unused_folders
 from tillflow.menu import DEFAULT_MENU
 from tillflow.operators.drafts import REJECT_REASONS
 from tillflow.operators.parsing import by_arrival_day, parse_orders
@@ -89,3 +100,22 @@ def test_bronze_keeps_its_records_if_the_archive_comes_out_short(stores, monkeyp
     with pytest.raises(ArchiveMismatch):
         archive_old_records(bronze, archive, 30)
     assert offsets(bronze) == [0, 1, 2, 3]
+
+
+def test_exactly_the_files_that_a_table_no_longer_reads_are_listed_as_unused(spark, warehouse, stores):
+    def another_run():
+        return warehouse.table(tables.BRONZE_BY_DAY)
+
+    another_run().replace(stores[0].read())
+    for days in ([1], [1, 31], [1]):
+        another_run().replace_partitions(records_on(spark, days))
+    archive_old_records(another_run(), stores[1], 30)
+    bronze = another_run()
+    being_written = bronze.patches.begin()
+
+    unused = [local_path(folder.path) for folder in unused_folders(bronze)]
+    files = local_path(bronze.home.path).rglob("part-*")
+    kept = {file for file in files if not any(map(file.is_relative_to, unused))}
+    read = bronze.read().select("_metadata.file_path").collect()
+    assert kept == {local_path(row.file_path) for row in read}
+    assert len(unused) == 6 and local_path(being_written.path) not in unused

@@ -8,13 +8,14 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from tests.comparing import connect
+from tests.comparing import bag, connect
 from tests.rows import MONDAY, entry, order, orders_frame
+from tillflow import tables
 from tillflow.functions.times import HOUR, day_start
 from tillflow.menu import DEFAULT_MENU
 from tillflow.models.clusters import cluster_baskets
 from tillflow.models.demand import forecast_demand
-from tillflow.models.features import is_before
+from tillflow.models.features import is_before, load_weights
 from tillflow.models.party import PartyModel
 from tillflow.models.payment import PaymentModel
 from tillflow.models.unusual import UnusualOrderModel
@@ -23,7 +24,9 @@ from tillflow.operators.trends import dated
 from tillflow.plans import learning
 from tillflow.plans.common_sql import EVENT_DAY, item_units, units
 from tillflow.rules import DEFAULT_RULES, LOCAL_TIME_ZONE
-from tillflow.sources.datasets import read_orders
+from tillflow.sources.datasets import read_orders, stream_dataset
+from tillflow.sources.warehouse import TableSpec
+from tillflow.streaming.sinks import append_stream, await_streams
 
 CUTOFF = learning.CUTOFF
 IS_EARLY = f"(timestamp < {day_start(CUTOFF)}) IS TRUE"
@@ -84,6 +87,22 @@ def test_a_few_odd_training_orders_do_not_decide_all_undated_ones(spark, data_ro
         assert swayed == pytest.approx(usual, abs=tolerance)
 
 
+@pytest.mark.parametrize(
+    ("plan", "model", "spec"),
+    [
+        (learning.payment_mode_model, PaymentModel, tables.PAYMENT_WEIGHTS),
+        (learning.party_size_model, PartyModel, tables.PARTY_WEIGHTS),
+    ],
+)
+def test_stored_weights_score_a_stream_as_the_fitted_model_did(awkward_dir, warehouse, plan, model, spec):
+    scored = plan(warehouse.spark, str(awkward_dir), warehouse)
+    loaded = model(load_weights(warehouse.table(spec)), LOCAL_TIME_ZONE)
+    stream = stream_dataset(warehouse.spark, str(awkward_dir), "order_events")
+    scores = warehouse.table(TableSpec("scores"))
+    await_streams(append_stream(loaded.predict(stream).select(*scored.columns), scores))
+    assert bag(scores.read().where(~is_before(CUTOFF))) == bag(scored.where(~is_before(CUTOFF)))
+
+
 def test_models_without_training_orders_fall_back(spark):
     nothing, new = orders_frame(spark, []), orders_frame(spark, [order()])
     assert PaymentModel.fit(nothing, "UTC").predict(new).first()[-3:] == pytest.approx([1 / 3] * 3)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.rows import MONDAY
+from tests.rows import MONDAY, in_new_catalog
 from tillflow.cli import PLANS
 from tillflow.menu import DEFAULT_MENU
 from tillflow.operators.copies import missing_orders
@@ -76,6 +76,12 @@ def test_scans_are_pruned_and_limits_apply_before_the_shuffle(spark, small_dir,
     assert expected in final_plan(PLANS[name](spark, small_dir))
 
 
+def test_one_day_of_streamed_gold_is_read_without_the_others(spark, small_dir, warehouse):
+    for catalog in (warehouse, in_new_catalog(warehouse)):
+        one_day = PLANS["gold_incremental_refresh"](spark, small_dir, catalog).where("day = '2024-03-04'")
+        assert re.search(r"PartitionFilters: \[[^]]*2024-03-04", final_plan(one_day))
+
+
 def test_validating_forms_shuffles_each_table_once_and_broadcasts_only_the_menu(spark, small_dir):
     with settings(spark, NO_AUTOMATIC_BROADCAST):
         plan = final_plan(PLANS["draft_validation"](spark, small_dir))

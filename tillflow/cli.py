@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow import tables
 from tillflow.jobs.archive import archive_old_records
 from tillflow.jobs.publishing import publish_drafts, publish_orders
+from tillflow.jobs.retention import unused_folders
 from tillflow.menu import DEFAULT_MENU, Menu
 from tillflow.plans import audits, baskets, forms, gold, ingestion, learning, live, sales, topic
 from tillflow.session import build_session
@@ -80,6 +81,12 @@ def _run_archive(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"{len(archive_old_records(*stores, options.keep_days))} days archived")
 
 
+def _run_unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    for table in _warehouse(spark, options).stored_tables():
+        for folder in unused_folders(table):
+            print(folder.path)
+
+
 def _run_sql(spark: SparkSession, options: argparse.Namespace) -> None:
     _warehouse(spark, options).attach_all()
     _deliver(spark.sql(options.statement), options)
@@ -166,6 +173,8 @@ def _parser() -> argparse.ArgumentParser:
     archive = command("archive", _run_archive, "move old days out of a stopped flow's archivable bronze")
     archive.add_argument("--keep-days", type=int, default=30)
 
+    command("unused", _run_unused, "list the folders that no table uses any more; it removes nothing")
+
     sql = command("sql", _run_sql, "query the warehouse's tables", _output_options)
     sql.add_argument("statement")
 

@@ -1,0 +1,23 @@
+"""Finding the folders that no table uses any more. Removing them is left to whoever runs the warehouse."""
+
+from tillflow.sources.storage import Folder
+from tillflow.sources.warehouse import Table
+
+
+def unused_folders(table: Table) -> list[Folder]:
+    """A table's earlier versions, its replaced or archived partitions, and what failed writes left behind.
+
+    A folder that is newer than the last published one is never listed, since a job may be writing it.
+    """
+    unused = table.versions.superseded()
+    superseded_patches = table.patches.superseded()
+    served: set[str] = set()
+    for holder in (*table.patches.newest_first(), table.version):
+        partitions = (holder / "data").partitions()
+        if holder in superseded_patches:
+            if partitions.keys() <= served:
+                continue
+            superseded_patches.remove(holder)
+        unused += [folder for name, folder in partitions.items() if name in served]
+        served |= partitions.keys()
+    return unused + superseded_patches

@@ -1,11 +1,13 @@
 """Features for linear models that scan the orders once, however many iterations the fit takes.
 
 Every feature has few possible values. Orders with equal features and label collapse into one weighted
-cell, and MLlib iterates over the cells. The fitted weights come back as a column expression, so scoring
-is a plain projection that also works on a stream.
+cell, and MLlib iterates over the cells. A fitted model is one weight per named feature. It can be stored
+as a table, and scoring with it is a plain projection that also works on a stream.
 """
 
-from collections.abc import Sequence
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,62 +17,72 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.times import day_start, hour_of, local_seconds
 from tillflow.sources.storage import materialize
+from tillflow.sources.warehouse import Table
 
 # The strength of the pull towards no effect, as a number of orders.
 _PRIOR_ORDERS = 50
 
+# For each target of a model, the weight of every feature and of the `intercept`.
+Weights = Mapping[str, Mapping[str, float]]
+
 
 @dataclass(frozen=True)
 class Category:
-    """A feature whose `index` lies from 0 to `size` - 1 and is never null."""
+    """A feature whose `index` points into its `labels` and is never null."""
 
     index: Column
-    size: int
+    labels: Sequence[str]
 
     @classmethod
-    def one_of(cls, value: Column, choices: Sequence[str]) -> "Category":
-        """Index 0 stands for null and for any other value."""
+    def one_of(cls, value: Column, choices: Sequence[str]) -> Category:
         position = F.array_position(F.lit(list(choices)), value).cast("int")
-        return cls(F.coalesce(position, F.lit(0)), len(choices) + 1)
+        return cls(F.zeroifnull(position), ["other", *choices])
 
     @classmethod
-    def local_hour(cls, seconds: Column, time_zone: str) -> "Category":
-        """Index 24 stands for an undated order."""
-        return cls(F.coalesce(hour_of(local_seconds(seconds, time_zone)), F.lit(24)), 25)
+    def local_hour(cls, seconds: Column, time_zone: str) -> Category:
+        hour = hour_of(local_seconds(seconds, time_zone))
+        return cls(F.zeroifnull(hour + 1), ["undated", *map(str, range(24))])
 
 
 @dataclass(frozen=True)
 class Features:
-    """Coarsely rounded numbers, never null, and categories."""
+    """Coarsely rounded numbers, never null, and categories, each by name."""
+
+    numbers: Mapping[str, Column]
+    categories: Mapping[str, Category]
 
-    numbers: Sequence[Column]
-    categories: Sequence[Category]
+    @property
+    def names(self) -> list[str]:
+        """One name for each place of the feature vector, such as `table=T3`."""
+        values = (f"{name}={label}" for name, each in self.categories.items() for label in each.labels)
+        return [*self.numbers, *values]
 
     def training_cells(self, orders: DataFrame, label: Column, prior_labels: Sequence[int]) -> DataFrame:
         """Stored rows of `features`, `label` and `weight`.
 
         Each prior label adds one featureless order, which keeps the fit defined without training data.
         """
-        numbers = [number.cast("double").alias(f"number_{n}") for n, number in enumerate(self.numbers)]
-        indexes = [category.index.alias(f"index_{n}") for n, category in enumerate(self.categories)]
-        one_hot = (_one_hot(F.col(f"index_{n}"), category.size) for n, category in enumerate(self.categories))
-        values = F.concat(F.array(*(f"number_{n}" for n in range(len(numbers)))), *one_hot)
+        numbers = [number.cast("double").alias(name) for name, number in self.numbers.items()]
+        indexes = [category.index.alias(name) for name, category in self.categories.items()]
+        one_hot = (_one_hot(F.col(name), len(category.labels)) for name, category in self.categories.items())
+        values = F.concat(F.array(*self.numbers), *one_hot)
         counts = orders.groupBy(label.alias("label"), *numbers, *indexes).count()
         cells = counts.select("label", F.col("count").alias("weight"), values.alias("features"))
-        width = len(numbers) + sum(category.size for category in self.categories)
         priors = orders.sparkSession.tvf.explode(F.lit(list(prior_labels))).select(
-            "col", F.lit(1), F.array_repeat(F.lit(0.0), width)
+            "col", F.lit(1), F.array_repeat(F.lit(0.0), len(self.names))
         )
         return materialize(cells.union(priors)).withColumn("features", array_to_vector("features"))
 
-    def linear_score(self, weights: Sequence[float], intercept: float) -> Column:
-        """The intercept plus the weighted features, with weights in the order of `training_cells`."""
-        remaining = map(float, weights)
-        score = F.lit(float(intercept))
-        for number in self.numbers:
-            score += number * next(remaining)
-        for category in self.categories:
-            score += F.get(F.lit([next(remaining) for _ in range(category.size)]), category.index)
+    def name_weights(self, coefficients: Iterable[float], intercept: float) -> dict[str, float]:
+        return dict(zip([*self.names, "intercept"], map(float, [*coefficients, intercept]), strict=True))
+
+    def linear_score(self, weights: Mapping[str, float]) -> Column:
+        """The intercept plus the weighted features."""
+        score = F.lit(weights["intercept"])
+        for name, number in self.numbers.items():
+            score += number * weights[name]
+        for name, category in self.categories.items():
+            score += F.get(F.lit([weights[f"{name}={label}"] for label in category.labels]), category.index)
         return score
 
 
@@ -84,10 +96,27 @@ def fit_settings(cells: DataFrame) -> dict:
     return {"weightCol": "weight", "standardization": False, "regParam": _PRIOR_ORDERS / orders}
 
 
-def _one_hot(index: Column, size: int) -> Column:
-    return F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda place: (place == index).cast("double"))
+def save_weights(weights: Weights, table: Table) -> None:
+    """Replace a table with one row per `target` and `feature`."""
+    rows = (
+        F.struct(F.lit(target), F.lit(feature), F.lit(weight))
+        for target, line in weights.items()
+        for feature, weight in line.items()
+    )
+    table.replace(table.spark.tvf.inline(F.array(*rows)).toDF("target", "feature", "weight"))
+
+
+def load_weights(table: Table) -> Weights:
+    weights: dict[str, dict[str, float]] = {}
+    for target, feature, weight in table.read().collect():
+        weights.setdefault(target, {})[feature] = weight
+    return weights
 
 
 def is_before(cutoff: date) -> Column:
     """Whether an order was placed before a UTC day began; false, not null, if it has no time."""
     return F.col("timestamp").isNotNull() & (F.col("timestamp") < day_start(cutoff))
+
+
+def _one_hot(index: Column, size: int) -> Column:
+    return F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda place: (place == index).cast("double"))

@@ -5,17 +5,20 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.models.features import Category, Features, fit_settings
+from tillflow.models.features import Category, Features, Weights, fit_settings
 from tillflow.rules import DEFAULT_RULES, FormRules
 
 
 @dataclass(frozen=True)
 class PartyModel:
-    estimate: Column
-    rules: FormRules
+    """One linear score, for the target `guests`."""
+
+    weights: Weights
+    time_zone: str
+    rules: FormRules = DEFAULT_RULES
 
     @classmethod
     def fit(cls, orders: DataFrame, time_zone: str, rules: FormRules = DEFAULT_RULES) -> PartyModel:
@@ -26,12 +29,14 @@ class PartyModel:
         labelled = _with_portions(orders.where(label.between(smallest, largest)), rules)
         cells = features.training_cells(labelled, label, prior_labels=[smallest])
         fitted = LinearRegression(solver="normal", **fit_settings(cells)).fit(cells)
-        score = features.linear_score(fitted.coefficients.toArray(), fitted.intercept)
-        return cls(F.least(F.greatest(score, F.lit(smallest)), F.lit(largest)), rules)
+        line = features.name_weights(fitted.coefficients.toArray(), fitted.intercept)
+        return cls({"guests": line}, time_zone, rules)
 
     def predict(self, orders: DataFrame) -> DataFrame:
         """Add `predicted_party`: never null, within the form's range, and not necessarily whole."""
-        estimate = self.estimate.alias("predicted_party")
+        smallest, largest = self.rules.party_range
+        score = _features(self.time_zone, self.rules).linear_score(self.weights["guests"])
+        estimate = F.least(F.greatest(score, F.lit(smallest)), F.lit(largest)).alias("predicted_party")
         return _with_portions(orders, self.rules).select(*orders.columns, estimate)
 
 
@@ -44,12 +49,15 @@ def _with_portions(orders: DataFrame, rules: FormRules) -> DataFrame:
 def _features(time_zone: str, rules: FormRules) -> Features:
     dishes = F.size("_portions")
     mean = F.try_divide(F.aggregate("_portions", F.lit(0), F.try_add), dishes)
-    portions = (F.array_min("_portions"), F.rint(2 * mean) / 2, F.array_max("_portions"))
     return Features(
-        numbers=[F.coalesce(portion, F.lit(0)) for portion in portions],
-        categories=[
-            Category(F.least(dishes, F.lit(4)), 5),
-            Category.one_of(F.col("table_id"), rules.tables),
-            Category.local_hour(F.col("timestamp"), time_zone),
-        ],
+        numbers={
+            "fewest_portions": F.zeroifnull(F.array_min("_portions")),
+            "mean_portions": F.zeroifnull(F.rint(2 * mean) / 2),
+            "most_portions": F.zeroifnull(F.array_max("_portions")),
+        },
+        categories={
+            "dishes": Category(F.least(dishes, F.lit(4)), ["0", "1", "2", "3", "4 or more"]),
+            "table": Category.one_of(F.col("table_id"), rules.tables),
+            "hour": Category.local_hour(F.col("timestamp"), time_zone),
+        },
     )

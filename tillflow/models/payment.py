@@ -5,10 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.models.features import Category, Features, fit_settings
+from tillflow.models.features import Category, Features, Weights, fit_settings
 from tillflow.rules import DEFAULT_RULES, FormRules
 
 # Amounts enter as doublings of a typical bill, in quarter steps. The cap stops wild totals from dominating.
@@ -20,7 +20,9 @@ _MAX_DOUBLINGS = 4
 class PaymentModel:
     """One linear score per payment mode."""
 
-    scores: dict[str, Column]
+    weights: Weights
+    time_zone: str
+    rules: FormRules = DEFAULT_RULES
 
     @classmethod
     def fit(cls, orders: DataFrame, time_zone: str, rules: FormRules = DEFAULT_RULES) -> PaymentModel:
@@ -32,11 +34,12 @@ class PaymentModel:
         cells = features.training_cells(labelled, label, prior_labels=range(len(modes)))
         fitted = LogisticRegression(family="multinomial", tol=1e-5, **fit_settings(cells)).fit(cells)
         lines = zip(modes, fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray())
-        return cls({mode: features.linear_score(weights, intercept) for mode, weights, intercept in lines})
+        return cls({mode: features.name_weights(*line) for mode, *line in lines}, time_zone, rules)
 
     def predict(self, orders: DataFrame) -> DataFrame:
         """Add one probability per mode, such as `p_cash`. They are never null and add up to 1."""
-        odds = {f"p_{mode.lower()}": F.exp(score) for mode, score in self.scores.items()}
+        score = _features(self.time_zone, self.rules).linear_score
+        odds = {f"p_{mode.lower()}": F.exp(score(self.weights[mode])) for mode in self.rules.payment_modes}
         all_odds = sum(map(F.col, odds))
         return orders.withColumns(odds).withColumns({name: F.col(name) / all_odds for name in odds})
 
@@ -45,9 +48,12 @@ def _features(time_zone: str, rules: FormRules) -> Features:
     doublings = F.log2(F.col("amount") / _TYPICAL_AMOUNT)
     capped = F.signum(doublings) * F.least(F.abs(doublings), F.lit(_MAX_DOUBLINGS))
     return Features(
-        numbers=[F.coalesce(F.rint(4 * capped) / 4, F.lit(0.0)), doublings.isNull().cast("int")],
-        categories=[
-            Category.one_of(F.col("table_id"), rules.tables),
-            Category.local_hour(F.col("timestamp"), time_zone),
-        ],
+        numbers={
+            "amount_doublings": F.zeroifnull(F.rint(4 * capped) / 4),
+            "lacks_amount": doublings.isNull().cast("int"),
+        },
+        categories={
+            "table": Category.one_of(F.col("table_id"), rules.tables),
+            "hour": Category.local_hour(F.col("timestamp"), time_zone),
+        },
     )

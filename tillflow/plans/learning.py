@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow import tables
 from tillflow.functions.forms import party_size
 from tillflow.models.add_ons import evaluate_add_ons
 from tillflow.models.clusters import cluster_baskets
 from tillflow.models.demand import forecast_demand, price_elasticities
-from tillflow.models.features import is_before
+from tillflow.models.features import is_before, save_weights
 from tillflow.models.party import PartyModel
 from tillflow.models.payment import PaymentModel
 from tillflow.models.unusual import UnusualOrderModel
@@ -17,24 +18,35 @@ from tillflow.operators.baskets import basket_counts
 from tillflow.operators.gold import widen_orders, with_units
 from tillflow.rules import DEFAULT_RULES, LOCAL_TIME_ZONE
 from tillflow.sources.datasets import Data, read_menu, read_orders, read_price_changes
+from tillflow.sources.warehouse import Warehouse
 
 # The first UTC day that is held out from training.
 CUTOFF = date(2024, 2, 26)
 
 
-def payment_mode_model(spark: SparkSession, data: Data, cutoff: date = CUTOFF) -> DataFrame:
+def payment_mode_model(
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
     """The probability of each payment mode, for new orders and those with an unusable mode."""
     orders = read_orders(spark, data)
     trains = is_before(cutoff) & F.col("payment_mode").isin(*DEFAULT_RULES.payment_modes).eqNullSafe(True)
-    scored = PaymentModel.fit(orders.where(trains), LOCAL_TIME_ZONE).predict(orders.where(~trains))
+    model = PaymentModel.fit(orders.where(trains), LOCAL_TIME_ZONE)
+    if warehouse:
+        save_weights(model.weights, warehouse.table(tables.PAYMENT_WEIGHTS))
+    scored = model.predict(orders.where(~trains))
     return scored.select("order_id", "timestamp", "amount", "payment_mode", "p_cash", "p_card", "p_upi")
 
 
-def party_size_model(spark: SparkSession, data: Data, cutoff: date = CUTOFF) -> DataFrame:
+def party_size_model(
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
     """The likely number of guests, for new orders and those with a missing or impossible party size."""
     orders = read_orders(spark, data)
     trains = is_before(cutoff) & party_size(F.col("customer_per_order")).isNotNull()
-    scored = PartyModel.fit(orders.where(trains), LOCAL_TIME_ZONE).predict(orders.where(~trains))
+    model = PartyModel.fit(orders.where(trains), LOCAL_TIME_ZONE)
+    if warehouse:
+        save_weights(model.weights, warehouse.table(tables.PARTY_WEIGHTS))
+    scored = model.predict(orders.where(~trains))
     return scored.select("order_id", "timestamp", "table_id", "customer_per_order", "predicted_party")
 
 

@@ -49,6 +49,10 @@ class Folder:
         entries = file_system.listStatus(path) if file_system.exists(path) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def partitions(self) -> dict[str, "Folder"]:
+        """The partition folders directly inside, by names such as `day=2024-03-04`."""
+        return {name: self / name for name in self.names() if "=" in name}
+
     def create(self) -> None:
         file_system, path = self._resolve()
         file_system.mkdirs(path)
@@ -86,6 +90,12 @@ class Versions:
         folders = (self._parent / f"v{number}" for number in reversed(self._numbers()))
         return (folder for folder in folders if (folder / _PUBLISHED).exists())
 
+    def superseded(self) -> list[Folder]:
+        """The folders, published or not, that are older than the newest published version."""
+        newest = next(self.newest_first(), None)
+        folders = [self._parent / f"v{number}" for number in self._numbers()]
+        return folders[: folders.index(newest)] if newest else []
+
     def begin(self) -> Folder:
         """Create a folder that nobody has used, not even a run that crashed."""
         self._last_number = (self._last_number or max(self._numbers(), default=0)) + 1

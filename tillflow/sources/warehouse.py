@@ -72,12 +72,15 @@ class Warehouse:
     def table(self, spec: TableSpec) -> Table:
         return Table(self, spec, self.root / _identifier(spec.name))
 
+    def stored_tables(self) -> list[Table]:
+        """Every table that has been written here, for reading."""
+        found = (self.table(TableSpec(name)) for name in self.root.names() if name.isidentifier())
+        return [table for table in found if table.exists()]
+
     def attach_all(self) -> None:
         """Put every stored table into the catalog, so that SQL can name it."""
-        for name in filter(str.isidentifier, self.root.names()):
-            table = self.table(TableSpec(name))
-            if table.exists():
-                table.attach()
+        for table in self.stored_tables():
+            table.attach()
 
 
 def or_scratch(spark: SparkSession, warehouse: Warehouse | None) -> Warehouse:
@@ -98,8 +101,8 @@ class Table:
         self._entry = CatalogEntry(self.spark, self.name)
         if self._entry.exists() and not home.contains(self._entry.location()):
             raise ValueError(f"the catalog's {self.name} is not stored in {home.path}; use another namespace")
-        self._versions = Versions(home)
-        self._use(version or next(self._versions.newest_first(), home / "v0"))
+        self.versions = Versions(home)
+        self._use(version or next(self.versions.newest_first(), home / "v0"))
 
     def exists(self) -> bool:
         return self._definition_file.exists()
@@ -113,7 +116,7 @@ class Table:
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the last `replace_partitions` was for this streaming batch."""
-        last = next(self._patches.newest_first(), None)
+        last = next(self.patches.newest_first(), None)
         return last is not None and (last / f"_batch-{batch_id}").exists()
 
     def declare(self, schema: StructType) -> None:
@@ -136,7 +139,7 @@ class Table:
         if definition.partition_by:
             if self.has_files():
                 self.spark.catalog.recoverPartitions(self.name)
-            self._point_partitions(self._patches.newest_first())
+            self._point_partitions(self.patches.newest_first())
 
     def read(self) -> DataFrame:
         """A snapshot of the whole table."""
@@ -173,21 +176,21 @@ class Table:
     def rebuilding(self) -> Iterator[Table]:
         """Yield an empty successor to fill. Readers switch over to it only if the block succeeds."""
         spec = dataclasses.replace(self.spec, name=f"{self.spec.name}_rebuild_{uuid.uuid4().hex[:8]}")
-        successor = Table(self._warehouse, spec, self.home, self._versions.begin())
+        successor = Table(self._warehouse, spec, self.home, self.versions.begin())
         try:
             yield successor
         finally:
             successor._entry.drop()
         can_move = self._entry.exists() and self._definition() == successor._definition()
         predecessor = self.version
-        self._versions.publish(successor.version)
+        self.versions.publish(successor.version)
         self._use(successor.version)
         if can_move and not self.spec.partition_by:
             self._entry.move(self.data.path)
         else:
             self._entry.drop()
             self.attach()
-        self._versions.retire(predecessor)
+        self.versions.retire(predecessor)
 
     def replace_partitions(
         self, rows: DataFrame, batch_id: int | None = None, emptied: Iterable[date] = ()
@@ -198,32 +201,32 @@ class Table:
         """
         self._refuse_sink_log()
         self.declare(rows.schema)
-        patch = self._patches.begin()
+        patch = self.patches.begin()
         self._write(rows, patch / "data")
         for day in emptied:
             (patch / "data" / f"{self.spec.partition_by}={day}").create()
         if batch_id is not None:
             (patch / f"_batch-{batch_id}").write_text()
-        self._patches.publish(patch)
+        self.patches.publish(patch)
         replaced = self._point_partitions([patch])
 
         for older, partitions in list(self._partitions_served.items()):
             partitions -= replaced
             if not partitions:
                 del self._partitions_served[older]
-                self._patches.retire(older)
+                self.patches.retire(older)
         self._partitions_served[patch] = replaced
 
     def repoint_last_patch(self) -> None:
         """Finish a `replace_partitions` that crashed after publishing its files, before the catalog knew."""
         self.attach()
-        self._point_partitions([next(self._patches.newest_first())])
+        self._point_partitions([next(self.patches.newest_first())])
 
     def _use(self, version: Folder) -> None:
         self.version = version
         self.data = version / "data"
         self._definition_file = version / "definition.json"
-        self._patches = Versions(version / "patches")
+        self.patches = Versions(version / "patches")
         self._partitions_served: dict[Folder, set[str]] = {}
 
     def _refuse_sink_log(self) -> None:
@@ -251,9 +254,8 @@ class Table:
         """Point each partition that the patches hold at its newest folder; returns those partitions."""
         locations: dict[str, str] = {}
         for patch in newest_first:
-            for name in (patch / "data").names():
-                if "=" in name:
-                    locations.setdefault(name, (patch / "data" / name).path)
+            for name, folder in (patch / "data").partitions().items():
+                locations.setdefault(name, folder.path)
         self._entry.move_partitions(locations)
         return set(locations)
 

@@ -28,6 +28,8 @@ MENU_DIMENSION = TableSpec("menu_items", "Menu items with their list price and g
 PRICE_LOG = TableSpec("price_log", "The price changes received so far.")
 PRICE_HISTORY = TableSpec("price_history", "The periods in which each dish had each price.")
 BASKET_SKETCHES = TableSpec("basket_sketches", "One sketch of distinct baskets per UTC day.")
+PAYMENT_WEIGHTS = TableSpec("payment_weights", "The payment model's weight per mode and feature.")
+PARTY_WEIGHTS = TableSpec("party_weights", "The party size model's weight per feature.")
 
 DASHBOARD = TableSpec("dashboard", "The current revenue, item and payment panels.")
 REVENUE_PER_MINUTE = TableSpec("revenue_per_minute", "Orders and revenue per event minute.", "month")
