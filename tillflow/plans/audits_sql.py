@@ -149,7 +149,7 @@ WITH pauses AS (
     FROM order_events WHERE {IS_DATED}
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (pause > 120) OVER (PARTITION BY {_LOOKS} ORDER BY timestamp) AS chain
+    SELECT *, sum(if(pause > 120, 1, 0)) OVER (PARTITION BY {_LOOKS} ORDER BY timestamp) AS chain
     FROM pauses
 )
 SELECT table_id, payment_mode, amount, min(timestamp) AS first_timestamp, max(timestamp) AS last_timestamp,

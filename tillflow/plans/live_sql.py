@@ -68,7 +68,7 @@ WITH pauses AS (
     WINDOW by_till AS (PARTITION BY till_id ORDER BY submitted_at)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (pause >= 1800000000) OVER (PARTITION BY till_id ORDER BY submitted_at) AS spell
+    SELECT *, sum(if(pause >= 1800000000, 1, 0)) OVER (PARTITION BY till_id ORDER BY submitted_at) AS spell
     FROM pauses
 )
 SELECT till_id, min(submitted_at) AS first_at, max(submitted_at) AS last_at, count(*) AS drafts,

@@ -159,7 +159,7 @@ WITH pauses AS (
     FROM order_events WHERE {IS_DATED} AND table_id IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (pause >= 2700) OVER (PARTITION BY table_id ORDER BY timestamp) AS sitting
+    SELECT *, sum(if(pause >= 2700, 1, 0)) OVER (PARTITION BY table_id ORDER BY timestamp) AS sitting
     FROM pauses
 )
 SELECT table_id, min(timestamp) AS first_timestamp, max(timestamp) AS last_timestamp, count(*) AS orders,
