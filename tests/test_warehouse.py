@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.comparing import bag
 from tests.rows import frame, in_new_catalog, leave_staged_files, local_path, order
-from tillflow.sources.storage import Folder, Versions, scratch_folder
+from tillflow.sources.scratch import scratch_folder
+from tillflow.sources.storage import Folder, Versions
 from tillflow.sources.warehouse import TableSpec, Warehouse
 from tillflow.streaming.sinks import append_stream, await_streams
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillflow.operators.copies import missing_orders
 from tillflow.operators.parsing import parse_orders
-from tillflow.sources.storage import materialize
+from tillflow.sources.scratch import materialize
 from tillflow.sources.warehouse import Table
 
 

@@ -6,7 +6,7 @@ from tillflow.menu import Menu
 from tillflow.operators.drafts import assemble_orders, judge_drafts, rejected_drafts
 from tillflow.operators.parsing import encode_orders
 from tillflow.rules import DEFAULT_RULES, FormRules
-from tillflow.sources.storage import materialize
+from tillflow.sources.scratch import materialize
 from tillflow.sources.topics import Topic
 from tillflow.sources.warehouse import Table
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.aggregates import total
 from tillflow.menu import Menu
-from tillflow.sources.storage import materialize
+from tillflow.sources.scratch import materialize
 
 
 def order_mixes(gold: DataFrame, menu: Menu) -> DataFrame:

@@ -15,7 +15,7 @@ from tillflow.menu import Menu
 from tillflow.operators.dashboard import unit_totals
 from tillflow.operators.prices import with_due_price
 from tillflow.rules import DEFAULT_RULES, FormRules
-from tillflow.sources.storage import materialize
+from tillflow.sources.scratch import materialize
 
 
 def forecast_demand(

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import day_start, hour_of, local_seconds
-from tillflow.sources.storage import materialize
+from tillflow.sources.scratch import materialize
 from tillflow.sources.warehouse import Table
 
 # The strength of the pull towards no effect, as a number of orders.

@@ -16,7 +16,7 @@ from tillflow.functions.forms import party_size
 from tillflow.menu import Menu
 from tillflow.models.features import Category
 from tillflow.operators.gold import with_units
-from tillflow.sources.storage import materialize
+from tillflow.sources.scratch import materialize
 
 # A set of items is coded as its bit mask modulo this prime, which is exact for up to 12 menu items.
 _BASKET_CODES = 4_099

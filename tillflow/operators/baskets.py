@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.aggregates import orders_and_revenue, total
 from tillflow.menu import Menu
-from tillflow.sources.storage import materialize
+from tillflow.sources.scratch import materialize
 
 # How many menu items one pass of item set mining takes on: a basket yields at most 2^10 subsets of them.
 _ITEMS_PER_PASS = 10

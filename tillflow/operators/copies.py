@@ -16,7 +16,7 @@ from tillflow.operators.ordering import number_sessions, time_slots
 from tillflow.operators.skew import MIN_HOT_ROWS, hot_counted_keys, join_salted
 from tillflow.operators.trends import dated
 from tillflow.schemas import EVENT
-from tillflow.sources.storage import materialize
+from tillflow.sources.scratch import materialize
 
 # The columns that look-alike orders share.
 _LOOKS = ("hash", "content")

@@ -40,31 +40,41 @@ def frequent_values(rows: DataFrame, value: Column, min_share: float, shards: in
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The hashes of the keys that `join_salted` should split, from one pass over the key columns."""
     frequent = frequent_values(rows, F.xxhash64(*keys), 1 / _MAX_HOT_KEYS)
-    return _hottest(frequent, F.col("value"), "estimated_rows")
+    return _hottest(frequent, F.col("value"), "estimated_rows", MIN_HOT_ROWS)
 
 
-def hot_counted_keys(counts: DataFrame, keys: Sequence[str], count: str) -> list[int]:
+def hot_counted_keys(
+    counts: DataFrame, keys: Sequence[str], count: str, min_rows: int | None = None
+) -> list[int]:
     """Like `hot_keys`, from a table that already holds each key's number of rows."""
-    return _hottest(counts, F.xxhash64(*keys), count)
+    return _hottest(counts, F.xxhash64(*keys), count, min_rows or MIN_HOT_ROWS)
 
 
 def join_salted(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: Sequence[int], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    hot: Sequence[int],
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Like `rows.join(lookup, keys, how)` for inner and left joins, with the `hot` keys spread over tasks.
 
-    Both sides must give the keys the same types. A hot key's rows are salted by the task that read them,
-    which separates even identical rows, and its lookup row is copied for every salt.
+    Both sides must give the keys the same types. A hot key's rows are salted by the `spread_by` columns or
+    else by the task that read them, which separates even identical rows. Its lookup row is copied per salt.
     """
     if not hot:
         return rows.join(lookup, list(keys), how)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.xxhash64(*keys).isin(*hot), tasks).otherwise(1)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    # Parsed in one call; `isin` would make a call to the JVM for each of the keys.
+    columns, hashes = ", ".join(f"`{key}`" for key in keys), ", ".join(f"{key}L" for key in hot)
+    salts = F.when(F.expr(f"xxhash64({columns}) IN ({hashes})"), tasks).otherwise(1)
+    spread = F.xxhash64(*spread_by) if spread_by else F.spark_partition_id()
+    salted = rows.withColumn("_salt", F.pmod(spread, salts).cast("int"))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hottest(counts: DataFrame, key_hash: Column, count: str) -> list[int]:
-    large = counts.where(F.col(count) >= MIN_HOT_ROWS).orderBy(F.desc(count))
+def _hottest(counts: DataFrame, key_hash: Column, count: str, min_rows: int) -> list[int]:
+    large = counts.where(F.col(count) >= min_rows).orderBy(F.desc(count))
     return [row[0] for row in large.select(key_hash).take(_MAX_HOT_KEYS)]

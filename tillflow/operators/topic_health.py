@@ -20,7 +20,7 @@ from tillflow.operators.ordering import time_slots, with_preceding
 from tillflow.operators.parsing import parse_orders
 from tillflow.operators.skew import frequent_values
 from tillflow.schemas import EVENT, RECORD_POSITION, event_fields
-from tillflow.sources.storage import materialize
+from tillflow.sources.scratch import materialize
 
 _PARTITION = ("topic", "record_partition")
 

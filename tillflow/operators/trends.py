@@ -14,7 +14,7 @@ from tillflow.operators.gold import order_day
 from tillflow.operators.ordering import with_preceding
 from tillflow.operators.skew import hot_counted_keys, join_salted
 from tillflow.rules import DEFAULT_RULES, FormRules
-from tillflow.sources.storage import materialize
+from tillflow.sources.scratch import materialize
 
 _WEEK_DAYS = 7
 _DAY_HOURS = 24

@@ -12,7 +12,7 @@ from tillflow.operators.dashboard import daily_sales
 from tillflow.operators.parsing import parse_records
 from tillflow.schemas import EVENT, SENT_EVENT
 from tillflow.sources.datasets import Data, read_drafts, read_menu, read_orders
-from tillflow.sources.storage import scratch_folder
+from tillflow.sources.scratch import scratch_folder
 from tillflow.sources.topics import RecordFiles
 from tillflow.sources.warehouse import Warehouse, or_scratch
 from tillflow.streaming.flow import OrderFlow

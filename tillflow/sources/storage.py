@@ -1,13 +1,12 @@
 """Folders on the storage that all executors share."""
 
 import re
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # Streams work through a backlog in batches of this size, so that a failure costs no more than one of them.
 MAX_BATCH_BYTES = 256 << 30
@@ -29,23 +28,23 @@ class Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def absolute(self) -> "Folder":
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         return Folder(self.spark, file_system.makeQualified(path).toString())
 
     def contains(self, path: str) -> bool:
         return bool(path) and Folder(self.spark, path).absolute().path.startswith(f"{self.absolute().path}/")
 
     def exists(self) -> bool:
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         return file_system.exists(path)
 
     def is_file(self) -> bool:
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         return file_system.isFile(path)
 
     def names(self) -> list[str]:
         """The names of the entries directly inside, sorted."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         entries = file_system.listStatus(path) if file_system.exists(path) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
@@ -54,24 +53,25 @@ class Folder:
         return {name: self / name for name in self.names() if "=" in name}
 
     def create(self) -> None:
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         file_system.mkdirs(path)
 
     def read_text(self) -> str:
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         with closing(file_system.open(path)) as file:
             return bytes(file.readAllBytes()).decode()
 
     def write_text(self, text: str = "") -> None:
         """Create a small file at this path, complete or not at all; fails if there is one."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         unfinished = path.suffix(f".{uuid.uuid4().hex}")
         with closing(file_system.create(unfinished, False)) as file:
             file.write(text.encode())
         if file_system.exists(path) or not file_system.rename(unfinished, path):
             raise FileExistsError(self.path)
 
-    def _resolve(self):
+    def resolve(self):
+        """The Hadoop file system and path."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
@@ -119,7 +119,7 @@ class Versions:
         """Remove a version that this object created; any other stays."""
         if version in self._made:
             self._made.remove(version)
-            file_system, path = version._resolve()
+            file_system, path = version.resolve()
             file_system.delete(path, True)
 
     def _numbers(self) -> list[int]:
@@ -132,25 +132,3 @@ def own_staging() -> dict[str, str]:
     By default all appends to a folder share one, and each commits whatever a killed run has left in it.
     """
     return {"mapreduce.job.application.attempt.id": str(uuid.uuid4().int % 2**31)}
-
-
-def scratch_folder(spark: SparkSession, label: str) -> Folder:
-    """A new path below the shared folder that `spark.checkpoint.dir` names.
-
-    Only a session that runs on a single machine may leave the setting out.
-    """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillflow-"))
-        shared = context.getCheckpointDir()
-    return Folder(spark, shared) / f"{label}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into shared storage, where they outlive any executor, and read them back."""
-    path = scratch_folder(rows.sparkSession, "step").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillflow.sources.catalog import CatalogEntry, Definition
-from tillflow.sources.storage import MAX_BATCH_BYTES, Folder, Versions, own_staging, scratch_folder
+from tillflow.sources.scratch import scratch_folder
+from tillflow.sources.storage import MAX_BATCH_BYTES, Folder, Versions, own_staging
 
 DEFAULT_NAMESPACE = "restaurant_sales"
 
