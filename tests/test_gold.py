@@ -109,3 +109,8 @@ def test_the_dimension_locates_columns_even_if_positions_have_gaps(spark):
     described = describe_menu(spark, menu).collect()
     assert [row.quantity_position for row in described] == [5, 7]
     assert all(columns[row.quantity_position - 1] == row.quantity_column for row in described)
+
+
+def test_the_caller_can_allow_a_longer_menu():
+    prices = {f"Dish {n}": 1 for n in range(MAX_MENU_ITEMS + 1)}
+    assert len(Menu.of(prices, max_items=1_000).with_prices({"Tea": 10})) == MAX_MENU_ITEMS + 2

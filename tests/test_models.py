@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from datetime import timedelta
+from itertools import combinations
 from statistics import fmean
 
 import numpy as np
@@ -12,7 +13,7 @@ from tests.comparing import bag, connect
 from tests.rows import MONDAY, entry, order, orders_frame
 from tillflow import tables
 from tillflow.functions.times import HOUR, day_start
-from tillflow.menu import DEFAULT_MENU
+from tillflow.menu import DEFAULT_MENU, Menu
 from tillflow.models.clusters import cluster_baskets
 from tillflow.models.demand import forecast_demand
 from tillflow.models.features import is_before, load_weights
@@ -188,9 +189,29 @@ def test_odd_orders_outscore_most_real_ones_for_the_right_reason(spark, data_roo
         "portions": {"items": [entry("Tea", 900)], "amount": 9_000},
         "items": {"items": [entry(name) for name in DEFAULT_MENU.names], "amount": 400},
         "entries": {"items": [*breakfast["items"], *[entry("Pizza", 0)] * 30]},
+        "price": {"items": [entry("Masala Dosa", 2, 7_000), entry("Coffee", 3, 15)]},
+        "date": {"timestamp": MONDAY + 3 * HOUR + 27_000 * 24 * HOUR},
     }
     variants = [breakfast | changes for changes in ({}, *oddities.values())]
     plain, *odd = model.score(orders_frame(spark, variants)).collect()
     scores = sorted(row.score for row in model.score(history).collect())
     assert [row.main_reason for row in odd] == list(oddities)
     assert plain.score < scores[len(scores) * 3 // 4] < min(row.score for row in odd)
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 0])
+def test_no_two_baskets_of_a_long_menu_are_taken_for_each_other(spark, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr("tillflow.models.unusual._MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    menu = Menu.of({f"Dish {n}": 10 for n in range(20)})
+    baskets = [order(items=list(map(entry, names))) for names in combinations(menu.names, 3)]
+    model = UnusualOrderModel.fit(orders_frame(spark, baskets + baskets[:1] * 9), menu, "UTC")
+    assert model.surprises.where("trait = 'items'").count() == len(baskets)
+    surprises = sorted(row.items_surprise for row in model.score(orders_frame(spark, baskets[:2])).collect())
+    assert surprises == pytest.approx([0, np.log(10)])
+
+
+def test_a_bulk_order_is_not_scored_as_an_empty_one(spark, data_root):
+    model = PartyModel.fit(read_orders(spark, str(data_root / "sf0.01")), LOCAL_TIME_ZONE)
+    orders = orders_frame(spark, [order(items=[]), order(items=[entry("Idli", 40)])])
+    empty, bulk = (row.predicted_party for row in model.predict(orders).collect())
+    assert bulk > empty + 3

@@ -1,6 +1,6 @@
 """Expressions over an order's list of entries and over gold's item columns."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,6 +41,13 @@ def line_amount(quantity: Column, price: Column) -> Column:
     return quantity.cast("bigint") * price
 
 
+def add_up(terms: Iterable[Column]) -> Column:
+    """The sum of one or more columns, added in pairs; a chain as long as a menu would overflow the JVM's stack."""
+    terms = list(terms)
+    half = len(terms) // 2
+    return add_up(terms[:half]) + add_up(terms[half:]) if half else terms[0]
+
+
 def sum_entries(items: Column, term: Callable[[Column], Column]) -> Column:
     """The 64-bit sum of a term over an order's entries: 0 without any, null for a null term or overflow."""
     entries = F.coalesce(items, F.array())

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Gold has two columns per item, so a menu must be small. The limit also makes it safe to broadcast.
+# Plans have a column per item and broadcast the menu. This guards against loading a wrong, huge table as one.
 MAX_MENU_ITEMS = 500
 
 
@@ -31,34 +31,46 @@ class MenuItem:
 
     @property
     def units(self) -> Column:
-        """The item's quantity column in gold, quoted because dish names may hold any character."""
-        return F.col("`" + self.quantity_column.replace("`", "``") + "`")
+        """The item's quantity column in gold."""
+        return _quoted(self.quantity_column)
+
+    @property
+    def list_price(self) -> Column:
+        """The item's price column in gold."""
+        return _quoted(self.price_column)
+
+
+def _quoted(column: str) -> Column:
+    """Dish names, and so gold's columns, may hold any character."""
+    return F.col("`" + column.replace("`", "``") + "`")
 
 
 @dataclass(frozen=True)
 class Menu:
-    """Menu items in menu order. Refuses a menu that gold could not have columns for."""
+    """Menu items in menu order. Refuses more than `max_items`, and items whose gold columns would collide."""
 
     items: tuple[MenuItem, ...]
+    max_items: int = field(default=MAX_MENU_ITEMS, compare=False)
 
     def __post_init__(self) -> None:
-        if not 1 <= len(self.items) <= MAX_MENU_ITEMS:
-            raise ValueError(f"a menu holds 1 to {MAX_MENU_ITEMS} items")
+        if not 1 <= len(self.items) <= self.max_items:
+            raise ValueError(f"a menu holds 1 to {self.max_items} items, unless a higher limit is given")
         uses = Counter(item.quantity_column.lower() for item in self.items)
         colliding = [item.name for item in self.items if uses[item.quantity_column.lower()] > 1]
         if colliding:
             raise ValueError(f"the gold columns of these menu items collide: {colliding}")
 
     @classmethod
-    def of(cls, prices: Mapping[str, int]) -> Menu:
+    def of(cls, prices: Mapping[str, int], max_items: int = MAX_MENU_ITEMS) -> Menu:
         """Build a menu from names and prices, in the order given."""
-        return cls(tuple(MenuItem(name, pos, price) for pos, (name, price) in enumerate(prices.items())))
+        items = (MenuItem(name, pos, price) for pos, (name, price) in enumerate(prices.items()))
+        return cls(tuple(items), max_items)
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> Menu:
+    def from_table(cls, table: DataFrame, max_items: int = MAX_MENU_ITEMS) -> Menu:
         """Load a table of (name, pos, price). An oversized table is refused, never cut short."""
-        rows = table.select("name", "pos", "price").orderBy("pos", "name").take(MAX_MENU_ITEMS + 1)
-        return cls(tuple(MenuItem(*row) for row in rows))
+        rows = table.select("name", "pos", "price").orderBy("pos", "name").take(max_items + 1)
+        return cls(tuple(MenuItem(*row) for row in rows), max_items)
 
     def __iter__(self) -> Iterator[MenuItem]:
         return iter(self.items)
@@ -72,7 +84,7 @@ class Menu:
 
     def with_prices(self, prices: Mapping[str, int]) -> Menu:
         """Reprice the named items; names that are new join the end of the menu."""
-        return Menu.of({item.name: item.price for item in self.items} | dict(prices))
+        return Menu.of({item.name: item.price for item in self.items} | dict(prices), self.max_items)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The menu as a table of (name, pos, price)."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.aggregates import total
+from tillflow.functions.items import add_up
 from tillflow.menu import Menu
 from tillflow.sources.scratch import materialize
 
@@ -18,7 +19,7 @@ def order_mixes(gold: DataFrame, menu: Menu) -> DataFrame:
     units = [F.greatest(item.units, F.lit(0)).alias(item.quantity_column) for item in menu]
     counts = gold.groupBy(*units).agg(F.count("*").alias("orders"))
     size = F.col("size")
-    return counts.withColumn("size", sum(item.units.cast("bigint") for item in menu)).select(
+    return counts.withColumn("size", add_up(item.units.cast("bigint") for item in menu)).select(
         F.when(size > 0, F.array(*(item.units / size for item in menu))).alias("mix"), "orders"
     )
 

@@ -12,6 +12,7 @@ from tillflow.functions.aggregates import total
 from tillflow.functions.items import item_rows
 from tillflow.functions.times import DAY
 from tillflow.menu import Menu
+from tillflow.models.features import damped
 from tillflow.operators.dashboard import unit_totals
 from tillflow.operators.prices import with_due_price
 from tillflow.rules import DEFAULT_RULES, FormRules
@@ -30,12 +31,12 @@ def forecast_demand(
 
     A forecast is the item's level times the weekday's typical trade, both learnt from earlier days only.
     Typical trade is a median, so feast days and outages do not move it. The level favours recent days,
-    so it follows price changes. Quantities outside the form's range are slips and are not learnt from.
+    so it follows price changes. Quantities above the form's range may be slips, and count damped.
     """
     sales = (
         F.struct(
             total(item.units).alias("actual_units"),
-            total(F.when(item.units.between(*rules.quantity_range), item.units)).alias("sound_units"),
+            total(damped(F.greatest(item.units, F.lit(0)), rules.quantity_range[1])).alias("sound_units"),
         ).alias(item.quantity_column)
         for item in menu
     )

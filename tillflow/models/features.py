@@ -86,6 +86,11 @@ class Features:
         return score
 
 
+def damped(number: Column, limit: int) -> Column:
+    """The number up to a limit, and logarithmic beyond it: a wild value still counts, but cannot sway a fit."""
+    return F.when(number > limit, limit + F.ln(number / limit)).otherwise(number)
+
+
 def fit_settings(cells: DataFrame) -> dict:
     """MLlib settings that weight the cells and shrink each category by how few orders it has.
 

@@ -8,7 +8,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.models.features import Category, Features, Weights, fit_settings
+from tillflow.models.features import Category, Features, Weights, damped, fit_settings
 from tillflow.rules import DEFAULT_RULES, FormRules
 
 
@@ -26,7 +26,7 @@ class PartyModel:
         smallest, largest = rules.party_range
         label = F.col("customer_per_order")
         features = _features(time_zone, rules)
-        labelled = _with_portions(orders.where(label.between(smallest, largest)), rules)
+        labelled = _with_portions(orders.where(label.between(smallest, largest)))
         cells = features.training_cells(labelled, label, prior_labels=[smallest])
         fitted = LinearRegression(solver="normal", **fit_settings(cells)).fit(cells)
         line = features.name_weights(fitted.coefficients.toArray(), fitted.intercept)
@@ -37,23 +37,25 @@ class PartyModel:
         smallest, largest = self.rules.party_range
         score = _features(self.time_zone, self.rules).linear_score(self.weights["guests"])
         estimate = F.least(F.greatest(score, F.lit(smallest)), F.lit(largest)).alias("predicted_party")
-        return _with_portions(orders, self.rules).select(*orders.columns, estimate)
+        return _with_portions(orders).select(*orders.columns, estimate)
 
 
-def _with_portions(orders: DataFrame, rules: FormRules) -> DataFrame:
-    """Add the quantities that a party could eat. Larger ones are bulk orders or slips and say nothing."""
-    portions = F.filter("items.quantity", lambda quantity: quantity.between(1, rules.party_range[1]))
+def _with_portions(orders: DataFrame) -> DataFrame:
+    portions = F.filter("items.quantity", lambda quantity: quantity > 0)
     return orders.withColumn("_portions", F.coalesce(portions, F.array()))
 
 
 def _features(time_zone: str, rules: FormRules) -> Features:
-    dishes = F.size("_portions")
-    mean = F.try_divide(F.aggregate("_portions", F.lit(0), F.try_add), dishes)
+    """More portions than any party could eat are bulk orders or slips. They count, but damped."""
+    dishes, largest_party = F.size("_portions"), rules.party_range[1]
+    portions = F.transform("_portions", lambda quantity: F.rint(damped(quantity, largest_party)))
+    mean = F.try_divide(F.aggregate(portions, F.lit(0.0), F.try_add), dishes)
     return Features(
         numbers={
-            "fewest_portions": F.zeroifnull(F.array_min("_portions")),
+            "fewest_portions": F.zeroifnull(F.array_min(portions)),
             "mean_portions": F.zeroifnull(F.rint(2 * mean) / 2),
-            "most_portions": F.zeroifnull(F.array_max("_portions")),
+            "most_portions": F.zeroifnull(F.array_max(portions)),
+            "is_bulk": (F.zeroifnull(F.array_max("_portions")) > largest_party).cast("int"),
         },
         categories={
             "dishes": Category(F.least(dishes, F.lit(4)), ["0", "1", "2", "3", "4 or more"]),

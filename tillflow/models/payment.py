@@ -8,12 +8,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.models.features import Category, Features, Weights, fit_settings
+from tillflow.models.features import Category, Features, Weights, damped, fit_settings
 from tillflow.rules import DEFAULT_RULES, FormRules
 
-# Amounts enter as doublings of a typical bill, in quarter steps. The cap stops wild totals from dominating.
+# Amounts enter as doublings of a typical bill, in quarter steps. Damping stops wild totals from dominating.
 _TYPICAL_AMOUNT = 100
-_MAX_DOUBLINGS = 4
+_USUAL_DOUBLINGS = 4
 
 
 @dataclass(frozen=True)
@@ -46,10 +46,10 @@ class PaymentModel:
 
 def _features(time_zone: str, rules: FormRules) -> Features:
     doublings = F.log2(F.col("amount") / _TYPICAL_AMOUNT)
-    capped = F.signum(doublings) * F.least(F.abs(doublings), F.lit(_MAX_DOUBLINGS))
+    size = F.signum(doublings) * damped(F.abs(doublings), _USUAL_DOUBLINGS)
     return Features(
         numbers={
-            "amount_doublings": F.zeroifnull(F.rint(4 * capped) / 4),
+            "amount_doublings": F.zeroifnull(F.rint(4 * size) / 4),
             "lacks_amount": doublings.isNull().cast("int"),
         },
         categories={

@@ -7,24 +7,29 @@ an order's score is the sum. Counts are not swayed by the wild numbers that the
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.forms import party_size
+from tillflow.functions.items import add_up, menu_lookup
+from tillflow.functions.times import event_day
 from tillflow.menu import Menu
 from tillflow.models.features import Category
 from tillflow.operators.gold import with_units
+from tillflow.operators.skew import hot_counted_keys, join_salted
 from tillflow.sources.scratch import materialize
 
-# A set of items is coded as its bit mask modulo this prime, which is exact for up to 12 menu items.
-_BASKET_CODES = 4_099
+# A trait's table is broadcast up to this size. The sets of items of a long menu can be far more.
+_MAX_BROADCAST_BYTES = 8 << 20
+_BYTES_BESIDES_VALUE = 32
 
 
 @dataclass(frozen=True)
 class UnusualOrderModel:
-    """`surprises` has one row per trait and value. No trait has more than a few thousand possible values."""
+    """`surprises` has one row per trait and value."""
 
     surprises: DataFrame
     menu: Menu
@@ -40,14 +45,22 @@ class UnusualOrderModel:
 
     def score(self, orders: DataFrame) -> DataFrame:
         """Add a `<trait>_surprise` per trait, their sum `score`, and the `main_reason` behind it."""
+        size = F.sum(F.octet_length("value") + _BYTES_BESIDES_VALUE).alias("bytes")
+        tables = self.surprises.groupBy("trait").agg(size, F.max("count").alias("commonest")).collect()
+        large = {row.trait for row in tables if row.bytes > _MAX_BROADCAST_BYTES}
         # A value that the model has never seen counts as half an occurrence.
-        unseen = self.surprises.agg(F.ln(2 * F.max("count"))).first()[0] or 0.0
+        unseen = math.log(max((2 * row.commonest for row in tables), default=1))
         parts = {name: f"{name}_surprise" for name in self.traits}
         values = {f"_{name}": value for name, value in self.traits.items()}
         scored = with_units(orders, self.menu).withColumns(values)
         for name, part in parts.items():
-            learnt = self.surprises.where(F.col("trait") == name).select("value", "surprise")
-            scored = scored.join(F.broadcast(learnt.toDF(f"_{name}", part)), f"_{name}", "left")
+            keys = [f"_{name}"]
+            learnt = self.surprises.where(F.col("trait") == name).drop("trait").toDF(*keys, "_count", part)
+            if name in large:
+                hot = hot_counted_keys(learnt, keys, "_count")
+                scored = join_salted(scored, learnt.drop("_count"), keys, hot, "left")
+            else:
+                scored = scored.join(F.broadcast(learnt.drop("_count")), keys, "left")
         ranked = (F.struct(F.col(parts[name]).alias("size"), F.lit(name).alias("trait")) for name in parts)
         return scored.fillna(unseen, list(parts.values())).select(
             *orders.columns,
@@ -58,19 +71,26 @@ class UnusualOrderModel:
 
 
 def _traits(menu: Menu, time_zone: str) -> dict[str, Column]:
-    """Each trait as a small integer that is never null."""
+    """Each trait as a short text that is never null."""
     held = [(item.units > 0).cast("int") for item in menu]
-    units = sum(F.greatest(item.units, F.lit(0)).cast("double") for item in menu)
-    list_value = sum(item.units.cast("double") * item.price for item in menu)
+    units = add_up(F.greatest(item.units, F.lit(0)).cast("double") for item in menu)
+    list_value = add_up(item.units.cast("double") * item.price for item in menu)
     party = party_size(F.col("customer_per_order"))
-    other_entries = F.array_size("items") - sum(held)
+    other_entries = F.array_size("items") - add_up(held)
+
+    def doublings_off_list(entry: Column) -> Column:
+        list_price = menu_lookup(entry["name"], menu, lambda item: item.price)
+        charged = F.when(entry["price"] < 1, 0.5).otherwise(entry["price"])
+        return F.abs(F.log2(F.try_divide(charged, list_price)))
+
     traits = {
-        "items": sum(bit * pow(2, n, _BASKET_CODES) for n, bit in enumerate(held)) % _BASKET_CODES,
+        "items": F.concat_ws("", *held),
+        "price": F.zeroifnull(F.bround(F.array_max(F.transform("items", doublings_off_list)))),
         "entries": F.ceil(F.log2(other_entries + 1)),
-        "portions": F.rint(F.log2(units / F.coalesce(party, F.lit(1)))),
-        "amount": F.rint(2 * F.log2(F.try_divide("amount", list_value))),
+        "portions": F.bround(F.log2(units / F.coalesce(party, F.lit(1)))),
+        "amount": F.bround(2 * F.log2(F.try_divide("amount", list_value))),
         "party": party,
         "time": Category.local_hour(F.col("timestamp"), time_zone).index,
+        "date": F.trunc(event_day(F.col("timestamp")), "quarter"),
     }
-    missing = F.lit(-1_000)
-    return {name: F.coalesce(value.cast("int"), missing) for name, value in traits.items()}
+    return {name: F.coalesce(value.cast("string"), F.lit("none")) for name, value in traits.items()}

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.aggregates import orders_and_revenue, total
-from tillflow.functions.items import item_rows
+from tillflow.functions.items import add_up, item_rows, line_amount
 from tillflow.menu import Menu
 
 
@@ -31,6 +31,17 @@ def item_units(gold: DataFrame, menu: Menu, by: Sequence[str] = ()) -> DataFrame
     return totals.select(*by, item_rows(menu, price=lambda item: item.price, units=lambda item: item.units))
 
 
+def item_totals(gold: DataFrame, menu: Menu) -> DataFrame:
+    """Each item's `units` and their `list_value` at gold's own prices, beside gold's rows and revenue."""
+    sales = (
+        F.struct(total(item.units).alias("units"), total(line_amount(item.units, item.list_price)).alias("list_value"))
+        for item in menu
+    )
+    totals = gold.agg(*(each.alias(item.quantity_column) for item, each in zip(menu, sales)), *orders_and_revenue())
+    items = totals.select(item_rows(menu, sales=lambda item: item.units), "orders", "revenue")
+    return items.select("name", "sales.*", F.col("orders").alias("gold_rows"), "revenue")
+
+
 def item_popularity(gold: DataFrame, menu: Menu) -> DataFrame:
     """Every menu item with its units, the orders that hold it and its place by units."""
     sales = gold.agg(
@@ -54,7 +65,7 @@ def best_sellers(gold: DataFrame, menu: Menu, places: int, by: Sequence[str] = (
 
 def payment_split(orders: DataFrame) -> DataFrame:
     """Orders, revenue and share of orders per payment mode exactly as written; silver serves too."""
-    all_orders = orders.agg(F.count("*")).scalar()
+    all_orders = F.sum("orders").over(Window.partitionBy())
     modes = orders.groupBy("payment_mode").agg(*orders_and_revenue())
     return modes.withColumn("order_share", F.col("orders") / all_orders)
 
@@ -87,7 +98,7 @@ def panels(totals: DataFrame, menu: Menu) -> DataFrame:
 
 def daily_sales(gold: DataFrame, menu: Menu) -> DataFrame:
     """Orders, revenue and units of all menu items per day and payment mode."""
-    units = sum(total(item.units) for item in menu)
+    units = add_up(total(item.units) for item in menu)
     return gold.groupBy("day", "payment_mode").agg(*orders_and_revenue(), units.alias("units"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.aggregates import total
-from tillflow.functions.items import line_amount, menu_lookup
+from tillflow.functions.items import add_up, line_amount, menu_lookup
 from tillflow.menu import Menu
 from tillflow.operators.gold import order_day, with_units
 
@@ -31,7 +31,7 @@ def revenue_bridge(orders: DataFrame, menu: Menu) -> DataFrame:
     """
     name, quantity, price = F.col("entry.name"), F.col("entry.quantity"), F.col("entry.price")
     list_price = menu_lookup(name, menu, lambda item: F.when(item.units != 0, item.price))
-    list_value = sum(line_amount(item.units, F.lit(item.price)) for item in menu)
+    list_value = add_up(line_amount(item.units, F.lit(item.price)) for item in menu)
     is_off_menu = name.isNull() | ~name.isin(menu.names)
     once_per_order = F.zeroifnull("index") == 0
     days = (
