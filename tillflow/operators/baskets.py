@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.aggregates import orders_and_revenue, total
 from tillflow.menu import Menu
+from tillflow.operators.skew import hot_counted_keys, join_salted
 from tillflow.sources.scratch import materialize
 
 # How many menu items one pass of item set mining takes on: a basket yields at most 2^10 subsets of them.
 _ITEMS_PER_PASS = 10
 
+# A long basket is paired by several tasks, each of which takes so many of its dishes.
+_DISHES_PER_TASK = 64
+
 # 2^14 registers: at most 16 KB per sketch and a standard error of 0.8%.
 _SKETCH_BITS = 14
 
@@ -55,17 +59,22 @@ def top_baskets(gold: DataFrame, menu: Menu, by: str, places: int) -> DataFrame:
 def dish_pairs(orders: DataFrame) -> DataFrame:
     """Every two dishes, on the menu or not, that share an order, with counts and lift.
 
-    No task lists all pairs of a basket. Each dish is shuffled with the dishes that sort after it, which
-    spreads a long basket over many tasks and merges baskets that end alike, and is paired only then.
+    No task lists all pairs of a basket: a long one is dealt out in chunks, and each dish is shuffled with the
+    dishes that sort after it, which merges baskets that end alike. Joins on a dish with many partners are salted.
     """
     ordered = F.filter("items", lambda entry: (entry["quantity"] > 0) & entry["name"].isNotNull())
     basket = F.sort_array(F.array_distinct(ordered["name"])).alias("basket")
     baskets = materialize(orders.groupBy(basket).count()).where(F.size("basket") > 0)
-    members = baskets.select("*", F.posexplode("basket").alias("index", "name_a"))
-    dishes = members.groupBy("name_a").agg(F.sum("count").alias("orders_a"))
-    later_members = F.slice("basket", F.col("index") + 2, F.size("basket")).alias("later")
+    members = baskets.select("count", F.size("basket").alias("size"), F.explode("basket").alias("name"))
+    dishes = materialize(members.groupBy("name").agg(F.sum("count").alias("orders"), F.sum("size").alias("partners")))
+    hot, dishes = hot_counted_keys(dishes, ["name"], "partners"), dishes.drop("partners")
+    firsts = F.explode(F.sequence(F.lit(1), F.size("basket"), F.lit(_DISHES_PER_TASK)))
+    chunks = baskets.withColumn("first", firsts).repartition("basket", "first")
+    chunk = F.posexplode(F.slice("basket", "first", _DISHES_PER_TASK)).alias("index", "name_a")
+    later_members = F.slice("basket", F.col("first") + F.col("index") + 1, F.size("basket")).alias("later")
     pairs = (
-        members.groupBy("name_a", later_members)
+        chunks.select("*", chunk)
+        .groupBy("name_a", later_members)
         .agg(F.sum("count").alias("count"))
         .withColumn("name_b", F.explode("later"))
         .groupBy("name_a", "name_b")
@@ -73,11 +82,10 @@ def dish_pairs(orders: DataFrame) -> DataFrame:
     )
     by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
     lift = F.col("together").cast("double") * baskets.agg(F.sum("count")).scalar() / by_chance
-    return (
-        pairs.join(dishes, "name_a")
-        .join(dishes.toDF("name_b", "orders_b"), "name_b")
-        .select("name_a", "name_b", "together", "orders_a", "orders_b", lift.alias("lift"))
-    )
+    for own, other in ("ab", "ba"):
+        counts = dishes.toDF(f"name_{own}", f"orders_{own}")
+        pairs = join_salted(pairs, counts, [f"name_{own}"], hot, spread_by=[f"name_{other}"])
+    return pairs.select("name_a", "name_b", "together", "orders_a", "orders_b", lift.alias("lift"))
 
 
 def frequent_sets(

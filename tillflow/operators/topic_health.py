@@ -18,9 +18,9 @@ from tillflow.functions.times import (
 )
 from tillflow.operators.ordering import time_slots, with_preceding
 from tillflow.operators.parsing import parse_orders
-from tillflow.operators.skew import frequent_values
+from tillflow.operators.skew import frequent_values, hot_counted_keys, join_salted
 from tillflow.schemas import EVENT, RECORD_POSITION, event_fields
-from tillflow.sources.scratch import materialize
+from tillflow.sources.scratch import Steps, materialize
 
 _PARTITION = ("topic", "record_partition")
 
@@ -48,27 +48,42 @@ def out_of_order_events(records: DataFrame) -> DataFrame:
     """The orders that reached their partition after a newer one. Orders with a wrong clock are ignored."""
     seconds, newest = F.col("timestamp"), F.col("timestamp_before")
     orders = parse_orders(records, event_fields("timestamp", "amount"), [*RECORD_POSITION, "record_time"])
-    # Stored once, because the running maximum reads its input twice and parsing costs more than that.
-    sound = materialize(orders.where(has_sound_clock(seconds, F.col("record_time"))).drop("record_time"))
-    blocks = _in_blocks(sound)
-    compared = with_preceding(blocks, _PARTITION, "block", "record_offset", {"timestamp": F.max(seconds)})
-    return compared.where(seconds < newest).select(
-        *sound.columns, newest.alias("newest_before"), (newest - seconds).alias("seconds_behind")
-    )
-
-
-def lateness_losses(late_orders: DataFrame, limits: Sequence[int]) -> DataFrame:
-    """From `out_of_order_events`: the orders and revenue that are further behind than each limit."""
+    with Steps(records.sparkSession) as steps:
+        # Stored once, because the running maximum reads its input twice and parsing costs more than that.
+        sound = steps.keep(orders.where(has_sound_clock(seconds, F.col("record_time"))).drop("record_time"))
+        blocks = _in_blocks(sound)
+        compared = with_preceding(blocks, _PARTITION, "block", "record_offset", {"timestamp": F.max(seconds)})
+        behind = newest.alias("newest_before"), (newest - seconds).alias("seconds_behind")
+        return materialize(compared.where(seconds < newest).select(*sound.columns, *behind))
+
+
+def lateness_losses(records: DataFrame, limits: Sequence[int]) -> DataFrame:
+    """The dated orders and their revenue that a watermark of each limit would drop.
+
+    A watermark trails the newest event time of all records that reached any partition of the topic earlier.
+    `lost_orders` and `lost_revenue` hold for a consumer that sets wrong clocks aside first. Those `_unguarded`
+    hold for one that does not, so that a single order from the future pushes the watermark ahead for good.
+    """
+    seconds, instant = F.col("timestamp"), ["topic", "record_time"]
+    orders = parse_orders(records, event_fields("timestamp", "amount"), instant).where(is_dated(seconds))
+    orders = orders.withColumn("sound", F.when(has_sound_clock(seconds, F.col("record_time")), seconds))
+    newest = {name: F.max(name) for name in ("timestamp", "sound")}
 
     def losses(limit: int) -> Column:
-        is_lost = F.col("seconds_behind") > limit
-        return F.struct(
-            F.lit(limit).alias("limit_seconds"),
-            F.count_if(is_lost).alias("lost_orders"),
-            total(F.when(is_lost, F.col("amount"))).alias("lost_revenue"),
-        )
-
-    return late_orders.agg(F.array(*map(losses, limits)).alias("limits")).select(F.inline("limits"))
+        figures = []
+        for time, suffix in (("sound", ""), ("timestamp", "_unguarded")):
+            is_lost = F.col(f"{time}_before") - F.col(time) > limit
+            figures.append(F.count_if(is_lost).alias(f"lost_orders{suffix}"))
+            figures.append(total(F.when(is_lost, F.col("amount"))).alias(f"lost_revenue{suffix}"))
+        return F.struct(F.lit(limit).alias("limit_seconds"), *figures)
+
+    with Steps(records.sparkSession) as steps:
+        orders = steps.keep(orders.drop("order_id"))
+        instants = orders.groupBy(*instant).agg(F.count("*").alias("orders"), *(newest[n].alias(n) for n in newest))
+        blocks = instants.withColumn("block", floor_div(F.unix_seconds("record_time"), MINUTE))
+        marks = steps.keep(with_preceding(blocks, ["topic"], "block", "record_time", newest).drop(*newest))
+        compared = join_salted(orders, marks, instant, hot_counted_keys(marks, instant, "orders"))
+        return materialize(compared.agg(F.array(*map(losses, limits)).alias("limits")).select(F.inline("limits")))
 
 
 def _in_blocks(records: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def lateness_limit_losses(
     spark: SparkSession, data: Data, limits: Sequence[int] = (0, MINUTE, 10 * MINUTE, HOUR, DAY, 7 * DAY)
 ) -> DataFrame:
     """The orders and revenue that a consumer of the topic would lose under each choice of watermark."""
-    return topic_health.lateness_losses(out_of_order_events(spark, data), limits)
+    return topic_health.lateness_losses(read_records(spark, data), limits)
 
 
 def second_deliveries(spark: SparkSession, data: Data) -> DataFrame:

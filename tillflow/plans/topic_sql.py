@@ -67,9 +67,20 @@ QUALIFY seconds_behind > 0
 """
 
 LATENESS_LIMIT_LOSSES = f"""
-SELECT limit_seconds, count(order_id) AS lost_orders, {REVENUE} AS lost_revenue
-FROM (VALUES (0), (60), (600), (3600), (86400), (604800)) AS limits(limit_seconds)
-LEFT JOIN ({OUT_OF_ORDER_EVENTS}) ON seconds_behind > limit_seconds
+WITH {TOPIC_ORDERS},
+lags AS (
+    SELECT amount, max(sound) OVER earlier - sound AS behind, max(timestamp) OVER earlier - timestamp AS behind_any
+    FROM (SELECT *, CASE WHEN timestamp <= {epoch_second("record_time")} THEN timestamp END AS sound
+          FROM topic_orders WHERE {IS_DATED})
+    WINDOW earlier AS (
+        PARTITION BY topic ORDER BY epoch_us(record_time) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )
+)
+SELECT limit_seconds, count(*) FILTER (behind > limit_seconds) AS lost_orders,
+       coalesce(sum(amount) FILTER (behind > limit_seconds), 0)::BIGINT AS lost_revenue,
+       count(*) FILTER (behind_any > limit_seconds) AS lost_orders_unguarded,
+       coalesce(sum(amount) FILTER (behind_any > limit_seconds), 0)::BIGINT AS lost_revenue_unguarded
+FROM (VALUES (0), (60), (600), (3600), (86400), (604800)) AS limits(limit_seconds) LEFT JOIN lags ON true
 GROUP BY limit_seconds
 """
 
