@@ -75,6 +75,7 @@ def _records(dice: random.Random, orders: list[dict]) -> list[dict]:
             event | {"order_id": dice.choice([None, "100001", "A-1", 100_001.0, 1.5, 2**31])},
             event | {"amount": "12", "table_id": 7, "tip": dice.choice([5, 7.5, "10"]), "note": 'say "hi"'},
             event | {"items": "Tea", "replaces": {"order_id": 1, "tip": 3}, "parcel": True, "channel": None},
+            event | {"items": dice.choice([[1, entry("Tea")], [entry("Tea"), "x"], [[1], entry("Tea")]])},
             event | {"tip": dice.choice([0, 5, 20, -3]), "channel": dice.choice(["kiosk", "waiter"])},
         ]
         if 10**9 < (event["timestamp"] or 0) < 10**10:

@@ -5,6 +5,7 @@ import pytest
 
 from tests.awkward import awkward_datasets
 from tests.rows import Inbox
+from tests.work import event_log_settings
 from tillflow.session import build_session
 from tillflow.sources.warehouse import Warehouse
 
@@ -19,6 +20,7 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.driver.memory": "6g",
+            **event_log_settings(tmp_path_factory.mktemp("events")),
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             # Neither UTC nor the restaurant's zone, and with daylight saving: no result may depend on it.

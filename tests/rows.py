@@ -126,7 +126,8 @@ def local_path(uri: str) -> Path:
 
 def lose_last_commit(table: Table) -> None:
     """Make it look as if the stream had crashed after writing its last batch but before recording that."""
-    commits = local_path((table.version if table.has_sink_log() else table.home).path) / "progress/commits"
+    of_sink = table.folder / f"progress-{table.files_of().name}"
+    commits = local_path((of_sink if of_sink.exists() else table.home / "progress").path) / "commits"
     last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
     for file in commits.iterdir():
         if file.name.strip(".").split(".")[0] == str(last):

@@ -8,6 +8,7 @@ import pytest
 from tests.comparing import bag
 from tillflow.cli import PLANS, main
 from tillflow.operators.parsing import parse_orders
+from tillflow.sources.datasets import read_orders
 
 
 @pytest.fixture
@@ -32,7 +33,7 @@ def test_from_forms_to_the_dashboard_and_through_a_menu_change(spark, run, data_
     run("publish", "--data", data_root / "sf0.001", *topic)
     published = spark.read.parquet(str(tmp_path / "topic")).count()
     assert f"valid_json_parse: {published} passed, 0 dropped" in run("flow", *topic, "--archivable")
-    assert run("archive") == "0 days archived\n"
+    assert run("archive") == "0 records archived\n"
 
     run("run", "live_dashboard")
     run("run", "expectation_metrics")
@@ -43,9 +44,14 @@ def test_from_forms_to_the_dashboard_and_through_a_menu_change(spark, run, data_
     assert orders_in(spark, tmp_path / "other") == orders_in(spark, tmp_path / "topic")
 
     (tmp_path / "menu.json").write_text(json.dumps({"Tea": 12}))
-    run("rebuild-gold", "--menu", tmp_path / "menu.json")
+    menu = ("--menu", tmp_path / "menu.json")
+    run("rebuild-gold", *menu)
     assert f"|{12 * published} " in run("sql", "SELECT sum(Tea_P) FROM NAMESPACE.sales_transformed_mv")
-    assert run("unused") == f"file:{tmp_path}/tables/sales_transformed_mv/v0\n"
+
+    run("repair", "--data", data_root / "sf0.001")
+    assert f"valid_order_id: {read_orders(spark, data_root / 'sf0.001').count()} passed" in run("flow", *topic, *menu)
+    run("restore")
+    assert f"|{10 * published} " in run("sql", "SELECT sum(Tea_P) FROM NAMESPACE.sales_transformed_mv")
 
 
 def test_a_missing_certificate_ends_with_a_message(run, capsys):

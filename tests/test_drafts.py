@@ -8,8 +8,9 @@ from tests.rows import INT_MAX, MONDAY, dicts, entry, frame, header, instant, li
 from tillflow.functions.forms import order_number, typed_quantity
 from tillflow.functions.times import event_time
 from tillflow.menu import DEFAULT_MENU
-from tillflow.operators.drafts import assemble_orders, displayed_totals, judge_drafts
-from tillflow.schemas import DRAFT_LINE, DRAFT_ORDER
+from tillflow.operators.drafts import displayed_totals, judge_drafts
+from tillflow.operators.outcomes import advance_forms
+from tillflow.schemas import DRAFT_LINE, DRAFT_ORDER, EVENT
 
 
 def read(spark, texts) -> list:
@@ -92,7 +93,7 @@ def test_an_event_has_defaults_and_one_entry_per_item_in_menu_order(spark):
     unset = dict.fromkeys(["table_id", "customer_per_order", "payment_mode"])
     cells = [("Coffee", "1"), ("Tea", "1"), ("Idli", "0"), ("Tea", "2")]
     headers, lines = forms(spark, (unset | {"at": instant(MONDAY, 999_999)}, cells), ({}, []))
-    events = assemble_orders(judge_drafts(headers, lines, DEFAULT_MENU))
+    events = advance_forms(headers, lines, None, DEFAULT_MENU).where("is_due").select(*EVENT)
     assert dicts(events.drop("order_id")) == [
         {
             "table_id": "T1",

@@ -1,4 +1,6 @@
+import json
 import os
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -6,18 +8,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparing import bag
-from tests.rows import MONDAY, entry, instant, lose_last_commit, order, record
+from tests.rows import MONDAY, entry, in_new_catalog, instant, local_path, lose_last_commit, order, record
 from tillflow import tables
 from tillflow.functions.times import DAY
-from tillflow.jobs.archive import archive_old_records
+from tillflow.jobs.archive import RecordStores, archive_flow, rebuild_layers
+from tillflow.jobs.polling import poll_dashboard
 from tillflow.jobs.refresh import refresh_gold
 from tillflow.menu import DEFAULT_MENU
 from tillflow.operators.expectations import RuleCounts
 from tillflow.operators.gold import widen_orders
+from tillflow.plans.gold import gold_refresh
+from tillflow.plans.ingestion import quarantine_repair, silver_backfill_merge
 from tillflow.sources.datasets import read_orders
 from tillflow.sources.topics import RecordFiles
 from tillflow.sources.warehouse import Warehouse
-from tillflow.streaming.flow import OrderFlow, land_gold, rebuild_streamed_gold
+from tillflow.streaming.flow import OrderFlow, land_bronze, land_gold
 from tillflow.streaming.sinks import await_streams
 
 
@@ -106,15 +111,14 @@ def test_the_flow_resumes_in_a_new_catalog_and_in_another_format(spark, inbox, t
     assert spark.catalog.getTable(flow.gold.name).description == tables.GOLD.comment
 
 
-def test_a_flow_carries_on_after_gold_is_rebuilt_for_a_new_menu(warehouse, inbox, topic):
+def test_a_flow_carries_on_after_gold_is_refreshed_for_a_new_menu(spark, warehouse, inbox, topic):
     menu, zone = DEFAULT_MENU.with_prices({"Coffee": 18, "Upma": 45}), "Asia/Kolkata"
     inbox.deliver("topic_records", [record(order(items=[entry("Upma", 2)]), 0)])
-    old = OrderFlow(topic, warehouse)
-    old.run()
+    OrderFlow(topic, warehouse).run()
     with pytest.raises(ValueError, match="rebuild"):
         OrderFlow(topic, warehouse, menu, zone).run()
 
-    rebuild_streamed_gold(old.silver, old.gold, menu, zone)
+    gold_refresh(spark, str(inbox.path), warehouse, menu, zone)
     inbox.deliver("topic_records", [record(order(), 1)])
     new = OrderFlow(topic, warehouse, menu, zone)
     new.run()
@@ -141,14 +145,62 @@ def test_incremental_gold_equals_a_full_refresh_and_one_day_can_be_read_alone(sp
     for _ in range(2):
         assert refresh_gold(read_orders(spark, str(inbox.path)), refreshed) == RuleCounts(5, 0)
     assert bag(gold.read()) == bag(refreshed.read())
-    assert spark.read.parquet((gold.data / "day=2024-03-05").path).count() == 2
+    assert spark.read.parquet((gold.files_of() / "day=2024-03-05").path).count() == 2
 
 
-def test_an_archivable_flow_carries_on_after_archiving(warehouse, inbox, topic):
+def test_an_archived_flow_carries_on_and_is_rebuilt_from_archive_and_bronze(spark, warehouse, inbox, topic):
     inbox.deliver("topic_records", [record(order(), n, instant(MONDAY + 10 * n * DAY)) for n in range(3)])
     flow = OrderFlow(topic, warehouse, archivable=True)
-    flow.run()
-    archive_old_records(flow.bronze, warehouse.table(tables.BRONZE_ARCHIVE), keep_days=5)
+    await_streams(flow.start_bronze())
+    assert archive_flow(warehouse, keep_days=5) == 2
     inbox.deliver("topic_records", [record(order(), 3, instant(MONDAY))])
     flow.run()
     assert sizes(flow) == (2, 4, 4, 740)
+    assert RecordStores.of(warehouse).read().count() == 4
+
+    streamed = Warehouse.scratch(spark).table(tables.BRONZE)
+    await_streams(land_bronze(flow.bronze.stream(), streamed))
+    assert bag(streamed.read()) == bag(flow.bronze.read().drop("day"))
+
+    silver = bag(flow.silver.read())
+    for lost in (flow.silver, flow.gold):
+        shutil.rmtree(local_path(lost.home.path))
+    rebuild_layers(warehouse)
+    assert bag(flow.silver.read()) == silver
+    inbox.deliver("topic_records", [record(order(), 4)])
+    flow.run()
+    assert sizes(flow) == (3, 5, 5, 925)
+
+
+def test_a_rebuild_that_ends_between_silver_and_gold_doubles_no_order(warehouse, inbox, topic, monkeypatch):
+    inbox.deliver("topic_records", [record(order(), 0)])
+    flow = OrderFlow(topic, warehouse)
+    flow.run()
+    with monkeypatch.context() as patch:
+        patch.setattr("tillflow.jobs.archive.rebuild_streamed_gold", lambda *_: None)
+        rebuild_layers(warehouse)
+    with pytest.raises(ValueError, match="needs a rebuild"):
+        flow.run()
+    rebuild_layers(warehouse)
+    flow.run()
+    assert sizes(flow) == (1, 1, 1, 185)
+
+
+def test_recovered_and_backfilled_orders_reach_an_open_dashboard_once(spark, warehouse, inbox, topic):
+    gold = in_new_catalog(warehouse).table(tables.GOLD)
+
+    def revenue_after_flow() -> int:
+        OrderFlow(topic, warehouse).run()
+        return poll_dashboard(gold, DEFAULT_MENU).where("panel = 'revenue'").first().revenue
+
+    with pytest.raises(FileNotFoundError):
+        poll_dashboard(gold, DEFAULT_MENU)
+    inbox.deliver("topic_records", [record(order(amount=1), 0), record(json.dumps([order(amount=10)]), 1)])
+    inbox.deliver("order_events", [order(amount=1), order(amount=10), order(amount=100)])
+    assert revenue_after_flow() == 1
+    for repair, revenue in ((quarantine_repair, 11), (silver_backfill_merge, 111)):
+        repair(spark, str(inbox.path), warehouse)
+        repair(spark, str(inbox.path), warehouse)
+        assert revenue_after_flow() == revenue
+    inbox.deliver("topic_records", [record(order(amount=1_000), 2)])
+    assert revenue_after_flow() == 1_111

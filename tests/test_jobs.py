@@ -1,44 +1,16 @@
 from collections import Counter
-from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import bag
-from tests.rows import (
-    MONDAY,
-    frame,
-    in_new_catalog,
-    instant,
-    local_path,
-    order,
-    orders_frame,
-    record,
-    records_frame,
-)
+from tests.rows import MONDAY, frame, in_new_catalog, instant, order, orders_frame, record, records_frame
 from tillflow import tables
 from tillflow.functions.times import DAY
-from tillflow.jobs.archive import ArchiveMismatch, archive_old_records
+from tillflow.jobs.archive import ArchiveMismatch, RecordStores, archive_old_records
 from tillflow.jobs.backfill import backfill_silver
-from tillflow.jobs.publishing import publish_drafts
-from tillflow.jobs.retention import unused_folders
-from tillflow.menu import DEFAULT_MENU
-from tillflow.operators.drafts import REJECT_REASONS
-from tillflow.operators.parsing import by_arrival_day, parse_orders
+from tillflow.operators.parsing import by_arrival_day
 from tillflow.schemas import RECORD
-from tillflow.sources.datasets import read_drafts
-from tillflow.sources.topics import RecordFiles
-
-
-def test_every_form_is_either_published_or_set_aside_and_only_once(spark, warehouse, awkward_dir, tmp_path):
-    headers, lines = read_drafts(spark, str(awkward_dir))
-    topic = RecordFiles(str(tmp_path / "topic"))
-    sent, rejected = warehouse.table(tables.SENT_DRAFTS), warehouse.table(tables.REJECTED_DRAFTS)
-    for submitted in (headers.where("till_id = 1"), headers, headers):
-        publish_drafts(submitted, lines, DEFAULT_MENU, topic, sent, rejected)
-    assert bag(parse_orders(topic.read(spark)).select("order_id")) == bag(sent.read().select("order_id"))
-    assert topic.read(spark).count() + rejected.read().count() == headers.count()
-    assert {row.reject_reason for row in rejected.read().collect()} == set(REJECT_REASONS)
 
 
 def test_a_partial_and_then_repeated_backfill_adds_each_missing_copy_once(spark, warehouse):
@@ -72,10 +44,10 @@ def offsets(table) -> list[int]:
 def test_old_days_move_unchanged_into_one_file_each_and_a_second_run_does_nothing(stores):
     bronze, archive = stores
     before = bag(bronze.read())
-    assert archive_old_records(bronze, archive, 30) == [date(2024, 3, 4)]
-    assert archive_old_records(bronze, archive, 30) == []
+    assert archive_old_records(bronze, archive, 30) == 2
+    assert archive_old_records(bronze, archive, 30) == 0
     assert bag(bronze.read()) + bag(archive.read()) == before
-    assert Counter(file.split("/")[-2] for file in archive.read().inputFiles()) == {"day=2024-03-04": 1}
+    assert Counter(file.split("/")[-3] for file in archive.read().inputFiles()) == {"day=2024-03-04": 1}
 
 
 def test_archived_days_stay_out_of_bronze_in_a_new_catalog(warehouse, stores):
@@ -86,6 +58,7 @@ def test_archived_days_stay_out_of_bronze_in_a_new_catalog(warehouse, stores):
 def test_an_interrupted_copy_and_a_late_record_are_completed_without_doubles(spark, stores):
     bronze, archive = stores
     archive.append(records_on(spark, [0]))
+    assert offsets(RecordStores(bronze, archive)) == [0, 1, 2, 3]
     archive_old_records(bronze, archive, 30)
     bronze.append(records_on(spark, [0], first_offset=9))
     assert (offsets(archive), offsets(bronze)) == ([0, 1], [2, 3, 9])
@@ -102,20 +75,9 @@ def test_bronze_keeps_its_records_if_the_archive_comes_out_short(stores, monkeyp
     assert offsets(bronze) == [0, 1, 2, 3]
 
 
-def test_exactly_the_files_that_a_table_no_longer_reads_are_listed_as_unused(spark, warehouse, stores):
-    def another_run():
-        return warehouse.table(tables.BRONZE_BY_DAY)
-
-    another_run().replace(stores[0].read())
-    for days in ([1], [1, 31], [1]):
-        another_run().replace_partitions(records_on(spark, days))
-    archive_old_records(another_run(), stores[1], 30)
-    bronze = another_run()
-    being_written = bronze.patches.begin()
-
-    unused = [local_path(folder.path) for folder in unused_folders(bronze)]
-    files = local_path(bronze.home.path).rglob("part-*")
-    kept = {file for file in files if not any(map(file.is_relative_to, unused))}
-    read = bronze.read().select("_metadata.file_path").collect()
-    assert kept == {local_path(row.file_path) for row in read}
-    assert len(unused) == 6 and local_path(being_written.path) not in unused
+def test_a_longer_retention_does_not_bring_archived_days_back(spark, stores):
+    bronze, archive = stores
+    archive_old_records(bronze, archive, 5)
+    bronze.append(records_on(spark, [0], first_offset=9))
+    archive_old_records(bronze, archive, 30)
+    assert (offsets(archive), offsets(bronze)) == ([0, 1, 2, 9], [3])

@@ -1,7 +1,6 @@
 """Live tables must end up the same however their input is cut into batches, delayed or replayed."""
 
 from collections import Counter
-from datetime import date
 from functools import partial
 
 import pytest
@@ -9,20 +8,19 @@ from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_datasets
 from tests.comparing import assert_matches_sql, bag
-from tests.rows import MONDAY, change, frame, header, instant, line, lose_last_commit, order, record
+from tests.rows import MONDAY, change, entry, header, instant, line, lose_last_commit, order, record
 from tillflow import tables
 from tillflow.functions.times import DAY
 from tillflow.menu import DEFAULT_MENU
 from tillflow.operators.parsing import parse_orders
 from tillflow.plans import ingestion_sql, live_sql
 from tillflow.sources.datasets import read_price_changes, read_records
-from tillflow.sources.storage import Versions
+from tillflow.sources.storage import Folder
 from tillflow.sources.warehouse import Table
 from tillflow.streaming import monitors, prices, summaries
 from tillflow.streaming.duplicates import land_distinct_orders
 from tillflow.streaming.flow import land_silver
 from tillflow.streaming.kitchen import track_kitchen_tickets
-from tillflow.streaming.merging import append_once
 from tillflow.streaming.quarantine import land_quarantine, repair_quarantine
 from tillflow.streaming.sinks import await_streams
 from tillflow.streaming.tills import track_till_sessions
@@ -71,7 +69,7 @@ def check_in_pieces(inbox, warehouse, awkward_dir):
 
 
 def contents(table: Table):
-    return table.read().drop("batch_id", *table.spec.partition_columns)
+    return table.read().drop(*table.spec.partition_columns)
 
 
 @pytest.mark.parametrize("spec", RECORD_JOBS, ids=lambda spec: spec.name)
@@ -81,11 +79,27 @@ def test_tables_fed_by_records(inbox, check_in_pieces, spec):
 
 
 def test_price_alerts(spark, inbox, check_in_pieces, awkward_dir):
-    changes = read_price_changes(spark, str(awkward_dir))
-    start = partial(prices.track_price_alerts, inbox.stream("topic_records"), changes=changes)
+    changes = partial(read_price_changes, spark, str(awkward_dir))
+    start = partial(prices.track_price_alerts, inbox.stream("topic_records"), read_changes=changes)
     check_in_pieces(tables.PRICE_ALERTS, ["topic_records"], start, live_sql.LIVE_PRICE_ALERTS)
 
 
+def test_a_running_alert_stream_follows_a_price_change(spark, inbox, warehouse):
+    alerts, changes = warehouse.table(tables.PRICE_ALERTS), partial(read_price_changes, spark, str(inbox.path))
+    inbox.deliver("price_changes", [change(1, "Tea", 10, instant(0))])
+    stream = prices.track_price_alerts(inbox.stream("topic_records"), alerts, changes, "100 milliseconds")
+    try:
+        stream.query.processAllAvailable()
+        inbox.deliver("price_changes", [change(2, "Tea", 12, instant(MONDAY))])
+        inbox.deliver("topic_records", [record(order(items=[entry("Tea", 1, n)]), n) for n in (10, 12)])
+        # The first wait may be ended by a trigger that listed the folder just before the delivery.
+        stream.query.processAllAvailable()
+        stream.query.processAllAvailable()
+    finally:
+        stream.query.stop()
+    assert bag(alerts.read().select("charged_price", "due_price")) == Counter([(10, 12)])
+
+
 def test_price_history(inbox, warehouse, check_in_pieces):
     price_log = warehouse.table(tables.PRICE_LOG)
     start = partial(prices.track_price_history, inbox.stream("price_changes"), price_log)
@@ -125,7 +139,7 @@ def test_a_late_form_joins_two_sessions_across_midnight(inbox, warehouse):
     assert bag(table.read().select("drafts", "guests")) == Counter([(3, 6)])
 
 
-def test_a_late_form_extends_a_session_of_several_days_and_rewrites_no_other_day(inbox, warehouse):
+def test_a_late_form_extends_a_session_of_several_days_and_writes_to_no_other_day(inbox, warehouse):
     table = warehouse.table(tables.TILL_SESSIONS)
 
     def files_after(times: list[int]) -> set[str]:
@@ -136,15 +150,7 @@ def test_a_late_form_extends_a_session_of_several_days_and_rewrites_no_other_day
     nonstop = list(range(7_200, 3 * DAY + 7_200, 1_500))
     before, after = files_after([*nonstop, 5 * DAY + 7_200]), files_after([7_000, 9 * DAY])
     assert sorted(row.drafts for row in table.read().collect()) == [1, 1, len(nonstop) + 1]
-    assert [file.split("/")[-2] for file in before & after] == ["last_day=2024-03-09"]
-
-
-def test_a_half_written_batch_is_completed_without_doubles(spark, warehouse):
-    table, day = warehouse.table(tables.KITCHEN_TICKETS), date(2024, 3, 4)
-    for batch_id, numbers in ((0, [1]), (1, [1, None]), (1, [1, 1, None, 2]), (1, [1, 1, None, 2])):
-        rows = frame(spark, [{"n": n, "day": day} for n in numbers], {"n": "int", "day": "date"})
-        append_once(table, rows, batch_id, [day])
-    assert bag(contents(table)) == Counter({(1,): 3, (2,): 1, (None,): 1})
+    assert {file.split("/")[-3] for file in after - before} == {"last_day=2024-03-07", "last_day=2024-03-13"}
 
 
 @pytest.mark.parametrize("first", ["draft_orders", "draft_lines"])
@@ -169,13 +175,15 @@ def test_a_late_change_revives_one_that_only_restated_the_price(inbox, warehouse
         assert [row.price for row in history.read().orderBy("valid_from").collect()] == expected
 
 
-@pytest.mark.parametrize("failing_step", [(Versions, "publish"), (Table, "_point_partitions")])
+@pytest.mark.parametrize("failing_step", [(Folder, "move_to"), (Table, "replace"), (Folder, "write_text")])
 def test_a_crash_during_a_merge_neither_loses_nor_doubles(inbox, warehouse, monkeypatch, failing_step):
     def run():
         table = warehouse.table(tables.REVENUE_PER_MINUTE)
         await_streams(summaries.track_revenue_per_minute(inbox.stream("topic_records"), table))
         return table
 
+    monkeypatch.setattr(summaries, "track_summary", partial(summaries.track_summary, fold_every=2))
+
     def crash(*_) -> None:
         raise OSError("made-up crash")
 
@@ -185,4 +193,5 @@ def test_a_crash_during_a_merge_neither_loses_nor_doubles(inbox, warehouse, monk
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
         patch.setattr(*failing_step, crash)
         run()
+    lose_last_commit(run())
     assert bag(contents(run())) == Counter([(MONDAY, 1, 185), (MONDAY + 60, 1, 185)])

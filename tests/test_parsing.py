@@ -108,3 +108,10 @@ def test_replayed_events_equal_the_stored_ones(spark, data_dir):
     for row in dicts(replayed):
         payload = row.pop("payload")
         assert "\n" not in payload and json.loads(payload) == row
+
+
+def test_a_list_with_anything_but_objects_and_nulls_is_null_and_the_order_stays(spark):
+    tea = {"name": "Tea", "quantity": 2, "price": 10}
+    payloads = [order(items=items) for items in ([1, tea], [tea, "x"], [[1], tea], [None, tea])]
+    parsed = dicts(parse_orders(records_frame(spark, payloads)))
+    assert parsed == [order(items=None)] * 3 + [order(items=[None, tea])]

@@ -1,22 +1,27 @@
 """The properties of the physical plans that large inputs depend on."""
 
 import re
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.rows import MONDAY, in_new_catalog
+from tests.rows import MONDAY, entry, in_new_catalog, order, orders_frame
+from tests.work import SLOW_OPERATORS, Work
 from tillflow.cli import PLANS
-from tillflow.menu import DEFAULT_MENU
+from tillflow.menu import DEFAULT_MENU, MAX_MENU_ITEMS, Menu
+from tillflow.models.clusters import order_mixes
+from tillflow.operators.baskets import dish_pairs
 from tillflow.operators.copies import missing_orders
+from tillflow.operators.dashboard import daily_sales
 from tillflow.operators.drafts import priced_order_lines
+from tillflow.operators.entries import revenue_bridge
 from tillflow.operators.gold import widen_orders
 from tillflow.operators.parsing import parse_orders
 from tillflow.operators.prices import with_due_price
 from tillflow.operators.skew import hot_keys
 from tillflow.operators.trends import running_revenue
+from tillflow.session import session_settings
 from tillflow.sources.datasets import read_orders, read_price_changes, read_records
 from tillflow.streaming.kitchen import ticket_lines
 
@@ -28,18 +33,6 @@ def small_dir(data_root) -> str:
     return str(data_root / "sf0.001")
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    usual = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in usual.items():
-            spark.conf.set(key, value)
-
-
 def final_plan(result: DataFrame) -> str:
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
@@ -48,10 +41,9 @@ def final_plan(result: DataFrame) -> str:
 @pytest.mark.parametrize("name", PLANS)
 def test_every_plan_runs_on_empty_input_without_python_or_a_cross_join(spark, inbox, name):
     inbox.deliver("menu", map(vars, DEFAULT_MENU))
-    result = PLANS[name](spark, str(inbox.path))
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan)
-    result.collect()
+    work = Work(spark)
+    PLANS[name](spark, str(inbox.path)).collect()
+    assert not re.search(SLOW_OPERATORS, work.plans())
 
 
 def test_from_record_to_gold_there_is_no_shuffle_and_one_full_parse(spark, small_dir):
@@ -83,7 +75,7 @@ def test_one_day_of_streamed_gold_is_read_without_the_others(spark, small_dir, w
 
 
 def test_validating_forms_shuffles_each_table_once_and_broadcasts_only_the_menu(spark, small_dir):
-    with settings(spark, NO_AUTOMATIC_BROADCAST):
+    with session_settings(spark, NO_AUTOMATIC_BROADCAST):
         plan = final_plan(PLANS["draft_validation"](spark, small_dir))
     assert (plan.count("Exchange hashpartitioning"), plan.count("BroadcastExchange")) == (2, 1)
 
@@ -91,7 +83,7 @@ def test_validating_forms_shuffles_each_table_once_and_broadcasts_only_the_menu(
 def test_the_price_log_is_broadcast_only_while_it_is_small(spark, small_dir):
     entries = read_orders(spark, small_dir).select("timestamp", F.inline("items"))
     changes = read_price_changes(spark, small_dir)
-    with settings(spark, NO_AUTOMATIC_BROADCAST):
+    with session_settings(spark, NO_AUTOMATIC_BROADCAST):
         assert "BroadcastHashJoin" in final_plan(with_due_price(entries, changes))
         assert "Broadcast" not in final_plan(with_due_price(entries, changes, max_broadcast_bytes=100))
 
@@ -113,7 +105,7 @@ def test_joins_on_a_hot_key_are_split_among_tasks_even_without_adaptive_executio
     cells = {"draft_id": key, "name": F.lit("Tea"), "quantity": F.lit("1"), "entered_at": at}
     lines = rows.withColumns(cells)
     unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "40"}
-    with settings(spark, NO_AUTOMATIC_BROADCAST | unaided):
+    with session_settings(spark, NO_AUTOMATIC_BROADCAST | unaided):
         for joined in (
             running_revenue(orders),
             priced_order_lines(headers, lines, DEFAULT_MENU),
@@ -121,3 +113,22 @@ def test_joins_on_a_hot_key_are_split_among_tasks_even_without_adaptive_executio
         ):
             per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
             assert sum(per_task) == 60_000 and max(per_task) < 10_000
+
+
+def test_the_pairs_of_a_dish_with_very_many_partners_are_split_among_tasks(spark):
+    names = F.array(F.concat(F.lit("Special "), "id"), F.when(F.col("id") % 3 == 0, "Tea").otherwise(F.hex("id")))
+    items = F.transform(names, lambda name: F.struct(name.alias("name"), F.lit(1).alias("quantity")))
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "20"}
+    with session_settings(spark, NO_AUTOMATIC_BROADCAST | unaided):
+        pairs = dish_pairs(spark.range(60_000).select(items.alias("items")))
+        per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 60_000 and max(per_task) < 10_000
+
+
+def test_sums_over_the_items_run_with_the_longest_usual_menu(spark):
+    menu = Menu.of({f"Dish {n}": 2 for n in range(MAX_MENU_ITEMS)})
+    orders = orders_frame(spark, [order(items=[entry("Dish 0", 1, 2), entry("Dish 499", 3, 2)], amount=8)])
+    gold = widen_orders(orders, menu, with_day=True)
+    assert revenue_bridge(orders, menu).first().list_value == 8
+    assert daily_sales(gold, menu).first().units == 4
+    assert order_mixes(gold, menu).first().mix[-1] == 0.75

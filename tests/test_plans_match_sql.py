@@ -1,5 +1,6 @@
 """Every plan whose result SQL can state is compared with that SQL, run by DuckDB on the same files."""
 
+import re
 from importlib import import_module
 from inspect import signature
 
@@ -7,6 +8,7 @@ import pytest
 
 from tests.comparing import assert_matches_sql, bag
 from tests.rows import in_new_catalog
+from tests.work import SLOW_OPERATORS, Work
 from tillflow.cli import PLANS
 from tillflow.plans import forms, forms_sql, gold
 
@@ -16,8 +18,10 @@ def sql_for(name: str) -> str | None:
 
 
 @pytest.mark.parametrize("name", [name for name in PLANS if sql_for(name)])
-def test_plan_matches_sql(spark, data_dir, name):
+def test_plan_matches_sql_and_none_of_its_jobs_has_python_or_a_cross_join(spark, data_dir, name):
+    work = Work(spark)
     assert_matches_sql(PLANS[name](spark, str(data_dir)), sql_for(name), data_dir)
+    assert not re.search(SLOW_OPERATORS, work.plans())
 
 
 @pytest.mark.parametrize("name", [name for name in PLANS if "warehouse" in signature(PLANS[name]).parameters])
@@ -32,6 +36,12 @@ def test_published_orders_match_sql_and_have_six_digit_ids(spark, data_dir):
     assert all(100_000 <= row.order_id <= 999_999 for row in published.collect())
 
 
+def test_live_outcomes_match_a_judgement_at_every_moment(spark, data_dir):
+    outcomes = forms.live_order_publishing(spark, str(data_dir))
+    assert_matches_sql(outcomes.drop("order_id"), forms_sql.LIVE_FORM_OUTCOMES, data_dir)
+    assert outcomes.where("(status = 'published') != (order_id IS NOT NULL)").isEmpty()
+
+
 def test_order_feed_is_newest_first_as_text_with_nulls_last(spark, data_dir):
     times = [row.timestamp_standard for row in gold.order_feed(spark, str(data_dir)).collect()]
     assert None in times

@@ -27,7 +27,8 @@ def test_a_broker_is_read_over_mutual_tls_and_expired_input_is_tolerated(pem_fil
         "kafka.ssl.keystore.key": "made-up key",
         "kafka.ssl.endpoint.identification.algorithm": "https",
         "subscribe": "orders",
-        "startingOffsets": "latest",
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "100000000",
         "failOnDataLoss": "false",
         "maxRecordsPerPartition": "1000000",
     }
@@ -74,3 +75,10 @@ def test_records_published_to_a_folder_are_keyless_and_have_unique_gapless_posit
     assert records.count() == records.select(*RECORD_POSITION).distinct().count() == 60
     assert records.where("record_key IS NOT NULL").isEmpty()
     assert offset_gaps(records).isEmpty()
+
+
+def test_a_folder_takes_a_labelled_delivery_once_even_after_an_empty_one(spark, tmp_path):
+    topic = RecordFiles(str(tmp_path / "topic"))
+    for label, copies in (("a-0", 2), ("a-1", 0), ("a-2", 3), ("a-2", 3), ("a-10", 1)):
+        publish_orders(orders_frame(spark, [order()] * copies), topic, label)
+    assert topic.read(spark).count() == topic.read(spark).select(*RECORD_POSITION).distinct().count() == 6

@@ -1,13 +1,16 @@
+import shutil
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from tests.comparing import bag
 from tests.rows import frame, in_new_catalog, leave_staged_files, local_path, order
-from tillflow.sources.scratch import scratch_folder
-from tillflow.sources.storage import Folder, Versions
+from tillflow.session import session_settings
+from tillflow.sources.scratch import Steps, scratch_folder
 from tillflow.sources.warehouse import TableSpec, Warehouse
 from tillflow.streaming.sinks import append_stream, await_streams
 
@@ -37,50 +40,83 @@ def test_a_failed_replace_leaves_the_published_rows(spark, warehouse):
 def test_an_append_does_not_commit_the_files_that_a_killed_run_had_staged(spark, warehouse):
     table = warehouse.table(PLAIN)
     table.append(spark.range(1))
-    leave_staged_files(spark.range(1, 4), table.data.path)
+    leave_staged_files(spark.range(1, 4), table.files_of().path)
     table.append(spark.range(1, 4))
     assert bag(table.read()) == bag(spark.range(4))
 
 
-def test_only_versions_made_in_this_run_are_removed(spark, warehouse):
-    warehouse.table(PLAIN).replace(spark.range(1))
-    this_run = warehouse.table(PLAIN)
-    for _ in range(5):
-        this_run.replace(this_run.read().union(spark.range(1)))
-    assert this_run.read().count() == 6
-    assert (warehouse.root / "plain").names() == ["v1", "v4", "v5", "v6"]
+def test_only_superseded_folders_of_this_run_are_removed_and_only_after_a_grace_period(spark, warehouse):
+    def folders() -> set[str]:
+        return set((warehouse.root / "plain").names()) - {"current"}
 
+    patient = warehouse.table(PLAIN)
+    for _ in range(3):
+        patient.replace(spark.range(1))
+    of_earlier_run = folders()
+    hasty = Warehouse(spark, warehouse.root.path, warehouse.namespace, grace_seconds=0).table(PLAIN)
+    for _ in range(3):
+        hasty.replace(hasty.read().union(spark.range(1)))
+    assert hasty.read().count() == 4
+    assert len(of_earlier_run) == 3 and folders() == of_earlier_run | {hasty.folder.name}
 
-def test_a_version_of_another_run_is_never_removed(spark, tmp_path):
-    earlier_run, this_run = Versions(Folder(spark, str(tmp_path))), Versions(Folder(spark, str(tmp_path)))
-    theirs, ours = earlier_run.begin(), this_run.begin()
-    for version in (theirs, ours):
-        this_run.remove_if_own(version)
-    assert theirs.exists() and not ours.exists()
 
+@pytest.mark.parametrize("spec", [PLAIN, BY_DAY], ids=lambda spec: spec.name)
+def test_a_reader_with_a_catalog_of_its_own_sees_every_replacement_and_append(spark, warehouse, spec):
+    writer = Warehouse(spark, warehouse.root.path, warehouse.namespace, grace_seconds=0).table(spec)
+    reader = in_new_catalog(warehouse).table(spec)
+    for n in range(6):
+        writer.replace(daily(spark, (date(2024, 3, n + 1), n)))
+        assert [row.n for row in reader.read().collect()] == [n]
+    assert spark.table(reader.name).count() == 1
+    writer.append(daily(spark, (None, 7)))
+    assert sorted(row.n for row in spark.table(reader.name).collect()) == [5, 7]
 
-def test_replacing_partitions_leaves_the_others_and_a_new_catalog_finds_all(spark, warehouse):
-    kept, replaced, emptied = date(2024, 3, 1), date(2024, 3, 2), date(2024, 3, 3)
-    warehouse.table(BY_DAY).append(daily(spark, (kept, 1), (replaced, 2), (emptied, 3), (None, 4)))
-    table = in_new_catalog(warehouse).table(BY_DAY)
-    table.replace_partitions(daily(spark, (replaced, 20)), emptied=[replaced, emptied])
-    for n in range(5):
-        table.replace_partitions(daily(spark, (None, 40 + n)))
-    expected = bag(daily(spark, (kept, 1), (replaced, 20), (None, 44)))
-    assert bag(table.read().select("day", "n")) == expected
-    assert (table.version / "patches").names() == ["v1", "v4", "v5", "v6"]
 
-    third = in_new_catalog(in_new_catalog(warehouse))
-    third.attach_all()
-    assert bag(spark.sql(f"SELECT day, n FROM {third.namespace}.by_day")) == expected
-    assert spark.catalog.getTable(f"{third.namespace}.by_day").description == "By day."
+def test_a_table_whose_files_are_gone_is_an_error_and_not_empty(spark, warehouse):
+    table = warehouse.table(PLAIN)
+    with pytest.raises(FileNotFoundError):
+        table.read()
+    table.replace(spark.range(3))
+    shutil.rmtree(local_path(table.folder.path))
+    with pytest.raises(FileNotFoundError):
+        table.read()
+    with pytest.raises(AnalysisException):
+        spark.table(table.name).count()
+
+
+def test_the_name_serves_old_or_new_rows_throughout_changes_of_columns(spark, warehouse):
+    table, seen = warehouse.table(PLAIN), set()
+
+    def rebuild() -> None:
+        for n in range(2, 6):
+            table.replace(spark.range(n).withColumn(f"column_{n}", F.lit(n)))
 
+    table.replace(spark.range(1))
+    with ThreadPoolExecutor() as pool:
+        rebuilding = pool.submit(rebuild)
+        while not rebuilding.done():
+            seen.add(spark.table(table.name).count())
+        rebuilding.result()
+    assert seen <= {1, 2, 3, 4, 5} and spark.table(table.name).columns == ["id", "column_5"]
 
-def test_each_of_many_replaced_partitions_holds_its_own_rows(spark, warehouse):
-    rows = daily(spark, *((date(2024, 3, n), n) for n in range(1, 21)))
-    table = warehouse.table(BY_DAY)
-    table.replace_partitions(rows)
-    assert bag(table.read().select("day", "n")) == bag(rows)
+
+def test_a_half_written_batch_is_completed_without_doubles(spark, warehouse):
+    table, rows = warehouse.table(BY_DAY), [(date(2024, 3, 1), 1), (None, 2), (date(2024, 3, 3), 3)]
+    for batch_id, written in ((0, 1), (1, 2), (1, 3), (1, 3)):
+        table.append(daily(spark, *rows[:written]), batch_id)
+    elsewhere = in_new_catalog(warehouse).table(BY_DAY)
+    assert bag(elsewhere.read().select("day", "n")) == bag(daily(spark, rows[0], *rows))
+    assert spark.catalog.getTable(elsewhere.name).description == "By day."
+    assert [row.n for row in table.stored([None, date(2024, 3, 2)]).collect()] == [2]
+
+
+def test_a_day_with_a_third_of_the_rows_is_written_by_several_tasks(spark):
+    day = F.date_from_unix_date(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 500).cast("int"))
+    rows = spark.range(0, 60_000, numPartitions=64).withColumn("day", day)
+    unaided = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "40"}
+    with session_settings(spark, unaided):
+        tasks = BY_DAY.clustered(rows).select(F.spark_partition_id().alias("task")).toArrow()["task"]
+    assert len(tasks) == 60_000 and max(Counter(tasks.to_pylist()).values()) < 10_000
 
 
 def test_a_reader_keeps_its_snapshot_while_the_table_is_replaced(spark, warehouse):
@@ -109,13 +145,13 @@ def test_a_table_of_the_same_name_that_lies_elsewhere_is_left_alone(spark, wareh
     assert warehouse.table(PLAIN).read().count() == 3
 
 
-def test_streams_and_batch_jobs_cannot_write_the_same_table(warehouse, inbox):
+def test_streams_and_batch_jobs_cannot_append_to_the_same_folder(warehouse, inbox):
     inbox.deliver("order_events", [order()])
     streamed, batched = warehouse.table(PLAIN), warehouse.table(TableSpec("batched"))
     await_streams(append_stream(inbox.stream("order_events"), streamed))
     batched.append(streamed.read())
     with pytest.raises(ValueError, match="by a stream"):
-        streamed.replace(batched.read())
+        streamed.append(batched.read())
     with pytest.raises(ValueError, match="by batch jobs"):
         append_stream(inbox.stream("order_events"), batched)
 
@@ -125,6 +161,13 @@ def test_scratch_folders_lie_in_the_sessions_checkpoint_folder(spark):
     assert local_path(scratch_folder(spark, "x").path).parent == shared
 
 
+def test_intermediate_steps_are_removed_when_their_block_ends(spark):
+    with Steps(spark) as steps:
+        files = [local_path(file) for file in steps.keep(spark.range(3)).inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
 def test_a_namespace_must_be_a_plain_name(spark, tmp_path):
     with pytest.raises(ValueError):
         Warehouse(spark, str(tmp_path), "two words")

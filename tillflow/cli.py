@@ -12,17 +12,19 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import tables
-from tillflow.jobs.archive import archive_old_records
-from tillflow.jobs.publishing import publish_drafts, publish_orders
-from tillflow.jobs.retention import unused_folders
-from tillflow.menu import DEFAULT_MENU, Menu
+from tillflow.jobs.archive import RecordStores, archive_flow, rebuild_layers
+from tillflow.jobs.backfill import backfill_flow
+from tillflow.jobs.publishing import publish_forms, publish_orders
+from tillflow.jobs.repairs import recover_dropped
+from tillflow.menu import DEFAULT_MENU, MAX_MENU_ITEMS, Menu
 from tillflow.plans import audits, baskets, forms, gold, ingestion, learning, live, sales, topic
 from tillflow.session import build_session
-from tillflow.sources.datasets import Datasets, dataset_path, read_drafts, read_menu
+from tillflow.sources.datasets import Datasets, dataset_path, read_menu, read_orders, stream_drafts
 from tillflow.sources.storage import Folder
-from tillflow.sources.topics import KafkaTopic, MutualTls, RecordFiles, Topic
+from tillflow.sources.topics import MAX_BATCH_RECORDS, KafkaTopic, MutualTls, RecordFiles, Topic
 from tillflow.sources.warehouse import DEFAULT_NAMESPACE, Warehouse
-from tillflow.streaming.flow import OrderFlow, rebuild_streamed_gold
+from tillflow.streaming.flow import OrderFlow, bronze_of, rebuild_streamed_gold
+from tillflow.streaming.sinks import await_streams
 
 PLANS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
@@ -32,7 +34,14 @@ PLANS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 # How a plan's setting is read from the command line, by its annotation.
-_SETTING_READERS = {int: int, float: float, str: str, str | None: str, date: date.fromisoformat}
+_SETTING_READERS = {
+    int: int,
+    int | None: int,
+    float: float,
+    str: str,
+    str | None: str,
+    date: date.fromisoformat,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -60,9 +69,9 @@ def _run_flow(spark: SparkSession, options: argparse.Namespace) -> None:
 def _run_publish(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = _warehouse(spark, options)
     data = _datasets(spark, options, warehouse)
-    sent, rejected = warehouse.table(tables.SENT_DRAFTS), warehouse.table(tables.REJECTED_DRAFTS)
-    publish_drafts(*read_drafts(spark, data), read_menu(spark, data), _topic(options), sent, rejected)
-    print(f"{sent.read().count()} forms sent and {rejected.read().count()} rejected so far")
+    outcomes, menu = warehouse.table(tables.FORM_OUTCOMES), read_menu(spark, data)
+    await_streams(publish_forms(*stream_drafts(spark, data), menu, _topic(options), outcomes, options.interval))
+    print(f"{outcomes.name} tells which forms were sent, and why the others were not")
 
 
 def _run_replay(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -75,20 +84,26 @@ def _run_rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     rebuild_streamed_gold(*layers, _menu(options), options.time_zone)
 
 
-def _run_archive(spark: SparkSession, options: argparse.Namespace) -> None:
+def _run_repair(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = _warehouse(spark, options)
-    stores = warehouse.table(tables.BRONZE_BY_DAY), warehouse.table(tables.BRONZE_ARCHIVE)
-    print(f"{len(archive_old_records(*stores, options.keep_days))} days archived")
+    recover_dropped(bronze_of(warehouse).stream(), warehouse)
+    if options.data:
+        backfill_flow(read_orders(spark, options.data), warehouse)
+
+
+def _run_archive(spark: SparkSession, options: argparse.Namespace) -> None:
+    print(f"{archive_flow(_warehouse(spark, options), options.keep_days)} records archived")
 
 
-def _run_unused(spark: SparkSession, options: argparse.Namespace) -> None:
-    for table in _warehouse(spark, options).stored_tables():
-        for folder in unused_folders(table):
-            print(folder.path)
+def _run_restore(spark: SparkSession, options: argparse.Namespace) -> None:
+    rebuild_layers(_warehouse(spark, options), _menu(options), options.time_zone)
 
 
 def _run_sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    _warehouse(spark, options).attach_all()
+    warehouse = _warehouse(spark, options)
+    for spec in tables.ALL:
+        if (table := bronze_of(warehouse) if spec is tables.BRONZE else warehouse.table(spec)).exists():
+            table.attach()
     _deliver(spark.sql(options.statement), options)
 
 
@@ -112,9 +127,12 @@ def _datasets(spark: SparkSession, options: argparse.Namespace, warehouse: Wareh
     def lacks(name: str) -> bool:
         return not options.data or not Folder(spark, dataset_path(options.data, name)).exists()
 
-    layers = {"topic_records": tables.BRONZE, "order_events": tables.SILVER} if warehouse else {}
-    stored = {name: warehouse.table(spec) for name, spec in layers.items() if lacks(name)}
-    return Datasets(options.data, stored, _menu(options) if options.menu or lacks("menu") else None)
+    layers = {}
+    if warehouse:
+        layers = {"topic_records": RecordStores.of(warehouse), "order_events": warehouse.table(tables.SILVER)}
+    stored = {name: rows for name, rows in layers.items() if lacks(name)}
+    menu = _menu(options) if options.menu or lacks("menu") else None
+    return Datasets(options.data, stored, menu, options.max_menu_items)
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
@@ -122,16 +140,17 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
 
 
 def _menu(options: argparse.Namespace) -> Menu:
-    return Menu.of(json.loads(Path(options.menu).read_text())) if options.menu else DEFAULT_MENU
+    if not options.menu:
+        return DEFAULT_MENU
+    return Menu.of(json.loads(Path(options.menu).read_text()), options.max_menu_items)
 
 
 def _topic(options: argparse.Namespace) -> Topic:
     if options.topic_folder:
         return RecordFiles(options.topic_folder, options.topic, options.fail_on_data_loss)
     tls = MutualTls(*options.tls, verify_hostname=not options.skip_hostname_check) if options.tls else None
-    return KafkaTopic(
-        options.servers, options.topic, tls, options.starting_offsets, options.fail_on_data_loss
-    )
+    reading = options.starting_offsets, options.fail_on_data_loss, options.max_records_per_batch
+    return KafkaTopic(options.servers, options.topic, tls, *reading)
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
@@ -162,7 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     flow.add_argument("--archivable", action="store_true", help="store bronze by arrival day")
 
     purpose = "validate new order forms and send the accepted ones"
-    publish = command("publish", _run_publish, purpose, _topic_options, _menu_options)
+    publish = command("publish", _run_publish, purpose, _topic_options, _menu_options, _stream_options)
     publish.add_argument("--data", required=True, metavar="DIR", help="folder that holds the forms")
 
     command("replay", _run_replay, "send all of silver to another consumer's topic", _topic_options)
@@ -173,7 +192,11 @@ def _parser() -> argparse.ArgumentParser:
     archive = command("archive", _run_archive, "move old days out of a stopped flow's archivable bronze")
     archive.add_argument("--keep-days", type=int, default=30)
 
-    command("unused", _run_unused, "list the folders that no table uses any more; it removes nothing")
+    purpose = "rebuild a stopped flow's silver and gold from its archive and bronze"
+    command("restore", _run_restore, purpose, _menu_options, _zone_options)
+
+    repair = command("repair", _run_repair, "add recoverable and missing orders to a stopped flow's silver")
+    repair.add_argument("--data", metavar="DIR", help="folder whose order_events are to be backfilled")
 
     sql = command("sql", _run_sql, "query the warehouse's tables", _output_options)
     sql.add_argument("statement")
@@ -196,12 +219,14 @@ def _topic_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--topic", default="orders")
     parser.add_argument("--tls", nargs=3, metavar=("CA", "CERT", "KEY"), help="PEM files for mutual TLS")
     parser.add_argument("--skip-hostname-check", action="store_true")
-    parser.add_argument("--starting-offsets", default="latest", help="where a first run starts on a broker")
+    parser.add_argument("--starting-offsets", default="earliest", help="where a first run starts on a broker")
+    parser.add_argument("--max-records-per-batch", type=int, default=MAX_BATCH_RECORDS, metavar="N")
     parser.add_argument("--fail-on-data-loss", action="store_true", help="stop if unread input has expired")
 
 
 def _menu_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--menu", metavar="FILE", help="JSON object of dishes and prices, in menu order")
+    parser.add_argument("--max-menu-items", type=int, default=MAX_MENU_ITEMS, metavar="N")
 
 
 def _zone_options(parser: argparse.ArgumentParser) -> None:

@@ -1,15 +1,21 @@
-"""Moving old bronze records into an archive. Both tables are partitioned by arrival `day`."""
+"""Moving old bronze records into an archive, and rebuilding from both. They are laid out by arrival `day`."""
 
 import logging
-from datetime import date
+from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow import tables
 from tillflow.functions.aggregates import total
-from tillflow.schemas import RECORD, RECORD_POSITION
-from tillflow.sources.pruning import dates_in, on_dates
-from tillflow.sources.warehouse import Table
+from tillflow.menu import DEFAULT_MENU, Menu
+from tillflow.operators.parsing import parse_orders, parse_records
+from tillflow.schemas import RECORD, RECORD_POSITION, event_fields
+from tillflow.sources.warehouse import Table, Warehouse
+from tillflow.streaming.flow import bronze_of, land_silver, rebuild_streamed_gold
+from tillflow.streaming.quarantine import land_quarantine
+from tillflow.streaming.sinks import await_streams
 
 log = logging.getLogger(__name__)
 
@@ -18,48 +24,111 @@ class ArchiveMismatch(RuntimeError):
     """The archive does not hold what was copied into it, so bronze keeps its records."""
 
 
-def archive_old_records(bronze: Table, archive: Table, keep_days: int) -> list[date]:
-    """Move the days that lie more than `keep_days` before bronze's latest day; returns the days moved.
+@dataclass(frozen=True)
+class RecordStores:
+    """Bronze and its archive. Every record is in one of them."""
 
-    Only records that the archive lacks are copied, so an interrupted run can simply be repeated. Bronze
-    gives up the days once the archive, read back, has the expected count and checksum for each. Its
-    partitions then point at empty folders; the job deletes no file.
+    bronze: Table
+    archive: Table
+
+    @classmethod
+    def of(cls, warehouse: Warehouse) -> "RecordStores":
+        return cls(bronze_of(warehouse, archivable=True), warehouse.table(tables.BRONZE_ARCHIVE))
+
+    def archived(self) -> DataFrame:
+        """The records that only the archive holds; after an interrupted move, some are still in bronze."""
+        recent = self.bronze.read()
+        if not self.archive.exists():
+            return recent.limit(0)
+        old = self.archive.read()
+        overlap = recent.where(F.col("day") <= old.agg(F.max("day")).first()[0])
+        return old if overlap.isEmpty() else old.join(overlap, list(RECORD_POSITION), "left_anti")
+
+    def read(self) -> DataFrame:
+        """All records, each once, with the `store` that serves it."""
+        recent = self.bronze.read().withColumn("store", F.lit("bronze"))
+        return recent.unionByName(self.archived().withColumn("store", F.lit("archive")))
+
+    def stream(self) -> DataFrame:
+        """The records that bronze holds and receives. The archive gets none that has not passed here."""
+        return self.bronze.stream()
+
+
+def archive_flow(warehouse: Warehouse, keep_days: int) -> int:
+    """Archive a stopped flow's old records, once its silver and the quarantine have read them."""
+    stores, silver = RecordStores.of(warehouse), warehouse.table(tables.SILVER)
+    quarantine = warehouse.table(tables.QUARANTINE)
+    await_streams(land_silver(stores.stream(), silver), land_quarantine(stores.stream(), quarantine))
+    return archive_old_records(stores.bronze, stores.archive, keep_days)
+
+
+def archive_old_records(bronze: Table, archive: Table, keep_days: int) -> int:
+    """Move the days that lie more than `keep_days` before bronze's latest day; returns the number of records.
+
+    Only records that the archive lacks are copied, so an interrupted run can simply be repeated. Bronze stops
+    serving them once the archive, read back, has the expected count and checksum. The job deletes no file.
     """
-    if bronze.has_sink_log():
+    if not bronze.spec.partition_by:
         raise ValueError(f"{bronze.name} cannot give up records; only an archivable flow's bronze can")
-    records = bronze.read()
-    days = sorted(dates_in(records, "day"))
-    old_days = [day for day in days if (days[-1] - day).days > keep_days]
-    archive.declare(records.schema)
-    if not old_days:
-        return []
-
-    is_old = on_dates("day", old_days)
-    archived = archive.read().where(is_old)
-    pending = records.where(is_old)
-    if archive.has_files():
-        pending = pending.join(archived, list(RECORD_POSITION), "left_anti")
-    expected = _checksums(archived.unionByName(pending))
+    stored = bronze.stored()
+    archive.declare(stored.schema)
+    latest_day, last_batch = stored.agg(F.max("day"), F.max("batch_id")).first()
+    if latest_day is None or latest_day.toordinal() <= keep_days + 1:
+        return 0
+    # A day that was archived under a shorter `keep_days` does not come back.
+    limits = latest_day - timedelta(keep_days + 1), archive.read().agg(F.max("day")).first()[0]
+    last_old_day = max(filter(None, limits))
+    old = bronze.served(stored.where(F.col("day") <= last_old_day))
+    moved, first_old_day = old.agg(F.count("*"), F.min("day")).first()
+    if not moved:
+        return 0
+
+    is_moving = F.col("day").between(first_old_day, last_old_day)
+    archived = archive.read().where(is_moving)
+    pending = old.join(archived, list(RECORD_POSITION), "left_anti")
+    expected = _checksum(archived.unionByName(pending))
     archive.append(pending)
-    if _checksums(archive.read().where(is_old)) != expected:
+    if _checksum(archive.read().where(is_moving)) != expected:
         raise ArchiveMismatch(f"{archive.name} differs from what was copied out of {bronze.name}")
-    bronze.replace_partitions(records.where(F.lit(False)), emptied=old_days)
-    log.info("archived %d days of %s, up to %s", len(old_days), bronze.name, old_days[-1])
-    return old_days
+    bronze.restrict(f"day > DATE '{last_old_day}' OR batch_id > {last_batch}")
+    log.info("archived %d records of %s, up to %s and batch %d", moved, bronze.name, last_old_day, last_batch)
+    return moved
 
 
-def _checksums(records: DataFrame) -> set[tuple[date, int, int]]:
-    """One (day, count, checksum of all columns) per day."""
-    days = records.groupBy("day").agg(F.count("*"), F.bit_xor(F.xxhash64(*RECORD)))
-    return {tuple(row) for row in days.collect()}
+def rebuild_layers(warehouse: Warehouse, menu: Menu = DEFAULT_MENU, time_zone: str = "UTC") -> None:
+    """Write a stopped flow's silver and gold anew from the archive and bronze; the flow then carries on.
+
+    Neither old table is read, and each is replaced only when its successor is complete. Orders that were
+    recovered or backfilled return when those jobs run again.
+    """
+    stores, silver = RecordStores.of(warehouse), warehouse.table(tables.SILVER)
+    with silver.rebuilding() as successor:
+        successor.append(parse_orders(stores.archived()), writer="backfilled")
+        await_streams(land_silver(stores.stream(), successor))
+    rebuild_streamed_gold(silver, warehouse.table(tables.GOLD), menu, time_zone)
 
 
-def manifest(bronze: Table, archive: Table) -> DataFrame:
+def manifest(stores: RecordStores) -> DataFrame:
     """What each store holds per day: records, those without a payload, and payload bytes."""
-    recent = bronze.read().withColumn("store", F.lit("bronze"))
-    records = recent.unionByName(archive.read().withColumn("store", F.lit("archive")))
-    return records.groupBy("day", "store").agg(
+    return stores.read().groupBy("day", "store").agg(
         F.count("*").alias("records"),
         F.count_if(F.col("record_value").isNull()).alias("null_payloads"),
         total(F.octet_length("record_value")).alias("payload_bytes"),
     )
+
+
+def replay_report(stores: RecordStores, gold: DataFrame) -> DataFrame:
+    """The records, orders and revenue that a replay yields per day and store, beside gold's own totals."""
+    parsed = parse_records(stores.read(), event_fields("amount"), keep=["day", "store"])
+    days = parsed.groupBy("day", "store").agg(
+        F.count("*").alias("records"),
+        F.count("order_id").alias("orders"),
+        total(F.when(F.col("order_id").isNotNull(), F.col("amount"))).alias("revenue"),
+    )
+    return days.withColumns(
+        {"gold_rows": gold.agg(F.count("*")).scalar(), "gold_revenue": gold.agg(total("amount")).scalar()}
+    )
+
+
+def _checksum(records: DataFrame) -> tuple[int, int]:
+    return tuple(records.agg(F.count("*"), F.bit_xor(F.xxhash64("day", *RECORD))).first())

@@ -1,12 +1,16 @@
-"""Filling the holes in stored silver from a replay of the topic."""
+"""Filling the holes in stored silver from another record of the orders."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow import tables
 from tillflow.operators.copies import missing_orders
 from tillflow.operators.parsing import parse_orders
-from tillflow.sources.scratch import materialize
-from tillflow.sources.warehouse import Table
+from tillflow.schemas import EVENT
+from tillflow.sources.scratch import Steps
+from tillflow.sources.warehouse import Table, Warehouse
+from tillflow.streaming.flow import bronze_of, land_silver
+from tillflow.streaming.sinks import await_streams
 
 
 def backfill_silver(records: DataFrame, silver: Table) -> None:
@@ -15,5 +19,17 @@ def backfill_silver(records: DataFrame, silver: Table) -> None:
     What is missing is worked out from the table as it stands. So a second run adds nothing, and a run
     after an interrupted one adds exactly the rest.
     """
-    replayed = materialize(parse_orders(records))
-    silver.append(missing_orders(silver.read(), replayed).withColumn("origin", F.lit("replay")))
+    with Steps(silver.spark) as steps:
+        replayed = steps.keep(parse_orders(records))
+        silver.append(missing_orders(silver.read(), replayed).withColumn("origin", F.lit("replay")))
+
+
+def backfill_flow(orders: DataFrame, warehouse: Warehouse) -> None:
+    """Add to a stopped flow's silver the copies of these orders that it lacks; its gold then takes them in.
+
+    Silver first catches up with bronze, or an order that is only waiting there would count as missing.
+    """
+    bronze, silver = bronze_of(warehouse), warehouse.table(tables.SILVER)
+    if bronze.exists():
+        await_streams(land_silver(bronze.stream(), silver))
+    silver.append(missing_orders(silver.read(), orders.select(*EVENT)), writer="backfilled")

@@ -1,41 +1,67 @@
 """Publishing order forms and stored orders to a topic."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillflow.menu import Menu
-from tillflow.operators.drafts import assemble_orders, judge_drafts, rejected_drafts
+from tillflow.operators.outcomes import advance_forms
 from tillflow.operators.parsing import encode_orders
 from tillflow.rules import DEFAULT_RULES, FormRules
-from tillflow.sources.scratch import materialize
+from tillflow.schemas import DRAFT_LINE, DRAFT_ORDER
+from tillflow.sources.pruning import near_values_in
 from tillflow.sources.topics import Topic
 from tillflow.sources.warehouse import Table
+from tillflow.streaming.sinks import TableStream, cached, for_each_batch
 
+# Outcomes are filed by form number, about a million in a row per shelf, so that a batch lists few folders.
+_SHELF = "int(pmod(shiftright(draft_id, 20), 256))"
 
-def publish_orders(orders: DataFrame, topic: Topic) -> None:
+
+def publish_orders(orders: DataFrame, topic: Topic, label: str | None = None) -> None:
     """Send each order as one keyless JSON record."""
-    topic.publish(encode_orders(orders))
+    topic.publish(encode_orders(orders), label)
 
 
-def publish_drafts(
+def publish_forms(
     headers: DataFrame,
     lines: DataFrame,
     menu: Menu,
     topic: Topic,
-    sent: Table,
-    rejected: Table,
+    outcomes: Table,
+    interval: str | None = None,
     rules: FormRules = DEFAULT_RULES,
-) -> None:
-    """Judge the forms that are in neither table yet, set the rejected ones aside and send the others.
+    by_entry_time: bool = False,
+) -> TableStream:
+    """Judge the forms of two streams as in `advance_forms`, store their outcomes and send the accepted ones.
 
-    The verdicts are stored before anything is sent, so each form goes exactly one way and a failure
-    during validation publishes nothing. Forms enter `sent` last: a run that fails while sending loses
-    no order, but the next one sends some again, under the same order ids.
+    A batch looks up only the forms that it brings a header or lines for, and never reads earlier lines. Its
+    outcomes are stored before anything is sent. If it then fails, it comes again: a folder gets its orders
+    exactly once, and a broker may get some twice, under the same order ids.
     """
-    for decided in (sent, rejected):
-        if decided.has_files():
-            headers = headers.join(decided.read(), "draft_id", "left_anti")
-    judged = materialize(judge_drafts(headers, lines, menu, rules))
-    rejected.append(rejected_drafts(judged))
-    orders = assemble_orders(judged, keep=["draft_id"])
-    publish_orders(orders, topic)
-    sent.append(orders.select("draft_id", "order_id"))
+    is_header = F.col("is_header")
+    arrivals = headers.withColumn("is_header", F.lit(True)).unionByName(
+        lines.withColumn("is_header", F.lit(False)), allowMissingColumns=True
+    )
+
+    def store(batch: DataFrame, batch_id: int, earlier: DataFrame | None) -> None:
+        new = batch.where(is_header).select(*DRAFT_ORDER), batch.where(~is_header).select(*DRAFT_LINE)
+        advanced = advance_forms(*new, earlier, menu, rules, by_entry_time)
+        filed = advanced.withColumns({"revision": F.lit(batch_id).cast("bigint"), "shelf": F.expr(_SHELF)})
+        outcomes.append(filed, batch_id)
+
+    def publish_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            if outcomes.exists():
+                shelves = [row[0] for row in batch.selectExpr(_SHELF).distinct().collect()]
+                nearby = outcomes.stored(shelves).where(near_values_in(batch, "draft_id"))
+                touched = nearby.where(F.col("batch_id") < batch_id).join(batch, "draft_id", "left_semi")
+                with cached(outcomes.served(touched)) as earlier:
+                    store(batch, batch_id, earlier)
+            else:
+                shelves = None
+                store(batch, batch_id, None)
+        due = outcomes.stored(shelves).where((F.col("batch_id") == batch_id) & F.col("is_due"))
+        publisher = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        publish_orders(due, topic, f"{publisher}-{batch_id}")
+
+    return for_each_batch(arrivals, outcomes, publish_batch, interval)

@@ -5,13 +5,11 @@ never gathered in one place: its lines are combined into one fixed-width row on
 meet the header or, where the result lists every line, the join is salted.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.aggregates import total
-from tillflow.functions.forms import order_number, typed_quantity
+from tillflow.functions.forms import typed_quantity
 from tillflow.functions.items import line_amount
 from tillflow.functions.times import event_time, instant_day
 from tillflow.menu import Menu, MenuItem
@@ -88,7 +86,8 @@ def displayed_totals(headers: DataFrame, lines: DataFrame, menu: Menu) -> DataFr
 def nest_lines(priced: DataFrame, menu: Menu) -> DataFrame:
     """One row per form: its `items` in menu order, their `amount`, and what validation needs to know.
 
-    The positive lines of an item add up to one entry. `shown` is the total over all lines.
+    The positive lines of an item add up to one entry. `line_fault` is the place in REJECT_REASONS of the
+    gravest reason that the lines give, other than ordering nothing.
     """
     quantity = F.col("quantity")
     ordered = quantity > 0
@@ -98,13 +97,20 @@ def nest_lines(priced: DataFrame, menu: Menu) -> DataFrame:
         fields = F.lit(item.name).alias("name"), units.alias("quantity"), F.lit(item.price).alias("price")
         return F.when(units.isNotNull(), F.struct(*fields))
 
+    amount = F.try_sum(F.when(ordered, F.col("line_amount")))
+    # The total that a form shows includes its negative lines, and the amount that it sends does not.
+    taken_off = F.try_sum(F.when(quantity < 0, F.col("line_amount")).otherwise(0))
+    fault = (
+        F.when(F.bool_or(F.col("pos").isNull()), REJECT_REASONS.index("invalid_domain"))
+        .when(F.bool_or(quantity.isNull()), REJECT_REASONS.index("invalid_quantity"))
+        .when(~taken_off.eqNullSafe(0), REJECT_REASONS.index("total_mismatch"))
+    )
     return priced.groupBy("draft_id").agg(
         F.array(*map(entry, menu)).alias("items"),
-        F.try_sum(F.when(ordered, F.col("line_amount"))).alias("amount"),
-        F.try_sum("line_amount").alias("shown"),
-        F.bool_or(F.col("pos").isNull()).alias("has_unknown_item"),
-        F.bool_or(quantity.isNull()).alias("has_unreadable"),
+        amount.alias("amount"),
+        fault.alias("line_fault"),
         F.bool_or(quantity < 0).alias("has_negative"),
+        F.count("*").alias("lines"),
     )
 
 
@@ -122,31 +128,12 @@ def judge_drafts(
         *headers.columns,
         "items",
         "amount",
-        _reject_reason(rules).alias("reject_reason"),
+        reject_reason(rules).alias("reject_reason"),
         (~F.col("customer_per_order").between(*rules.party_range)).alias("party_flag"),
         F.coalesce(odd_quantity, F.lit(False)).alias("quantity_flag"),
     )
 
 
-def assemble_orders(judged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The accepted forms as events, after the `keep` columns."""
-    return judged.where(F.col("reject_reason").isNull()).select(
-        *keep,
-        order_number(F.col("draft_id")).alias("order_id"),
-        "table_id",
-        "customer_per_order",
-        "payment_mode",
-        "items",
-        "amount",
-        event_time(F.col("submitted_at")).alias("timestamp"),
-    )
-
-
-def rejected_drafts(judged: DataFrame) -> DataFrame:
-    """The forms that must not be sent, each with its reason."""
-    return judged.where(F.col("reject_reason").isNotNull())
-
-
 def rejection_rates(judged: DataFrame) -> DataFrame:
     """Per till and UTC day: forms submitted, accepted, and rejected for each reason."""
     reason = F.col("reject_reason")
@@ -167,7 +154,7 @@ def lost_sales(
     """
     submitted = apply_defaults(headers, rules).withColumn("is_submitted", F.lit(True))
     forms = _with_nested_lines(submitted, lines, menu, "full")
-    reason = F.when(F.col("is_submitted"), _reject_reason(rules)).otherwise("never_submitted")
+    reason = F.when(F.col("is_submitted"), reject_reason(rules)).otherwise("never_submitted")
     lost = forms.withColumn("reason", reason).where(F.col("reason").isNotNull())
     return lost.groupBy("reason").agg(F.count("*").alias("drafts"), total("amount").alias("ordered_value"))
 
@@ -177,12 +164,12 @@ def _with_nested_lines(headers: DataFrame, lines: DataFrame, menu: Menu, how: st
     return headers.join(nested, "draft_id", how).withColumn("items", F.array_compact("items"))
 
 
-def _reject_reason(rules: FormRules) -> Column:
+def reject_reason(rules: FormRules) -> Column:
+    """The first of REJECT_REASONS that applies to a header with its `items` and `line_fault`, else null."""
     known_header = F.col("table_id").isin(*rules.tables) & F.col("payment_mode").isin(*rules.payment_modes)
-    failures = (
-        ~known_header | F.col("has_unknown_item"),
-        F.col("has_unreadable"),
-        F.zeroifnull(F.array_size("items")) == 0,
-        ~F.col("shown").eqNullSafe(F.col("amount")),
+    gravest = F.least(
+        F.when(~known_header, REJECT_REASONS.index("invalid_domain")),
+        F.when(F.zeroifnull(F.array_size("items")) == 0, REJECT_REASONS.index("empty_order")),
+        F.col("line_fault"),
     )
-    return F.coalesce(*map(F.when, failures, REJECT_REASONS))
+    return F.get(F.lit(list(REJECT_REASONS)), gravest)

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tillflow import tables
 from tillflow.operators import baskets
 from tillflow.operators.gold import widen_orders
-from tillflow.operators.trends import dated
 from tillflow.rules import DEFAULT_RULES
-from tillflow.sources.datasets import Data, read_menu, read_orders
+from tillflow.sources.datasets import Data, read_menu, read_orders, stream_dataset
 from tillflow.sources.warehouse import Warehouse, or_scratch
+from tillflow.streaming.sinks import await_streams
+from tillflow.streaming.summaries import track_basket_sketches
 
 
 def item_pairs(spark: SparkSession, data: Data) -> DataFrame:
@@ -48,10 +49,8 @@ def menu_reach(spark: SparkSession, data: Data) -> DataFrame:
 
 def approx_distinct_baskets(spark: SparkSession, data: Data, warehouse: Warehouse | None = None) -> DataFrame:
     """How many different baskets are ordered per day, per month and overall, from stored daily sketches."""
-    menu = read_menu(spark, data)
-    gold = widen_orders(dated(read_orders(spark, data)), menu, with_day=True)
-    sketches = or_scratch(spark, warehouse).table(tables.BASKET_SKETCHES)
-    sketches.replace(baskets.daily_basket_sketches(gold, menu))
+    sketches, menu = or_scratch(spark, warehouse).table(tables.BASKET_SKETCHES), read_menu(spark, data)
+    await_streams(track_basket_sketches(stream_dataset(spark, data, "order_events"), sketches, menu))
     return baskets.distinct_basket_estimates(sketches.read())
 
 

@@ -78,7 +78,8 @@ EVENT_FIELDS = f"""
     json_extract_string(document, '$.table_id') AS table_id,
     {json_integer("document", "customer_per_order")} AS customer_per_order,
     json_extract_string(document, '$.payment_mode') AS payment_mode,
-    CASE WHEN json_type(document, '$.items') = 'ARRAY' THEN [
+    CASE WHEN json_type(document, '$.items') = 'ARRAY'
+              AND list_has_all(['OBJECT', 'NULL'], json_type(document, '$.items[*]')) THEN [
         CASE WHEN json_type(entry) = 'OBJECT' THEN {{
             'name': json_extract_string(entry, '$.name'),
             'quantity': {json_integer("entry", "quantity")},
@@ -109,6 +110,20 @@ def item_units(orders: str) -> str:
         FROM (SELECT row_number() OVER () AS order_no, * FROM {orders}), menu)"""
 
 
+def panels(orders: str) -> str:
+    """The dashboard's three panels over a table of orders."""
+    return f"""
+SELECT 'revenue' AS panel, NULL::VARCHAR AS label, count(*) AS orders, {REVENUE} AS revenue,
+       NULL::BIGINT AS units, NULL::DOUBLE AS order_share
+FROM {orders}
+UNION ALL
+SELECT 'item', name, NULL, NULL, sum(units)::BIGINT, NULL FROM {item_units(orders)} GROUP BY name
+UNION ALL
+SELECT 'payment', payment_mode, count(*), {REVENUE}, NULL, count(*) / sum(count(*)) OVER ()
+FROM {orders} GROUP BY payment_mode
+"""
+
+
 def entries(orders: str) -> str:
     """One row per entry of a table's orders: `entry_no`, `name`, `quantity` and `price`."""
     return f"""(SELECT *, entry.name, entry.quantity, entry.price

@@ -5,17 +5,18 @@ from pyspark.sql import functions as F
 
 from tillflow import tables
 from tillflow.functions.payloads import payload_text
-from tillflow.jobs.publishing import publish_drafts, publish_orders
-from tillflow.menu import Menu
+from tillflow.jobs.publishing import publish_forms, publish_orders
 from tillflow.operators import drafts
 from tillflow.operators.dashboard import daily_sales
+from tillflow.operators.outcomes import PUBLISHED, outcome_report
 from tillflow.operators.parsing import parse_records
 from tillflow.schemas import EVENT, SENT_EVENT
-from tillflow.sources.datasets import Data, read_drafts, read_menu, read_orders
+from tillflow.sources.datasets import Data, read_drafts, read_menu, read_orders, stream_drafts
 from tillflow.sources.scratch import scratch_folder
-from tillflow.sources.topics import RecordFiles
-from tillflow.sources.warehouse import Warehouse, or_scratch
+from tillflow.sources.topics import RecordFiles, Topic
+from tillflow.sources.warehouse import Table, Warehouse, or_scratch
 from tillflow.streaming.flow import OrderFlow
+from tillflow.streaming.sinks import await_streams
 
 
 def draft_defaults(spark: SparkSession, data: Data) -> DataFrame:
@@ -48,16 +49,39 @@ def lost_sales(spark: SparkSession, data: Data) -> DataFrame:
     return drafts.lost_sales(*read_drafts(spark, data), read_menu(spark, data))
 
 
-def order_publishing(spark: SparkSession, data: Data, warehouse: Warehouse | None = None) -> DataFrame:
+def order_publishing(
+    spark: SparkSession,
+    data: Data,
+    warehouse: Warehouse | None = None,
+    interval: str | None = None,
+    topic: Topic | None = None,
+) -> DataFrame:
     """Publish each accepted form as a JSON record, set the others aside, and read the events back."""
-    topic = _publish_forms(or_scratch(spark, warehouse), data, read_menu(spark, data))
-    return parse_records(topic.read(spark), SENT_EVENT)
+    warehouse = or_scratch(spark, warehouse)
+    outcomes = _publish_forms(warehouse, data, topic, interval)
+    if topic:
+        # Others may send to the same topic, so the events are those that the outcomes record.
+        return outcomes.read().where(F.col("status") == PUBLISHED).select(*EVENT)
+    return parse_records(_own_topic(warehouse).read(spark), SENT_EVENT)
+
+
+def live_order_publishing(
+    spark: SparkSession,
+    data: Data,
+    warehouse: Warehouse | None = None,
+    interval: str | None = None,
+    topic: Topic | None = None,
+) -> DataFrame:
+    """Publish each form the moment that it is valid, at submission or after more lines, and list the outcomes."""
+    outcomes = _publish_forms(or_scratch(spark, warehouse), data, topic, interval, by_entry_time=True)
+    return outcome_report(outcomes.read())
 
 
 def drafts_to_dashboard(spark: SparkSession, data: Data, warehouse: Warehouse | None = None) -> DataFrame:
     """The whole system: publish the forms, ingest them through all three layers and report daily sales."""
     warehouse, menu = or_scratch(spark, warehouse), read_menu(spark, data)
-    flow = OrderFlow(_publish_forms(warehouse, data, menu), warehouse, menu)
+    _publish_forms(warehouse, data)
+    flow = OrderFlow(_own_topic(warehouse), warehouse, menu)
     flow.run()
     return daily_sales(flow.gold.read().withColumn("day", F.col("timestamp_standard").try_cast("date")), menu)
 
@@ -74,8 +98,18 @@ def _judged(spark: SparkSession, data: Data) -> DataFrame:
     return drafts.judge_drafts(*read_drafts(spark, data), read_menu(spark, data))
 
 
-def _publish_forms(warehouse: Warehouse, data: Data, menu: Menu) -> RecordFiles:
-    topic = RecordFiles((warehouse.root / "order-topic").path)
-    sent, rejected = warehouse.table(tables.SENT_DRAFTS), warehouse.table(tables.REJECTED_DRAFTS)
-    publish_drafts(*read_drafts(warehouse.spark, data), menu, topic, sent, rejected)
-    return topic
+def _own_topic(warehouse: Warehouse) -> RecordFiles:
+    return RecordFiles((warehouse.root / "order-topic").path)
+
+
+def _publish_forms(
+    warehouse: Warehouse,
+    data: Data,
+    topic: Topic | None = None,
+    interval: str | None = None,
+    by_entry_time: bool = False,
+) -> Table:
+    forms, menu = stream_drafts(warehouse.spark, data), read_menu(warehouse.spark, data)
+    outcomes, topic = warehouse.table(tables.FORM_OUTCOMES), topic or _own_topic(warehouse)
+    await_streams(publish_forms(*forms, menu, topic, outcomes, interval, by_entry_time=by_entry_time))
+    return outcomes

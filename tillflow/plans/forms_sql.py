@@ -87,6 +87,47 @@ PUBLISHED_ORDER_CONTENTS = f"""
 WITH {_JUDGED} SELECT table_id, customer_per_order, payment_mode, items, amount, "timestamp" FROM sent
 """
 
+# Each form is judged at its submission and at every later line. Order ids, which are arbitrary, are left out.
+LIVE_FORM_OUTCOMES = f"""
+WITH {_HEADERS}, {FORM_LINES},
+moments AS (
+    SELECT draft_id, submitted_at AS moment FROM draft_orders
+    UNION SELECT draft_id, entered_at FROM draft_lines JOIN draft_orders USING (draft_id)
+    WHERE entered_at > submitted_at
+),
+so_far AS (SELECT * FROM moments JOIN form_lines USING (draft_id) WHERE entered_at IS NULL OR entered_at <= moment),
+line_checks AS (
+    SELECT draft_id, moment, bool_or(pos IS NULL) AS off_menu, bool_or(quantity IS NULL) AS unreadable,
+           bool_or(quantity > 0) AS ordered, bool_or(quantity < 0 AND price > 0) AS mismatch, count(*) AS lines
+    FROM so_far GROUP BY ALL
+),
+verdicts AS (
+    SELECT *, CASE WHEN table_id NOT IN {TABLES} OR payment_mode NOT IN {PAYMENT_MODES} OR off_menu
+                   THEN 'invalid_domain'
+                   WHEN unreadable THEN 'invalid_quantity'
+                   WHEN ordered IS NOT TRUE THEN 'empty_order'
+                   WHEN mismatch THEN 'total_mismatch' END AS reason
+    FROM moments JOIN headers USING (draft_id) LEFT JOIN line_checks USING (draft_id, moment)
+),
+accepted AS (SELECT * FROM verdicts WHERE reason IS NULL QUALIFY moment = min(moment) OVER (PARTITION BY draft_id)),
+form_entries AS (
+    SELECT draft_id, moment, pos, name, price, sum(quantity)::BIGINT AS quantity
+    FROM so_far WHERE quantity > 0 GROUP BY ALL
+),
+sent AS (
+    SELECT draft_id, table_id, customer_per_order, payment_mode,
+           list({{'name': name, 'quantity': quantity, 'price': price}} ORDER BY pos) AS items,
+           sum(quantity * price)::BIGINT AS amount, {epoch_second("moment")} AS "timestamp",
+           all_lines - lines AS late_lines
+    FROM accepted JOIN form_entries USING (draft_id, moment)
+    JOIN (SELECT draft_id, count(*) AS all_lines FROM draft_lines GROUP BY ALL) USING (draft_id)
+    GROUP BY ALL
+)
+SELECT draft_id, CASE WHEN items IS NULL THEN reason ELSE 'published' END AS status,
+       table_id, customer_per_order, payment_mode, items, amount, "timestamp", late_lines
+FROM (SELECT draft_id, arg_max(reason, moment) AS reason FROM verdicts GROUP BY ALL) LEFT JOIN sent USING (draft_id)
+"""
+
 DRAFTS_TO_DASHBOARD = f"""
 WITH {_JUDGED}
 SELECT day, payment_mode, count(*) AS orders,

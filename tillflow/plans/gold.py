@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import tables
 from tillflow.jobs import refresh
+from tillflow.jobs.polling import poll_dashboard
 from tillflow.menu import DEFAULT_MENU, Menu
 from tillflow.operators.entries import order_lines
 from tillflow.operators.gold import describe_menu
 from tillflow.rules import LOCAL_TIME_ZONE
 from tillflow.sources.datasets import Data, read_menu, read_orders, stream_dataset
-from tillflow.sources.warehouse import Warehouse, or_scratch
-from tillflow.streaming.flow import land_gold
+from tillflow.sources.warehouse import Table, Warehouse, or_scratch
+from tillflow.streaming.flow import land_gold, rebuild_streamed_gold
 from tillflow.streaming.sinks import await_streams
 
 # A dearer coffee and a new dish.
@@ -25,17 +26,19 @@ def gold_refresh(
     time_zone: str = "UTC",
 ) -> DataFrame:
     """Rebuild gold in full: one flat row per stored order, with a quantity and a price per menu item."""
-    gold = or_scratch(spark, warehouse).table(tables.GOLD)
-    refresh.refresh_gold(read_orders(spark, data), gold, menu, time_zone)
-    return gold.read()
+    return _refreshed(or_scratch(spark, warehouse), data, menu, time_zone).read()
 
 
 def order_feed(spark: SparkSession, data: Data, warehouse: Warehouse | None = None) -> DataFrame:
     """Verify gold in SQL, publishing it first if need be: all orders with two quantities, newest first."""
-    gold = or_scratch(spark, warehouse).table(tables.GOLD)
-    if not gold.exists():
-        refresh.refresh_gold(read_orders(spark, data), gold)
-    return refresh.order_feed(gold)
+    return refresh.order_feed(_published(or_scratch(spark, warehouse), data))
+
+
+def gold_dashboard(
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None, menu: Menu = DEFAULT_MENU
+) -> DataFrame:
+    """The revenue, item and payment panels from stored gold, publishing it first if need be."""
+    return poll_dashboard(_published(or_scratch(spark, warehouse), data, menu), menu)
 
 
 def gold_incremental_refresh(
@@ -60,11 +63,9 @@ def gold_menu_change_rebuild(
     time_zone: str = LOCAL_TIME_ZONE,
 ) -> DataFrame:
     """Publish gold if need be, then rebuild it under the same name with a revised menu and in local time."""
-    gold, silver = or_scratch(spark, warehouse).table(tables.GOLD), read_orders(spark, data)
-    if not gold.exists():
-        refresh.refresh_gold(silver, gold)
-    refresh.refresh_gold(silver, gold, menu, time_zone)
-    return gold.read()
+    warehouse = or_scratch(spark, warehouse)
+    _published(warehouse, data)
+    return _refreshed(warehouse, data, menu, time_zone).read()
 
 
 def menu_dimension(spark: SparkSession, data: Data, warehouse: Warehouse | None = None) -> DataFrame:
@@ -79,3 +80,18 @@ def order_line_facts(spark: SparkSession, data: Data, warehouse: Warehouse | Non
     lines = or_scratch(spark, warehouse).table(tables.ORDER_LINES)
     lines.replace(order_lines(read_orders(spark, data), read_menu(spark, data)))
     return lines.read()
+
+
+def _published(warehouse: Warehouse, data: Data, menu: Menu = DEFAULT_MENU) -> Table:
+    gold = warehouse.table(tables.GOLD)
+    return gold if gold.exists() else _refreshed(warehouse, data, menu, "UTC")
+
+
+def _refreshed(warehouse: Warehouse, data: Data, menu: Menu, time_zone: str) -> Table:
+    """Rebuild gold. In a flow's warehouse that is done from its own silver, and so that it can carry on."""
+    silver, gold = warehouse.table(tables.SILVER), warehouse.table(tables.GOLD)
+    if silver.exists():
+        rebuild_streamed_gold(silver, gold, menu, time_zone)
+    else:
+        refresh.refresh_gold(read_orders(warehouse.spark, data), gold, menu, time_zone)
+    return gold

@@ -1,7 +1,7 @@
 """The results of the gold plans, stated in DuckDB's SQL."""
 
 from tillflow.menu import DEFAULT_MENU
-from tillflow.plans.common_sql import EVENT_DAY, entries, gold_columns
+from tillflow.plans.common_sql import EVENT_DAY, entries, gold_columns, panels
 
 GOLD_REFRESH = f"SELECT {gold_columns()} FROM order_events"
 
@@ -11,6 +11,8 @@ FROM ({GOLD_REFRESH})
 ORDER BY timestamp_standard DESC NULLS LAST
 """
 
+GOLD_DASHBOARD = panels("order_events")
+
 GOLD_INCREMENTAL_REFRESH = f"SELECT {gold_columns()}, {EVENT_DAY} AS day FROM order_events"
 
 # India has been 19,800 seconds ahead of UTC since 1945.

@@ -1,22 +1,29 @@
 """From the order topic into bronze, silver and gold, and the upkeep of those layers."""
 
+import logging
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow import tables
-from tillflow.jobs.archive import archive_old_records, manifest
-from tillflow.jobs.backfill import backfill_silver
+from tillflow.jobs import archive
+from tillflow.jobs.backfill import backfill_flow, backfill_silver
+from tillflow.jobs.polling import poll_dashboard
+from tillflow.jobs.repairs import recover_dropped, repair_stages
 from tillflow.menu import DEFAULT_MENU, Menu
 from tillflow.operators.parsing import by_arrival_day
 from tillflow.schemas import EXTENDED_EVENT, RECORD_POSITION
-from tillflow.sources.datasets import Data, dataset_path, read_orders, read_records, stream_records
+from tillflow.sources.datasets import Data, dataset_path, read_menu, read_orders, read_records, stream_records
 from tillflow.sources.topics import RecordFiles, Topic
 from tillflow.sources.warehouse import Warehouse, or_scratch
-from tillflow.streaming.flow import OrderFlow, land_bronze, land_silver
-from tillflow.streaming.quarantine import land_quarantine, repair_quarantine
+from tillflow.streaming.flow import OrderFlow, bronze_of, land_bronze, land_silver
+from tillflow.streaming.quarantine import land_quarantine
 from tillflow.streaming.sinks import await_streams
 from tillflow.streaming.summaries import track_quality
 
+log = logging.getLogger(__name__)
+
 
 def order_flow_end_to_end(
     spark: SparkSession,
@@ -42,7 +49,7 @@ def bronze_landing(
 ) -> DataFrame:
     """Land every record of the order topic, unparsed, so that anything downstream can be replayed."""
     records = (topic or _record_files(data)).stream(spark)
-    bronze = or_scratch(spark, warehouse).table(tables.BRONZE)
+    bronze = bronze_of(or_scratch(spark, warehouse))
     await_streams(land_bronze(records, bronze, interval))
     return bronze.read()
 
@@ -51,8 +58,9 @@ def silver_parsing(
     spark: SparkSession, data: Data, warehouse: Warehouse | None = None, interval: str | None = None
 ) -> DataFrame:
     """Parse stored bronze records into typed, nested orders, dropping those without an order id."""
-    silver = or_scratch(spark, warehouse).table(tables.SILVER)
-    await_streams(land_silver(stream_records(spark, data), silver, interval))
+    warehouse = or_scratch(spark, warehouse)
+    silver = warehouse.table(tables.SILVER)
+    await_streams(land_silver(_bronze_stream(warehouse, data), silver, interval))
     return silver.read()
 
 
@@ -68,10 +76,13 @@ def silver_replay_new_fields(
 
 def silver_backfill_merge(spark: SparkSession, data: Data, warehouse: Warehouse | None = None) -> DataFrame:
     """Merge a replay of the topic into a stored copy of silver; `origin` tells stored from added rows."""
-    silver = or_scratch(spark, warehouse).table(tables.SILVER_BACKFILLED)
+    warehouse = or_scratch(spark, warehouse)
+    silver = warehouse.table(tables.SILVER_BACKFILLED)
     if not silver.exists():
         silver.replace(read_orders(spark, data).withColumn("origin", F.lit("stored")))
     backfill_silver(read_records(spark, data), silver)
+    if warehouse.table(tables.SILVER).exists():
+        backfill_flow(silver.read(), warehouse)
     return silver.read()
 
 
@@ -83,14 +94,15 @@ def expectation_metrics(
     await_streams(track_quality(stream_records(spark, data), quality_log, interval))
     failed = F.col("checked") - F.col("passed")
     failures = {"failed": failed, "fail_rate": F.try_divide(failed, "checked")}
-    return quality_log.read().drop("month").withColumns(failures)
+    return quality_log.read().withColumns(failures)
 
 
 def payload_quarantine(
     spark: SparkSession, data: Data, warehouse: Warehouse | None = None, interval: str | None = None
 ) -> DataFrame:
     """Send each record to silver or to the quarantine, and return the quarantine with its reasons."""
-    warehouse, records = or_scratch(spark, warehouse), stream_records(spark, data)
+    warehouse = or_scratch(spark, warehouse)
+    records = _bronze_stream(warehouse, data)
     silver, quarantine = warehouse.table(tables.SILVER), warehouse.table(tables.QUARANTINE)
     await_streams(land_silver(records, silver, interval), land_quarantine(records, quarantine, interval))
     return quarantine.read()
@@ -99,10 +111,27 @@ def payload_quarantine(
 def quarantine_repair(spark: SparkSession, data: Data, warehouse: Warehouse | None = None) -> DataFrame:
     """Recover the orders whose payload was dropped only for being wrapped or for a misformatted id."""
     warehouse = or_scratch(spark, warehouse)
-    quarantine, recovered = warehouse.table(tables.QUARANTINE), warehouse.table(tables.SILVER_RECOVERED)
-    await_streams(land_quarantine(stream_records(spark, data), quarantine))
-    await_streams(*repair_quarantine(quarantine, recovered, warehouse.table(tables.QUARANTINE_UNREPAIRED)))
-    return recovered.read()
+    return recover_dropped(_bronze_stream(warehouse, data), warehouse).read()
+
+
+def repairs_to_gold(
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None, topic: Topic | None = None
+) -> DataFrame:
+    """Run the flow, add the recovered and the backfilled orders to its silver, and return its complete gold."""
+    flow = OrderFlow(topic or _record_files(data), or_scratch(spark, warehouse))
+    for stage in repair_stages(flow, read_orders(spark, data)):
+        log.info("%s is complete after stage %d", flow.gold.name, stage)
+    return flow.gold.read()
+
+
+def gold_dashboard_polling(spark: SparkSession, data: Data) -> DataFrame:
+    """The three panels as a dashboard that stays open sees them after each stage of `repairs_to_gold`."""
+    warehouse, menu = Warehouse.scratch(spark), read_menu(spark, data)
+    # The reader shares only the files with the writers: its catalog names are its own.
+    gold = Warehouse(spark, warehouse.root.path, f"{warehouse.namespace}_dashboard").table(tables.GOLD)
+    stages = repair_stages(OrderFlow(_record_files(data), warehouse, menu), read_orders(spark, data))
+    polls = [poll_dashboard(gold, menu).select(F.lit(stage).alias("poll_no"), "*") for stage in stages]
+    return reduce(DataFrame.unionByName, polls)
 
 
 def bronze_archive(
@@ -110,11 +139,33 @@ def bronze_archive(
 ) -> DataFrame:
     """Move the old days of a stored copy of bronze into the archive, and list what each store then holds."""
     warehouse = or_scratch(spark, warehouse)
-    bronze, archive = warehouse.table(tables.BRONZE_BY_DAY), warehouse.table(tables.BRONZE_ARCHIVE)
-    if not bronze.exists():
-        bronze.replace(by_arrival_day(read_records(spark, data)))
-    archive_old_records(bronze, archive, keep_days)
-    return manifest(bronze, archive)
+    stores = archive.RecordStores.of(warehouse)
+    if stores.bronze.exists():
+        archive.archive_flow(warehouse, keep_days)
+    else:
+        stores.bronze.replace(by_arrival_day(read_records(spark, data)))
+        archive.archive_old_records(stores.bronze, stores.archive, keep_days)
+    return archive.manifest(stores)
+
+
+def rebuild_from_archive(
+    spark: SparkSession, data: Data, warehouse: Warehouse | None = None, keep_days: int = 30
+) -> DataFrame:
+    """Run the flow, archive its bronze, rebuild silver and gold from both stores, and report on the replay."""
+    warehouse = or_scratch(spark, warehouse)
+    flow = OrderFlow(_record_files(data), warehouse, archivable=True)
+    flow.run()
+    if flow.bronze.exists():
+        archive.archive_flow(warehouse, keep_days)
+        archive.rebuild_layers(warehouse)
+    stores = archive.RecordStores(flow.bronze, warehouse.table(tables.BRONZE_ARCHIVE))
+    return archive.replay_report(stores, flow.gold.read())
+
+
+def _bronze_stream(warehouse: Warehouse, data: Data) -> DataFrame:
+    """The warehouse's own bronze if it has one, since the progress of its tables refers to those files."""
+    bronze = bronze_of(warehouse)
+    return bronze.stream() if bronze.exists() else stream_records(warehouse.spark, data)
 
 
 def _record_files(data: Data) -> Topic:

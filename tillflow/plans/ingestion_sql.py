@@ -7,6 +7,7 @@ from tillflow.plans.common_sql import (
     TOPIC_ORDERS,
     gold_columns,
     json_integer,
+    panels,
     strict_json,
     utc_day,
 )
@@ -94,3 +95,35 @@ SELECT {utc_day("record_time")} AS day,
 FROM topic_records
 GROUP BY day
 """
+
+REBUILD_FROM_ARCHIVE = f"""
+WITH {TOPIC_ORDERS},
+days AS (
+    SELECT {utc_day("record_time")} AS day, count(*) AS records, count(order_id) AS orders,
+           coalesce(sum(amount) FILTER (order_id IS NOT NULL), 0)::BIGINT AS revenue
+    FROM parsed GROUP BY day
+)
+SELECT day, CASE WHEN max(day) OVER () - day > 30 THEN 'archive' ELSE 'bronze' END AS store, records, orders, revenue,
+       (sum(orders) OVER ())::BIGINT AS gold_rows, (sum(revenue) OVER ())::BIGINT AS gold_revenue
+FROM days
+"""
+
+# The flow's silver after it has parsed the topic, recovered dropped orders and been backfilled.
+_REPAIR_STAGES = f"""
+after_flow AS MATERIALIZED ({SILVER_PARSING}),
+after_recovery AS MATERIALIZED (
+    SELECT * FROM after_flow UNION ALL SELECT {EVENT_COLUMNS} FROM ({QUARANTINE_REPAIR})
+),
+after_backfill AS MATERIALIZED (
+    SELECT * FROM after_recovery
+    UNION ALL (SELECT {EVENT_COLUMNS} FROM order_events EXCEPT ALL SELECT * FROM after_recovery)
+)"""
+
+REPAIRS_TO_GOLD = f"WITH {_REPAIR_STAGES} SELECT {gold_columns()} FROM after_backfill"
+
+GOLD_DASHBOARD_POLLING = f"""
+WITH {_REPAIR_STAGES}
+SELECT 1 AS poll_no, * FROM ({panels("after_flow")})
+UNION ALL SELECT 2, * FROM ({panels("after_recovery")})
+UNION ALL SELECT 3, * FROM ({panels("after_backfill")})
+"""

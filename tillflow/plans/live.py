@@ -1,5 +1,7 @@
 """Live tables. Each plan returns its table as it stands when the stream ends."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import tables
@@ -14,29 +16,44 @@ from tillflow.streaming.tills import track_till_sessions
 
 
 def live_dashboard(
-    spark: SparkSession, data: Data, warehouse: Warehouse | None = None, interval: str | None = None
+    spark: SparkSession,
+    data: Data,
+    warehouse: Warehouse | None = None,
+    interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """The dashboard's revenue, popular items and payment split, kept current while orders stream in."""
     table, menu = or_scratch(spark, warehouse).table(tables.DASHBOARD), read_menu(spark, data)
-    await_streams(monitors.track_dashboard(stream_records(spark, data), table, menu, interval))
+    records = stream_records(spark, data)
+    await_streams(monitors.track_dashboard(records, table, menu, interval, state_partitions))
     return _contents(table)
 
 
 def live_table_status(
-    spark: SparkSession, data: Data, warehouse: Warehouse | None = None, interval: str | None = None
+    spark: SparkSession,
+    data: Data,
+    warehouse: Warehouse | None = None,
+    interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Each table's most recent order for a floor display, whatever order the records arrive in."""
     table = or_scratch(spark, warehouse).table(tables.TABLE_STATUS)
-    await_streams(monitors.track_table_status(stream_records(spark, data), table, interval))
+    records = stream_records(spark, data)
+    await_streams(monitors.track_table_status(records, table, interval, state_partitions))
     return _contents(table)
 
 
 def approx_live_delay_quantiles(
-    spark: SparkSession, data: Data, warehouse: Warehouse | None = None, interval: str | None = None
+    spark: SparkSession,
+    data: Data,
+    warehouse: Warehouse | None = None,
+    interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """The median and tail delay from till to topic per day, without keeping every delay."""
     table = or_scratch(spark, warehouse).table(tables.DELAY_QUANTILES)
-    await_streams(monitors.track_delay_quantiles(stream_records(spark, data), table, interval))
+    records = stream_records(spark, data)
+    await_streams(monitors.track_delay_quantiles(records, table, interval, state_partitions))
     return _contents(table)
 
 
@@ -93,14 +110,15 @@ def live_kitchen_tickets(
     headers, lines = stream_dataset(spark, data, "draft_orders"), stream_dataset(spark, data, "draft_lines")
     waiting, tickets = warehouse.table(tables.KITCHEN_WAITING), warehouse.table(tables.KITCHEN_TICKETS)
     await_streams(track_kitchen_tickets(headers, lines, waiting, tickets, interval))
-    return _contents(tickets).drop("batch_id")
+    return _contents(tickets)
 
 
 def live_price_alerts(
     spark: SparkSession, data: Data, warehouse: Warehouse | None = None, interval: str | None = None
 ) -> DataFrame:
     """An alert for each streaming order entry charged at another price than the one in force."""
-    table, changes = or_scratch(spark, warehouse).table(tables.PRICE_ALERTS), read_price_changes(spark, data)
+    table = or_scratch(spark, warehouse).table(tables.PRICE_ALERTS)
+    changes = partial(read_price_changes, spark, data)
     await_streams(prices.track_price_alerts(stream_records(spark, data), table, changes, interval))
     return _contents(table)
 

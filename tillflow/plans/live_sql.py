@@ -12,19 +12,10 @@ from tillflow.plans.common_sql import (
     entries,
     epoch_second,
     item_units,
+    panels,
 )
 
-LIVE_DASHBOARD = f"""
-WITH {TOPIC_ORDERS}
-SELECT 'revenue' AS panel, NULL::VARCHAR AS label, count(*) AS orders, {REVENUE} AS revenue,
-       NULL::BIGINT AS units, NULL::DOUBLE AS order_share
-FROM topic_orders
-UNION ALL
-SELECT 'item', name, NULL, NULL, sum(units)::BIGINT, NULL FROM {item_units("topic_orders")} GROUP BY name
-UNION ALL
-SELECT 'payment', payment_mode, count(*), {REVENUE}, NULL, count(*) / sum(count(*)) OVER ()
-FROM topic_orders GROUP BY payment_mode
-"""
+LIVE_DASHBOARD = f"WITH {TOPIC_ORDERS} {panels('topic_orders')}"
 
 LIVE_TABLE_STATUS = f"""
 WITH {TOPIC_ORDERS}

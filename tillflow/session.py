@@ -1,6 +1,7 @@
 """A Spark session for the command line and for local work. The library runs on any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,19 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     return builder.config(map={**_COMMON, **local, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the length of a block."""
+    usual = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in usual.items():
+            spark.conf.set(key, value)
+
+
 def _local_settings(cores: int) -> dict[str, str]:
     return {
         "spark.master": f"local[{cores}]",

@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import schemas
-from tillflow.menu import Menu
-from tillflow.sources.storage import MAX_BATCH_BYTES, Folder
-from tillflow.sources.warehouse import Table
+from tillflow.menu import MAX_MENU_ITEMS, Menu
+from tillflow.sources.storage import ANY_FILE_AGE, MAX_BATCH_BYTES, Folder
 
 DATASETS = {
     "topic_records": schemas.RECORD,
@@ -19,8 +19,11 @@ DATASETS = {
     "price_changes": schemas.PRICE_CHANGE,
 }
 
-# By default a file stream silently skips files over a week older than the newest it has seen.
-_ANY_FILE_AGE = "36500d"
+
+class StoredRows(Protocol):
+    def read(self) -> DataFrame: ...
+
+    def stream(self) -> DataFrame: ...
 
 
 @dataclass(frozen=True)
@@ -28,8 +31,9 @@ class Datasets:
     """A data folder in which stored `tables`, such as a flow's silver, and a `menu` stand in for files."""
 
     folder: str | None = None
-    tables: Mapping[str, Table] = field(default_factory=dict)
+    tables: Mapping[str, StoredRows] = field(default_factory=dict)
     menu: Menu | None = None
+    max_menu_items: int = MAX_MENU_ITEMS
 
 
 # Where to find the datasets: the path of a data folder will do.
@@ -70,7 +74,8 @@ def read_price_changes(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def read_menu(spark: SparkSession, data: Data) -> Menu:
-    return _datasets(data).menu or Menu.from_table(read_dataset(spark, data, "menu"))
+    datasets = _datasets(data)
+    return datasets.menu or Menu.from_table(read_dataset(spark, data, "menu"), datasets.max_menu_items)
 
 
 def stream_dataset(spark: SparkSession, data: Data, name: str) -> DataFrame:
@@ -84,15 +89,30 @@ def stream_records(spark: SparkSession, data: Data) -> DataFrame:
     return stream_dataset(spark, data, "topic_records")
 
 
-def stream_files(spark: SparkSession, path: str, fields: schemas.Fields, **options: str | bool) -> DataFrame:
+def stream_drafts(spark: SparkSession, data: Data) -> tuple[DataFrame, DataFrame]:
+    """The forms' headers and lines as streams. A backlog is one batch, since a cut could halve a form."""
+    headers, lines = (
+        stream_files(spark, dataset_path(data, name), DATASETS[name], max_batch_bytes=None)
+        for name in ("draft_orders", "draft_lines")
+    )
+    return headers, lines
+
+
+def stream_files(
+    spark: SparkSession,
+    path: str,
+    fields: schemas.Fields,
+    max_batch_bytes: int | None = MAX_BATCH_BYTES,
+    **options: str | bool,
+) -> DataFrame:
     """Stream a Parquet file, or the files that appear in a folder, under a declared schema."""
     if Folder(spark, path).is_file():
         # A file stream takes a folder or a pattern, so a single file becomes a pattern with one choice.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    if "maxFilesPerTrigger" not in options:
-        options["maxBytesPerTrigger"] = str(MAX_BATCH_BYTES)
-    reader = spark.readStream.schema(schemas.ddl(fields)).options(maxFileAge=_ANY_FILE_AGE, **options)
+    if max_batch_bytes and "maxFilesPerTrigger" not in options:
+        options["maxBytesPerTrigger"] = str(max_batch_bytes)
+    reader = spark.readStream.schema(schemas.ddl(fields)).options(maxFileAge=ANY_FILE_AGE, **options)
     return reader.parquet(path)
 
 

@@ -1,18 +1,40 @@
-"""Reading only the date partitions that some rows touch."""
+"""Reading only the stored rows that a batch can concern."""
 
-from collections.abc import Collection
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A batch with more days than this, as from wild clocks, lists the whole table.
+_MAX_LISTED_DAYS = 1_000
 
-def dates_in(rows: DataFrame, column: Column | str) -> set[date | None]:
-    """The distinct values of a date column: at most one per partition of the table they are meant for."""
-    return {row[0] for row in rows.select(column).distinct().collect()}
+_CELLS = 1_024
+_MAX_RANGES = 32
 
 
-def on_dates(column: str, dates: Collection[date | None]) -> Column:
-    """A filter of literals, so that partitions are pruned before any file is listed."""
-    listed = F.col(column).isin(sorted(day for day in dates if day))
-    return listed | F.col(column).isNull() if None in dates else listed
+def dates_in(rows: DataFrame, column: Column | str) -> list[date | None] | None:
+    """The distinct values of a date column, for `Table.stored`; None, which means all, if they are many."""
+    dates = [row[0] for row in rows.select(column).distinct().take(_MAX_LISTED_DAYS + 1)]
+    return dates if len(dates) <= _MAX_LISTED_DAYS else None
+
+
+def near_values_in(rows: DataFrame, column: str) -> Column:
+    """A filter of a few literal ranges, which a scan can push down, that every value of an integer column passes.
+
+    Neighbouring values share one of a fixed number of cells. The cells' ranges are then joined, and only the
+    widest gaps between them are kept.
+    """
+    value = F.col(column)
+    cells = rows.groupBy(F.pmod(F.shiftright(value, 6), F.lit(_CELLS))).agg(F.min(value), F.max(value)).collect()
+    tests = [value.isNull() if any(cell is None for cell, *_ in cells) else F.lit(False)]
+    if spans := sorted((low, high) for cell, low, high in cells if cell is not None):
+        gaps, reached = [], spans[0][1]
+        for low, high in spans:
+            gaps += [(reached, low)] * (low > reached + 1)
+            reached = max(reached, high)
+        widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1])
+        edges = [spans[0][0], *(edge for gap in widest for edge in gap), reached]
+        tests += map(value.between, edges[::2], edges[1::2])
+    return reduce(or_, tests)

@@ -1,19 +1,17 @@
 """Intermediate results, written to the shared folder where they outlive any executor."""
 
 import tempfile
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.sources.storage import Folder
+from tillflow.session import session_settings
+from tillflow.sources.storage import Folder, OwnFolder
 
 # Frees a query's shuffle files when it ends, and not only once the JVM happens to collect its plan.
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Folder:
+def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new path below the shared folder that `spark.checkpoint.dir` names.
 
     Only a session that runs on a single machine may leave the setting out.
@@ -25,7 +23,7 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tillflow-"))
         shared = context.getCheckpointDir()
-    return Folder(spark, shared) / f"{label}-{uuid.uuid4().hex}"
+    return Folder(spark, shared).fresh(label)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -43,25 +41,14 @@ class Steps:
         return self
 
     def __exit__(self, *_) -> None:
-        file_system, path = self._folder.resolve()
-        file_system.delete(path, True)
+        self._folder.remove()
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        return _written(rows, self._folder / uuid.uuid4().hex)
+        return _written(rows, self._folder.fresh("step"))
 
 
 def _written(rows: DataFrame, folder: Folder) -> DataFrame:
     spark = rows.sparkSession
-    with _freeing_shuffles(spark):
+    with session_settings(spark, _FREE_SHUFFLES):
         rows.write.parquet(folder.path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder.path)
-
-
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)

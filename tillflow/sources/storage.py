@@ -1,9 +1,8 @@
 """Folders on the storage that all executors share."""
 
-import re
 import uuid
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
@@ -11,10 +10,8 @@ from pyspark.sql import SparkSession
 # Streams work through a backlog in batches of this size, so that a failure costs no more than one of them.
 MAX_BATCH_BYTES = 256 << 30
 
-_PUBLISHED = "_published"
-
-# How many superseded versions a run leaves in place, for readers that are still scanning them.
-_SUPERSEDED_KEPT = 2
+# By default a file stream silently skips files over a week older than the newest it has seen.
+ANY_FILE_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -27,108 +24,89 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def fresh(self, prefix: str) -> "OwnFolder":
+        """A path inside that nobody has used."""
+        return OwnFolder(self.spark, (self / f"{prefix}-{uuid.uuid4().hex}").path)
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def absolute(self) -> "Folder":
-        file_system, path = self.resolve()
+        file_system, path = self._resolve()
         return Folder(self.spark, file_system.makeQualified(path).toString())
 
-    def contains(self, path: str) -> bool:
-        return bool(path) and Folder(self.spark, path).absolute().path.startswith(f"{self.absolute().path}/")
-
     def exists(self) -> bool:
-        file_system, path = self.resolve()
+        file_system, path = self._resolve()
         return file_system.exists(path)
 
     def is_file(self) -> bool:
-        file_system, path = self.resolve()
+        file_system, path = self._resolve()
         return file_system.isFile(path)
 
-    def names(self) -> list[str]:
-        """The names of the entries directly inside, sorted."""
-        file_system, path = self.resolve()
-        entries = file_system.listStatus(path) if file_system.exists(path) else []
-        return sorted(entry.getPath().getName() for entry in entries)
+    def file_bytes(self) -> int:
+        file_system, path = self._resolve()
+        return file_system.getFileStatus(path).getLen()
 
-    def partitions(self) -> dict[str, "Folder"]:
-        """The partition folders directly inside, by names such as `day=2024-03-04`."""
-        return {name: self / name for name in self.names() if "=" in name}
+    def names(self) -> Iterator[str]:
+        """The names of the entries directly inside, but for those that Spark's readers skip."""
+        file_system, path = self._resolve()
+        if file_system.exists(path):
+            entries = file_system.listStatusIterator(path)
+            while entries.hasNext():
+                if not (name := entries.next().getPath().getName()).startswith(("_", ".")):
+                    yield name
 
     def create(self) -> None:
-        file_system, path = self.resolve()
+        file_system, path = self._resolve()
         file_system.mkdirs(path)
 
+    def move_to(self, target: "Folder") -> None:
+        file_system, path = self._resolve()
+        if not file_system.rename(path, target._resolve()[1]):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
+    @contextmanager
+    def staging(self) -> Iterator["Folder"]:
+        """A hidden folder inside, in which to prepare files that are to appear all at once."""
+        staged = self.fresh("_staging")
+        try:
+            yield staged
+        finally:
+            staged.remove()
+
     def read_text(self) -> str:
-        file_system, path = self.resolve()
+        file_system, path = self._resolve()
         with closing(file_system.open(path)) as file:
             return bytes(file.readAllBytes()).decode()
 
-    def write_text(self, text: str = "") -> None:
-        """Create a small file at this path, complete or not at all; fails if there is one."""
-        file_system, path = self.resolve()
+    def write_text(self, text: str) -> None:
+        """Set the content of a small file. Readers see the old text or the new, never a part."""
+        file_system, path = self._resolve()
+        if path.toUri().getScheme() in (None, "file"):
+            # Without the checksum file, which could not change at the same moment.
+            file_system = file_system.getRawFileSystem()
         unfinished = path.suffix(f".{uuid.uuid4().hex}")
         with closing(file_system.create(unfinished, False)) as file:
             file.write(text.encode())
-        if file_system.exists(path) or not file_system.rename(unfinished, path):
-            raise FileExistsError(self.path)
-
-    def resolve(self):
-        """The Hadoop file system and path."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        if not file_system.rename(unfinished, path):
+            rename = self._hadoop("Options$Rename")
+            options = self.spark.sparkContext._gateway.new_array(rename, 1)
+            options[0] = rename.OVERWRITE
+            context = self._hadoop("FileContext").getFileContext(path.toUri(), file_system.getConf())
+            context.rename(unfinished, path, options)
+
+    def _resolve(self):
+        path = self._hadoop("Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def _hadoop(self, name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
+class OwnFolder(Folder):
+    """A folder that this run has named itself, and so the only kind that can be removed."""
 
-class Versions:
-    """Numbered subfolders, each filled once. One counts only after it has been marked as published."""
-
-    def __init__(self, parent: Folder):
-        self._parent = parent
-        self._last_number: int | None = None
-        self._made: set[Folder] = set()
-        self._superseded: list[Folder] = []
-
-    def newest_first(self) -> Iterator[Folder]:
-        """The published versions."""
-        folders = (self._parent / f"v{number}" for number in reversed(self._numbers()))
-        return (folder for folder in folders if (folder / _PUBLISHED).exists())
-
-    def superseded(self) -> list[Folder]:
-        """The folders, published or not, that are older than the newest published version."""
-        newest = next(self.newest_first(), None)
-        folders = [self._parent / f"v{number}" for number in self._numbers()]
-        return folders[: folders.index(newest)] if newest else []
-
-    def begin(self) -> Folder:
-        """Create a folder that nobody has used, not even a run that crashed."""
-        self._last_number = (self._last_number or max(self._numbers(), default=0)) + 1
-        folder = self._parent / f"v{self._last_number}"
-        if folder.exists():
-            raise FileExistsError(f"{folder.path} belongs to another writer")
-        folder.create()
-        self._made.add(folder)
-        return folder
-
-    def publish(self, version: Folder) -> None:
-        (version / _PUBLISHED).write_text()
-
-    def retire(self, version: Folder) -> None:
-        """Note that a version is superseded, and remove an earlier such version if this object created it."""
-        self._superseded.append(version)
-        if len(self._superseded) > _SUPERSEDED_KEPT:
-            self.remove_if_own(self._superseded.pop(0))
-
-    def remove_if_own(self, version: Folder) -> None:
-        """Remove a version that this object created; any other stays."""
-        if version in self._made:
-            self._made.remove(version)
-            file_system, path = version.resolve()
-            file_system.delete(path, True)
-
-    def _numbers(self) -> list[int]:
-        return sorted(int(name[1:]) for name in self._parent.names() if re.fullmatch(r"v\d+", name))
-
-
-def own_staging() -> dict[str, str]:
-    """Writer options that give one append a staging folder of its own.
-
-    By default all appends to a folder share one, and each commits whatever a killed run has left in it.
-    """
-    return {"mapreduce.job.application.attempt.id": str(uuid.uuid4().int % 2**31)}
+    def remove(self) -> None:
+        file_system, path = self._resolve()
+        file_system.delete(path, True)

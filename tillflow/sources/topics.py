@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from pathlib import Path
 from typing import Protocol
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillflow.schemas import RECORD, ddl
 from tillflow.sources.datasets import stream_files
-from tillflow.sources.storage import Folder, own_staging
+from tillflow.sources.storage import Folder
 
 # The Kafka source's name for each record column.
 _KAFKA_COLUMNS = {
@@ -30,6 +31,9 @@ _CREATE_TIME = 0
 # `monotonically_increasing_id` counts the rows of a task in its lower 33 bits.
 _ROW_IN_TASK = (1 << 33) - 1
 
+# A broker's backlog is worked through in batches of this size, so that a failure costs no more than one.
+MAX_BATCH_RECORDS = 100_000_000
+
 
 class Topic(Protocol):
     """Somewhere to publish payloads and to stream records from."""
@@ -37,8 +41,8 @@ class Topic(Protocol):
     def stream(self, spark: SparkSession) -> DataFrame:
         """The records as a stream with the RECORD schema."""
 
-    def publish(self, payloads: DataFrame) -> None:
-        """Send one keyless record for each row's `value`."""
+    def publish(self, payloads: DataFrame, label: str | None = None) -> None:
+        """Send one keyless record for each row's `value`. A second attempt has the `label` of the first."""
 
 
 @dataclass(frozen=True)
@@ -70,9 +74,9 @@ class KafkaTopic:
     servers: str
     name: str
     tls: MutualTls | None = None
-    starting_offsets: str = "latest"
+    starting_offsets: str = "earliest"
     fail_on_data_loss: bool = False
-    max_records_per_batch: int | None = None
+    max_records_per_batch: int | None = MAX_BATCH_RECORDS
     # Splits the backlog of a busy partition over several tasks.
     max_records_per_task: int = 1_000_000
 
@@ -95,7 +99,7 @@ class KafkaTopic:
         hide_private_key(spark)
         return kafka_records(spark.readStream.load(format="kafka", **options))
 
-    def publish(self, payloads: DataFrame) -> None:
+    def publish(self, payloads: DataFrame, label: str | None = None) -> None:
         """Delivery is at least once: a retried task sends its records again."""
         options = self.write_options()
         hide_private_key(payloads.sparkSession)
@@ -129,20 +133,26 @@ class RecordFiles:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         limit = {"maxFilesPerTrigger": str(self.max_files_per_batch)} if self.max_files_per_batch else {}
-        return stream_files(spark, self.path, RECORD, ignoreMissingFiles=not self.fail_on_data_loss, **limit)
+        options = {"ignoreMissingFiles": not self.fail_on_data_loss, "recursiveFileLookup": True}
+        return stream_files(spark, self.path, RECORD, **options, **limit)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records published so far."""
-        return spark.read.schema(ddl(RECORD)).parquet(self.path)
+        return spark.read.schema(ddl(RECORD)).parquet(self.path, recursiveFileLookup=True)
 
-    def publish(self, payloads: DataFrame) -> None:
-        """Append the records; a folder takes one publisher at a time.
+    def publish(self, payloads: DataFrame, label: str | None = None) -> None:
+        """Add the records as one delivery, unless one with this label is there. It appears all at once.
 
-        Each task opens a new partition and numbers its rows from 0, which gives unique positions
-        and gapless offsets without a shuffle.
+        A folder takes one publisher at a time. Each task opens a new partition and numbers its rows from 0,
+        which gives unique positions and gapless offsets without a shuffle.
         """
-        partition = F.spark_partition_id() + self._next_partition(payloads.sparkSession)
-        payloads.select(
+        folder, label = Folder(payloads.sparkSession, self.path), label or uuid.uuid4().hex
+        deliveries = [name for name in folder.names() if name.startswith("delivery=")]
+        if any(name.partition("-")[2] == label for name in deliveries):
+            return
+        first_partition = _next_partition(folder, max(deliveries, default=None))
+        partition = F.spark_partition_id() + first_partition
+        records = payloads.select(
             F.lit(self.name).alias("topic"),
             partition.alias("record_partition"),
             F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK).alias("record_offset"),
@@ -150,9 +160,17 @@ class RecordFiles:
             F.col("value").alias("record_value"),
             F.current_timestamp().alias("record_time"),
             F.lit(_CREATE_TIME).alias("record_time_type"),
-        ).write.options(**own_staging()).parquet(self.path, mode="append")
-
-    def _next_partition(self, spark: SparkSession) -> int:
-        if not Folder(spark, self.path).exists():
-            return 0
-        return self.read(spark).agg(F.max("record_partition") + 1).first()[0] or 0
+        )
+        with folder.staging() as staged:
+            records.write.parquet(staged.path)
+            staged.move_to(folder / f"delivery={first_partition:010}-{label}")
+
+
+def _next_partition(topic: Folder, last_delivery: str | None) -> int:
+    """The first unused partition. A delivery is named after its first, and Spark numbers its files by task."""
+    if last_delivery:
+        tasks = (int(file.split("-")[1]) for file in (topic / last_delivery).names())
+        return int(last_delivery.removeprefix("delivery=").partition("-")[0]) + max(tasks, default=0) + 1
+    if not topic.exists():
+        return 0
+    return RecordFiles(topic.path).read(topic.spark).agg(F.max("record_partition") + 1).first()[0] or 0

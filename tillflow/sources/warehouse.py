@@ -1,55 +1,75 @@
-"""Named, commented tables in one namespace, stored below one folder.
+"""Tables as plain folders that Spark's writers fill, published under commented names in one namespace.
 
-Spark cannot overwrite plain files atomically, so nothing is overwritten in place. Replacements go into a
-new folder, and ALTER TABLE then points the table or its partitions there. Readers never see half a write,
-and a crash leaves the old rows.
+    <root>/<table>/current                  names the table's folder; absent until the first replacement
+    <root>/<table>/<folder>/<writer>/...    Parquet files: of a streaming file sink, or by `batch_id=N`
 
-    <root>/<table>/v<N>/data                 the table's files; a rebuild fills the next version
-    <root>/<table>/v<N>/patches/v<M>/data    partitions that were replaced since
-    <root>/<table>/v<N>/definition.json      lets a session without a metastore find the table
-
-A run removes only the superseded folders that it wrote itself.
+A name is a view over the files. It lists them anew for every query and fails if they are gone. Plain files
+cannot be overwritten atomically, so a replacement fills a new folder and one ALTER VIEW switches to it.
 """
 
 from __future__ import annotations
 
-import dataclasses
-import json
 import re
+import threading
+import time
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from datetime import date
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillflow.sources.catalog import CatalogEntry, Definition
 from tillflow.sources.scratch import scratch_folder
-from tillflow.sources.storage import MAX_BATCH_BYTES, Folder, Versions, own_staging
+from tillflow.sources.storage import ANY_FILE_AGE, MAX_BATCH_BYTES, Folder, OwnFolder
 
 DEFAULT_NAMESPACE = "restaurant_sales"
 
+# The folder name that Spark gives a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# One task writes at most what so many tasks have read, however many rows a partition has.
+_READERS_PER_WRITER = 8
+
+# Short pages let a filter on the sort column skip most of a file.
+_SORTED_FILE_OPTIONS = {"parquet.page.row.count.limit": "2000"}
 
-@dataclasses.dataclass(frozen=True)
+
+@dataclass(frozen=True)
 class TableSpec:
-    """A table's name and comment, and the date column by which its files are laid out, if any."""
+    """A table's name, comment and layout.
+
+    `query` turns the stored `{rows}` into those that readers see, where each batch stores only changes.
+    Jobs that add to the same table each have a folder of their own, named in `writers`.
+    """
 
     name: str
     comment: str = ""
     partition_by: str | None = None
+    sort_by: str | None = None
+    query: str | None = None
+    writers: tuple[str, ...] = ("data",)
+    partition_type: str = "date"
 
     @property
     def partition_columns(self) -> list[str]:
         return [self.partition_by] if self.partition_by else []
 
     def clustered(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together before a write; a huge partition is split among tasks."""
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+        """Bring each partition's rows together before a write, but share a large one out among tasks."""
+        if self.partition_by:
+            share = F.floor(F.spark_partition_id() / _READERS_PER_WRITER)
+            rows = rows.withColumn("_share", share).hint("rebalance", self.partition_by, "_share").drop("_share")
+        return rows.sortWithinPartitions(*self.partition_columns, self.sort_by) if self.sort_by else rows
 
 
 class Warehouse:
-    """A catalog namespace and the folder that holds its tables, in a file format such as Parquet or ORC."""
+    """A catalog namespace and the folder that holds its tables, in a file format such as Parquet or ORC.
+
+    A run removes a folder that it wrote itself once that has been superseded for `grace_seconds`.
+    """
 
     def __init__(
         self,
@@ -57,11 +77,13 @@ class Warehouse:
         root: str,
         namespace: str = DEFAULT_NAMESPACE,
         table_format: str = "parquet",
+        grace_seconds: float = 3_600,
     ):
         self.spark = spark
         self.root = Folder(spark, root).absolute()
         self.namespace = _identifier(namespace)
         self.table_format = _identifier(table_format)
+        self.grace_seconds = grace_seconds
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION :path", {"path": self.root.path})
 
     @classmethod
@@ -71,17 +93,7 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse").path, namespace)
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self, spec, self.root / _identifier(spec.name))
-
-    def stored_tables(self) -> list[Table]:
-        """Every table that has been written here, for reading."""
-        found = (self.table(TableSpec(name)) for name in self.root.names() if name.isidentifier())
-        return [table for table in found if table.exists()]
-
-    def attach_all(self) -> None:
-        """Put every stored table into the catalog, so that SQL can name it."""
-        for table in self.stored_tables():
-            table.attach()
+        return Table(self, spec)
 
 
 def or_scratch(spark: SparkSession, warehouse: Warehouse | None) -> Warehouse:
@@ -90,184 +102,187 @@ def or_scratch(spark: SparkSession, warehouse: Warehouse | None) -> Warehouse:
 
 
 class Table:
-    """One stored table. It takes one writer at a time."""
+    """One stored table. Every read looks up its current folder, so it sees all writes that have finished."""
 
-    def __init__(self, warehouse: Warehouse, spec: TableSpec, home: Folder, version: Folder | None = None):
+    def __init__(self, warehouse: Warehouse, spec: TableSpec, unpublished: Folder | None = None):
         self.spark = warehouse.spark
         self.spec = spec
-        self.name = f"{warehouse.namespace}.{spec.name}"
+        self.name = f"{warehouse.namespace}.{_identifier(spec.name)}"
         self.format = warehouse.table_format
-        self.home = home
+        self.home = warehouse.root / spec.name
         self._warehouse = warehouse
-        self._entry = CatalogEntry(self.spark, self.name)
-        if self._entry.exists() and not home.contains(self._entry.location()):
-            raise ValueError(f"the catalog's {self.name} is not stored in {home.path}; use another namespace")
-        self.versions = Versions(home)
-        self._use(version or next(self.versions.newest_first(), home / "v0"))
-
-    def exists(self) -> bool:
-        return self._definition_file.exists()
+        self._unpublished = unpublished
+        self._known_columns: tuple[Folder, StructType] | None = None
+        self._view: str | None = None
+        # A stream's batches and the thread that waits for it both attach the table.
+        self._attaching = threading.Lock()
+        self._own_folders: list[tuple[float, OwnFolder]] = []
 
-    def has_files(self) -> bool:
-        return any(not name.startswith(("_", ".")) for name in self.data.names())
+    @property
+    def folder(self) -> Folder:
+        return self._current()[0]
 
-    def has_sink_log(self) -> bool:
-        """Whether Spark's streaming file sink writes the table. Readers then see only the files it logged."""
-        return (self.data / "_spark_metadata").exists()
+    def files_of(self, writer: str | None = None) -> Folder:
+        return self.folder / (writer or self.spec.writers[0])
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether the last `replace_partitions` was for this streaming batch."""
-        last = next(self.patches.newest_first(), None)
-        return last is not None and (last / f"_batch-{batch_id}").exists()
+    def exists(self) -> bool:
+        return bool(self._filled(self.folder))
 
     def declare(self, schema: StructType) -> None:
-        """Create the table, empty, unless it exists. Refuses other columns than it has."""
-        self._define(schema)
-        self.data.create()
-        self.attach()
+        """Announce the columns that will be written. Refuses others than the stored rows have."""
+        folder, wanted = self.folder, self._without_layout(schema.toNullable())
+        if self._filled(folder) and (changed := _differences(self._columns(folder), wanted)):
+            raise ValueError(f"{self.name} needs a rebuild, since these changed: {', '.join(changed)}")
+        self._known_columns = folder, wanted
+        folder.create()
 
     def attach(self) -> None:
-        """Put the stored table into this session's catalog, unless it is there."""
-        if self._entry.exists():
-            return
-        definition = self._definition()
-        if definition.partition_by and self.has_sink_log():
-            # Created right on top of a sink's log, a partitioned table would lose its declared columns.
-            self._entry.create(definition, self.version.path)
-            self._entry.move(self.data.path)
-            return
-        self._entry.create(definition, self.data.path)
-        if definition.partition_by:
-            if self.has_files():
-                self.spark.catalog.recoverPartitions(self.name)
-            self._point_partitions(self.patches.newest_first())
+        """Point the table's name in this session's catalog at its current files."""
+        with self._attaching:
+            view = None if self._unpublished else self._current_view()
+            if view and view != self._view:
+                traits = f"COMMENT {self.spec.comment!r} TBLPROPERTIES ('home' = {self.home.path!r})"
+                create = f"CREATE VIEW IF NOT EXISTS {self.name} {traits}"
+                self.spark.sql(f"{f'ALTER VIEW {self.name}' if self._is_in_catalog() else create} AS {view}")
+                self._view = view
 
     def read(self) -> DataFrame:
         """A snapshot of the whole table."""
         self.attach()
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.read.table(self.name)
+        return self.served(self.stored())
+
+    def stored(self, partitions: Iterable | None = None) -> DataFrame:
+        """The rows as they were written, with their `batch_id`. Only the given partitions are even listed."""
+        folder, condition = self._current()
+        schema, parts = self._schema(folder), []
+        for files in self._filled(folder):
+            wanted = [files] if partitions is None else (self._partition(files, each) for each in partitions)
+            if paths := [each.path for each in wanted if each.exists()]:
+                parts.append(self.spark.read.load(paths, self.format, schema, basePath=files.path))
+        parts = parts or [self.spark.read.load([], self.format, schema).limit(0)]
+        return reduce(DataFrame.unionByName, parts).where(condition)
+
+    def served(self, stored: DataFrame) -> DataFrame:
+        """What readers see of some stored rows."""
+        rows = stored.drop("batch_id")
+        return self.spark.sql(self.spec.query, rows=rows) if self.spec.query else rows
 
     def stream(self) -> DataFrame:
-        """The rows appended to the table, without its partition column, as a stream."""
-        self.attach()
-        reader = self.spark.readStream.options(maxBytesPerTrigger=MAX_BATCH_BYTES)
-        rows, partition_by = reader.table(self.name), self._definition().partition_by
-        if not partition_by:
-            return rows
-        if self.has_sink_log():
-            return rows.drop(partition_by)
-        # Rows appended to a partition that was once emptied lie among the patches.
-        reader = reader.options(recursiveFileLookup=True, pathGlobFilter="part-*")
-        return reader.load(self.version.path, self.format, rows.drop(partition_by).schema)
-
-    def append(self, rows: DataFrame) -> None:
-        self._refuse_sink_log()
+        """The rows that are appended to the table, without its partition column, as a stream."""
+        folder, condition = self._current()
+        reader = self.spark.readStream.options(maxBytesPerTrigger=MAX_BATCH_BYTES, maxFileAge=ANY_FILE_AGE)
+        schema, parts = self._schema(folder), []
+        for writer in self.spec.writers:
+            (folder / writer).create()
+            parts.append(reader.load((folder / writer).path, self.format, schema))
+        return reduce(DataFrame.unionByName, parts).where(condition).drop("batch_id", *self.spec.partition_columns)
+
+    def append(self, rows: DataFrame, batch_id: int | None = None, writer: str | None = None) -> None:
+        """Add rows as one batch, which appears all at once in each partition.
+
+        Where a batch of this id is there already, it stays. So a stream can hand over a batch again.
+        """
         self.declare(rows.schema)
-        self._entry.insert(self.spec.clustered(rows), own_staging())
+        files, batch = self.files_of(writer), f"batch_id={time.time_ns() if batch_id is None else batch_id}"
+        if _sink_log(files).exists():
+            raise ValueError(f"{self.name} is written by a stream, whose log would hide other files")
+        files.create()
+        with files.staging() as staged:
+            options = _SORTED_FILE_OPTIONS if self.spec.sort_by else {}
+            self.spec.clustered(rows).write.save(staged.path, self.format, None, self.spec.partition_columns, **options)
+            for name in list(staged.names()) if self.spec.partition_by else [""]:
+                if not (files / name / batch).exists():
+                    (files / name).create()
+                    (staged / name).move_to(files / name / batch)
+        self.attach()
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, batch_id: int = -1) -> None:
         """Replace all rows, and the columns too if they differ. The rows may come from this table."""
-        self._refuse_sink_log()
         with self.rebuilding() as successor:
-            successor._define(rows.schema)
-            self._write(rows, successor.data)
+            successor.append(rows, batch_id)
 
     @contextmanager
     def rebuilding(self) -> Iterator[Table]:
         """Yield an empty successor to fill. Readers switch over to it only if the block succeeds."""
-        spec = dataclasses.replace(self.spec, name=f"{self.spec.name}_rebuild_{uuid.uuid4().hex[:8]}")
-        successor = Table(self._warehouse, spec, self.home, self.versions.begin())
+        self._is_in_catalog()
+        folder = self.home.fresh("rows")
+        successor = Table(self._warehouse, self.spec, folder)
         try:
             yield successor
-        finally:
-            successor._entry.drop()
-        can_move = self._entry.exists() and self._definition() == successor._definition()
-        predecessor = self.version
-        self.versions.publish(successor.version)
-        self._use(successor.version)
-        if can_move and not self.spec.partition_by:
-            self._entry.move(self.data.path)
-        else:
-            self._entry.drop()
-            self.attach()
-        self.versions.retire(predecessor)
-
-    def replace_partitions(
-        self, rows: DataFrame, batch_id: int | None = None, emptied: Iterable[date] = ()
-    ) -> None:
-        """Replace the partitions that occur in the rows, which may come from this table.
-
-        The `emptied` partitions are replaced even if no row is in them.
-        """
-        self._refuse_sink_log()
-        self.declare(rows.schema)
-        patch = self.patches.begin()
-        self._write(rows, patch / "data")
-        for day in emptied:
-            (patch / "data" / f"{self.spec.partition_by}={day}").create()
-        if batch_id is not None:
-            (patch / f"_batch-{batch_id}").write_text()
-        self.patches.publish(patch)
-        replaced = self._point_partitions([patch])
-
-        for older, partitions in list(self._partitions_served.items()):
-            partitions -= replaced
-            if not partitions:
-                del self._partitions_served[older]
-                self.patches.retire(older)
-        self._partitions_served[patch] = replaced
-
-    def repoint_last_patch(self) -> None:
-        """Finish a `replace_partitions` that crashed after publishing its files, before the catalog knew."""
+        except Exception:
+            folder.remove()
+            raise
+        (self.home / "current").write_text(folder.name)
+        self._known_columns = successor._known_columns
         self.attach()
-        self._point_partitions([next(self.patches.newest_first())])
-
-    def _use(self, version: Folder) -> None:
-        self.version = version
-        self.data = version / "data"
-        self._definition_file = version / "definition.json"
-        self.patches = Versions(version / "patches")
-        self._partitions_served: dict[Folder, set[str]] = {}
-
-    def _refuse_sink_log(self) -> None:
-        if self.has_sink_log():
-            raise ValueError(f"{self.name} is written by a stream; a batch job cannot change it")
-
-    def _write(self, rows: DataFrame, folder: Folder) -> None:
-        writer = self.spec.clustered(rows).write.partitionBy(self.spec.partition_columns)
-        writer.save(folder.path, self.format)
-
-    def _definition(self) -> Definition:
-        if not self.exists():
-            raise FileNotFoundError(f"{self.name} has not been written to {self.home.path}")
-        return Definition(**json.loads(self._definition_file.read_text()))
-
-    def _define(self, schema: StructType) -> None:
-        columns = schema.toNullable().toDDL()
-        wanted = Definition(columns, self.format, self.spec.partition_by, self.spec.comment)
-        if not self.exists():
-            self._definition_file.write_text(json.dumps(dataclasses.asdict(wanted), indent=2))
-        elif changed := _differences(self._definition(), wanted):
-            raise ValueError(f"{self.name} needs a rebuild, since these changed: {', '.join(changed)}")
-
-    def _point_partitions(self, newest_first: Iterable[Folder]) -> set[str]:
-        """Point each partition that the patches hold at its newest folder; returns those partitions."""
-        locations: dict[str, str] = {}
-        for patch in newest_first:
-            for name, folder in (patch / "data").partitions().items():
-                locations.setdefault(name, folder.path)
-        self._entry.move_partitions(locations)
-        return set(locations)
-
-
-def _differences(stored: Definition, wanted: Definition) -> list[str]:
-    """The settings that differ, and the columns whose name, type or comment does."""
-
-    def traits(definition: Definition) -> set[tuple]:
-        columns = StructType.fromDDL(definition.columns)
-        layout = {("format", definition.format), ("partitioning", definition.partition_by)}
-        return layout | {(each.name, each.dataType, each.metadata.get("comment")) for each in columns}
+        self._own_folders.append((time.monotonic(), folder))
+        while self._own_folders[1:] and time.monotonic() - self._own_folders[1][0] >= self._warehouse.grace_seconds:
+            self._own_folders.pop(0)[1].remove()
+
+    def restrict(self, condition: str) -> None:
+        """From now on, serve only the stored rows that meet this SQL condition, to streams as well."""
+        (self.home / "current").write_text(f"{self.folder.name} WHERE {condition}")
+
+    def _current(self) -> tuple[Folder, str]:
+        if self._unpublished:
+            return self._unpublished, "true"
+        pointer = self.home / "current"
+        name, _, condition = (pointer.read_text() if pointer.exists() else "rows").partition(" WHERE ")
+        return self.home / name, condition or "true"
+
+    def _current_view(self) -> str | None:
+        folder, condition = self._current()
+        columns = ", ".join(f"`{name.replace('`', '``')}`" for name in self._schema(folder).names[:-1])
+        sources = (f"{self.format}.`{files.path}`" for files in self._filled(folder))
+        rows = " UNION ALL ".join(f"SELECT {columns} FROM {source} WHERE {condition}" for source in sources)
+        return self.spec.query.format(rows=f"({rows})") if rows and self.spec.query else rows or None
+
+    def _filled(self, folder: Folder) -> list[Folder]:
+        """The writers' folders in which something has been committed."""
+        written = (files for files in (folder / writer for writer in self.spec.writers) if any(files.names()))
+        return [files for files in written if any(_sink_log(files).names()) or not _sink_log(files).exists()]
+
+    def _columns(self, folder: Folder) -> StructType:
+        """The columns inside the files: as declared or, failing that, as the files state them."""
+        if not (self._known_columns and self._known_columns[0] == folder and folder.exists()):
+            if not (filled := self._filled(folder)):
+                raise FileNotFoundError(f"{self.name} has no files in {folder.path}")
+            self._known_columns = folder, self._without_layout(self.spark.read.load(filled[0].path, self.format).schema)
+        return self._known_columns[1]
+
+    def _schema(self, folder: Folder) -> StructType:
+        schema = StructType(list(self._columns(folder)))
+        for name in self.spec.partition_columns:
+            schema.add(name, self.spec.partition_type)
+        return schema.add("batch_id", "long")
+
+    def _without_layout(self, schema: StructType) -> StructType:
+        return StructType([each for each in schema if each.name not in ("batch_id", self.spec.partition_by)])
+
+    def _partition(self, files: Folder, value: object) -> Folder:
+        return files / f"{self.spec.partition_by}={_NULL_PARTITION if value is None else value}"
+
+    def _is_in_catalog(self) -> bool:
+        """Whether the name exists. Refuses one that stands for something else."""
+        if not self.spark.catalog.tableExists(self.name):
+            return False
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+        if properties.get("home") != self.home.path:
+            raise ValueError(f"the catalog's {self.name} is not stored in {self.home.path}; use another namespace")
+        return True
+
+
+def _sink_log(files: Folder) -> Folder:
+    """Where Spark's streaming file sink lists its files. If it exists, readers see only those."""
+    return files / "_spark_metadata"
+
+
+def _differences(stored: StructType, wanted: StructType) -> list[str]:
+    """The columns whose name, type or comment differs. Not every file format keeps comments."""
+    commented = any("comment" in each.metadata for each in stored)
+
+    def traits(columns: StructType) -> set[tuple]:
+        return {(each.name, each.dataType, commented and each.metadata.get("comment")) for each in columns}
 
     return sorted({name for name, *_ in traits(stored) ^ traits(wanted)})
 

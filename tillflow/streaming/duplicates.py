@@ -1,36 +1,35 @@
 """A silver stream without second deliveries."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
 from tillflow.operators.gold import order_day
 from tillflow.operators.joins import join_null_safe
 from tillflow.schemas import EVENT
-from tillflow.sources.pruning import dates_in, on_dates
+from tillflow.sources.pruning import dates_in, near_values_in
 from tillflow.sources.warehouse import Table
-from tillflow.streaming.merging import cached
-from tillflow.streaming.sinks import for_each_batch
+from tillflow.streaming.sinks import TableStream, cached, for_each_batch
 
 
-def land_distinct_orders(orders: DataFrame, table: Table, interval: str | None = None) -> StreamingQuery:
-    """Append the first occurrence of each event to a table partitioned by `day`.
+def land_distinct_orders(orders: DataFrame, table: Table, interval: str | None = None) -> TableStream:
+    """Append the first occurrence of each event to a table that is laid out by `day` and sorted by time.
 
     Copies may arrive any time apart, so `dropDuplicates` would hold every event in state for good and
     send all copies of one to a single task. But copies share their event time. Each batch is therefore
-    reduced to distinct events and compared with the stored rows of its own days only. A batch that comes
-    again after a failure is removed by that same comparison.
+    reduced to distinct events and compared only with the stored pages that hold its own times.
     """
     rows = orders.select(*EVENT, order_day())
 
-    def append_unseen(batch: DataFrame, _batch_id: int) -> None:
-        if not table.has_files():
-            table.append(batch.distinct())
+    def append_unseen(batch: DataFrame, batch_id: int) -> None:
+        if not table.exists():
+            table.append(batch.distinct(), batch_id)
             return
         with cached(batch.distinct()) as events:
-            stored = table.read().where(on_dates("day", dates_in(events, "day")))
-            # With the batch on the right, Spark can broadcast it if it is small, and not shuffle the days.
-            seen = join_null_safe(stored, events, list(EVENT), "left_semi")
-            table.append(join_null_safe(events, seen, list(EVENT), "left_anti"))
+            stored = table.stored(dates_in(events, "day")).where(F.col("batch_id") < batch_id)
+            nearby = stored.where(near_values_in(events, "timestamp"))
+            # With the batch on the right, Spark can broadcast it if it is small, and not shuffle what is stored.
+            seen = join_null_safe(nearby, events, list(EVENT), "left_semi")
+            table.append(join_null_safe(events, seen, list(EVENT), "left_anti"), batch_id)
 
     table.declare(rows.schema)
     return for_each_batch(rows, table, append_unseen, interval)

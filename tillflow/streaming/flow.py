@@ -8,7 +8,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillflow import tables
 from tillflow.functions.aggregates import total
@@ -16,37 +15,29 @@ from tillflow.menu import DEFAULT_MENU, Menu
 from tillflow.operators.expectations import VALID_JSON_PARSE, VALID_ORDER_ID, RuleCounts, expect_or_drop
 from tillflow.operators.gold import widen_orders
 from tillflow.operators.parsing import by_arrival_day, parse_records
-from tillflow.schemas import EVENT, RECORD, RECORD_POSITION, Fields
-from tillflow.sources.pruning import dates_in, on_dates
+from tillflow.schemas import EVENT, RECORD, Fields
 from tillflow.sources.topics import Topic
 from tillflow.sources.warehouse import Table, Warehouse
-from tillflow.streaming.sinks import append_stream, await_streams, for_each_batch
+from tillflow.streaming.sinks import TableStream, append_stream, await_streams, for_each_batch
 
 
-def land_bronze(records: DataFrame, bronze: Table, interval: str | None = None) -> StreamingQuery:
-    """Append every record as it is, bad payloads too."""
-    return append_stream(records.select(*RECORD), bronze, interval)
+def bronze_of(warehouse: Warehouse, archivable: bool = False) -> Table:
+    """The warehouse's bronze in the layout that it has. A new one is laid out by day if it is `archivable`."""
+    stored = next(warehouse.table(tables.BRONZE).files_of().names(), None)
+    by_day = archivable if stored is None else stored.startswith("day=")
+    return warehouse.table(tables.BRONZE_BY_DAY if by_day else tables.BRONZE)
 
 
-def land_bronze_by_day(records: DataFrame, bronze: Table, interval: str | None = None) -> StreamingQuery:
-    """Like `land_bronze`, for a table partitioned by arrival `day` whose old days can be archived.
+def land_bronze(records: DataFrame, bronze: Table, interval: str | None = None) -> TableStream:
+    """Append every record as it is, bad payloads too.
 
-    The file sink's log cannot give up files, so this appends without it. Only the first batch of a run
-    can have been written before; it is compared with the stored records of its days.
+    A table by arrival `day` keeps its batches apart, which tells an archived day's late records from its others.
     """
-    rows = by_arrival_day(records.select(*RECORD))
-    may_repeat = bronze.has_files()
-
-    def append(batch: DataFrame, _batch_id: int) -> None:
-        nonlocal may_repeat
-        if may_repeat:
-            stored = bronze.read().where(on_dates("day", dates_in(batch, "day")))
-            batch = batch.join(stored, list(RECORD_POSITION), "left_anti")
-        bronze.append(batch)
-        may_repeat = False
-
-    bronze.declare(rows.schema)
-    return for_each_batch(rows, bronze, append, interval)
+    records = records.select(*RECORD)
+    if not bronze.spec.partition_by:
+        return append_stream(records, bronze, interval)
+    bronze.declare(records.schema)
+    return for_each_batch(by_arrival_day(records), bronze, bronze.append, interval)
 
 
 def land_silver(
@@ -55,7 +46,7 @@ def land_silver(
     interval: str | None = None,
     fields: Fields = EVENT,
     keep: Sequence[str] = (),
-) -> StreamingQuery:
+) -> TableStream:
     """Append the orders parsed from a stream of bronze rows, counting the records that give none."""
     orders = expect_or_drop(parse_records(records, fields, keep), VALID_JSON_PARSE)
     return append_stream(orders, silver, interval)
@@ -67,7 +58,7 @@ def land_gold(
     interval: str | None = None,
     menu: Menu = DEFAULT_MENU,
     time_zone: str = "UTC",
-) -> StreamingQuery:
+) -> TableStream:
     """Append one flat row per new silver row. Silver only grows, so this always equals a full refresh."""
     wide = widen_orders(orders, menu, time_zone, with_day=gold.spec.partition_by == "day")
     return append_stream(expect_or_drop(wide, VALID_ORDER_ID), gold, interval)
@@ -76,7 +67,7 @@ def land_gold(
 class OrderFlow:
     """The three layers in one warehouse. Each reads the stored layer before it and has its own progress.
 
-    An `archivable` flow stores bronze by arrival day, so that `archive_old_records` can work on it.
+    A flow that starts as `archivable` stores bronze by arrival day, so that its old days can be archived.
     """
 
     def __init__(
@@ -87,22 +78,22 @@ class OrderFlow:
         time_zone: str = "UTC",
         archivable: bool = False,
     ):
-        self.bronze = warehouse.table(tables.BRONZE_BY_DAY if archivable else tables.BRONZE)
+        self.warehouse = warehouse
+        self.bronze = bronze_of(warehouse, archivable)
         self.silver = warehouse.table(tables.SILVER)
         self.gold = warehouse.table(tables.GOLD)
-        self._land_bronze = land_bronze_by_day if archivable else land_bronze
         self._topic = topic
         self._menu = menu
         self._time_zone = time_zone
 
-    def start_bronze(self, interval: str | None = None) -> StreamingQuery:
-        return self._land_bronze(self._topic.stream(self.bronze.spark), self.bronze, interval)
+    def start_bronze(self, interval: str | None = None) -> TableStream:
+        return land_bronze(self._topic.stream(self.bronze.spark), self.bronze, interval)
 
-    def start_silver(self, interval: str | None = None) -> StreamingQuery:
+    def start_silver(self, interval: str | None = None) -> TableStream:
         return land_silver(self.bronze.stream(), self.silver, interval)
 
-    def start_gold(self, interval: str | None = None) -> StreamingQuery:
-        return land_gold(self.silver.stream(), self.gold, interval, self._menu, self._time_zone)
+    def start_gold(self, interval: str | None = None) -> TableStream:
+        return land_gold(_feed(self.silver, self.gold), self.gold, interval, self._menu, self._time_zone)
 
     def run(self, interval: str | None = None) -> dict[str, RuleCounts]:
         """Run until stopped or, without an interval, drain the layers in turn. Returns the quality counts."""
@@ -112,14 +103,14 @@ class OrderFlow:
             for start in layers:
                 counts |= await_streams(start())
             return counts
-        queries: list[StreamingQuery] = []
+        streams: list[TableStream] = []
         try:
             for start in layers:
-                queries.append(start(interval))
-            return counts | await_streams(*queries)
+                streams.append(start(interval))
+            return counts | await_streams(*streams)
         finally:
-            for query in queries:
-                query.stop()
+            for stream in streams:
+                stream.query.stop()
 
     def layer_sizes(self) -> DataFrame:
         """One row: the stored rows of each layer, and gold's revenue. It shows how far a layer lags."""
@@ -132,6 +123,16 @@ class OrderFlow:
 
 
 def rebuild_streamed_gold(silver: Table, gold: Table, menu: Menu, time_zone: str) -> dict[str, RuleCounts]:
-    """Rebuild the gold of a stopped flow under new settings; a flow with those settings then carries on."""
+    """Refresh the gold of a stopped flow from all of silver; a flow with these settings then carries on."""
     with gold.rebuilding() as successor:
-        return await_streams(land_gold(silver.stream(), successor, None, menu, time_zone))
+        return await_streams(land_gold(_feed(silver, successor), successor, None, menu, time_zone))
+
+
+def _feed(silver: Table, gold: Table) -> DataFrame:
+    """Silver as a stream for gold. Gold would take every order of a rebuilt silver for new, so that is refused."""
+    source = gold.folder / "source"
+    if not source.exists():
+        source.write_text(silver.folder.name)
+    elif source.read_text() != silver.folder.name:
+        raise ValueError(f"{gold.name} needs a rebuild, since it was made from another {silver.name}")
+    return silver.stream()

@@ -4,15 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.times import MICROS_PER_SECOND, MINUTE, days_around, instant_day
 from tillflow.operators.drafts import apply_defaults, ordered_lines
 from tillflow.operators.skew import hot_keys, join_salted
-from tillflow.sources.pruning import dates_in, on_dates
+from tillflow.sources.pruning import dates_in, near_values_in
 from tillflow.sources.warehouse import Table
-from tillflow.streaming.merging import append_once, cached, with_batch_id
-from tillflow.streaming.sinks import for_each_batch
+from tillflow.streaming.sinks import TableStream, cached, for_each_batch
 
 _KEY = ("draft_id",)
 _HEADER = ("draft_id", "table_id", "submitted_at")
@@ -36,13 +34,13 @@ def track_kitchen_tickets(
     tickets: Table,
     interval: str | None = None,
     fresh_seconds: int = 30 * MINUTE,
-) -> StreamingQuery:
+) -> TableStream:
     """Append a ticket line as soon as both an ordered line and its header have arrived, in either order.
 
     Without a watermark, Spark's stream-to-stream join would hold both streams in state for good, with all
     lines of a form in one task. Here whatever may yet find a partner is stored by day in `waiting`: every
-    header, and the lines whose header has not come. A batch reads only the days within its reach, and it
-    salts the forms that have very many lines.
+    header, and the lines whose header has not come. Of the days within its reach, a batch reads only the
+    pages that hold its own form numbers, once. It salts the forms that have very many lines.
     """
     headers = apply_defaults(headers).select(*_HEADER, F.lit(True).alias("is_header"))
     timed_lines = lines.where(F.col("entered_at").isNotNull())
@@ -55,14 +53,15 @@ def track_kitchen_tickets(
 
     def join_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            days = dates_in(batch, days_around(time, fresh_seconds))
-            earlier = waiting.read().where(on_dates("day", days) & (F.col("batch_id") < batch_id))
-            matches, unmatched = _match(batch, earlier.select(*batch.columns), fresh_seconds)
-            append_once(tickets, by_day(matches), batch_id, days)
-            append_once(waiting, by_day(unmatched), batch_id, days)
+            days = waiting.stored(dates_in(batch, days_around(time, fresh_seconds)))
+            nearby = days.where(near_values_in(batch, "draft_id") & (F.col("batch_id") < batch_id))
+            with cached(nearby.select(*batch.columns)) as earlier:
+                matches, unmatched = _match(batch, earlier, fresh_seconds)
+                tickets.append(by_day(matches), batch_id)
+                waiting.append(by_day(unmatched), batch_id)
 
-    waiting.declare(with_batch_id(by_day(arrivals), 0).schema)
-    tickets.declare(with_batch_id(by_day(ticket_lines(headers, lines, fresh_seconds)), 0).schema)
+    waiting.declare(arrivals.schema)
+    tickets.declare(ticket_lines(headers, lines, fresh_seconds).schema)
     return for_each_batch(arrivals, tickets, join_batch, interval)
 
 

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.times import has_sound_clock, instant_day
 from tillflow.menu import Menu
@@ -14,13 +13,12 @@ from tillflow.operators.parsing import parse_orders
 from tillflow.operators.trends import dated
 from tillflow.schemas import RECORD_POSITION, event_fields
 from tillflow.sources.warehouse import Table
-from tillflow.streaming.merging import cached
-from tillflow.streaming.sinks import for_each_result, upsert_stream
+from tillflow.streaming.sinks import TableStream, cached, for_each_result, upsert_stream
 
 
 def track_dashboard(
-    records: DataFrame, table: Table, menu: Menu, interval: str | None = None
-) -> StreamingQuery:
+    records: DataFrame, table: Table, menu: Menu, interval: str | None = None, state_partitions: int | None = None
+) -> TableStream:
     """Replace a snapshot of the revenue, item and payment panels after each batch."""
     orders = with_units(parse_orders(records, event_fields("payment_mode", "items", "amount")), menu)
 
@@ -28,10 +26,13 @@ def track_dashboard(
         with cached(totals):
             table.replace(panels(totals, menu))
 
-    return for_each_result(mode_totals(orders, menu), table, replace_snapshot, "complete", interval)
+    by_mode = mode_totals(orders, menu)
+    return for_each_result(by_mode, table, replace_snapshot, "complete", interval, state_partitions)
 
 
-def track_table_status(records: DataFrame, table: Table, interval: str | None = None) -> StreamingQuery:
+def track_table_status(
+    records: DataFrame, table: Table, interval: str | None = None, state_partitions: int | None = None
+) -> TableStream:
     """Keep each restaurant table's order count and its latest order by event time.
 
     Orders with a wrong clock are ignored, or one from the future would stay on display for good.
@@ -46,16 +47,18 @@ def track_table_status(records: DataFrame, table: Table, interval: str | None =
         .groupBy("table_id")
         .agg(F.count("*").alias("orders"), latest.alias("latest"))
     )
-    return upsert_stream(status.select("table_id", "orders", "latest.*"), table, ["table_id"], interval)
+    rows = status.select("table_id", "orders", "latest.*")
+    return upsert_stream(rows, table, ["table_id"], interval, state_partitions)
 
 
 def track_delay_quantiles(
     records: DataFrame,
     table: Table,
     interval: str | None = None,
+    state_partitions: int | None = None,
     percents: Sequence[int] = (50, 95, 99),
     accuracy: int = 2_000,
-) -> StreamingQuery:
+) -> TableStream:
     """Keep percentiles of the delay from till to topic per arrival day, off by at most 1/accuracy in rank.
 
     The state is one quantile summary per day, not the delays themselves.
@@ -67,4 +70,4 @@ def track_delay_quantiles(
         F.count("*").alias("orders"),
         *(estimates[index].alias(f"p{percent}_ms") for index, percent in enumerate(percents)),
     )
-    return upsert_stream(days, table, ["day"], interval)
+    return upsert_stream(days, table, ["day"], interval, state_partitions)

@@ -1,18 +1,19 @@
 """Streaming jobs around prices: the history of validity periods, and alerts for wrong charges."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.operators.parsing import parse_orders
 from tillflow.operators.prices import price_alerts, price_periods
 from tillflow.schemas import RECORD_POSITION, event_fields
 from tillflow.sources.warehouse import Table
-from tillflow.streaming.sinks import append_stream, for_each_batch
+from tillflow.streaming.sinks import TableStream, for_each_batch
 
 
 def track_price_history(
     changes: DataFrame, price_log: Table, history: Table, interval: str | None = None
-) -> StreamingQuery:
+) -> TableStream:
     """Upsert each batch of changes into the history of price periods; a batch may be late, or come twice.
 
     The periods of the batch's dishes are rebuilt from the log of all changes received. The history alone
@@ -30,8 +31,12 @@ def track_price_history(
 
 
 def track_price_alerts(
-    records: DataFrame, alerts: Table, changes: DataFrame, interval: str | None = None
-) -> StreamingQuery:
-    """Append an alert for each wrongly charged entry. `changes` is a snapshot; restart to renew it."""
+    records: DataFrame, alerts: Table, read_changes: Callable[[], DataFrame], interval: str | None = None
+) -> TableStream:
+    """Append an alert for each wrongly charged entry. The price log is read anew for every batch."""
     orders = parse_orders(records, event_fields("items", "timestamp"), keep=RECORD_POSITION)
-    return append_stream(price_alerts(orders, changes), alerts, interval)
+
+    def append_alerts(batch: DataFrame, batch_id: int) -> None:
+        alerts.append(price_alerts(batch, read_changes()), batch_id)
+
+    return for_each_batch(orders, alerts, append_alerts, interval)

@@ -1,21 +1,20 @@
 """Streaming jobs that keep the records which silver drops, and repair those that allow it."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.operators.quarantine import beyond_repair, dropped_records, recovered_orders
 from tillflow.sources.warehouse import Table
-from tillflow.streaming.sinks import append_stream
+from tillflow.streaming.sinks import TableStream, append_stream
 
 
-def land_quarantine(records: DataFrame, quarantine: Table, interval: str | None = None) -> StreamingQuery:
+def land_quarantine(records: DataFrame, quarantine: Table, interval: str | None = None) -> TableStream:
     """Append the records that `land_silver` drops. With both running, each record lands in one table."""
     return append_stream(dropped_records(records), quarantine, interval)
 
 
 def repair_quarantine(
     quarantine: Table, recovered: Table, unrepaired: Table, interval: str | None = None
-) -> tuple[StreamingQuery, StreamingQuery]:
+) -> tuple[TableStream, TableStream]:
     """Sort each quarantined record, once, into the recovered orders or those that stay in quarantine."""
     return (
         append_stream(recovered_orders(quarantine.stream()), recovered, interval),

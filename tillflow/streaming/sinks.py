@@ -6,13 +6,16 @@ None makes it drain the input that is there and stop. Its progress is stored bes
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillflow.operators.expectations import RuleCounts
+from tillflow.session import session_settings
 from tillflow.sources.storage import Folder
 from tillflow.sources.warehouse import Table
 
@@ -21,50 +24,63 @@ log = logging.getLogger(__name__)
 # Spark remembers a query's last 100 batches; looking this often reads every one of them in time.
 _POLL_SECONDS = 2
 
-# Enough for aggregates with a row per payment mode, restaurant table or day.
-_STATE_PARTITIONS = 8
-
 BatchWriter = Callable[[DataFrame, int], None]
 
 
-def append_stream(rows: DataFrame, table: Table, interval: str | None = None) -> StreamingQuery:
+class TableStream(NamedTuple):
+    """A running query and the table that it keeps current."""
+
+    query: StreamingQuery
+    table: Table
+
+
+def append_stream(
+    rows: DataFrame, table: Table, interval: str | None = None, writer: str | None = None
+) -> TableStream:
     """Append a stream to a table through Spark's file sink, whose log makes each batch atomic."""
-    if table.has_files() and not table.has_sink_log():
+    files = table.files_of(writer)
+    # The progress must match the sink's log, so a rebuilt table starts with its own.
+    progress = table.folder / f"progress-{files.name}"
+    if any(files.names()) and not progress.exists():
         raise ValueError(f"{table.name} is written by batch jobs; the sink's log would hide their files")
     table.declare(rows.schema)
-    # The progress must match the sink's log, so a rebuilt version of the table starts with its own.
-    writer = _writer(table.spec.clustered(rows), table.name, table.version, interval)
-    return writer.start(table.data.path, table.format, partitionBy=table.spec.partition_columns)
+    stream = _writer(table.spec.clustered(rows), ".".join(filter(None, (table.name, writer))), progress, interval)
+    return TableStream(stream.start(files.path, table.format, partitionBy=table.spec.partition_columns), table)
 
 
 def for_each_batch(
-    rows: DataFrame, table: Table, write: BatchWriter, interval: str | None = None
-) -> StreamingQuery:
+    rows: DataFrame, table: Table, write: BatchWriter, interval: str | None = None, output_mode: str = "append"
+) -> TableStream:
     """Hand each batch and its id to `write`. After a failure the last batch comes again under the same id."""
-    return _writer(rows, table.name, table.home, interval).foreachBatch(write).start()
+    stream = _writer(rows, table.name, table.home / "progress", interval).outputMode(output_mode)
+    return TableStream(stream.foreachBatch(write).start(), table)
 
 
 def for_each_result(
-    aggregate: DataFrame, table: Table, write: BatchWriter, output_mode: str, interval: str | None = None
-) -> StreamingQuery:
-    """Like `for_each_batch`, for a streaming aggregate that has few keys.
-
-    A stream keeps one state store per shuffle partition and commits them all in every batch, and adaptive
-    execution cannot merge them. So the stream, which copies the session's settings, is started with few.
+    aggregate: DataFrame,
+    table: Table,
+    write: BatchWriter,
+    output_mode: str,
+    interval: str | None = None,
+    state_partitions: int | None = None,
+) -> TableStream:
+    """Like `for_each_batch`, for a streaming aggregate.
+
+    A stream commits one state store per shuffle partition in every batch. If it has few keys, few
+    `state_partitions` make its batches faster. The number that it first starts with stays for good.
     """
-    conf, setting = aggregate.sparkSession.conf, "spark.sql.shuffle.partitions"
-    usual = conf.get(setting)
-    conf.set(setting, min(int(usual), _STATE_PARTITIONS))
-    try:
-        writer = _writer(aggregate, table.name, table.home, interval)
-        return writer.outputMode(output_mode).foreachBatch(write).start()
-    finally:
-        conf.set(setting, usual)
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    with session_settings(aggregate.sparkSession, settings):
+        return for_each_batch(aggregate, table, write, interval, output_mode)
 
 
 def upsert_stream(
-    aggregate: DataFrame, table: Table, keys: Sequence[str], interval: str | None = None
-) -> StreamingQuery:
+    aggregate: DataFrame,
+    table: Table,
+    keys: Sequence[str],
+    interval: str | None = None,
+    state_partitions: int | None = None,
+) -> TableStream:
     """Keep one stored row per key of a streaming aggregate that has few keys.
 
     A batch holds the new totals of the keys it changed, so applying it twice does no harm.
@@ -76,22 +92,34 @@ def upsert_stream(
         table.replace(both.groupBy(*keys).agg(F.min_by(values, "_age").alias("row")).select(*keys, "row.*"))
 
     table.declare(aggregate.schema)
-    return for_each_result(aggregate, table, upsert, "update", interval)
+    return for_each_result(aggregate, table, upsert, "update", interval, state_partitions)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for the length of a block. The lineage stays, so a lost executor only costs time."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
-def await_streams(*queries: StreamingQuery) -> dict[str, RuleCounts]:
-    """Wait until the queries end, logging their quality counts; return this run's totals by rule.
+def await_streams(*streams: TableStream) -> dict[str, RuleCounts]:
+    """Wait until the streams end, logging their quality counts; return this run's totals by rule.
 
-    If one query fails or the wait is interrupted, the others are stopped too.
+    Each table gets its name in the catalog as soon as it has files. If one stream fails or the wait is
+    interrupted, the others are stopped too.
     """
     totals: dict[str, RuleCounts] = defaultdict(RuleCounts)
-    last_counted = {query.runId: -1 for query in queries}
-    running = list(queries)
+    last_counted = {query.runId: -1 for query, _ in streams}
+    running = list(streams)
     try:
         while running:
-            query = running.pop(0)
+            query, table = stream = running.pop(0)
             if not query.awaitTermination(_POLL_SECONDS):
-                running.append(query)
+                running.append(stream)
+            if table.exists():
+                table.attach()
             for batch in query.recentProgress:
                 if batch.observedMetrics and batch.batchId > last_counted[query.runId]:
                     last_counted[query.runId] = batch.batchId
@@ -99,12 +127,11 @@ def await_streams(*queries: StreamingQuery) -> dict[str, RuleCounts]:
                         log.info("%s, batch %d: %d passed, %d dropped", rule, batch.batchId, *row)
                         totals[rule] += RuleCounts(*row)
     finally:
-        for query in queries:
+        for query, _ in streams:
             query.stop()
     return dict(totals)
 
 
-def _writer(rows: DataFrame, name: str, folder: Folder, interval: str | None) -> DataStreamWriter:
+def _writer(rows: DataFrame, name: str, progress: Folder, interval: str | None) -> DataStreamWriter:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = rows.writeStream.queryName(name).option("checkpointLocation", (folder / "progress").path)
-    return writer.trigger(**trigger)
+    return rows.writeStream.queryName(name).option("checkpointLocation", progress.path).trigger(**trigger)

@@ -1,57 +1,51 @@
-"""Summaries over time that late orders keep correcting. Their tables are partitioned by `month`."""
+"""Summaries over time that late orders keep correcting.
 
-from collections.abc import Callable, Mapping
+Spark can only let go of aggregation state behind a watermark, and a watermark drops late orders. Here each
+batch instead stores its own sums, which the table's query adds up per key. No order is too late, nothing
+accumulates in executor memory, and a batch reads nothing that is stored.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.aggregates import orders_and_revenue, total
 from tillflow.functions.items import item_rows
-from tillflow.functions.times import HOUR, MINUTE, date_of, floor_div
+from tillflow.functions.times import HOUR, MINUTE, floor_div
 from tillflow.menu import Menu
+from tillflow.operators.baskets import daily_basket_sketches
 from tillflow.operators.expectations import VALID_JSON_PARSE, VALID_ORDER_ID, daily_rule_counts
 from tillflow.operators.gold import order_day, with_units
 from tillflow.operators.parsing import parse_orders, parse_records
 from tillflow.operators.trends import dated
 from tillflow.schemas import event_fields
-from tillflow.sources.pruning import dates_in, on_dates
 from tillflow.sources.warehouse import Table
-from tillflow.streaming.merging import cached, is_repeat
-from tillflow.streaming.sinks import for_each_batch
+from tillflow.streaming.sinks import TableStream, for_each_batch
 
 
 def track_summary(
     rows: DataFrame,
     table: Table,
     summarise: Callable[[DataFrame], DataFrame],
-    day: Column,
-    measures: Mapping[str, Callable[[str], Column]],
     interval: str | None = None,
-) -> StreamingQuery:
-    """Upsert `summarise(batch)` into a table: existing keys are updated and new ones inserted.
+    fold_every: int = 30,
+) -> TableStream:
+    """Add `summarise(batch)` to a summary table, which updates existing keys and inserts new ones.
 
-    `measures` says how two values of each measure combine; all other columns are the key, in which null
-    is a value like any other. `day` gives a summary row's date, and with it its partition.
+    After `fold_every` batches the stored sums are folded into one row per key, so readers open few files.
     """
 
-    def changes_of(batch: DataFrame) -> DataFrame:
-        return summarise(batch).withColumn("month", F.trunc(day, "month"))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        if is_repeat(table, batch_id):
-            return
-        with cached(changes_of(batch)) as changes:
-            stored = table.read().where(on_dates("month", dates_in(changes, "month")))
-            keys = [name for name in changes.columns if name not in measures]
-            combined = (combine(name).alias(name) for name, combine in measures.items())
-            table.replace_partitions(stored.unionByName(changes).groupBy(*keys).agg(*combined), batch_id)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        table.append(summarise(batch), batch_id)
+        if (batch_id + 1) % fold_every == 0:
+            table.replace(table.read(), batch_id)
 
-    table.declare(changes_of(rows).schema)
-    return for_each_batch(rows, table, upsert, interval)
+    table.declare(summarise(rows).schema)
+    return for_each_batch(rows, table, add, interval)
 
 
-def track_revenue_per_minute(records: DataFrame, table: Table, interval: str | None = None) -> StreamingQuery:
+def track_revenue_per_minute(records: DataFrame, table: Table, interval: str | None = None) -> TableStream:
     """Keep orders and revenue per minute of event time."""
     orders = dated(parse_orders(records, event_fields("amount", "timestamp")))
     minute_start = (floor_div(F.col("timestamp"), MINUTE) * MINUTE).alias("minute_start")
@@ -59,8 +53,7 @@ def track_revenue_per_minute(records: DataFrame, table: Table, interval: str | N
     def summarise(batch: DataFrame) -> DataFrame:
         return batch.groupBy(minute_start).agg(*orders_and_revenue())
 
-    measures = {"orders": F.sum, "revenue": F.sum}
-    return track_summary(orders, table, summarise, date_of(F.col("minute_start")), measures, interval)
+    return track_summary(orders, table, summarise, interval)
 
 
 def track_trending_items(
@@ -70,7 +63,7 @@ def track_trending_items(
     interval: str | None = None,
     window_seconds: int = HOUR,
     slide_seconds: int = 15 * MINUTE,
-) -> StreamingQuery:
+) -> TableStream:
     """Keep, per sliding window and menu item, the orders with positive units of it and those units.
 
     Orders are summed per slide first, and only those sums are copied into the windows that cover them.
@@ -96,11 +89,10 @@ def track_trending_items(
             .select(F.explode(window_starts).alias("window_start"), "name", "sales.*")
         )
 
-    measures = {"orders": F.sum, "units": F.sum}
-    return track_summary(orders, table, summarise, date_of(F.col("window_start")), measures, interval)
+    return track_summary(orders, table, summarise, interval)
 
 
-def track_daily_summary(records: DataFrame, table: Table, interval: str | None = None) -> StreamingQuery:
+def track_daily_summary(records: DataFrame, table: Table, interval: str | None = None) -> TableStream:
     """Keep orders, revenue, the largest amount and the last arrival per day, table and payment mode."""
     fields = event_fields("table_id", "payment_mode", "amount", "timestamp")
     orders = parse_orders(records, fields, keep=["record_time"])
@@ -112,16 +104,20 @@ def track_daily_summary(records: DataFrame, table: Table, interval: str | None =
             F.max("record_time").alias("last_arrival"),
         )
 
-    measures = {"orders": F.sum, "revenue": F.sum, "largest_amount": F.max, "last_arrival": F.max}
-    return track_summary(orders, table, summarise, F.col("day"), measures, interval)
+    return track_summary(orders, table, summarise, interval)
 
 
-def track_quality(records: DataFrame, table: Table, interval: str | None = None) -> StreamingQuery:
+def track_quality(records: DataFrame, table: Table, interval: str | None = None) -> TableStream:
     """Keep how many records the flow's two rules checked and passed, per arrival day."""
     parsed = parse_records(records, event_fields(), keep=["record_time"])
 
     def summarise(batch: DataFrame) -> DataFrame:
         return daily_rule_counts(batch, VALID_JSON_PARSE, VALID_ORDER_ID)
 
-    measures = {"checked": F.sum, "passed": F.sum}
-    return track_summary(parsed, table, summarise, F.col("day"), measures, interval)
+    return track_summary(parsed, table, summarise, interval)
+
+
+def track_basket_sketches(orders: DataFrame, table: Table, menu: Menu, interval: str | None = None) -> TableStream:
+    """Keep each day's number of orders and a sketch of their distinct baskets."""
+    units = with_units(dated(orders).select("items", order_day()), menu).drop("items")
+    return track_summary(units, table, lambda batch: daily_basket_sketches(batch, menu), interval)

@@ -1,28 +1,24 @@
 """Each till's spells of activity, kept current as order forms arrive."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.functions.times import MICROS_PER_SECOND, MINUTE, days_around, instant_day
+from tillflow.functions.times import MICROS_PER_SECOND, MINUTE, instant_day
 from tillflow.operators.drafts import apply_defaults
+from tillflow.operators.multisets import count_copies
 from tillflow.operators.ordering import merge_sessions, time_slots
-from tillflow.sources.pruning import dates_in, on_dates
 from tillflow.sources.warehouse import Table
-from tillflow.streaming.merging import is_repeat
-from tillflow.streaming.sinks import for_each_batch
+from tillflow.streaming.sinks import TableStream, cached, for_each_batch
 
 
 def track_till_sessions(
     headers: DataFrame, table: Table, interval: str | None = None, gap_seconds: int = 30 * MINUTE
-) -> StreamingQuery:
+) -> TableStream:
     """Keep every till's sessions, open ones too, in a table partitioned by `last_day`.
 
     A pause of `gap_seconds` or more ends a session. A late form may extend a stored session or join two.
-    A batch rewrites only the days within a gap of its forms, and those on which a session that touches
-    such a day ends. That is normally just the current day.
+    A batch reads only its own tills' sessions that reach into its span of time. It stores the sessions that
+    it forms with a `change` of 1, and those that they replace with -1.
     """
     gap = gap_seconds * MICROS_PER_SECOND
     measures = {"drafts": F.sum("drafts"), "guests": F.sum("guests")}
@@ -34,24 +30,24 @@ def track_till_sessions(
         return time_slots(batch, ["till_id"], F.unix_micros("submitted_at"), gap, measures).drop("slot")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        days = dates_in(batch, days_around(F.col("submitted_at"), gap_seconds))
-        if not days or is_repeat(table, batch_id):
-            return
-        stored = table.read()
-        days |= dates_in(_touching(stored, days), "last_day")
-        spans = _as_spans(stored.where(on_dates("last_day", days))).unionByName(slots_of(batch))
-        sessions = merge_sessions(spans, ["till_id"], gap, measures)
-        # A day whose sessions all grew past midnight has no new rows to replace its old ones.
-        table.replace_partitions(_as_sessions(sessions), batch_id, emptied=days)
+        with cached(slots_of(batch)) as slots:
+            since, until = slots.agg(F.min("first") - gap, F.max("last") + gap).first()
+            if since is None:
+                return
+            stored = _within(table.stored().where(F.col("batch_id") < batch_id), since, until)
+            before = table.served(stored).join(slots.select("till_id").distinct(), "till_id", "left_semi")
+            after = _as_sessions(merge_sessions(_as_spans(before).unionByName(slots), ["till_id"], gap, measures))
+            change = (F.col("left_copies") - F.col("right_copies")).alias("change")
+            table.append(count_copies(after, before).select(*after.columns, change).where("change != 0"), batch_id)
 
-    table.declare(_as_sessions(slots_of(forms)).schema)
+    table.declare(_as_sessions(slots_of(forms)).withColumn("change", F.lit(0).cast("bigint")).schema)
     return for_each_batch(forms, table, merge_batch, interval)
 
 
-def _touching(sessions: DataFrame, days: set[date]) -> DataFrame:
-    first_day, last_day = instant_day(F.col("first_at")), F.col("last_day")
-    touches = F.exists(F.lit(sorted(days)), lambda day: day.between(first_day, last_day))
-    return sessions.where((last_day >= min(days)) & touches)
+def _within(sessions: DataFrame, since_micros: int, until_micros: int) -> DataFrame:
+    since, until = F.timestamp_micros(F.lit(since_micros)), F.timestamp_micros(F.lit(until_micros))
+    overlaps = (F.col("last_at") >= since) & (F.col("first_at") <= until)
+    return sessions.where((F.col("last_day") >= instant_day(since)) & overlaps)
 
 
 def _as_spans(sessions: DataFrame) -> DataFrame:
