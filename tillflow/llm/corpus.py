@@ -7,6 +7,7 @@ from tillflow.sources.storage import Folder
 
 # A single file up to this size may be one row group, which only one task could read.
 _SMALL_FILE_BYTES = 128 << 20
+_TASK_BYTES = 1 << 19
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -15,11 +16,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The table `documents`. If it is one small file, its rows are spread over the cores."""
-    docs = read_table(spark, folder, "documents")
-    file_system, path = _location(spark, folder, "documents").resolve()
-    status = file_system.getFileStatus(path)
-    if status.isFile() and status.getLen() <= _SMALL_FILE_BYTES:
-        return docs.repartition(min(spark.sparkContext.defaultParallelism, (status.getLen() >> 19) + 1), "doc_id")
+    docs, location = read_table(spark, folder, "documents"), _location(spark, folder, "documents")
+    if location.is_file() and (size := location.file_bytes()) <= _SMALL_FILE_BYTES:
+        return docs.repartition(min(spark.sparkContext.defaultParallelism, size // _TASK_BYTES + 1), "doc_id")
     return docs
 
 

@@ -110,7 +110,8 @@ def _search_shard(
 
     # Equal vectors tie, so only a node's smallest ids can be among the nearest.
     taken = np.minimum(copies[node], count)
-    query, scores, ids = np.repeat(query, taken), np.repeat(scores, taken), vec_ids[ranges(offsets(copies)[node], taken)]
+    query, scores = np.repeat(query, taken), np.repeat(scores, taken)
+    ids = vec_ids[ranges(offsets(copies)[node], taken)]
     best = np.lexsort((ids, -scores, query))[ranges(0, np.bincount(query)) < count]
     yield pa.record_batch({"query_id": query_ids[query[best]], "vec_id": ids[best], "score": scores[best]})
 
@@ -119,7 +120,8 @@ def _dealt(vectors: DataFrame, part_rows: int) -> DataFrame:
     """The usable vectors with their `dimension`, and a `part` that has about `part_rows` of them at most."""
     vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
-    usable = one_row_per_id(vectors, "vec_id", "embedding").where(finite & F.exists("embedding", lambda value: value != 0))
+    nonzero = F.exists("embedding", lambda value: value != 0)
+    usable = one_row_per_id(vectors, "vec_id", "embedding").where(finite & nonzero)
     usable = usable.withColumn("dimension", F.size("embedding"))
     parts = _per_dimension(usable.groupBy("dimension").agg(F.ceil(F.count("*") / part_rows)))
     return _spread(usable.withColumn("part", F.pmod(F.xxhash64("vec_id"), parts)), "dimension", "part")
