@@ -76,7 +76,8 @@ def _sketch(docs: DataFrame, minhash: MinHash) -> DataFrame:
 
 def _equal_sets(sketches: DataFrame, steps: Steps) -> DataFrame:
     """The sketches with the least id that has the same set (`original`), and that set's number of `copies`."""
-    groups = sketches.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
+    with_words = sketches.where("n_shingles > 0")
+    groups = with_words.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
     copied = steps.keep(groups.where("copies > 1"))
     classes = join_counted(sketches, copied, "digest", "copies", "doc_id", how="left")
     return steps.keep(classes.withColumn("original", F.coalesce("original", "doc_id")).drop("digest"))
