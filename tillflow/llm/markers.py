@@ -2,11 +2,11 @@
 
 import numpy as np
 
-# Log-likelihood that a marker must gain. Among very many rare stems, some lean one way by chance.
-_MIN_GAIN = 10.0
-_MIN_GAIN_ALONE = 14.0
+# Of n features, some gain a log-likelihood of log(n) by chance. A marker must exceed that by a margin.
+_MARGIN = 1.5
+_MARGIN_ALONE = 5.0
 
-_MAX_OVERLAP = 0.7
+_MAX_OVERLAP = 0.8
 _MAX_MARKERS = 512
 _ITERATIONS = 50
 
@@ -21,11 +21,12 @@ def choose_markers(present: np.ndarray, positive: np.ndarray) -> np.ndarray:
     in_positive = present[:, positive]
     hits, totals = in_positive.sum(axis=1), present.sum(axis=1)
     alone = _gain(hits, totals, positive)
+    by_chance = np.log(len(present) + 1)
     chosen, uncovered = [], np.ones(len(positive), bool)
     while len(present) and len(chosen) < _MAX_MARKERS:
         gains = _gain(hits, totals, positive[uncovered])
         best = np.lexsort((alone, gains))[-1]
-        if gains[best] < _MIN_GAIN:
+        if gains[best] < by_chance + _MARGIN:
             break
         chosen.append(best)
         covered = present[best] & uncovered
@@ -33,7 +34,7 @@ def choose_markers(present: np.ndarray, positive: np.ndarray) -> np.ndarray:
         uncovered &= ~covered
 
     for feature in np.argsort(alone, kind="stable")[::-1]:
-        if alone[feature] < _MIN_GAIN_ALONE or len(chosen) >= _MAX_MARKERS:
+        if alone[feature] < by_chance + _MARGIN_ALONE or len(chosen) >= _MAX_MARKERS:
             break
         company = in_positive[np.ix_(chosen, np.flatnonzero(in_positive[feature]))]
         if company.mean(axis=1).max() <= _MAX_OVERLAP:

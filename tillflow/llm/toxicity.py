@@ -1,8 +1,9 @@
 """Scoring texts for toxicity, after `deobfuscation` has restored their disguised words.
 
 One insult makes a long text toxic, so the classifier is a noisy-or: each learnt *marker* that occurs makes the
-text toxic with a probability of its own, and clean text around it does not dilute that. A marker is the
-first 3 to 8 bytes of a word followed by a space, so it is either a stem or a short word.
+text toxic with a probability of its own, and clean text around it does not dilute that. A marker is
+either that a *stem* occurs at all or, for a word with harmless uses, that it abounds. A stem is the first 3 to
+8 bytes of a word followed by a space, so it may be a whole short word.
 """
 
 from collections.abc import Iterator
@@ -18,7 +19,6 @@ from tillflow.llm.arrays import (
     KeyIndex,
     as_bytes,
     bounded_batches,
-    changes,
     eight_bytes,
     sorted_distinct,
 )
@@ -30,28 +30,34 @@ from tillflow.sources.scratch import Steps, materialize
 
 _STEM_BYTES = range(3, 9)
 
-# The most stems that are weighed against each other. A bit for each of them and each sampled text is collected.
-_MAX_CANDIDATES = 4_096
+# A stem abounds in a text if it occurs more than once, and at least once in so many words.
+_WORDS_PER_ABUNDANT_STEM = 200
+
+# The most stems that are weighed against each other. Two bits for each of them and each sampled text are collected.
+_MAX_CANDIDATES = 3_000
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The character model, sorted markers with their strengths, and the share of toxic texts without any."""
+    """The character model, sorted stems, their markers' strengths, and the share of toxic texts without any.
+
+    Stem `i` has the markers `2i`, that it occurs, and `2i + 1`, that it abounds.
+    """
 
     character_costs: np.ndarray
-    markers: np.ndarray
+    stems: np.ndarray
     strengths: np.ndarray
     background: float
 
     def score(self, restored: list[str]) -> np.ndarray:
-        texts, markers = _occurrences(restored, KeyIndex(self.markers))
+        texts, markers = _markers_in(restored, KeyIndex(self.stems))
         harmless = np.bincount(texts, np.log1p(-self.strengths[markers]), len(restored))
         return 1 - (1 - self.background) * np.exp(harmless)
 
-    def vocabulary(self) -> dict[str, float]:
-        """The markers as text, for review."""
-        stems = (int(marker).to_bytes(8, "little").rstrip(b"\0") for marker in self.markers)
-        return dict(zip(decoded(list(stems)), self.strengths.tolist()))
+    def vocabulary(self) -> dict[str, list[float]]:
+        """The stems as text, with the strengths of their two markers."""
+        stems = [int(stem).to_bytes(8, "little").rstrip(b"\0") for stem in self.stems]
+        return dict(zip(decoded(stems), self.strengths.reshape(-1, 2).tolist()))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> ToxicityModel:
@@ -77,9 +83,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000)
             return ToxicityModel(costs, np.empty(0, np.uint64), np.empty(0), rate)
         candidates = _candidates(sample, rate)
         present, toxic = _incidence(sample, candidates)
-    chosen = choose_markers(present, toxic)
-    strengths, background = fit_noisy_or(present[chosen], toxic)
-    return ToxicityModel(costs, candidates[chosen], strengths, background)
+    chosen, strengths = choose_markers(present, toxic), np.zeros((len(candidates), 2))
+    strengths.flat[chosen], background = fit_noisy_or(present[chosen], toxic)
+    used = strengths.any(axis=1)
+    return ToxicityModel(costs, candidates[used], strengths[used].ravel(), background)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -116,21 +123,27 @@ def _restored_batches(
         yield batch, decoder.restore(decoded(as_bytes(batch["text"])))
 
 
-def _stems(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length of stem: the text of every word, and the word's stem as a little-endian number."""
+def _stems(texts: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The number of words of each text, and per length of stem, every word's as a little-endian number."""
     words = Words(letters_only(texts), UNSPACED, lower=False)
-    owners = np.repeat(np.arange(len(texts)), words.counts)
     heads = eight_bytes(words.data)[words.starts] & BYTE_MASKS[np.minimum(words.ends - words.starts + 1, 8)]
-    return ((owners, heads & BYTE_MASKS[size]) for size in _STEM_BYTES)
+    # A word that is too short for a length has the stem 0 there.
+    return words.counts, [(heads & BYTE_MASKS[size]) * (heads > BYTE_MASKS[size - 1]) for size in _STEM_BYTES]
+
 
+def _tally(pairs: np.ndarray, word_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From occurrences, coded as text and stem number in 32 bits each: the distinct texts and markers."""
+    pairs, times = np.unique(pairs, return_counts=True)
+    texts, stems = pairs >> 32, pairs & 0xFFFFFFFF
+    abounds = (times > 1) & (times * _WORDS_PER_ABUNDANT_STEM >= word_counts[texts])
+    return np.append(texts, texts[abounds]), np.append(2 * stems, 2 * stems[abounds] + 1)
 
-def _occurrences(texts: list[str], index: KeyIndex) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and the number of an indexed stem in it."""
-    pairs = []
-    for owners, stems in _stems(texts):
-        at, numbers = index.find(stems)
-        pairs.append(owners[at] << 32 | numbers)
-    return np.divmod(sorted_distinct(np.concatenate(pairs)), 1 << 32)
+
+def _markers_in(texts: list[str], index: KeyIndex) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text and a marker of an indexed stem that holds for it."""
+    word_counts, stems = _stems(texts)
+    owners = np.repeat(np.arange(len(texts)), word_counts)
+    return _tally(np.concatenate([owners[at] << 32 | numbers for at, numbers in map(index.find, stems)]), word_counts)
 
 
 def _candidates(sample: DataFrame, rate: float) -> np.ndarray:
@@ -138,36 +151,38 @@ def _candidates(sample: DataFrame, rate: float) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, max_bytes=1 << 20):
-            owners, stems = map(np.concatenate, zip(*_stems(batch["text"].to_pylist())))
-            distinct = pa.array(stems.view(np.int64)).dictionary_encode()
-            owners, codes = np.divmod(sorted_distinct(owners << 32 | distinct.indices.to_numpy()), 1 << 32)
-            toxic = batch["toxic"].to_numpy(zero_copy_only=False)[owners]
-            yield pa.record_batch(
-                {"stem": distinct.dictionary, "texts": np.bincount(codes), "toxic": np.bincount(codes, toxic)}
-            )
+            word_counts, stems = _stems(batch["text"].to_pylist())
+            owners = np.tile(np.repeat(np.arange(len(batch)), word_counts), len(stems))
+            stems = np.concatenate(stems).view(np.int64)
+            distinct = pa.array(stems[stems != 0]).dictionary_encode()
+            texts, markers = _tally(owners[stems != 0] << 32 | distinct.indices.to_numpy(), word_counts)
+            toxic = np.bincount(markers, batch["toxic"].to_numpy(zero_copy_only=False)[texts])
+            seen = np.flatnonzero(totals := np.bincount(markers))
+            figures = {"abounds": seen % 2, "texts": totals[seen], "toxic": toxic[seen].astype(np.int64)}
+            yield pa.record_batch({"stem": distinct.dictionary.take(seen // 2), **figures})
 
     def surprise(seen: Column, share: float) -> Column:
         return F.coalesce(seen * F.log(seen / (F.col("texts") * share)), F.lit(0))
 
-    counts = sample.mapInArrow(count, "stem long, texts long, toxic double")
-    counts = counts.groupBy("stem").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+    counts = sample.mapInArrow(count, "stem long, abounds long, texts long, toxic long")
+    counts = counts.groupBy("stem", "abounds").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
     leaning = counts.where((toxic >= 2) & (toxic / F.col("texts") >= (1 + rate) / 2))
     best = leaning.orderBy(F.desc(surprise(toxic, rate) + surprise(clean, 1 - rate)), "stem")
-    return np.sort(np.array([row.stem for row in best.take(_MAX_CANDIDATES)], np.int64).view(np.uint64))
+    return sorted_distinct(np.array([row.stem for row in best.take(_MAX_CANDIDATES)], np.int64).view(np.uint64))
 
 
 def _incidence(sample: DataFrame, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each candidate (row) occurs in each sampled text (column), and whether that text is toxic."""
+    """Whether each candidate marker (row) holds for each sampled text (column), and whether that text is toxic."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = KeyIndex(candidates)
         for batch in bounded_batches(batches):
-            present = np.zeros((len(batch), len(candidates)), bool)
-            present[_occurrences(batch["text"].to_pylist(), index)] = True
+            present = np.zeros((len(batch), 2 * len(candidates)), bool)
+            present[_markers_in(batch["text"].to_pylist(), index)] = True
             bits = [row.tobytes() for row in np.packbits(present, axis=1)]
             yield pa.record_batch({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "bits": bits})
 
     marked = sample.mapInArrow(mark, "doc_id long, toxic boolean, bits binary").toArrow().sort_by("doc_id")
     bits = np.frombuffer(b"".join(as_bytes(marked["bits"])), np.uint8).reshape(len(marked), -1)
-    return np.unpackbits(bits.T.copy(), axis=0, count=len(candidates)).view(bool), marked["toxic"].to_numpy()
+    return np.unpackbits(bits.T.copy(), axis=0, count=2 * len(candidates)).view(bool), marked["toxic"].to_numpy()
