@@ -81,20 +81,19 @@ class _Probe:
         cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
         return _Probe(sizes, cells)
 
-    def sightings(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The words, in order, at which a wanted shingle may start, and that shingle."""
+    def sightings(self, words: Words) -> np.ndarray:
+        """Three rows: the words, in order, at which a wanted shingle may start, that shingle, and its size."""
         hashes, remaining = words.hashes(), words.remaining()
-        found = [np.empty((2, 0), np.int64)]
+        found = [np.empty((3, 0), np.int64)]
         for size in self.sizes:
             shingles = shingle_hashes(hashes, remaining, size).view(np.int64)
             cells = self.cells.take(shingles & len(self.cells) - 1)
             at = np.flatnonzero((cells != 0) & (remaining >= size))
             for shift in (40, 46, 52):
                 at = at[cells[at] >> (shingles[at] >> shift & 63) & 1 == 1]
-            found.append(np.stack([at, shingles[at]]))
-        at, shingles = np.hstack(found)
-        order = np.argsort(at, kind="stable")
-        return at[order], shingles[order]
+            found.append(np.stack([at, shingles[at], np.full(len(at), size)]))
+        found = np.hstack(found)
+        return found.take(np.argsort(found[0], kind="stable"), axis=1)
 
 
 def _windows(benchmark: DataFrame, window_words: int | None, min_percent: int) -> DataFrame:
@@ -132,7 +131,7 @@ def _count_shingles(docs: DataFrame, probe: _Probe) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches):
-            _, seen = probe.sightings(Words(as_bytes(batch["text"]), ALPHANUMERIC))
+            _, seen, _ = probe.sightings(Words(as_bytes(batch["text"]), ALPHANUMERIC))
             yield pa.record_batch(list(np.unique(seen, return_counts=True)), ["shingle", "frequency"])
 
     counts = docs.select("text").mapInArrow(count, "shingle long, frequency long")
@@ -152,10 +151,12 @@ def _scan(docs: DataFrame, probe: _Probe, longest: int) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches):
             words = Words(as_bytes(batch["text"]), ALPHANUMERIC)
-            at, shingles = probe.sightings(words)
+            at, shingles, sizes = probe.sightings(words)
             text = words.text_of(at)
-            first = np.maximum(at - longest + 1, words.bounds[text])
-            widths = np.minimum(at + longest, words.bounds[text + 1]) - first
+            # A shingle of fewer words than usual is a whole window.
+            margin = np.where(sizes < _SHINGLE_WORDS, 0, longest - sizes)
+            first = np.maximum(at - margin, words.bounds[text])
+            widths = np.minimum(at + sizes + margin, words.bounds[text + 1]) - first
             needed, order = np.unique(ranges(first, widths), return_inverse=True)
             around = nested(pa.array(words.spelled(needed), pa.string()).take(order), widths)
             fields = {"shingle": shingles, "position": at - words.bounds[text], "lead": at - first, "around": around}
