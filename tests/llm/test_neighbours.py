@@ -49,11 +49,12 @@ def test_recall_over_several_shards(spark, shape):
     assert index.count() == 3 and len(found) == 120 and recall(found, matrix) >= 0.95
 
 
-def test_ties_few_candidates_and_vectors_that_take_no_part(spark):
+def test_ties_few_candidates_and_vectors_that_take_no_part(spark, monkeypatch):
+    monkeypatch.setattr("tillflow.llm.neighbours._FAN_OUT", 2)
     usable = [(1, [1, 0]), (2, [2, 5]), (3, [2, -5]), (4, [2, 5]), (4, [2, 5]), (4, [1, 9]), (5, [-1e150, 0])]
     unusable = [(6, None), (7, [0, 0]), (8, [1, None]), (9, [1, np.nan]), (10, [np.inf, 1]), (11, []), (None, [9, 9])]
     vectors = embeddings(spark, [*usable, *unusable, (12, [1, 1, 1]), (13, [1, 2, 3]), (14, [7])])
-    found = ranked(search_index(build_index(vectors, shard_rows=3), vectors))
+    found = ranked(search_index(build_index(vectors, shard_rows=1), vectors, block_rows=2))
     assert set(found) == {1, 2, 3, 4, 5, 12, 13}
     assert found[1] == [(2, 2), (3, 2), (4, 2), (5, -1e150)] and found[12] == [(13, 6)]
 

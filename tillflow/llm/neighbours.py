@@ -18,6 +18,9 @@ _INDEX = (
     "vec_ids array<long>, copies array<long>"
 )
 
+# The most copies of a shard, or of a block of queries, that one task makes.
+_FAN_OUT = 64
+
 
 def build_index(vectors: DataFrame, shard_rows: int = 8192, degree: int = 16, beam: int = 80) -> DataFrame:
     """Index all rows (`vec_id`, `embedding`) as a table with one row per shard, which can be stored.
@@ -51,7 +54,8 @@ def build_index(vectors: DataFrame, shard_rows: int = 8192, degree: int = 16, be
             }
         )
 
-    return materialize(_dealt(vectors, shard_rows).groupBy("dimension", "part").applyInArrow(build, _INDEX))
+    dealt, _ = _dealt(vectors, shard_rows)
+    return materialize(dealt.groupBy("dimension", "part").applyInArrow(build, _INDEX))
 
 
 def search_index(
@@ -75,13 +79,16 @@ def search_index(
                 arrays = {name: pairing[name].values.to_numpy() for name in batch.schema.names}
                 yield from _search_shard(count + skip_own, beam, **arrays)
 
-    blocks = _dealt(queries, block_rows).groupBy("dimension", "part")
+    queries, block_counts = _dealt(queries, block_rows)
+    blocks = queries.groupBy("dimension", "part")
     blocks = blocks.agg(F.collect_list(F.struct("vec_id", "embedding")).alias("block")).select(
         "dimension", "part", F.col("block.vec_id").alias("query_ids"), F.flatten("block.embedding").alias("points")
     )
-    last_shards = _per_dimension(index.groupBy("dimension").agg(F.max("shard")))
-    visits = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), last_shards)))
-    pairings = _spread(visits.join(index, ["dimension", "shard"]), "shard", "part").drop("dimension", "shard", "part")
+    shard_counts = dict(index.groupBy("dimension").agg(F.max("shard") + 1).collect())
+    pairing = ["dimension", "shard", "part"]
+    sides = _copied(blocks, "part", "shard", shard_counts), _copied(index, "shard", "part", block_counts)
+    visitors, shards = (_spread(side, *pairing) for side in sides)
+    pairings = visitors.join(shards.hint("merge"), pairing).drop(*pairing)
     found = pairings.mapInArrow(search, "query_id long, vec_id long, score double")
     found = found.where("query_id != vec_id") if skip_own else found
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -116,20 +123,32 @@ def _search_shard(
     yield pa.record_batch({"query_id": query_ids[query[best]], "vec_id": ids[best], "score": scores[best]})
 
 
-def _dealt(vectors: DataFrame, part_rows: int) -> DataFrame:
-    """The usable vectors with their `dimension`, and a `part` that has about `part_rows` of them at most."""
+def _dealt(vectors: DataFrame, part_rows: int) -> tuple[DataFrame, dict[int, int]]:
+    """The usable vectors with their `dimension` and a `part` of about `part_rows`, and the parts per dimension."""
     vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     nonzero = F.exists("embedding", lambda value: value != 0)
     usable = one_row_per_id(vectors, "vec_id", "embedding").where(finite & nonzero)
     usable = usable.withColumn("dimension", F.size("embedding"))
-    parts = _per_dimension(usable.groupBy("dimension").agg(F.ceil(F.count("*") / part_rows)))
-    return _spread(usable.withColumn("part", F.pmod(F.xxhash64("vec_id"), parts)), "dimension", "part")
+    parts = dict(usable.groupBy("dimension").agg(F.ceil(F.count("*") / part_rows)).collect())
+    dealt = usable.withColumn("part", F.pmod(F.xxhash64("vec_id"), _of_dimension(parts)))
+    return _spread(dealt, "dimension", "part"), parts
+
+
+def _copied(rows: DataFrame, key: str, number: str, counts: dict[int, int]) -> DataFrame:
+    """Each row as often as its dimension's count says, with a `number`. Many copies are made in steps."""
+    count, step = _of_dimension(counts), 1
+    while step * _FAN_OUT < max(counts.values(), default=0):
+        step *= _FAN_OUT
+    rows = rows.withColumn(number, F.explode(F.sequence(F.lit(0), count - 1, F.lit(step))))
+    while step > 1:
+        last, step = F.least(F.col(number) + step, count) - 1, step // _FAN_OUT
+        rows = _spread(rows, key, number).withColumn(number, F.explode(F.sequence(number, last, F.lit(step))))
+    return rows
 
 
-def _per_dimension(figures: DataFrame) -> Column:
-    """A lookup of a figure by `dimension`, from a table with one row per length of vector."""
-    entries = [F.lit(value).cast("long") for row in figures.collect() or [(0, 1)] for value in row]
+def _of_dimension(counts: dict[int, int]) -> Column:
+    entries = [F.lit(value).cast("long") for entry in (counts or {0: 1}).items() for value in entry]
     return F.create_map(*entries)[F.col("dimension").cast("long")]
 
 
