@@ -37,6 +37,13 @@ def test_whole_texts_decide_and_those_without_letters_are_undetermined(spark):
     assert all(0.9 < row.score <= 1 or (row.lang_pred, row.score) == ("und", 0) for row in found)
 
 
+def test_a_notice_that_several_languages_quote_counts_for_none(spark):
+    notice = prose("notice", 60)
+    examples = [f"{prose(1, 200, SYLLABLES[lang])} {notice * (lang != 'south')}" for lang in SYLLABLES]
+    model = fit_languages(documents(spark, examples, lang=list(SYLLABLES)))
+    assert model.classify([f"{notice} {prose('new', 15, SYLLABLES['south'])}"])[0].tolist() == ["south"]
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     docs = documents(spark, ["same words", "same words"], lang=["b", "a"])
     assert by_id(identify_languages(docs, fit_languages(docs)))[0] == {"lang_pred": "a", "score": 0.5}

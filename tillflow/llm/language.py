@@ -6,6 +6,7 @@ under that language, and the language that needs the fewest bits wins.
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,6 +25,7 @@ UNDETERMINED = "und"
 BLOCK_BYTES = 512
 
 _EXCERPT_CHARS = 200
+_BOILERPLATE_WORDS = 5
 
 # The evidence of a text is not independent from byte to byte; this many bits make a language twice as likely.
 _BITS_PER_DOUBLING = 8
@@ -114,7 +116,10 @@ def fit_languages(labelled: DataFrame, reference_bytes: int = 32_000, total_byte
         excerpts.setdefault(row.lang, []).append(row.text)
 
     references = letters_only([" ".join(texts) for texts in excerpts.values()])
-    return LanguageModel({lang: Automaton.of(text[:reference_bytes]) for lang, text in zip(excerpts, references)})
+    # A much quoted notice would be one cheap phrase for the languages that drew it, so all of them get it.
+    shared = _boilerplate(references)[: reference_bytes // 8]
+    automata = (Automaton.of((shared + text)[:reference_bytes]) for text in references)
+    return LanguageModel(dict(zip(excerpts, automata)))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -132,6 +137,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return texts_of(docs).mapInArrow(identify, "doc_id long, lang_pred string, score double")
 
 
+def _boilerplate(references: list[bytes]) -> bytes:
+    """The runs of words that several languages have, each once."""
+    split, size = [text.split() for text in references], _BOILERPLATE_WORDS
+    runs = [list(zip(*(words[skip:] for skip in range(size)))) for words in split]
+    holders, shared = Counter(run for own in runs for run in set(own)), []
+    for words, own in zip(split, runs):
+        covered = {at + skip for at, run in enumerate(own) if holders.pop(run, 0) > 1 for skip in range(size)}
+        shared += [words[at] + b" " for at in sorted(covered)]
+    return b"".join(shared)
+
+
 def _suffix_automaton(text: bytes) -> list[dict[int, int]]:
     """The transitions of the smallest automaton that spells every substring from state 0 (Blumer et al.)."""
     moves, link, longest, last = [{}], [-1], [0], 0
