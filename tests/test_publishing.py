@@ -65,6 +65,14 @@ def test_lines_may_come_before_or_after_their_header(spark, inbox, warehouse, to
     assert bag(parse_orders(topic.read(spark)).select("amount")) == Counter([(20,), (30,)])
 
 
+def test_the_batches_of_two_publishers_are_not_taken_for_repeats(spark, inbox, topic):
+    inbox.deliver("draft_orders", [header(1)])
+    inbox.deliver("draft_lines", [line(1, "Tea", "2")])
+    for _ in range(2):
+        forms.order_publishing(spark, str(inbox.path), topic=topic)
+    assert topic.read(spark).count() == 2
+
+
 def test_a_run_that_fails_while_sending_loses_no_order(spark, inbox, warehouse, topic, monkeypatch):
     def crash(*_) -> None:
         raise OSError("made-up crash")

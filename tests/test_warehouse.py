@@ -70,6 +70,8 @@ def test_a_reader_with_a_catalog_of_its_own_sees_every_replacement_and_append(sp
     assert spark.table(reader.name).count() == 1
     writer.append(daily(spark, (None, 7)))
     assert sorted(row.n for row in spark.table(reader.name).collect()) == [5, 7]
+    writer.replace(daily(spark))
+    assert reader.read().isEmpty() and spark.table(reader.name).isEmpty()
 
 
 def test_a_table_whose_files_are_gone_is_an_error_and_not_empty(spark, warehouse):

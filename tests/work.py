@@ -26,7 +26,7 @@ class Work:
 
     def __init__(self, spark: SparkSession):
         self._context = spark.sparkContext
-        (self._log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+        (self._log,) = Path(self._context.getConf().get("spark.eventLog.dir")).glob("local-*")
         self._wait_for_log()
         self._start = self._log.stat().st_size
 

@@ -19,7 +19,7 @@ from tillflow.sources.topics import RecordFiles, Topic
 from tillflow.sources.warehouse import Warehouse, or_scratch
 from tillflow.streaming.flow import OrderFlow, bronze_of, land_bronze, land_silver
 from tillflow.streaming.quarantine import land_quarantine
-from tillflow.streaming.sinks import await_streams
+from tillflow.streaming.sinks import await_streams, is_fed_by_batches
 from tillflow.streaming.summaries import track_quality
 
 log = logging.getLogger(__name__)
@@ -140,10 +140,11 @@ def bronze_archive(
     """Move the old days of a stored copy of bronze into the archive, and list what each store then holds."""
     warehouse = or_scratch(spark, warehouse)
     stores = archive.RecordStores.of(warehouse)
-    if stores.bronze.exists():
+    if not stores.bronze.exists():
+        stores.bronze.replace(by_arrival_day(read_records(spark, data)))
+    if is_fed_by_batches(stores.bronze) or warehouse.table(tables.SILVER).exists():
         archive.archive_flow(warehouse, keep_days)
     else:
-        stores.bronze.replace(by_arrival_day(read_records(spark, data)))
         archive.archive_old_records(stores.bronze, stores.archive, keep_days)
     return archive.manifest(stores)
 
@@ -155,11 +156,9 @@ def rebuild_from_archive(
     warehouse = or_scratch(spark, warehouse)
     flow = OrderFlow(_record_files(data), warehouse, archivable=True)
     flow.run()
-    if flow.bronze.exists():
-        archive.archive_flow(warehouse, keep_days)
-        archive.rebuild_layers(warehouse)
-    stores = archive.RecordStores(flow.bronze, warehouse.table(tables.BRONZE_ARCHIVE))
-    return archive.replay_report(stores, flow.gold.read())
+    archive.archive_flow(warehouse, keep_days)
+    archive.rebuild_layers(warehouse)
+    return archive.replay_report(archive.RecordStores.of(warehouse), flow.gold.read())
 
 
 def _bronze_stream(warehouse: Warehouse, data: Data) -> DataFrame:

@@ -112,7 +112,7 @@ class Table:
         self.home = warehouse.root / spec.name
         self._warehouse = warehouse
         self._unpublished = unpublished
-        self._known_columns: tuple[Folder, StructType] | None = None
+        self._known_columns: dict[str, StructType] = {}
         self._view: str | None = None
         # A stream's batches and the thread that waits for it both attach the table.
         self._attaching = threading.Lock()
@@ -133,7 +133,7 @@ class Table:
         folder, wanted = self.folder, self._without_layout(schema.toNullable())
         if self._filled(folder) and (changed := _differences(self._columns(folder), wanted)):
             raise ValueError(f"{self.name} needs a rebuild, since these changed: {', '.join(changed)}")
-        self._known_columns = folder, wanted
+        self._known_columns = {folder.path: wanted}
         folder.create()
 
     def attach(self) -> None:
@@ -189,7 +189,12 @@ class Table:
         files.create()
         with files.staging() as staged:
             options = _SORTED_FILE_OPTIONS if self.spec.sort_by else {}
-            self.spec.clustered(rows).write.save(staged.path, self.format, None, self.spec.partition_columns, **options)
+            output = self.spec.clustered(rows).write.partitionBy(self.spec.partition_columns)
+            output.save(staged.path, self.format, **options)
+            if not any(staged.names()) and not self.exists():
+                # Without rows there is no partition, and so no file that states the columns.
+                nothing = self.stored().drop("batch_id", *self.spec.partition_columns)
+                nothing.write.save(self._partition(staged, None).path, self.format)
             for name in list(staged.names()) if self.spec.partition_by else [""]:
                 if not (files / name / batch).exists():
                     (files / name).create()
@@ -232,7 +237,9 @@ class Table:
 
     def _current_view(self) -> str | None:
         folder, condition = self._current()
-        columns = ", ".join(f"`{name.replace('`', '``')}`" for name in self._schema(folder).names[:-1])
+        columns = ", ".join(f"`{name.replace('`', '``')}`" for name in self._columns(folder).names)
+        for name in self.spec.partition_columns:
+            columns += f", CAST({name} AS {self.spec.partition_type}) AS {name}"
         sources = (f"{self.format}.`{files.path}`" for files in self._filled(folder))
         rows = " UNION ALL ".join(f"SELECT {columns} FROM {source} WHERE {condition}" for source in sources)
         return self.spec.query.format(rows=f"({rows})") if rows and self.spec.query else rows or None
@@ -244,11 +251,12 @@ class Table:
 
     def _columns(self, folder: Folder) -> StructType:
         """The columns inside the files: as declared or, failing that, as the files state them."""
-        if not (self._known_columns and self._known_columns[0] == folder and folder.exists()):
+        if (columns := self._known_columns.get(folder.path)) is None or not folder.exists():
             if not (filled := self._filled(folder)):
                 raise FileNotFoundError(f"{self.name} has no files in {folder.path}")
-            self._known_columns = folder, self._without_layout(self.spark.read.load(filled[0].path, self.format).schema)
-        return self._known_columns[1]
+            columns = self._without_layout(self.spark.read.load(filled[0].path, self.format).schema)
+            self._known_columns = {folder.path: columns}
+        return columns
 
     def _schema(self, folder: Folder) -> StructType:
         schema = StructType(list(self._columns(folder)))

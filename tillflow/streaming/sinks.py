@@ -56,6 +56,11 @@ def for_each_batch(
     return TableStream(stream.foreachBatch(write).start(), table)
 
 
+def is_fed_by_batches(table: Table) -> bool:
+    """Whether `for_each_batch` has ever been started for the table."""
+    return (table.home / "progress").exists()
+
+
 def for_each_result(
     aggregate: DataFrame,
     table: Table,
