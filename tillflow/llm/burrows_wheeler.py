@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tillflow.llm.arrays import changes, lengths_of, offsets, ranges
+from tillflow.llm.arrays import changes, lengths_of, offsets
 
 SYMBOL = np.dtype("<u2")
 
@@ -55,57 +55,84 @@ def merge(transforms: list[np.ndarray], depth: int) -> Merged:
     suffixes that are one byte longer by one more byte. Only a block that has just split can split another,
     so each pass visits only those, and the pass in which two neighbours part is their common prefix length.
     """
-    preceding = np.concatenate(transforms)
-    bases = offsets(lengths_of(transforms))
-    shorter = np.concatenate([base + np.argsort(each, kind="stable") for base, each in zip(bases, transforms)])
-    places = np.arange(len(preceding), dtype=np.int32)
-    longer, initial = np.empty_like(places), preceding[shorter]
-    longer[shorter] = places
-    del shorter
-
-    rows, opens = _by_first_symbol(initial)
-    interleave, common = rows.copy(), np.where(opens, 0, depth).astype(np.int32)
-    blocks = _block_starts(opens, places)
-    block_of = np.empty_like(places)
-    block_of[rows] = blocks
+    preceding = _narrowed(np.concatenate(transforms))
+    places, bases = np.arange(len(preceding)), offsets(lengths_of(transforms))
+    longer, initial = np.empty(len(places), np.int32), np.empty_like(preceding)
+    for own in map(slice, bases, bases[1:]):
+        shorter = np.argsort(preceding[own], kind="stable")
+        longer[own][shorter], initial[own] = places[own], preceding[own].take(shorter)
+
+    rows = np.argsort(initial, kind="stable")
+    opens = changes(ordered := initial.take(rows)) | (ordered == 0)
+    common = np.where(opens, 0, depth).astype(np.int32)
+    # A block is known by the place at which it starts.
+    block_of = np.empty_like(longer)
+    block_of[rows] = blocks = _block_starts(opens, places.astype(np.int32))
     for shared in range(1, depth):
         symbols = preceding.take(rows)
         dealt = np.argsort(symbols, kind="stable")[len(rows) - np.count_nonzero(symbols) :]
-        if not len(dealt):
-            break
-        rows = longer.take(rows.take(dealt))
+        rows = longer.take(rows.take(dealt)).astype(np.intp)
         parents = block_of.take(rows)
         enters = changes(parents)
-        parts = changes(blocks.take(dealt)) & ~enters
-        firsts = np.flatnonzero(enters)
-        sizes, split = np.diff(firsts, append=len(rows)), np.logical_or.reduceat(parts, firsts)
-        moved = np.repeat(split, sizes)
-        rows, parts, enters = rows[moved], parts[moved], enters[moved]
-        places = ranges(parents[firsts[split]], sizes[split]).astype(np.int32)
-        blocks = _block_starts(parts | enters, places)
-        interleave[places], block_of[rows], common[places[parts]] = rows, blocks, shared
-    return Merged(interleave, common, longer, np.flatnonzero(initial == 0))
+        cuts = np.flatnonzero(changes(blocks.take(dealt)) | enters)
+        is_new = ~enters.take(cuts)
+        if not is_new.any():
+            break
+        # Of the parts that the blocks fall into, only those with a sibling go on.
+        parts = np.flatnonzero(is_new | np.append(is_new[1:], False))
+        firsts, is_new = cuts.take(parts), is_new.take(parts)
+        sizes = np.append(cuts, len(rows)).take(parts + 1) - firsts
+        starts = (parents.take(firsts) + firsts - _block_starts(~is_new, firsts)).astype(np.int32)
+        common[starts.compress(is_new)] = shared
+        part = _run_numbers(sizes)
+        rows = rows.take(places[: len(part)] + (firsts - offsets(sizes)[:-1]).take(part))
+        block_of[rows] = blocks = starts.take(part)
+    return Merged(_sorted_by(block_of.astype(np.int64))[0], common, longer, np.flatnonzero(initial == 0))
 
 
 def _suffix_ranks(text: np.ndarray) -> np.ndarray:
     """Prefix doubling, in which a suffix drops out once its rank is its own."""
-    pending, opens = _by_first_symbol(text)
-    places, ranks, reach = np.arange(len(text)), np.empty(len(text), np.int64), 1
+    width = int(text.max()).bit_length() or 1
+    reach = (63 - len(text).bit_length()) // width
+    keys, unended = np.zeros(len(text), np.int64), np.ones(len(text), bool)
+    for ahead in range(reach):
+        symbols = np.roll(text, -ahead) * unended
+        keys, unended = keys << width | symbols, symbols != 0
+    pending, opens = _sorted_by(keys)
+    opens |= ~unended.take(pending)
+
+    places, ranks = np.arange(len(text)), np.empty(len(text), np.int64)
     while len(pending):
         ranks[pending] = blocks = _block_starts(opens, places)
-        tied = ~(opens & np.append(opens[1:], True))
-        pending, places = pending[tied], places[tied]
-        keys = blocks[tied] * len(text) + ranks.take(pending + reach)
-        order = np.argsort(keys)
-        pending, opens, reach = pending.take(order), changes(keys.take(order)), 2 * reach
+        tied = np.flatnonzero(~(opens & np.append(opens[1:], True)))
+        pending, places = pending.take(tied), places.take(tied)
+        order, opens = _sorted_by(blocks.take(tied) * len(text) + ranks.take(pending + reach))
+        pending, reach = pending.take(order), 2 * reach
     return ranks
 
 
-def _by_first_symbol(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The stable order of the symbols, and which places open a block; each end of a string is its own."""
-    order = np.argsort(symbols, kind="stable")
-    ordered = symbols.take(order)
-    return order.astype(np.int32), changes(ordered) | (ordered == 0)
+def _sorted_by(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of the keys, and which of its places open a run of equal ones."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)) >> 63 - bits:
+        order = np.argsort(keys, kind="stable")
+        return order, changes(keys.take(order))
+    # Sorting keys that carry their own positions is several times as fast as `argsort`.
+    packed = np.sort(keys << bits | np.arange(len(keys)))
+    return packed & (1 << bits) - 1, changes(packed >> bits)
+
+
+def _narrowed(symbols: np.ndarray) -> np.ndarray:
+    """The symbols of valid UTF-8 fit a byte, and are then dealt out in one pass of a radix sort."""
+    return symbols.astype(np.min_scalar_type(symbols.max()))
+
+
+def _run_numbers(sizes: np.ndarray) -> np.ndarray:
+    """For each element of consecutive runs, none of them empty, the number of its run."""
+    bounds = offsets(sizes)
+    steps = np.zeros(bounds[-1], np.intp)
+    steps[bounds[1:-1]] = 1
+    return steps.cumsum(out=steps)
 
 
 def _block_starts(opens: np.ndarray, places: np.ndarray) -> np.ndarray:
