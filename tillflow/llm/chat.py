@@ -15,7 +15,7 @@ from tillflow.llm.arrays import lengths_of, offsets
 from tillflow.llm.chat_parts import Attachment, Expansion, Flattener, typed_part
 from tillflow.llm.chat_template import BEGIN, PLACEHOLDERS, between_controls, escape, markers, read_turns, unescape
 from tillflow.llm.frames import whole_text
-from tillflow.llm.tokens import Encoder, read_vocabulary
+from tillflow.llm.tokens import Encoder, shared_encoder
 
 _FORMATTED = """conv_id long, section long, segment int, formatted string,
     loss_spans array<struct<start: long, end: long>>,
@@ -48,19 +48,17 @@ def format_chats(
     control string as one token and an attachment as it expands. Positions count code points.
 
     A conversation is one row unless it is huge. Each `section_turns` turn numbers are a section, which any
-    task may format, and a section starts a new segment after `segment_chars`. In the order of section and
-    segment, the rows' texts add up to that of the conversation.
+    task may format, and a section starts a new segment after `segment_chars`. Each row is a well-formed chat,
+    and in the order of section and segment they hold all turns.
 
     Null turn numbers come last. Turns with one number are ordered by role and parts, and repeated ones all
     stay. A null role or text is empty, null parts are skipped, and rows without a `conv_id` take no part.
     """
-    vocabulary, schema = read_vocabulary(tokenizer_file), _arrow_schema(_FORMATTED)
+    encoder, schema = shared_encoder(turns.sparkSession, tokenizer_file), _arrow_schema(_FORMATTED)
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for segments in _batched(_segments(_rows(batches), expansion, segment_chars)):
-            encoder = encoder or Encoder(vocabulary)
-            _count_tokens(segments, encoder)
+            _count_tokens(segments, encoder())
             yield pa.RecordBatch.from_pylist(segments, schema)
 
     turn = F.col("turn").cast("long")

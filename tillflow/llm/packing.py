@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.arrays import as_bytes, bounded_batches, offsets, ranges
 from tillflow.llm.frames import one_row_per_id, texts_of
-from tillflow.llm.tokens import Encoder, read_vocabulary
+from tillflow.llm.tokens import shared_encoder
 from tillflow.sources.scratch import materialize
 
 _ID_BYTES = 4
@@ -24,13 +24,11 @@ def cut_pieces(
     numbers. An empty or null text is one piece that holds `end_id`. Rows without an id take no part, and rows
     with the same id are one document, that with the greatest text.
     """
-    vocabulary = read_vocabulary(tokenizer_file)
+    encoder = shared_encoder(docs.sparkSession, tokenizer_file)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in bounded_batches(batches, max_bytes=1 << 21):
-            encoder = encoder or Encoder(vocabulary)
-            ids, counts = encoder.encode(as_bytes(batch["text"]))
+            ids, counts = encoder().encode(as_bytes(batch["text"]))
             ids, pieces = np.insert(ids, np.cumsum(counts), end_id), counts // capacity + 1
             starts, totals = ranges(0, pieces) * capacity, np.repeat(counts + 1, pieces)
             lengths = np.minimum(totals - starts, capacity)

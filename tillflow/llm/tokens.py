@@ -1,10 +1,12 @@
 """Token ids from a `tokenizers` vocabulary file."""
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tillflow.llm.arrays import lengths_of, offsets, ranges
@@ -19,11 +21,23 @@ _PROBE = "One word,\ttwo  Wörter ~\n3.5 it's\r\n\x0b\x0cend"
 
 
 def read_vocabulary(path: str | None = None) -> str:
-    """The JSON of a tokenizer file, by default `word_bpe_49k.json` in $TOKENIZER_DIR.
+    """The JSON of a tokenizer file, by default `word_bpe_49k.json` in $TOKENIZER_DIR."""
+    return Path(path or Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).read_text("utf-8")
+
+
+def shared_encoder(spark: SparkSession, path: str | None = None) -> Callable[[], "Encoder"]:
+    """A function that gives a task its encoder. The file is read here, so executors need no copy.
 
-    It is read on the submitting machine and travels with the tasks, so executors need no copy.
+    A Python worker keeps a broadcast value from task to task, and with it the words that the encoder knows.
     """
-    return Path(path or Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).read_text("utf-8")
+    shared = spark.sparkContext.broadcast({"vocabulary": read_vocabulary(path)})
+
+    def encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["vocabulary"])
+        return shared.value["encoder"]
+
+    return encoder
 
 
 class Encoder:
