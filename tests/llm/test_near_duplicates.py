@@ -40,6 +40,7 @@ def test_odd_rows_chains_and_pairs_on_the_threshold_match_brute_force(spark):
 def test_a_loose_group_that_spans_many_blocks_loses_no_link(spark, monkeypatch):
     monkeypatch.setattr("tillflow.llm.near_duplicates._SMALL_BLOCK", 8)
     monkeypatch.setattr("tillflow.llm.near_duplicates._LARGE_BLOCK", 32)
+    monkeypatch.setattr("tillflow.llm.frames._MAX_BROADCAST_IDS", 0)
     base = prose("base", 200)
     cousins = [edited(base, n, 1 + n % 9) for n in range(90)]
     texts = [*cousins, *(edited(text, 100 + n, 4) for n, text in enumerate(cousins)), *[cousins[7]] * 300]

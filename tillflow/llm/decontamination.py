@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.llm.arrays import as_bytes, bounded_batches, nested, ranges
-from tillflow.llm.frames import join_counted, one_row_per_id, or_empty, texts_of, whole_text
+from tillflow.llm.frames import filter_by_ids, join_counted, one_row_per_id, or_empty, texts_of, whole_text
 from tillflow.llm.words import ALPHANUMERIC, Words, shingle_hashes
 from tillflow.sources.scratch import Steps, materialize
 
@@ -61,8 +61,8 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int | None = 10) -> DataFrame:
     """The documents in which no window of the benchmark occurs, with all their columns."""
-    dropped = find_contamination(docs, benchmark, window_words).where(F.size("spans") > 0).select("doc_id")
-    return one_row_per_id(docs).join(dropped, "doc_id", "left_anti")
+    dropped = find_contamination(docs, benchmark, window_words).where(F.size("spans") > 0)
+    return filter_by_ids(one_row_per_id(docs), dropped, "left_anti")
 
 
 @dataclass(frozen=True)

@@ -8,6 +8,9 @@ from tillflow.operators.skew import hot_counted_keys, join_salted
 # Rows here carry texts or lead to much work, so a key is worth splitting early.
 MIN_HOT_ROWS = 250
 
+# 32 MB of ids.
+_MAX_BROADCAST_IDS = 4_000_000
+
 
 def whole_text() -> Column:
     """The column `text`, with null as the empty text."""
@@ -38,6 +41,12 @@ def join_counted(
     return join_salted(rows, table, [key], hot, how, spread_by)
 
 
+def filter_by_ids(rows: DataFrame, stored: DataFrame, how: str) -> DataFrame:
+    """A 'left_semi' or 'left_anti' join on `doc_id`, which shuffles no text if the stored ids are few enough."""
+    ids = stored.select("doc_id")
+    return rows.join(F.broadcast(ids) if ids.count() <= _MAX_BROADCAST_IDS else ids, "doc_id", how)
+
+
 def or_empty(column: str) -> Column:
     """An array column, with null as the empty array."""
     return F.coalesce(column, F.array()).alias(column)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.arrays import as_bytes, bounded_batches, lengths_of
 from tillflow.llm.components import connected_components
-from tillflow.llm.frames import join_counted, one_row_per_id, texts_of
+from tillflow.llm.frames import filter_by_ids, join_counted, one_row_per_id, texts_of
 from tillflow.llm.minhash import MinHash
 from tillflow.sources.scratch import Steps, materialize
 
@@ -40,22 +40,20 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     docs = one_row_per_id(texts_of(docs))
     with Steps(docs.sparkSession) as steps:
         sketches = steps.keep(_sketch(docs, minhash))
-        classes = _equal_sets(sketches, steps)
-        distinct = classes.where("doc_id = original AND n_shingles > 0")
+        classes = _equal_sets(sketches.drop("signature"), steps)
+        distinct = filter_by_ids(sketches.where("n_shingles > 0"), classes.where("doc_id != node"), "left_anti")
         members = _circles(distinct, docs, minhash, steps)
         components = connected_components(_link_circles(members, minhash, steps), steps)
-        placed = classes.withColumn("node", F.col("original"))
-        if_copied = steps.keep(components.join(distinct.selectExpr("doc_id AS node", "copies"), "node"))
-        placed = join_counted(placed.drop("copies"), if_copied, "node", "copies", "doc_id", how="left")
-        component = F.coalesce("component", "original")
-        kept = F.col("doc_id") == component
-        return materialize(placed.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept")))
+        counted = steps.keep(components.join(classes.groupBy("node").count(), "node"))
+        placed = join_counted(classes, counted, "node", "count", "doc_id", how="left")
+        groups = placed.select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
+        return materialize(groups.withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The document with the least id of each group of near duplicates, with all its columns."""
-    dropped = near_duplicates(docs, minhash).where(~F.col("kept")).select("doc_id")
-    return one_row_per_id(docs).join(dropped, "doc_id", "left_anti")
+    dropped = near_duplicates(docs, minhash).where(~F.col("kept"))
+    return filter_by_ids(one_row_per_id(docs), dropped, "left_anti")
 
 
 def _sketch(docs: DataFrame, minhash: MinHash) -> DataFrame:
@@ -75,12 +73,12 @@ def _sketch(docs: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _equal_sets(sketches: DataFrame, steps: Steps) -> DataFrame:
-    """The sketches with the least id that has the same set (`original`), and that set's number of `copies`."""
+    """Each document with the `node` that stands for it: the least id that has the same set."""
     with_words = sketches.where("n_shingles > 0")
-    groups = with_words.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
+    groups = with_words.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
     copied = steps.keep(groups.where("copies > 1"))
     classes = join_counted(sketches, copied, "digest", "copies", "doc_id", how="left")
-    return steps.keep(classes.withColumn("original", F.coalesce("original", "doc_id")).drop("digest"))
+    return steps.keep(classes.select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node")))
 
 
 def _circles(distinct: DataFrame, docs: DataFrame, minhash: MinHash, steps: Steps) -> DataFrame:
@@ -95,14 +93,10 @@ def _circles(distinct: DataFrame, docs: DataFrame, minhash: MinHash, steps: Step
     best = F.max(F.struct("reach", "doc_id"))["doc_id"]
     leaders = steps.keep(shared.groupBy("bucket", "size").agg(best.alias("leader")))
     led = join_counted(shared.select("bucket", "doc_id"), leaders, "bucket", "size", "doc_id")
+    candidates = listed = steps.keep(led.groupBy("doc_id").agg(F.collect_set("leader").alias("leaders")))
     weight = 1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_WEIGHT)
-    candidates = (
-        led.groupBy("doc_id")
-        .agg(F.collect_set("leader").alias("leaders"))
-        .join(distinct.select("doc_id", weight.alias("weight"), "signature"), "doc_id")
-        .hint("shuffle_hash")
-        .join(docs, "doc_id")
-    )
+    for details in (distinct.select("doc_id", weight.alias("weight"), "signature"), docs):
+        candidates = candidates.join(filter_by_ids(details, listed, "left_semi"), "doc_id")
     return steps.keep(candidates).withColumn("leader", F.explode("leaders")).drop("leaders")
 
 

@@ -23,7 +23,7 @@ from tillflow.llm.arrays import (
     sorted_distinct,
 )
 from tillflow.llm.deobfuscation import Decoder, fit_character_model
-from tillflow.llm.frames import one_row_per_id, texts_of
+from tillflow.llm.frames import filter_by_ids, one_row_per_id, texts_of
 from tillflow.llm.markers import choose_markers, fit_noisy_or
 from tillflow.llm.words import UNSPACED, Words, decoded, letters_only
 from tillflow.sources.scratch import Steps, materialize
@@ -112,7 +112,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) ->
     """
     docs = one_row_per_id(docs)
     rejected = score_toxicity(docs, model).where(F.col("score") >= threshold).select("doc_id")
-    return docs.join(materialize(rejected), "doc_id", "left_anti")
+    return filter_by_ids(docs, materialize(rejected), "left_anti")
 
 
 def _restored_batches(
