@@ -78,8 +78,11 @@ def test_input_that_expires_before_it_is_read_does_not_fail_a_restart(warehouse,
     assert sizes(flow) == (1, 1, 1, 185)
 
 
-def test_a_continuous_flow_takes_new_records_to_gold_until_it_is_stopped(spark, warehouse, inbox, topic):
-    flow = OrderFlow(topic, warehouse)
+@pytest.mark.parametrize("archivable", [False, True])
+def test_a_continuous_flow_takes_new_records_to_gold_until_it_is_stopped(spark, warehouse, inbox, topic, archivable):
+    for placeholder in inbox.folder("topic_records").iterdir():
+        placeholder.unlink()
+    flow = OrderFlow(topic, warehouse, archivable=archivable)
 
     def gold_rows() -> int:
         queries = [query for query in spark.streams.active if query.name == flow.gold.name]

@@ -79,7 +79,7 @@ def test_a_table_whose_files_are_gone_is_an_error_and_not_empty(spark, warehouse
     with pytest.raises(FileNotFoundError):
         table.read()
     table.replace(spark.range(3))
-    shutil.rmtree(local_path(table.folder.path))
+    shutil.rmtree(local_path(table.files_of().path))
     with pytest.raises(FileNotFoundError):
         table.read()
     with pytest.raises(AnalysisException):

@@ -131,16 +131,20 @@ class Table:
     def declare(self, schema: StructType) -> None:
         """Announce the columns that will be written. Refuses others than the stored rows have."""
         folder, wanted = self.folder, self._without_layout(schema.toNullable())
-        if self._filled(folder) and (changed := _differences(self._columns(folder), wanted)):
+        if not self._filled(folder):
+            self._view = None
+            folder.create()
+        elif changed := _differences(self._columns(folder), wanted):
             raise ValueError(f"{self.name} needs a rebuild, since these changed: {', '.join(changed)}")
         self._known_columns = {folder.path: wanted}
-        folder.create()
 
     def attach(self) -> None:
         """Point the table's name in this session's catalog at its current files."""
         with self._attaching:
             view = None if self._unpublished else self._current_view()
-            if view and view != self._view:
+            if self._view and not view:
+                raise FileNotFoundError(f"the files of {self.name} are gone from {self.folder.path}")
+            if view != self._view:
                 traits = f"COMMENT {self.spec.comment!r} TBLPROPERTIES ('home' = {self.home.path!r})"
                 create = f"CREATE VIEW IF NOT EXISTS {self.name} {traits}"
                 self.spark.sql(f"{f'ALTER VIEW {self.name}' if self._is_in_catalog() else create} AS {view}")
@@ -196,8 +200,12 @@ class Table:
                 nothing = self.stored().drop("batch_id", *self.spec.partition_columns)
                 nothing.write.save(self._partition(staged, None).path, self.format)
             for name in list(staged.names()) if self.spec.partition_by else [""]:
-                if not (files / name / batch).exists():
-                    (files / name).create()
+                if not (files / name).exists():
+                    # A new partition appears with its first batch inside, so no reader finds it empty.
+                    (new := staged.fresh("_partition")).create()
+                    (staged / name).move_to(new / batch)
+                    new.move_to(files / name)
+                elif not (files / name / batch).exists():
                     (staged / name).move_to(files / name / batch)
         self.attach()
 
@@ -245,9 +253,7 @@ class Table:
         return self.spec.query.format(rows=f"({rows})") if rows and self.spec.query else rows or None
 
     def _filled(self, folder: Folder) -> list[Folder]:
-        """The writers' folders in which something has been committed."""
-        written = (files for files in (folder / writer for writer in self.spec.writers) if any(files.names()))
-        return [files for files in written if any(_sink_log(files).names()) or not _sink_log(files).exists()]
+        return [files for files in (folder / writer for writer in self.spec.writers) if _has_committed_files(files)]
 
     def _columns(self, folder: Folder) -> StructType:
         """The columns inside the files: as declared or, failing that, as the files state them."""
@@ -285,6 +291,13 @@ def _sink_log(files: Folder) -> Folder:
     return files / "_spark_metadata"
 
 
+def _has_committed_files(files: Folder) -> bool:
+    log = _sink_log(files)
+    # The log of a batch without files holds only its format's version.
+    logged = ((log / name).file_bytes() > len("v1\n") for name in log.names())
+    return any(files.names()) and (any(logged) or not log.exists())
+
+
 def _differences(stored: StructType, wanted: StructType) -> list[str]:
     """The columns whose name, type or comment differs. Not every file format keeps comments."""
     commented = any("comment" in each.metadata for each in stored)
