@@ -2,7 +2,7 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,19 +35,14 @@ class RecordStores:
     def of(cls, warehouse: Warehouse) -> "RecordStores":
         return cls(bronze_of(warehouse, archivable=True), warehouse.table(tables.BRONZE_ARCHIVE))
 
-    def archived(self) -> DataFrame:
-        """The records that only the archive holds; after an interrupted move, some are still in bronze."""
-        recent = self.bronze.read()
-        if not self.archive.exists():
-            return recent.limit(0)
-        old = self.archive.read()
-        overlap = recent.where(F.col("day") <= old.agg(F.max("day")).first()[0])
-        return old if overlap.isEmpty() else old.join(overlap, list(RECORD_POSITION), "left_anti")
-
     def read(self) -> DataFrame:
-        """All records, each once, with the `store` that serves it."""
+        """All records, each once, with its `store`. Those of an interrupted move still count as in bronze."""
         recent = self.bronze.read().withColumn("store", F.lit("bronze"))
-        return recent.unionByName(self.archived().withColumn("store", F.lit("archive")))
+        if not self.archive.exists():
+            return recent
+        old = self.archive.read().withColumn("store", F.lit("archive"))
+        overlap = recent.where(F.col("day") <= _latest_day(self.archive))
+        return recent.unionByName(old if overlap.isEmpty() else old.join(overlap, list(RECORD_POSITION), "left_anti"))
 
     def stream(self) -> DataFrame:
         """The records that bronze holds and receives. The archive gets none that has not passed here."""
@@ -76,7 +71,7 @@ def archive_old_records(bronze: Table, archive: Table, keep_days: int) -> int:
     if latest_day is None or latest_day.toordinal() <= keep_days + 1:
         return 0
     # A day that was archived under a shorter `keep_days` does not come back.
-    limits = latest_day - timedelta(keep_days + 1), archive.read().agg(F.max("day")).first()[0]
+    limits = latest_day - timedelta(keep_days + 1), _latest_day(archive)
     last_old_day = max(filter(None, limits))
     old = bronze.served(stored.where(F.col("day") <= last_old_day))
     moved, first_old_day = old.agg(F.count("*"), F.min("day")).first()
@@ -103,7 +98,7 @@ def rebuild_layers(warehouse: Warehouse, menu: Menu = DEFAULT_MENU, time_zone: s
     """
     stores, silver = RecordStores.of(warehouse), warehouse.table(tables.SILVER)
     with silver.rebuilding() as successor:
-        successor.append(parse_orders(stores.archived()), writer="backfilled")
+        successor.append(parse_orders(stores.read().where("store = 'archive'")), writer="backfilled")
         await_streams(land_silver(stores.stream(), successor))
     rebuild_streamed_gold(silver, warehouse.table(tables.GOLD), menu, time_zone)
 
@@ -130,5 +125,11 @@ def replay_report(stores: RecordStores, gold: DataFrame) -> DataFrame:
     )
 
 
+def _latest_day(table: Table) -> date | None:
+    """From the names of its folders, so that no file is opened."""
+    days = (name.partition("=")[2] for name in table.files_of().names())
+    return max((date.fromisoformat(day) for day in days if day[0].isdigit()), default=None)
+
+
 def _checksum(records: DataFrame) -> tuple[int, int]:
     return tuple(records.agg(F.count("*"), F.bit_xor(F.xxhash64("day", *RECORD))).first())

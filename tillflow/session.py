@@ -46,6 +46,8 @@ def _local_settings(cores: int) -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(cores),
         # Lets several cores share an input file of a few megabytes.
         "spark.sql.files.openCostInBytes": "512k",
+        # On one machine, a job that lists a table's days takes far longer than the listing itself.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
         # Parsing JSON makes much short-lived garbage, which the throughput collector clears fastest.
         "spark.driver.extraJavaOptions": _JVM_OPTIONS,
     }
