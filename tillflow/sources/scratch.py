@@ -7,8 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow.session import session_settings
 from tillflow.sources.storage import Folder, OwnFolder
 
-# Frees a query's shuffle files when it ends, and not only once the JVM happens to collect its plan.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    # Frees a query's shuffle files when it ends, and not only once the JVM happens to collect its plan.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Batches on their way to Python lie outside the heap, in buffers that an executor never gives back.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+}
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
@@ -49,6 +53,6 @@ class Steps:
 
 def _written(rows: DataFrame, folder: Folder) -> DataFrame:
     spark = rows.sparkSession
-    with session_settings(spark, _FREE_SHUFFLES):
+    with session_settings(spark, _STEP_SETTINGS):
         rows.write.parquet(folder.path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder.path)
