@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.work import CROSS_JOINS, Work
+from tillflow.sources import scratch
 
 
 @pytest.fixture
@@ -12,3 +13,9 @@ def corpus_dir(spark, data_root) -> Path:
     work = Work(spark)
     yield data_root / "sf0.01"
     assert not re.search(CROSS_JOINS, work.plans())
+
+
+@pytest.fixture(autouse=True)
+def small_batches(monkeypatch) -> None:
+    """Even the groups of a small corpus then reach Python in several Arrow batches, as large ones do."""
+    monkeypatch.setitem(scratch._STEP_SETTINGS, "spark.sql.execution.arrow.maxBytesPerBatch", "16384")
