@@ -1,7 +1,10 @@
 import random
 from itertools import combinations
 
+import pytest
+
 from tests.llm.texts import ODD_TEXTS, by_id, documents, edited, prose, sql_by_id, untidy
+from tillflow.llm import near_duplicates as grouping
 from tillflow.llm import queries, queries_sql
 from tillflow.llm.components import connected_components
 from tillflow.llm.minhash import MinHash
@@ -37,7 +40,9 @@ def test_odd_rows_chains_and_pairs_on_the_threshold_match_brute_force(spark):
     assert by_id(near_duplicates(untidy(documents(spark, texts)), MinHash(85))) == brute_force(texts, 85)
 
 
-def test_a_loose_group_that_spans_many_blocks_loses_no_link(spark, monkeypatch):
+@pytest.mark.parametrize("few_blocks", [0, 1_000], ids=["sifted", "unsifted"])
+def test_a_loose_group_that_spans_many_blocks_loses_no_link(spark, monkeypatch, few_blocks):
+    monkeypatch.setattr("tillflow.llm.near_duplicates._FEW_BLOCKS", few_blocks)
     monkeypatch.setattr("tillflow.llm.near_duplicates._SMALL_BLOCK", 8)
     monkeypatch.setattr("tillflow.llm.near_duplicates._LARGE_BLOCK", 32)
     monkeypatch.setattr("tillflow.llm.frames._MAX_BROADCAST_IDS", 0)
@@ -47,6 +52,23 @@ def test_a_loose_group_that_spans_many_blocks_loses_no_link(spark, monkeypatch):
     assert by_id(near_duplicates(documents(spark, texts))) == brute_force(texts, 80)
 
 
+def test_pages_from_one_template_are_not_all_compared_with_each_other(spark, monkeypatch):
+    link_tiles, seats = grouping._link_tiles, []
+
+    def counting(tiles, *settings):
+        seats.append(tiles.count())
+        return link_tiles(tiles, *settings)
+
+    monkeypatch.setattr(grouping, "_link_tiles", counting)
+    monkeypatch.setattr(grouping, "_LARGE_BLOCK", 8)
+    template = prose("template", 204)
+    texts = [f"{template} page{n} {prose(n, 29 if n % 2 else 59)}" for n in range(600)]
+    texts += [f"{texts[n]} again" for n in (3, 4)]
+    assert by_id(near_duplicates(documents(spark, texts))) == brute_force(texts, 80)
+    members, among_stragglers = seats
+    assert 0 < among_stragglers < 2 * members
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert by_id(near_duplicates(documents(spark, []))) == {}
 

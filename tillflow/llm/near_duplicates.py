@@ -7,6 +7,8 @@
    circles, and for a huge group of close copies, that settles everything in linear time.
 4. Members of a large circle that did not reach the leader then meet all its other members, a pair of blocks
    per task. So no candidate is lost, no task holds a whole circle, and only spanning links are emitted.
+   Where they are many, as with pages made from one template, the shingles that each has to itself first
+   prove which of them need not meet.
 5. Connected components join the links of all circles.
 """
 
@@ -29,6 +31,9 @@ _SHINGLES_PER_WEIGHT = 1_000
 _SMALL_BLOCK = 128
 _LARGE_BLOCK = 512
 
+# With more blocks of stragglers than this, counting a circle's shingles is cheaper than copying its texts.
+_FEW_BLOCKS = 8
+
 
 def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """Per document: `doc_id`, `n_shingles`, `component_id` (the least id that it reaches) and `kept`.
@@ -42,8 +47,8 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
         sketches = steps.keep(_sketch(docs, minhash))
         classes = _equal_sets(sketches.drop("signature"), steps)
         distinct = filter_by_ids(sketches.where("n_shingles > 0"), classes.where("doc_id != node"), "left_anti")
-        members = _circles(distinct, docs, minhash, steps)
-        components = connected_components(_link_circles(members, minhash, steps), steps)
+        candidates = _circles(distinct, docs, minhash, steps)
+        components = connected_components(_link_circles(candidates, minhash, steps), steps)
         counted = steps.keep(components.join(classes.groupBy("node").count(), "node"))
         placed = join_counted(classes, counted, "node", "count", "doc_id", how="left")
         groups = placed.select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
@@ -82,7 +87,7 @@ def _equal_sets(sketches: DataFrame, steps: Steps) -> DataFrame:
 
 
 def _circles(distinct: DataFrame, docs: DataFrame, minhash: MinHash, steps: Steps) -> DataFrame:
-    """A row per circle (`leader`) and member, with the member's weight, signature and text."""
+    """A row per document that is in a circle: the `leaders` of its circles, its size, signature and text."""
     width, bands = 2 * minhash.band_rows, minhash.permutations // minhash.band_rows
     keys = ", ".join(f"xxhash64({band}, substr(signature, {band * width + 1}, {width}))" for band in range(bands))
     entries = distinct.selectExpr("doc_id", f"explode(array({keys})) AS bucket")
@@ -95,13 +100,14 @@ def _circles(distinct: DataFrame, docs: DataFrame, minhash: MinHash, steps: Step
     led = join_counted(shared.select("bucket", "doc_id"), leaders, "bucket", "size", "doc_id")
     candidates = listed = steps.keep(led.groupBy("doc_id").agg(F.collect_set("leader").alias("leaders")))
     weight = 1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_WEIGHT)
-    for details in (distinct.select("doc_id", weight.alias("weight"), "signature"), docs):
+    for details in (distinct.select("doc_id", "n_shingles", weight.alias("weight"), "signature"), docs):
         candidates = candidates.join(filter_by_ids(details, listed, "left_semi"), "doc_id")
-    return steps.keep(candidates).withColumn("leader", F.explode("leaders")).drop("leaders")
+    return steps.keep(candidates)
 
 
-def _link_circles(members: DataFrame, minhash: MinHash, steps: Steps) -> DataFrame:
+def _link_circles(candidates: DataFrame, minhash: MinHash, steps: Steps) -> DataFrame:
     """Links (`one`, `other`) that connect whatever is alike within a circle."""
+    members = candidates.withColumn("leader", F.explode("leaders")).drop("leaders")
     weights = members.groupBy("leader").agg(F.sum("weight").alias("total"))
     large = steps.keep(weights.where(F.col("total") > _SMALL_BLOCK))
     members = join_counted(members, large, "leader", "total", "doc_id", how="left")
@@ -113,31 +119,76 @@ def _link_circles(members: DataFrame, minhash: MinHash, steps: Steps) -> DataFra
     near = steps.keep(_link_tiles(tiles, F.col("doc_id"), F.lit(True), minhash))
     if not large.count():
         return near
-    return near.unionByName(_link_stragglers(members.where("total IS NOT NULL"), near, minhash, steps))
+    reached = near.where("with_leader AND one != leader").selectExpr("leader", "one AS doc_id", "with_leader")
+    members = members.where("total IS NOT NULL AND doc_id != leader").join(reached, ["leader", "doc_id"], "left")
+    return near.unionByName(_link_stragglers(members, candidates, minhash, steps))
 
 
-def _link_stragglers(members: DataFrame, near: DataFrame, minhash: MinHash, steps: Steps) -> DataFrame:
-    """Compare the members that are not yet linked with their leader with all other members of the circle."""
-    reached = near.where("with_leader AND one != leader").selectExpr("leader", "one AS doc_id", "with_leader")
-    inner = F.col("with_leader").isNotNull()
-    members = members.where("doc_id != leader").join(reached, ["leader", "doc_id"], "left")
-    weights = members.groupBy("leader").agg(
-        F.count("*").alias("size"),
-        _blocks(F.sum(F.when(~inner, F.col("weight")).otherwise(0)), _LARGE_BLOCK).alias("outer_blocks"),
-        _blocks(F.sum(F.when(inner, F.col("weight")).otherwise(0)), _LARGE_BLOCK).alias("inner_blocks"),
-    )
-    members = join_counted(members, steps.keep(weights.where("outer_blocks > 0")), "leader", "size", "doc_id")
+def _link_stragglers(members: DataFrame, candidates: DataFrame, minhash: MinHash, steps: Steps) -> DataFrame:
+    """Compare the members that are not yet linked with their leader with all others that could be like them.
 
-    # The stragglers' blocks are numbered first. Two of the other blocks need not meet.
-    outer_blocks, inner_blocks = F.col("outer_blocks"), F.col("inner_blocks")
-    block = F.when(inner, outer_blocks + _block_among(inner_blocks)).otherwise(_block_among(outer_blocks))
-    partners = F.sequence(F.lit(0), outer_blocks + F.when(inner, 0).otherwise(inner_blocks) - 1)
-    tiles = members.withColumn("block", block).withColumn("partner", F.explode(partners))
+    A member's `standing` is 'linked', 'open' or 'aloof'. Only the open ones have to meet their own kind.
+    """
+    members = members.withColumn("standing", F.when(F.col("with_leader"), "linked").otherwise("open"))
+    circles = steps.keep(_block_counts(members))
+    if (crowded := circles.where(F.col("open") > _FEW_BLOCKS)).count():
+        ids = steps.keep(join_counted(members, crowded, "leader", "size", "doc_id").select("doc_id").distinct())
+        own = steps.keep(_own_shingles(filter_by_ids(candidates, ids, "left_semi"), minhash))
+        members = _sifted(members.join(own, "doc_id", "left"), minhash)
+        circles = steps.keep(_block_counts(members))
+    members = join_counted(members, circles, "leader", "size", "doc_id")
+
+    # Blocks are numbered through: the open ones, the linked ones, then the aloof ones.
+    is_open, is_linked = F.col("standing") == "open", F.col("standing") == "linked"
+    bounds = [F.expr(total) for total in ("0L", "open", "open + linked", "open + linked + aloof")]
+    first, end = (F.when(is_open, bounds[n]).when(is_linked, bounds[n + 1]).otherwise(bounds[n + 2]) for n in (0, 1))
+    partners = F.concat(_numbers(bounds[0], F.when(is_open, end).otherwise(first)), _numbers(end, bounds[-1]))
+    tiles = members.withColumn("block", first + _block_among(end - first)).withColumn("partner", F.explode(partners))
     tiles = tiles.withColumn("tile", F.shiftleft(F.least("block", "partner"), 32) + F.greatest("block", "partner"))
-    label = F.when(inner, F.col("leader")).otherwise(F.col("doc_id"))
+    label = F.when(is_linked, F.col("leader")).otherwise(F.col("doc_id"))
     return _link_tiles(tiles, label, F.col("block") <= F.col("partner"), minhash)
 
 
+def _block_counts(members: DataFrame) -> DataFrame:
+    """Per circle that has stragglers: its `size`, and how many blocks its members of each standing fill."""
+    counts = (
+        _blocks(F.sum(F.when(F.col("standing") == each, F.col("weight")).otherwise(0)), _LARGE_BLOCK).alias(each)
+        for each in ("open", "linked", "aloof")
+    )
+    return members.groupBy("leader").agg(F.count("*").alias("size"), *counts).where("open + aloof > 0")
+
+
+def _own_shingles(docs: DataFrame, minhash: MinHash) -> DataFrame:
+    """Per document that has any, how many shingles are its `own`: none of the other documents has them."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches):
+            sets = minhash.shingle_sets(as_bytes(batch["text"]))
+            shingles, first, holders = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+            doc_ids = np.repeat(batch["doc_id"].to_numpy(), lengths_of(sets))
+            yield pa.record_batch({"shingle": shingles.view(np.int64), "doc_id": doc_ids[first], "holders": holders})
+
+    counts = docs.select("doc_id", "text").mapInArrow(count, "shingle long, doc_id long, holders long")
+    shingles = counts.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.sum("holders").alias("holders"))
+    return shingles.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
+
+
+def _sifted(members: DataFrame, minhash: MinHash) -> DataFrame:
+    """Without the members that can be like no other, and with those that cannot be like each other as 'aloof'.
+
+    Of `n` shingles with `own` of its own, a member has at most `n - own` in common with another, and their
+    union has at least `n` plus the other's own. An aloof member is one that only a partner with fewer own
+    shingles than it has could satisfy, which two of them cannot both be for each other.
+    """
+    size, own = F.col("n_shingles"), F.zeroifnull("own")
+
+    def can_match(partners_own: Column | int) -> Column:
+        return 100 * (size - own) >= minhash.min_percent * (size + partners_own)
+
+    standing = F.when((F.col("standing") == "open") & ~can_match(own), "aloof").otherwise(F.col("standing"))
+    return members.where(can_match(0)).withColumn("standing", standing)
+
+
 def _link_tiles(tiles: DataFrame, label: Column, left: Column, minhash: MinHash) -> DataFrame:
     """Per tile, a link from each label that was merged with another to the least label of its group."""
 
@@ -160,5 +211,9 @@ def _blocks(weight: Column, block_weight: int) -> Column:
     return F.ceil(weight / block_weight)
 
 
+def _numbers(first: Column, end: Column) -> Column:
+    return F.when(first < end, F.sequence(first, end - 1)).otherwise(F.array())
+
+
 def _block_among(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id"), blocks)
