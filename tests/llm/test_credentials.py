@@ -2,6 +2,8 @@ import hashlib
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from tests.llm.texts import ODD_TEXTS, by_id, documents, untidy
 from tests.work import SLOW_OPERATORS, Work
 from tillflow.llm import queries
@@ -69,5 +71,20 @@ def test_redaction_masks_overlapping_secrets_once_and_leaves_all_else(spark):
     assert {n: row["text"] for n, row in by_id(redacted).items()} == dict(enumerate([*masked, *ODD_TEXTS]))
 
 
+def test_redaction_of_a_long_list_of_checksums_and_of_far_apart_ones(spark):
+    fillers = [("é😀\r\n " * 200)[:size] for size in (0, 1, 223, 224, 255, 256, 257, 512, 999)]
+    texts = [f"é {HEX}\n" * 50_000, *(f"{before}{HEX} {HEX}{after}" for before in fillers for after in fillers)]
+    docs = documents(spark, texts, source=["one"] * len(texts))
+    redacted = by_id(redact(docs, find_secrets(docs)))
+    assert all(redacted[n]["text"] == text.replace(HEX, "[SECRET]") for n, text in enumerate(texts))
+
+
+def test_broken_bytes_before_a_secret_do_not_shift_its_mask(spark):
+    # Deliberately corrupted for the test: the first byte of a four-byte character, without the others.
+    text = F.lit(b"\xf0 key " + ACCESS_KEY.encode() + b" end").cast("string")
+    docs = documents(spark, [""], source=["one"]).withColumn("text", F.concat("text", text))
+    assert redact(docs, find_secrets(docs)).first().text == "\ufffd key [SECRET] end"
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert find_secrets(documents(spark, [], source=[])).isEmpty()

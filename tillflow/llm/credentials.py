@@ -50,6 +50,8 @@ _MIN_DISTINCT_CHARS = 5
 
 _SENSITIVE = ("live", "shared")
 
+_CHUNK_CHARS = 256
+
 
 def find_secrets(
     docs: DataFrame,
@@ -91,7 +93,8 @@ def redact(docs: DataFrame, secrets: DataFrame, length_column: str | None = None
     """The documents with `[SECRET]` for each live or shared secret, and `[EXAMPLE]` for each other one.
 
     Overlapping secrets get one mask, and `length_column`, if the documents have it, gets the new text's length.
-    Everything else stays as it is, null texts included. Ids are treated as in `find_secrets`.
+    In a text with a secret, bytes that are not UTF-8 become U+FFFD. Everything else stays as it is, null texts
+    included. Ids are treated as in `find_secrets`.
     """
     earlier = Window.partitionBy("doc_id").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
     mask = F.when(F.col("verdict").isin(*_SENSITIVE), "[SECRET]").otherwise("[EXAMPLE]")
@@ -102,15 +105,34 @@ def redact(docs: DataFrame, secrets: DataFrame, length_column: str | None = None
     # Packed in a struct, the documents' own columns cannot clash with those of the edits.
     rows = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
     rows = rows.join(materialize(edits), "doc_id", "left")
-    text = F.col("row.text")
-    pieces = F.transform("cuts", lambda at: F.concat(F.substr(text, at.resume + 1, at.start - at.resume), at.mask))
-    masked = F.concat(F.array_join(pieces, ""), F.substr(text, F.col("tail") + 1))
+    masked = _masked(F.col("row.text"), F.col("cuts"), F.col("tail"))
     changed = {"text": F.col("masked"), length_column: F.length("masked")}
     columns = {name: F.col("row")[name] for name in docs.columns}
     columns |= {name: F.coalesce(new, columns[name]) for name, new in changed.items() if name in columns}
     return rows.withColumn("masked", masked).select(*(column.alias(name) for name, column in columns.items()))
 
 
+def _masked(text: Column, cuts: Column, tail: Column) -> Column:
+    """The text from each cut's `resume` to its `start` with its `mask`, then from `tail` on; null without cuts.
+
+    `substr` counts characters from the start of its string each time. On short chunks, a text full of secrets,
+    such as a list of checksums, takes time in proportion to its length and not to its square.
+    """
+
+    def rejoined(chunks: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            numbers = F.sequence(*((each / _CHUNK_CHARS).cast("int") for each in (start, end)))
+            around = F.array_join(F.transform(numbers, lambda number: F.get(chunks, number)), "")
+            return F.substr(around, start % _CHUNK_CHARS + 1, end - start)
+
+        pieces = F.transform(cuts, lambda cut: F.concat(between(cut.resume, cut.start), cut.mask))
+        return F.concat(F.array_join(pieces, ""), between(tail, F.size(chunks) * _CHUNK_CHARS))
+
+    # As the argument of a lambda, the chunks are computed once and not once per cut.
+    chunked = F.array(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}"), 0))
+    return F.when(cuts.isNotNull(), F.transform(chunked, rejoined)[0])
+
+
 def _candidates(docs: DataFrame, kinds: Sequence[SecretKind]) -> DataFrame:
     """Every match that is long enough. Its position is the running sum of the matches and gaps before it."""
     found = F.flatten(F.array_compact(F.array(*(_matches(kind, rank) for rank, kind in enumerate(kinds)))))
