@@ -19,6 +19,13 @@ DISGUISES = {
     "mmoorroonn": "moron",
     "l 0 0 s 3 r": "loser",
     "id-iot": "idiot",
+    "i  d  i  o  t": "idiot",
+    "m - o - r - o - n": "moron",
+    "l. o. s. e. r": "loser",
+    "s*t*u*p*i*d": "stupid",
+    "st*pid": "stupid",
+    "id\u200bio\u00adt": "idiot",
+    "s t u p i d  m o r o n": "stupid  moron",
 }
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.arrays import as_bytes, bounded_batches, sorted_distinct, true_runs
+from tillflow.llm.arrays import as_bytes, bounded_batches, ranges, sorted_distinct, true_runs
 from tillflow.llm.frames import whole_text
 from tillflow.llm.words import Characters, decoded, is_letter
 
@@ -39,13 +39,21 @@ LEET = {
     "|": "il",
 }
 
-# What is put between letters to break up a word, besides a space.
-GAPS = ".-_*~"
+# What is put between letters to break up a word, besides a space: punctuation, and characters without width.
+GAPS = ".-_*~\u00ad\u200b\u200c\u200d\u2060\ufeff"
+
+# A gap that may also hide a vowel.
+_MASK, _VOWELS = "*", "aeiou"
+
+# One step through the lattice: a whole gap, however wide, or any other character.
+_STEPS = re.compile(f"[ {re.escape(GAPS)}]+|.", re.DOTALL)
+_WIDEST_GAP = 3
 
 # The channel's costs, as negative natural logarithms of probabilities.
 _LEET_COST = 1.0
 _REPEAT_COST = 2.5
 _GAP_COST = 1.0
+_MASK_COST = 2.5
 _STRAY_COST = 6.0
 
 # The model's symbols are 0 for the edge of a word, 1 to 26 for a to z, and one for all other letters.
@@ -116,7 +124,7 @@ class Decoder:
     def _viterbi(self, word: str) -> str:
         """Keep the cheapest reading for each context of the language model, one character after the other."""
         paths = {0: (0.0, "")}
-        for arcs in [*map(_arcs, word), [("", 0, 0.0)]]:
+        for arcs in [*map(_arcs, _STEPS.findall(word)), [("", 0, 0.0)]]:
             extended: dict[int, tuple[float, str]] = {}
             for context, (spent, reading) in paths.items():
                 for following, cost, written in self._moves(context, arcs):
@@ -138,14 +146,15 @@ class Decoder:
                     yield context, cost + _REPEAT_COST, ""
 
 
-def _arcs(character: str) -> list[tuple[str, int | None, float]]:
-    """A character's readings: what is written, its symbol (None if it is left out) and the channel's cost."""
-    if character in LEET:
-        letters = [(letter, _symbol(letter), _LEET_COST) for letter in LEET[character]]
-        return [(character, 0, _STRAY_COST), *letters]
-    if character == " " or character in GAPS:
-        return [(character, 0, 0.0), ("", None, _GAP_COST)]
-    return [(character, _symbol(character), 0.0)]
+def _arcs(step: str) -> list[tuple[str, int | None, float]]:
+    """A step's readings: what is written, its symbol (None if it is left out) and the channel's cost."""
+    if step in LEET:
+        letters = [(letter, _symbol(letter), _LEET_COST) for letter in LEET[step]]
+        return [(step, 0, _STRAY_COST), *letters]
+    if step[0] == " " or step[0] in GAPS:
+        hidden = [(vowel, _symbol(vowel), _MASK_COST) for vowel in _VOWELS if step == _MASK]
+        return [(step, 0, 0.0), ("", None, _GAP_COST), *hidden]
+    return [(step, _symbol(step), 0.0)]
 
 
 def _symbol(character: str) -> int:
@@ -177,8 +186,8 @@ def _role(character: str) -> int:
 def _suspect_words(characters: Characters) -> tuple[np.ndarray, np.ndarray]:
     """The spans of words with leetspeak beside a letter, an inner gap, spaced letters or repeated letters."""
 
-    def beside(flags: np.ndarray, distance: int = 1) -> np.ndarray:
-        return np.roll(flags, distance) | np.roll(flags, -distance)
+    def beside(flags: np.ndarray) -> np.ndarray:
+        return np.roll(flags, 1) | np.roll(flags, -1)
 
     def between(flags: np.ndarray) -> np.ndarray:
         return np.roll(flags, 1) & np.roll(flags, -1)
@@ -187,8 +196,8 @@ def _suspect_words(characters: Characters) -> tuple[np.ndarray, np.ndarray]:
     letter, leet = roles == _LETTER, roles == _LEET
     leet |= (roles == _LEET_BEFORE_LETTER) & np.roll(letter | leet, -1)
     glyph = letter | leet
-    spaced = (roles == _SPACE) & between(glyph & ~beside(glyph))
-    gap = (spaced & beside(spaced, 2)) | ((roles == _GAP) & between(glyph))
+    gap = (roles == _GAP) & between(glyph)
+    gap[_spacing(np.flatnonzero(glyph & ~beside(glyph)), roles)] = True
     again = letter & (characters.points == np.roll(characters.points, 1))
     repeated = again & (np.roll(again, 1) | (np.roll(again, 2) & np.roll(again, 4)))
 
@@ -196,3 +205,12 @@ def _suspect_words(characters: Characters) -> tuple[np.ndarray, np.ndarray]:
     signs = np.flatnonzero(gap | repeated | (leet & beside(letter)))
     suspect = sorted_distinct(np.searchsorted(starts, signs, side="right") - 1)
     return starts[suspect], ends[suspect]
+
+
+def _spacing(lone: np.ndarray, roles: np.ndarray) -> np.ndarray:
+    """The positions between `lone` letters of which three or more follow each other with equally wide gaps."""
+    starts, widths = lone[:-1] + 1, np.diff(lone) - 1
+    inside = roles[starts[:, None] + np.minimum(np.arange(_WIDEST_GAP), widths[:, None] - 1)]
+    widths *= (widths <= _WIDEST_GAP) & ((inside == _GAP) | (inside == _SPACE)).all(axis=1)
+    even = (np.diff(widths, prepend=0) == 0) | (np.diff(widths, append=0) == 0)
+    return ranges(starts[even], widths[even])
