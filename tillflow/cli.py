@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow import tables
 from tillflow.jobs.archive import RecordStores, archive_flow, rebuild_layers
 from tillflow.jobs.backfill import backfill_flow
+from tillflow.jobs.compaction import COMPACTABLE, compact
 from tillflow.jobs.publishing import publish_forms, publish_orders
 from tillflow.jobs.repairs import recover_dropped
 from tillflow.menu import DEFAULT_MENU, MAX_MENU_ITEMS, Menu
@@ -99,6 +100,13 @@ def _run_restore(spark: SparkSession, options: argparse.Namespace) -> None:
     rebuild_layers(_warehouse(spark, options), _menu(options), options.time_zone)
 
 
+def _run_compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse = _warehouse(spark, options)
+    for spec in COMPACTABLE:
+        if options.table in (None, spec.name) and compact(warehouse.table(spec)):
+            print(f"{spec.name} compacted")
+
+
 def _run_sql(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = _warehouse(spark, options)
     for spec in tables.ALL:
@@ -198,6 +206,9 @@ def _parser() -> argparse.ArgumentParser:
     repair = command("repair", _run_repair, "add recoverable and missing orders to a stopped flow's silver")
     repair.add_argument("--data", metavar="DIR", help="folder whose order_events are to be backfilled")
 
+    compaction = command("compact", _run_compact, "merge the small batches of stopped live jobs' tables")
+    compaction.add_argument("--table", choices=[spec.name for spec in COMPACTABLE], help="only this one")
+
     sql = command("sql", _run_sql, "query the warehouse's tables", _output_options)
     sql.add_argument("statement")
 
