@@ -39,6 +39,12 @@ def test_every_template_is_recognised_in_a_comment_within_other_text(spark):
         assert [(match["license"], match["dice"]) for match in found[doc_id]["matches"]] == [(template.license, 1)]
 
 
+def test_the_tag_of_a_source_file_names_its_licence_unless_that_is_unknown(spark):
+    tags = {"MIT": "MIT", "GPL-2.0-or-later": "GPL-2.0", "CC-BY-NC-4.0": "CC-BY-NC-4.0", "Zlib": None, "EPL-2.0": None}
+    found = by_id(scan_licenses(documents(spark, [f"// SPDX-License-Identifier: {tag}\nint x;" for tag in tags])))
+    assert [found[n]["license"] for n in range(len(tags))] == list(tags.values())
+
+
 def test_odd_and_repeated_rows_and_several_notices_in_a_very_long_text(spark):
     text = f"{prose(1, 100_000)} © “All rights reserved.” Released under the MIT License. All rights reserved"
     docs = with_clashing_columns(documents(spark, [text, *ODD_TEXTS, "rights under the license"]))

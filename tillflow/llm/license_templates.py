@@ -103,4 +103,6 @@ TEMPLATES = (
     Template("MPL-2.0", _MPL),
     Template("Unlicense", _UNLICENSE),
     *(Template(spdx, f"{lead} {name}") for spdx, names in _NAMES.items() for name in names for lead in _LEADS),
+    # The tag of a source file, without its first word: "SPDX-License-Identifier" alone would fit a short name.
+    *(Template(spdx, f"License-Identifier: {spdx}") for spdx in (*_NAMES, "Unlicense")),
 )
