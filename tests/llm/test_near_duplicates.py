@@ -2,6 +2,7 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_TEXTS, by_id, documents, edited, prose, sql_by_id, untidy
 from tillflow.llm import near_duplicates as grouping
@@ -69,6 +70,19 @@ def test_pages_from_one_template_are_not_all_compared_with_each_other(spark, mon
     assert 0 < among_stragglers < 2 * members
 
 
+def test_a_page_that_is_like_no_other_in_a_crowded_circle_still_meets_its_copy_in_another(spark, monkeypatch):
+    monkeypatch.setattr(grouping, "_SMALL_BLOCK", 1)
+    monkeypatch.setattr(grouping, "_LARGE_BLOCK", 4)
+    texts = [prose(n, 100) for n in range(80)] + [f"{prose(59, 100)} again"]
+    docs = documents(spark, texts)
+    leaders = F.expr("array_compact(array(if(doc_id <= 59, 0L, NULL), if(doc_id >= 59, 60L, NULL)))")
+    members = grouping._sketch(docs, MinHash()).join(docs, "doc_id")
+    with Steps(spark) as steps:
+        members = steps.keep(members.withColumns({"leaders": leaders, "weight": F.lit(1)}))
+        links = grouping._link_circles(members, MinHash(), steps).where("one != other").collect()
+    assert {(link.one, link.other) for link in links} == {(80, 59)}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert by_id(near_duplicates(documents(spark, []))) == {}
 

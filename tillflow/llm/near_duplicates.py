@@ -131,10 +131,14 @@ def _link_stragglers(members: DataFrame, candidates: DataFrame, minhash: MinHash
     """
     members = members.withColumn("standing", F.when(F.col("with_leader"), "linked").otherwise("open"))
     circles = steps.keep(_block_counts(members))
-    if (crowded := circles.where(F.col("open") > _FEW_BLOCKS)).count():
-        ids = steps.keep(join_counted(members, crowded, "leader", "size", "doc_id").select("doc_id").distinct())
+    if (crowded := circles.where(F.col("open") > _FEW_BLOCKS).select("leader", "size")).count():
+        members = join_counted(members, crowded, "leader", "size", "doc_id", how="left")
+        in_crowd = F.col("size").isNotNull()
+        ids = steps.keep(members.where(in_crowd).select("doc_id").distinct())
         own = steps.keep(_own_shingles(filter_by_ids(candidates, ids, "left_semi"), minhash))
-        members = _sifted(members.join(own, "doc_id", "left"), minhash)
+        # The counts say nothing about the members of other circles, whose shingles were not looked at.
+        counted = members.join(own, "doc_id", "left").withColumn("own", F.when(in_crowd, F.col("own")))
+        members = _sifted(counted.drop("size"), minhash)
         circles = steps.keep(_block_counts(members))
     members = join_counted(members, circles, "leader", "size", "doc_id")
 
