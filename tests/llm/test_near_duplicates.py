@@ -46,6 +46,7 @@ def test_a_loose_group_that_spans_many_blocks_loses_no_link(spark, monkeypatch,
     monkeypatch.setattr("tillflow.llm.near_duplicates._FEW_BLOCKS", few_blocks)
     monkeypatch.setattr("tillflow.llm.near_duplicates._SMALL_BLOCK", 8)
     monkeypatch.setattr("tillflow.llm.near_duplicates._LARGE_BLOCK", 32)
+    monkeypatch.setattr("tillflow.llm.near_duplicates._MAX_FAMILY", 3)
     monkeypatch.setattr("tillflow.llm.frames._MAX_BROADCAST_IDS", 0)
     base = prose("base", 200)
     cousins = [edited(base, n, 1 + n % 9) for n in range(90)]
@@ -53,21 +54,36 @@ def test_a_loose_group_that_spans_many_blocks_loses_no_link(spark, monkeypatch,
     assert by_id(near_duplicates(documents(spark, texts))) == brute_force(texts, 80)
 
 
-def test_pages_from_one_template_are_not_all_compared_with_each_other(spark, monkeypatch):
-    link_tiles, seats = grouping._link_tiles, []
+@pytest.fixture
+def seats(monkeypatch) -> list[int]:
+    """How many texts each pass over tiles is given, with blocks so small that a few hundred are a crowd."""
+    link_tiles, counts = grouping._link_tiles, []
 
     def counting(tiles, *settings):
-        seats.append(tiles.count())
+        counts.append(tiles.count())
         return link_tiles(tiles, *settings)
 
     monkeypatch.setattr(grouping, "_link_tiles", counting)
     monkeypatch.setattr(grouping, "_LARGE_BLOCK", 8)
+    return counts
+
+
+def test_pages_from_one_template_are_not_all_compared_with_each_other(spark, seats):
     template = prose("template", 204)
     texts = [f"{template} page{n} {prose(n, 29 if n % 2 else 59)}" for n in range(600)]
     texts += [f"{texts[n]} again" for n in (3, 4)]
     assert by_id(near_duplicates(documents(spark, texts))) == brute_force(texts, 80)
-    members, among_stragglers = seats
-    assert 0 < among_stragglers < 2 * members
+    members, *among_stragglers = seats
+    assert 0 < sum(among_stragglers) < 2 * members
+
+
+def test_nor_are_pages_from_one_template_that_each_have_revisions(spark, seats):
+    template = prose("template", 204)
+    pages = [f"{template} page{n} {prose(n, 34 if n % 2 else 59)}" for n in range(200)]
+    texts = [*pages, *(f"{page} again" for page in pages), *(edited(page, n, 1) for n, page in enumerate(pages))]
+    assert by_id(near_duplicates(documents(spark, texts))) == brute_force(texts, 80)
+    members, *among_stragglers = seats
+    assert 0 < sum(among_stragglers) < 2 * members
 
 
 def test_a_page_that_is_like_no_other_in_a_crowded_circle_still_meets_its_copy_in_another(spark, monkeypatch):

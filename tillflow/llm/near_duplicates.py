@@ -7,12 +7,13 @@
    circles, and for a huge group of close copies, that settles everything in linear time.
 4. Members of a large circle that did not reach the leader then meet all its other members, a pair of blocks
    per task. So no candidate is lost, no task holds a whole circle, and only spanning links are emitted.
-   Where they are many, as with pages made from one template, the shingles that each has to itself first
-   prove which of them need not meet.
+   Where they are many, as with pages made from one template, each first meets its *family*, the few with
+   which it shares the most rare shingles. What only that family has then proves whom it need not meet.
 5. Connected components join the links of all circles.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.llm.arrays import as_bytes, bounded_batches, lengths_of
+from tillflow.llm.arrays import as_bytes, bounded_batches, lengths_of, ranges
 from tillflow.llm.components import connected_components
 from tillflow.llm.frames import filter_by_ids, join_counted, one_row_per_id, texts_of
 from tillflow.llm.minhash import MinHash
@@ -34,6 +35,9 @@ _LARGE_BLOCK = 512
 # With more blocks of stragglers than this, counting a circle's shingles is cheaper than copying its texts.
 _FEW_BLOCKS = 8
 
+# A shingle that more documents have is not rare. That only means that it rules no pair out.
+_MAX_FAMILY = 32
+
 
 def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """Per document: `doc_id`, `n_shingles`, `component_id` (the least id that it reaches) and `kept`.
@@ -130,15 +134,17 @@ def _link_stragglers(members: DataFrame, candidates: DataFrame, minhash: MinHash
     A member's `standing` is 'linked', 'open' or 'aloof'. Only the open ones have to meet their own kind.
     """
     members = members.withColumn("standing", F.when(F.col("with_leader"), "linked").otherwise("open"))
-    circles = steps.keep(_block_counts(members))
+    circles, among_families = steps.keep(_block_counts(members)), []
     if (crowded := circles.where(F.col("open") > _FEW_BLOCKS).select("leader", "size")).count():
         members = join_counted(members, crowded, "leader", "size", "doc_id", how="left")
         in_crowd = F.col("size").isNotNull()
         ids = steps.keep(members.where(in_crowd).select("doc_id").distinct())
-        own = steps.keep(_own_shingles(filter_by_ids(candidates, ids, "left_semi"), minhash))
+        crowd = filter_by_ids(candidates, ids, "left_semi")
+        families = steps.keep(_families(crowd, minhash))
+        among_families.append(_link_families(families, crowd, minhash))
         # The counts say nothing about the members of other circles, whose shingles were not looked at.
-        counted = members.join(own, "doc_id", "left").withColumn("own", F.when(in_crowd, F.col("own")))
-        members = _sifted(counted.drop("size"), minhash)
+        counted = members.join(families, "doc_id", "left").withColumn("own", F.when(in_crowd, F.col("own")))
+        members = _sifted(counted.drop("size", "family"), minhash)
         circles = steps.keep(_block_counts(members))
     members = join_counted(members, circles, "leader", "size", "doc_id")
 
@@ -150,7 +156,8 @@ def _link_stragglers(members: DataFrame, candidates: DataFrame, minhash: MinHash
     tiles = members.withColumn("block", first + _block_among(end - first)).withColumn("partner", F.explode(partners))
     tiles = tiles.withColumn("tile", F.shiftleft(F.least("block", "partner"), 32) + F.greatest("block", "partner"))
     label = F.when(is_linked, F.col("leader")).otherwise(F.col("doc_id"))
-    return _link_tiles(tiles, label, F.col("block") <= F.col("partner"), minhash)
+    among_blocks = _link_tiles(tiles, label, F.col("block") <= F.col("partner"), minhash)
+    return reduce(DataFrame.unionByName, among_families, among_blocks)
 
 
 def _block_counts(members: DataFrame) -> DataFrame:
@@ -162,27 +169,46 @@ def _block_counts(members: DataFrame) -> DataFrame:
     return members.groupBy("leader").agg(F.count("*").alias("size"), *counts).where("open + aloof > 0")
 
 
-def _own_shingles(docs: DataFrame, minhash: MinHash) -> DataFrame:
-    """Per document that has any, how many shingles are its `own`: none of the other documents has them."""
+def _families(docs: DataFrame, minhash: MinHash) -> DataFrame:
+    """Per document with rare shingles: its `family`, and how many are its `own`, which no outsider has.
+
+    The family is the set of ids, its own among them, that alone holds the most of its shared rare shingles.
+    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches):
             sets = minhash.shingle_sets(as_bytes(batch["text"]))
-            shingles, first, holders = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+            shingles = np.concatenate(sets).view(np.int64)
             doc_ids = np.repeat(batch["doc_id"].to_numpy(), lengths_of(sets))
-            yield pa.record_batch({"shingle": shingles.view(np.int64), "doc_id": doc_ids[first], "holders": holders})
+            enough = np.argsort(shingles)[ranges(0, np.unique(shingles, return_counts=True)[1]) <= _MAX_FAMILY]
+            yield pa.record_batch({"shingle": shingles[enough], "doc_id": doc_ids[enough]})
+
+    # One holder more than a family has shows that a shingle is common, so no task sends more than that.
+    held = docs.select("doc_id", "text").mapInArrow(list_holders, "shingle long, doc_id long")
+    numbered = held.withColumn("number", F.row_number().over(Window.partitionBy("shingle").orderBy("doc_id")))
+    shingles = numbered.where(F.col("number") <= _MAX_FAMILY + 1).groupBy("shingle")
+    rare = shingles.agg(F.sort_array(F.collect_list("doc_id")).alias("holders")).where(F.size("holders") <= _MAX_FAMILY)
+
+    shares = rare.groupBy("holders").count().withColumn("doc_id", F.explode("holders"))
+    closest = F.max(F.struct(F.size("holders") > 1, "count", "holders")).over(Window.partitionBy("doc_id"))
+    within = shares.withColumn("family", closest["holders"]).where(F.size(F.array_except("holders", "family")) == 0)
+    return within.groupBy("doc_id", "family").agg(F.sum("count").alias("own"))
+
 
-    counts = docs.select("doc_id", "text").mapInArrow(count, "shingle long, doc_id long, holders long")
-    shingles = counts.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.sum("holders").alias("holders"))
-    return shingles.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
+def _link_families(families: DataFrame, docs: DataFrame, minhash: MinHash) -> DataFrame:
+    """Link what is alike within each family, which is a tile of its own."""
+    distinct = families.select("family").where(F.size("family") > 1).distinct()
+    seats = distinct.selectExpr("family[0] AS leader", "xxhash64(family) AS tile", "explode(family) AS doc_id")
+    return _link_tiles(seats.join(docs, "doc_id"), F.col("doc_id"), F.lit(True), minhash)
 
 
 def _sifted(members: DataFrame, minhash: MinHash) -> DataFrame:
     """Without the members that can be like no other, and with those that cannot be like each other as 'aloof'.
 
-    Of `n` shingles with `own` of its own, a member has at most `n - own` in common with another, and their
-    union has at least `n` plus the other's own. An aloof member is one that only a partner with fewer own
-    shingles than it has could satisfy, which two of them cannot both be for each other.
+    This concerns pairs of which neither is in the other's family. Of `n` shingles with `own` of its own, a
+    member has at most `n - own` in common with the other, and their union has at least `n` plus the other's
+    own. An aloof member is one that only a partner with fewer own shingles than it has could satisfy, which
+    two of them cannot both be for each other.
     """
     size, own = F.col("n_shingles"), F.zeroifnull("own")
 
