@@ -3,7 +3,7 @@
 import pytest
 
 from tests.comparing import bag
-from tests.rows import MONDAY, header, instant, line, lose_last_commit, order, record
+from tests.rows import MONDAY, change, entry, header, instant, line, lose_last_commit, order, record
 from tillflow import tables
 from tillflow.cli import main
 from tillflow.jobs.compaction import compact
@@ -38,6 +38,31 @@ def test_a_job_repeats_its_last_batch_after_compaction_and_doubles_nothing(spark
     assert before < after and after.total() == 4
 
 
+def test_a_till_session_goes_on_after_compaction(spark, inbox, warehouse):
+    def drafts_per_session(number: int) -> list[int]:
+        inbox.deliver("draft_orders", [header(number, instant(MONDAY + number))])
+        return [row.drafts for row in live.live_till_sessions(spark, str(inbox.path), warehouse).collect()]
+
+    assert list(map(drafts_per_session, range(3))) == [[1], [2], [3]]
+    table = warehouse.table(tables.TILL_SESSIONS)
+    lose_last_commit(table)
+    assert compact(table)
+    assert drafts_per_session(3) == [4]
+
+
+def test_no_price_alert_is_raised_twice_after_compaction(spark, inbox, warehouse):
+    def alerts_after(price: int) -> list[int]:
+        inbox.deliver("topic_records", [record(order(items=[entry("Tea", 1, price)]), price)])
+        return sorted(row.charged_price for row in live.live_price_alerts(spark, str(inbox.path), warehouse).collect())
+
+    inbox.deliver("price_changes", [change(1, "Tea", 10, instant(0))])
+    assert list(map(alerts_after, (11, 12, 13))) == [[11], [11, 12], [11, 12, 13]]
+    table = warehouse.table(tables.PRICE_ALERTS)
+    lose_last_commit(table)
+    assert compact(table)
+    assert alerts_after(14) == [11, 12, 13, 14]
+
+
 def test_a_batch_that_arrives_during_compaction_is_not_lost(spark, warehouse, monkeypatch):
     table = warehouse.table(tables.PRICE_ALERTS)
     rebuilding = table.rebuilding

@@ -13,7 +13,7 @@ from tests.comparing import bag, connect
 from tests.rows import MONDAY, entry, order, orders_frame
 from tillflow import tables
 from tillflow.functions.times import HOUR, day_start
-from tillflow.menu import DEFAULT_MENU, Menu
+from tillflow.menu import DEFAULT_MENU, MAX_MENU_ITEMS, Menu
 from tillflow.models.clusters import cluster_baskets
 from tillflow.models.demand import forecast_demand
 from tillflow.models.features import is_before, load_weights
@@ -210,6 +210,14 @@ def test_no_two_baskets_of_a_long_menu_are_taken_for_each_other(spark, monkeypat
     assert surprises == pytest.approx([0, np.log(10)])
 
 
+def test_unusual_orders_are_found_under_the_longest_menu(spark):
+    menu = Menu.of({f"Dish {n}": 10 for n in range(MAX_MENU_ITEMS)})
+    usual, rare = (order(items=[entry(menu.names[at])], amount=10) for at in (0, -1))
+    orders = orders_frame(spark, [usual] * 9 + [rare])
+    scores = sorted(row.score for row in UnusualOrderModel.fit(orders, menu, "UTC").score(orders).collect())
+    assert scores == pytest.approx([0] * 9 + [np.log(9)])
+
+
 def test_a_bulk_order_is_not_scored_as_an_empty_one(spark, data_root):
     model = PartyModel.fit(read_orders(spark, str(data_root / "sf0.01")), LOCAL_TIME_ZONE)
     orders = orders_frame(spark, [order(items=[]), order(items=[entry("Idli", 40)])])
