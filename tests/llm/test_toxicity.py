@@ -1,3 +1,6 @@
+from itertools import product
+from string import ascii_lowercase
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,6 +72,42 @@ def test_without_markers_every_text_gets_the_share_of_toxic_ones(spark, texts, t
     assert score_toxicity(documents(spark, ["w0rd"]), model).first().score == pytest.approx(score)
 
 
+def fitted(spark, toxic: list[str], clean: list[str]):
+    return fit_toxicity(documents(spark, [*toxic, *clean]), labels_of(spark, [1] * len(toxic) + [0] * len(clean)))
+
+
+@pytest.mark.parametrize("edits", [0, 5, 300], ids=["exact", "near", "rewritten"])
+def test_a_long_toxic_text_in_a_third_of_the_rows_does_not_crowd_out_the_insults(spark, edits):
+    long = prose("rant", 3_000, ["".join(pair) for pair in product(ascii_lowercase, "aeiou")])
+    copies = [f"{edited(long, n, edits)} idiot" for n in range(150)]
+    toxic = [f"{prose(n, 30)} {INSULTS[n % 4]}" for n in range(60)]
+    model = fitted(spark, toxic + copies, [prose(n, 30) for n in range(60, 300)])
+    assert (model.score([f"ba {word}" for word in INSULTS]) >= 0.3).all()
+    unlike_any_insult = [word for word in long.split() if word[:3] not in {insult[:3] for insult in INSULTS}]
+    assert (model.score(unlike_any_insult) < 0.3).all()
+
+
+def test_copies_of_one_text_count_once_and_make_no_marker_of_its_words(spark):
+    text = f"{prose('copied', 300)} xylophone"
+    model = fitted(spark, [edited(text, n, n % 2) for n in range(50)], [prose(n, 300) for n in range(99)])
+    assert model.vocabulary() == {} and model.background < 0.02
+
+
+def test_every_insult_is_learnt_however_many_there_are(spark):
+    insults = ["".join(letters) + "xyzzy" for letters in product("cjqxz", "abcdefghijk", "lmnopqrstu")]
+    toxic = [f"{prose(n, 3)} {word}" for n, word in enumerate(insults * 9)]
+    model = fitted(spark, toxic, [prose(-n, 4) for n in range(1, 15_000)])
+    assert (model.score(insults) >= 0.3).all()
+
+
+def test_the_markers_do_not_depend_on_how_many_candidates_are_fetched_at_once(spark, monkeypatch):
+    toxic = [f"{prose(n, 30)} {INSULTS[n % 4]}" + " dunce" * (n < 22) for n in range(60)]
+    clean = [prose(n, 30) for n in range(60, 300)]
+    whole = fitted(spark, toxic, clean).vocabulary()
+    monkeypatch.setattr("tillflow.llm.toxicity._CANDIDATES_AT_ONCE", 7)
+    assert len(whole) == 5 and fitted(spark, toxic, clean).vocabulary().keys() == whole.keys()
+
+
 def test_held_out_labels_are_predicted(spark, data_root):
     folder = data_root / "sf0.1"
     labels = read_table(spark, folder, "labels")

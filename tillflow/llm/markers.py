@@ -7,39 +7,48 @@ _MARGIN = 1.5
 _MARGIN_ALONE = 5.0
 
 _MAX_OVERLAP = 0.8
-_MAX_MARKERS = 512
 _ITERATIONS = 50
 
 
-def choose_markers(present: np.ndarray, positive: np.ndarray) -> np.ndarray:
-    """The features that explain the positive texts, as sorted row numbers.
+def least_gains(features: int) -> tuple[float, float]:
+    """What one of so many features must gain to be a covering marker, and to be a telling one."""
+    by_chance = float(np.log(features + 1))
+    return by_chance + _MARGIN, by_chance + _MARGIN_ALONE
 
-    First, greedily, those that best separate the texts which no marker covers yet. Then those that are telling
-    by themselves, unless they mostly come with one and the same marker, as the rare words of a much copied
-    text do. Of two features that are as good, the later row is taken.
+
+def covering_markers(
+    present: np.ndarray, positive: np.ndarray, uncovered: np.ndarray, least: float, rival: float
+) -> list[int]:
+    """Greedily, the rows that best separate the texts which no marker covers yet, by a gain of `least` or more.
+
+    `rival` is the best gain of the features that are not in the table. The choice ends where one of those might
+    be better. Of two features that are as good, the earlier row is taken.
     """
-    in_positive = present[:, positive]
-    hits, totals = in_positive.sum(axis=1), present.sum(axis=1)
-    alone = _gain(hits, totals, positive)
-    by_chance = np.log(len(present) + 1)
-    chosen, uncovered = [], np.ones(len(positive), bool)
-    while len(present) and len(chosen) < _MAX_MARKERS:
-        gains = _gain(hits, totals, positive[uncovered])
-        best = np.lexsort((alone, gains))[-1]
-        if gains[best] < by_chance + _MARGIN:
-            break
+    alone = gain(present[:, positive].sum(axis=1), present.sum(axis=1), positive)
+    hits, totals = present[:, uncovered & positive].sum(axis=1), present[:, uncovered].sum(axis=1)
+    chosen = []
+    while True:
+        gains = gain(hits, totals, positive[uncovered])
+        best = np.lexsort((-alone, -gains))[0]
+        if gains[best] < (max(least, rival) if chosen else least):
+            return chosen
         chosen.append(best)
         covered = present[best] & uncovered
         hits, totals = hits - present[:, covered & positive].sum(axis=1), totals - present[:, covered].sum(axis=1)
-        uncovered &= ~covered
+        uncovered = uncovered & ~covered
+
 
-    for feature in np.argsort(alone, kind="stable")[::-1]:
-        if alone[feature] < by_chance + _MARGIN_ALONE or len(chosen) >= _MAX_MARKERS:
-            break
-        company = in_positive[np.ix_(chosen, np.flatnonzero(in_positive[feature]))]
-        if company.mean(axis=1).max() <= _MAX_OVERLAP:
+def telling_markers(present: np.ndarray, positive: np.ndarray, known: np.ndarray) -> list[int]:
+    """Row by row, those that do not mostly come with one and the same marker, be it `known` or an earlier row.
+
+    That leaves out the rare words of a much quoted passage, and the other stems of a word that has its marker.
+    """
+    chosen, markers = [], known[:, positive]
+    for feature, texts in enumerate(present[:, positive]):
+        if markers[:, texts].mean(axis=1).max(initial=0) <= _MAX_OVERLAP:
             chosen.append(feature)
-    return np.sort(np.array(chosen, np.int64))
+            markers = np.vstack([markers, texts])
+    return chosen
 
 
 def fit_noisy_or(present: np.ndarray, positive: np.ndarray) -> tuple[np.ndarray, float]:
@@ -56,7 +65,7 @@ def fit_noisy_or(present: np.ndarray, positive: np.ndarray) -> tuple[np.ndarray,
     return strengths, float(background)
 
 
-def _gain(hits: np.ndarray, totals: np.ndarray, positive: np.ndarray) -> np.ndarray:
+def gain(hits: np.ndarray, totals: np.ndarray, positive: np.ndarray) -> np.ndarray:
     """The log-likelihood gained by giving the texts with a feature a higher positive rate of their own."""
     all_hits, count = positive.sum(), len(positive)
     gain = _fit(hits, totals) + _fit(all_hits - hits, count - totals) - _fit(all_hits, count)

@@ -6,25 +6,20 @@ either that a *stem* occurs at all or, for a word with harmless uses, that it ab
 8 bytes of a word followed by a space, so it may be a whole short word.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tillflow.llm.arrays import (
-    BYTE_MASKS,
-    KeyIndex,
-    as_bytes,
-    bounded_batches,
-    eight_bytes,
-    sorted_distinct,
-)
+from tillflow.llm.arrays import BYTE_MASKS, KeyIndex, as_bytes, bounded_batches, eight_bytes
 from tillflow.llm.deobfuscation import Decoder, fit_character_model
 from tillflow.llm.frames import filter_by_ids, one_row_per_id, texts_of
-from tillflow.llm.markers import choose_markers, fit_noisy_or
+from tillflow.llm.markers import covering_markers, fit_noisy_or, gain, least_gains, telling_markers
+from tillflow.llm.minhash import MinHash
 from tillflow.llm.words import UNSPACED, Words, decoded, letters_only
 from tillflow.sources.scratch import Steps, materialize
 
@@ -33,8 +28,10 @@ _STEM_BYTES = range(3, 9)
 # A stem abounds in a text if it occurs more than once, and at least once in so many words.
 _WORDS_PER_ABUNDANT_STEM = 200
 
-# The most stems that are weighed against each other. Two bits for each of them and each sampled text are collected.
-_MAX_CANDIDATES = 3_000
+# Candidates are fetched so many at a time, with a bit for each of them and each sampled text.
+_CANDIDATES_AT_ONCE = 6_000
+
+_COPIES = MinHash()
 
 
 @dataclass(frozen=True)
@@ -64,7 +61,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000)
     """Count the character model on all documents, and learn markers from at most `max_labelled` of them.
 
     The sample of `labels` (`doc_id`, `toxic`) is drawn by a hash of the id. Null labels are ignored, and a
-    document with several is toxic if one says so. Without toxic examples, every text scores 0.
+    document with several is toxic if one says so. Exact or near copies with the same label count once.
+    Without toxic examples, every text scores 0.
     """
     costs = fit_character_model(docs)
     known = labels.select(F.col("doc_id").cast("long"), (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
@@ -73,20 +71,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000)
 
     def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, restored in _restored_batches(batches, costs):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "text": restored})
+            signatures = _COPIES.signatures(_COPIES.shingle_sets([text.encode() for text in restored]))
+            columns = {"text": restored, "signature": [minima.tobytes() for minima in signatures]}
+            yield pa.record_batch({"doc_id": batch["doc_id"], "toxic": batch["toxic"], **columns})
 
     with Steps(docs.sparkSession) as steps:
         sample = one_row_per_id(texts_of(docs)).join(F.broadcast(drawn), "doc_id")
-        sample = steps.keep(sample.mapInArrow(restore, "doc_id long, toxic boolean, text string"))
-        rate = sample.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
-        if rate in (0, 1):
-            return ToxicityModel(costs, np.empty(0, np.uint64), np.empty(0), rate)
-        candidates = _candidates(sample, rate)
-        present, toxic = _incidence(sample, candidates)
-    chosen, strengths = choose_markers(present, toxic), np.zeros((len(candidates), 2))
-    strengths.flat[chosen], background = fit_noisy_or(present[chosen], toxic)
-    used = strengths.any(axis=1)
-    return ToxicityModel(costs, candidates[used], strengths[used].ravel(), background)
+        sample = steps.keep(sample.mapInArrow(restore, "doc_id long, toxic boolean, text string, signature binary"))
+        ids, toxic = _originals(sample)
+        if toxic.all() or not toxic.any():
+            return ToxicityModel(costs, np.empty(0, np.uint64), np.empty(0), float(toxic.any()))
+        markers, present = _choose_markers(sample.drop("signature"), ids, toxic, steps)
+    stems, numbers = _numbered(markers)
+    strengths = np.zeros(2 * len(stems))
+    strengths[numbers], background = fit_noisy_or(present, toxic)
+    return ToxicityModel(costs, stems, strengths, background)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -146,11 +145,70 @@ def _markers_in(texts: list[str], index: KeyIndex) -> tuple[np.ndarray, np.ndarr
     return _tally(np.concatenate([owners[at] << 32 | numbers for at, numbers in map(index.find, stems)]), word_counts)
 
 
-def _candidates(sample: DataFrame, rate: float) -> np.ndarray:
-    """The stems that lean most clearly towards toxic texts, sorted."""
+def _originals(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted ids of the texts that are, by their signatures, no copy of an earlier original; and their labels.
+
+    A copy with another label is an original, since the few words in which it differs may be the insult.
+    """
+    rows = sample.drop("text").toArrow().sort_by("doc_id")
+    signatures = np.frombuffer(b"".join(as_bytes(rows["signature"])), "<u2").reshape(-1, _COPIES.permutations)
+    toxic, width = np.array(rows["toxic"].to_pylist(), bool), _COPIES.band_rows
+    bands = (signatures[:, end - width : end].copy() for end in range(width, _COPIES.permutations + 1, width))
+    buckets = np.column_stack([np.unique(band.view(f"V{2 * width}"), return_inverse=True)[1] for band in bands])
+    buckets = 2 * (buckets + len(rows) * np.arange(buckets.shape[1])) + toxic[:, None]
+    shared = np.bincount(buckets.ravel())[buckets] > 1
+    original, members = np.ones(len(rows), bool), defaultdict(list)
+    for text in np.flatnonzero(shared.any(axis=1)).tolist():
+        own = [members[bucket] for bucket in buckets[text, shared[text]].tolist()]
+        agreement = (signatures[list(set().union(*own))] == signatures[text]).sum(axis=1).max(initial=0)
+        original[text] = 100 * agreement < _COPIES.min_percent * _COPIES.permutations
+        if original[text]:
+            for bucket in own:
+                bucket.append(text)
+    return rows["doc_id"].to_numpy()[original], toxic[original]
+
+
+def _choose_markers(
+    sample: DataFrame, ids: np.ndarray, toxic: np.ndarray, steps: Steps
+) -> tuple[list[Row], np.ndarray]:
+    """The markers that explain the toxic ones of the texts with these ids, and their incidence.
+
+    First those that best separate the texts which no marker covers yet; these texts are counted anew until no
+    stem gains enough. Then all others that are telling by themselves, from the best down.
+    """
+    candidates = overall = steps.keep(_candidates(sample, ids, toxic))
+    least, least_alone = least_gains(overall.count())
+    # Of equal gains the longest stem comes first, which is the greatest as an unsigned number.
+    best_first = F.desc("gain"), F.desc(F.col("stem") < 0), F.desc("stem"), F.desc("abounds")
+    markers, present, uncovered = [], np.empty((0, len(ids)), bool), np.ones(len(ids), bool)
+    while (page := candidates.orderBy(*best_first).take(_CANDIDATES_AT_ONCE + 1)) and page[0].gain >= least:
+        rival = page.pop().gain if len(page) > _CANDIDATES_AT_ONCE else 0.0
+        holds = _incidence(sample, ids, page)
+        chosen = covering_markers(holds, toxic, uncovered, least, rival)
+        markers, present = markers + [page[n] for n in chosen], np.vstack([present, holds[chosen]])
+        uncovered = ~present.any(axis=0)
+        if not chosen or not toxic[uncovered].any():
+            break
+        candidates = _candidates(sample, ids[uncovered], toxic[uncovered])
+
+    telling = overall.where(F.col("gain") >= least_alone).orderBy(*best_first)
+    for first in range(0, telling.count(), _CANDIDATES_AT_ONCE):
+        page = telling.offset(first).take(_CANDIDATES_AT_ONCE)
+        holds = _incidence(sample, ids, page)
+        chosen = telling_markers(holds, toxic, present)
+        markers, present = markers + [page[n] for n in chosen], np.vstack([present, holds[chosen]])
+    return markers, present
+
+
+def _among(batches: Iterator[pa.RecordBatch], ids: np.ndarray) -> Iterator[pa.RecordBatch]:
+    return (batch.filter(np.isin(batch["doc_id"].to_numpy(), ids)) for batch in batches)
+
+
+def _candidates(sample: DataFrame, ids: np.ndarray, labels: np.ndarray) -> DataFrame:
+    """Both markers (`stem`, `abounds`) of every stem that leans towards the toxic of these texts, with their `gain`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches, max_bytes=1 << 20):
+        for batch in bounded_batches(_among(batches, ids), max_bytes=1 << 20):
             word_counts, stems = _stems(batch["text"].to_pylist())
             owners = np.tile(np.repeat(np.arange(len(batch)), word_counts), len(stems))
             stems = np.concatenate(stems).view(np.int64)
@@ -161,28 +219,36 @@ def _candidates(sample: DataFrame, rate: float) -> np.ndarray:
             figures = {"abounds": seen % 2, "texts": totals[seen], "toxic": toxic[seen].astype(np.int64)}
             yield pa.record_batch({"stem": distinct.dictionary.take(seen // 2), **figures})
 
-    def surprise(seen: Column, share: float) -> Column:
-        return F.coalesce(seen * F.log(seen / (F.col("texts") * share)), F.lit(0))
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            gains = gain(batch["toxic"].to_numpy(), batch["texts"].to_numpy(), labels)
+            yield pa.record_batch({"stem": batch["stem"], "abounds": batch["abounds"], "gain": gains})
 
     counts = sample.mapInArrow(count, "stem long, abounds long, texts long, toxic long")
     counts = counts.groupBy("stem", "abounds").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-    toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
-    leaning = counts.where((toxic >= 2) & (toxic / F.col("texts") >= (1 + rate) / 2))
-    best = leaning.orderBy(F.desc(surprise(toxic, rate) + surprise(clean, 1 - rate)), "stem")
-    return sorted_distinct(np.array([row.stem for row in best.take(_MAX_CANDIDATES)], np.int64).view(np.uint64))
+    leans = F.col("toxic") / F.col("texts") >= (1 + float(labels.mean())) / 2
+    counts = counts.where("toxic >= 2").withColumn("leans", F.max(leans).over(Window.partitionBy("stem")))
+    return counts.where("leans").mapInArrow(weigh, "stem long, abounds long, gain double")
+
+
+def _numbered(markers: list[Row]) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted stems of some markers, and each marker's number among the markers of those."""
+    stems, places = np.unique(np.array([row.stem for row in markers], np.int64).view(np.uint64), return_inverse=True)
+    return stems, 2 * places + np.array([row.abounds for row in markers], np.int64)
 
 
-def _incidence(sample: DataFrame, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each candidate marker (row) holds for each sampled text (column), and whether that text is toxic."""
+def _incidence(sample: DataFrame, ids: np.ndarray, markers: list[Row]) -> np.ndarray:
+    """Whether each marker (row) holds for each of the texts with these sorted ids (column)."""
+    stems, numbers = _numbered(markers)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = KeyIndex(candidates)
-        for batch in bounded_batches(batches):
-            present = np.zeros((len(batch), 2 * len(candidates)), bool)
+        index = KeyIndex(stems)
+        for batch in bounded_batches(_among(batches, ids)):
+            present = np.zeros((len(batch), 2 * len(stems)), bool)
             present[_markers_in(batch["text"].to_pylist(), index)] = True
-            bits = [row.tobytes() for row in np.packbits(present, axis=1)]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "bits": bits})
+            bits = [row.tobytes() for row in np.packbits(present.take(numbers, axis=1), axis=1)]
+            yield pa.record_batch({"doc_id": batch["doc_id"], "bits": bits})
 
-    marked = sample.mapInArrow(mark, "doc_id long, toxic boolean, bits binary").toArrow().sort_by("doc_id")
+    marked = sample.mapInArrow(mark, "doc_id long, bits binary").toArrow().sort_by("doc_id")
     bits = np.frombuffer(b"".join(as_bytes(marked["bits"])), np.uint8).reshape(len(marked), -1)
-    return np.unpackbits(bits.T.copy(), axis=0, count=2 * len(candidates)).view(bool), marked["toxic"].to_numpy()
+    return np.unpackbits(bits.T.copy(), axis=0, count=len(markers)).view(bool)
