@@ -29,6 +29,14 @@ DISGUISES = {
     "st*pid": "stupid",
     "id\u200bio\u00adt": "idiot",
     "s t u p i d  m o r o n": "stupid  moron",
+    "iddiot": "idiot",
+    "stuupiidd": "stupid",
+    "id iot": "idiot",
+    "st up id": "stupid",
+    "stupi d": "stupid",
+    "1d 10t": "idiot",
+    "stuu pid": "stupid",
+    "i    d  i     o t": "idiot",
 }
 
 
@@ -53,6 +61,11 @@ def test_disguised_words_are_restored_and_plain_text_is_left_alone(model):
     assert Decoder(model.character_costs).restore(texts) == [f"ra {word}, kemo" for word in DISGUISES.values()] + plain
 
 
+def test_ordinary_short_words_and_doubled_letters_stay(model):
+    texts = [prose("ordinary", 5_000), "darra wennu ba ke", "id, iot", "id\niot", "id", "iot"]
+    assert Decoder(model.character_costs).restore(texts) == texts
+
+
 def test_one_insult_anywhere_is_toxic_and_harmless_words_are_not(spark, model):
     toxic = [f"{prose('a', 20)} {word}" for word in DISGUISES] + [prose("long", 100_000) + " IDIOT!", "pig ba pig"]
     clean = [*ODD_TEXTS, prose("long", 100_000), "ba xylophone", f"{prose('b', 30)} pig"]

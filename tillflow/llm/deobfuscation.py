@@ -3,13 +3,16 @@
 A disguised word is a lattice: each character may be itself, stand for a letter, repeat the letter before it,
 or be a gap that was put in. Viterbi decoding finds the reading with the least cost, which is that of the
 disguises plus that of the letters under a character language model of the whole corpus.
+
+Evident disguises are undone first. Doubled letters and blanks are common in plain text too, so a second pass
+leaves one out only where that makes the reading far more likely.
 """
 
 import re
 import string
 import unicodedata
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +59,9 @@ _GAP_COST = 1.0
 _MASK_COST = 2.5
 _STRAY_COST = 6.0
 
+# What a repeat or a gap costs where nothing else shows a disguise.
+_FAINT_COST = 7.0
+
 # The model's symbols are 0 for the edge of a word, 1 to 26 for a to z, and one for all other letters.
 _SYMBOLS = 28
 _ORDER = 4
@@ -77,7 +83,8 @@ def fit_character_model(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(_SYMBOLS**_ORDER, np.int64)
         for batch in bounded_batches(batches):
-            counts += np.bincount(_grams(decoded(as_bytes(batch["text"]))), minlength=len(counts))
+            symbols = Characters(decoded(as_bytes(batch["text"]))).mapped(_symbol)
+            counts += np.bincount(_grams(symbols), minlength=len(counts))
         counts[0] = 0
         yield pa.record_batch({"gram": np.flatnonzero(counts), "count": counts[counts > 0]})
 
@@ -99,41 +106,48 @@ class Decoder:
 
     def __init__(self, costs: np.ndarray):
         self._costs = memoryview(costs)
-        self._best_reading = lru_cache(_REMEMBERED_WORDS)(self._viterbi)
+        self._evident_reading, self._faint_reading = (
+            lru_cache(_REMEMBERED_WORDS)(partial(self._viterbi, gap_cost=gap_cost, repeat_cost=repeat_cost))
+            for gap_cost, repeat_cost in ((_GAP_COST, _REPEAT_COST), (_FAINT_COST, _FAINT_COST))
+        )
 
     def restore(self, texts: list[str]) -> list[str]:
         """Decode each word that shows a sign of disguise. All other characters stay as they are."""
+        texts = self._replaced(texts, _suspect_words, self._evident_reading)
+        return self._replaced(texts, partial(_costly_words, costs=np.asarray(self._costs)), self._faint_reading)
+
+    def _replaced(self, texts: list[str], find: Callable[[Characters], tuple], read: Callable[[str], str]) -> list[str]:
         characters = Characters(texts)
-        starts, ends = _suspect_words(characters)
+        starts, ends = find(characters)
         bounds, restored = np.searchsorted(starts, characters.text_starts), list(texts)
         for text in np.flatnonzero(np.diff(bounds)).tolist():
             own, done, parts = slice(bounds[text], bounds[text + 1]), characters.text_starts[text], []
             for start, end in zip(starts[own].tolist(), ends[own].tolist()):
-                parts += characters.joined[done:start], self._decode(characters.joined[start:end])
+                parts += characters.joined[done:start], self._decode(characters.joined[start:end], read)
                 done = end
             restored[text] = "".join(parts) + characters.joined[done : characters.text_starts[text + 1] - 1]
         return restored
 
-    def _decode(self, word: str) -> str:
+    def _decode(self, word: str, read: Callable[[str], str]) -> str:
         if not any(map(str.isalpha, word)):
             return word
         word = re.sub(r"(.)\1{3,}", r"\1\1\1", word)
         parts = (word[first : first + _LATTICE_CHARS] for first in range(0, len(word), _LATTICE_CHARS))
-        return "".join(map(self._best_reading, parts))
+        return "".join(map(read, parts))
 
-    def _viterbi(self, word: str) -> str:
+    def _viterbi(self, word: str, gap_cost: float, repeat_cost: float) -> str:
         """Keep the cheapest reading for each context of the language model, one character after the other."""
         paths = {0: (0.0, "")}
-        for arcs in [*map(_arcs, _STEPS.findall(word)), [("", 0, 0.0)]]:
+        for arcs in [*(_arcs(step, gap_cost) for step in _STEPS.findall(word)), [("", 0, 0.0)]]:
             extended: dict[int, tuple[float, str]] = {}
             for context, (spent, reading) in paths.items():
-                for following, cost, written in self._moves(context, arcs):
+                for following, cost, written in self._moves(context, arcs, repeat_cost):
                     if following not in extended or spent + cost < extended[following][0]:
                         extended[following] = spent + cost, reading + written
             paths = extended
         return paths[0][1]
 
-    def _moves(self, context: int, arcs: list[tuple]) -> Iterator[tuple[int, float, str]]:
+    def _moves(self, context: int, arcs: list[tuple], repeat_cost: float) -> Iterator[tuple[int, float, str]]:
         for written, symbol, cost in arcs:
             if symbol is None:
                 yield context, cost, written
@@ -143,17 +157,17 @@ class Decoder:
                 gram = context * _SYMBOLS + symbol
                 yield gram % _CONTEXTS, cost + self._costs[gram], written
                 if context % _SYMBOLS == symbol and written.isascii():
-                    yield context, cost + _REPEAT_COST, ""
+                    yield context, cost + repeat_cost, ""
 
 
-def _arcs(step: str) -> list[tuple[str, int | None, float]]:
+def _arcs(step: str, gap_cost: float) -> list[tuple[str, int | None, float]]:
     """A step's readings: what is written, its symbol (None if it is left out) and the channel's cost."""
     if step in LEET:
         letters = [(letter, _symbol(letter), _LEET_COST) for letter in LEET[step]]
         return [(step, 0, _STRAY_COST), *letters]
     if step[0] == " " or step[0] in GAPS:
         hidden = [(vowel, _symbol(vowel), _MASK_COST) for vowel in _VOWELS if step == _MASK]
-        return [(step, 0, 0.0), ("", None, _GAP_COST), *hidden]
+        return [(step, 0, 0.0), ("", None, gap_cost), *hidden]
     return [(step, _symbol(step), 0.0)]
 
 
@@ -164,9 +178,8 @@ def _symbol(character: str) -> int:
     return string.ascii_lowercase.find(plain) + 1 or _SYMBOLS - 1
 
 
-def _grams(texts: list[str]) -> np.ndarray:
+def _grams(symbols: np.ndarray) -> np.ndarray:
     """Each symbol with those before it in its word, as one number; 0 between words."""
-    symbols = Characters(texts).mapped(_symbol)
     grams, in_word = symbols.astype(np.int32), True
     for back in range(1, _ORDER):
         earlier = np.roll(symbols, back) * in_word
@@ -214,3 +227,57 @@ def _spacing(lone: np.ndarray, roles: np.ndarray) -> np.ndarray:
     widths *= (widths <= _WIDEST_GAP) & ((inside == _GAP) | (inside == _SPACE)).all(axis=1)
     even = (np.diff(widths, prepend=0) == 0) | (np.diff(widths, append=0) == 0)
     return ranges(starts[even], widths[even])
+
+
+def _costly_words(characters: Characters, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The spans of words with a doubled letter, and of runs of fragments, that are unlikely as they stand."""
+    symbols = np.pad(characters.mapped(_symbol), (0, _ORDER))
+    grams = _grams(symbols)
+    plain = costs.take(grams) * (grams != 0)
+    starts, ends = true_runs(symbols != 0)
+    suspect = np.zeros(len(starts), bool)
+
+    # Leaving a repeat out saves at most its own cost and that of the symbols whose context it changes.
+    again = 1 + np.flatnonzero((np.diff(characters.points) == 0) & (symbols[1:-_ORDER] != 0))
+    again = again[sum(plain[again + ahead] for ahead in range(_ORDER - 1)) > _FAINT_COST]
+    suspect[np.searchsorted(starts, again, side="right") - 1] = True
+
+    # Gap n lies before word n. Those on both sides of a word too short to fill a context are weighed together.
+    roles, is_gap = characters.mapped(_role), np.arange(len(starts) + 1) > 0
+    is_gap[np.searchsorted(starts, np.flatnonzero((roles != _LETTER) & (roles != _GAP) & (roles != _SPACE)))] = False
+    is_gap, sizes = is_gap[:-1], ends - starts
+    chains = np.cumsum(~(is_gap & np.roll(is_gap & (sizes < _ORDER - 1), 1)))
+    costly = np.zeros(len(starts) + 1, bool)
+    costly[chains[_savings(symbols, grams, plain, costs, starts, ends, is_gap) > _FAINT_COST]] = True
+    joined = costly[chains]
+    joins_next = np.roll(joined, -1)
+    suspect |= joined | joins_next
+    return starts[suspect & ~joined], ends[suspect & ~joins_next]
+
+
+def _savings(
+    symbols: np.ndarray,
+    grams: np.ndarray,
+    plain: np.ndarray,
+    costs: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    is_gap: np.ndarray,
+) -> np.ndarray:
+    """Per word, the most that closing the gap before it saves, whether or not the gaps nearby are closed too."""
+    savings, sizes = np.zeros(len(starts), np.float32), np.minimum(ends - starts, _ORDER - 1)
+    words = np.flatnonzero(is_gap)
+    first, contexts, known = words, np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+    while len(words):
+        first = first - 1
+        contexts = context = (grams[ends[first] - 1] * _SYMBOLS**known + contexts) % _CONTEXTS
+        saved, at, size, known = plain[ends[words - 1]], starts[words], sizes[words], known + sizes[first]
+        for ahead in range(_ORDER - 1):
+            gram = context * _SYMBOLS + symbols[at + ahead]
+            less, context = plain[at + ahead] - costs[gram], gram % _CONTEXTS
+            # The end of a short word counts only if it helps, since the next gap may be closed as well.
+            saved += less * ((ahead < size) | ((ahead == size) & (less > 0)))
+        savings[words] = np.maximum(savings[words], saved)
+        reaches_back = (known < _ORDER - 1) & is_gap[first]
+        words, first, contexts, known = (each[reaches_back] for each in (words, first, contexts, known))
+    return savings
