@@ -5,6 +5,7 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from tests.awkward import awkward_datasets
 from tests.comparing import assert_matches_sql, bag
@@ -175,7 +176,7 @@ def test_a_late_change_revives_one_that_only_restated_the_price(inbox, warehouse
         assert [row.price for row in history.read().orderBy("valid_from").collect()] == expected
 
 
-@pytest.mark.parametrize("failing_step", [(Folder, "move_to"), (Table, "replace"), (Folder, "write_text")])
+@pytest.mark.parametrize("failing_step", [(DataFrameWriter, "save"), (Table, "replace"), (Folder, "write_text")])
 def test_a_crash_during_a_merge_neither_loses_nor_doubles(inbox, warehouse, monkeypatch, failing_step):
     def run():
         table = warehouse.table(tables.REVENUE_PER_MINUTE)
@@ -184,7 +185,7 @@ def test_a_crash_during_a_merge_neither_loses_nor_doubles(inbox, warehouse, monk
 
     monkeypatch.setattr(summaries, "track_summary", partial(summaries.track_summary, fold_every=2))
 
-    def crash(*_) -> None:
+    def crash(*_, **__) -> None:
         raise OSError("made-up crash")
 
     inbox.deliver("topic_records", [record(order(), 0)])

@@ -112,6 +112,36 @@ def test_a_half_written_batch_is_completed_without_doubles(spark, warehouse):
     assert [row.n for row in table.stored([None, date(2024, 3, 2)]).collect()] == [2]
 
 
+def test_a_commit_that_was_cut_off_leaves_no_table_and_is_completed_around_stored_files(spark, warehouse):
+    table, rows = warehouse.table(BY_DAY), [(date(2024, 3, 1), 1), (None, 2), (date(2024, 3, 3), 3)]
+    spark.range(9).toDF("n").write.parquet((table.files_of() / ".spark-staging-0/day=2024-03-01/batch_id=0").path)
+    (table.files_of() / "day=2024-03-01").create()
+    assert not table.exists()
+    table.append(daily(spark, *rows[:2]), 0)
+    stored = set(table.read().inputFiles())
+    table.append(daily(spark, *rows), 0)
+    assert stored < set(table.read().inputFiles())
+    assert bag(table.read().select("day", "n")) == bag(daily(spark, *rows))
+
+
+@pytest.mark.parametrize("partition_by", [None, "day"])
+def test_appended_files_are_sorted(spark, warehouse, partition_by):
+    table = warehouse.table(TableSpec("sorted", partition_by=partition_by, sort_by="n"))
+    table.append(daily(spark, *((date(2024, 3, 1 + n % 2), n * 37 % 100) for n in range(100))).coalesce(1))
+    for file in table.read().inputFiles():
+        numbers = [row.n for row in spark.read.parquet(file).collect()]
+        assert numbers == sorted(numbers)
+
+
+def test_a_sink_has_only_the_files_that_its_readers_see(spark, warehouse):
+    table = warehouse.table(PLAIN)
+    spark.range(1).write.parquet(table.files_of().path)
+    # A made-up log: one batch without files, and a stray file that is no batch.
+    (table.files_of() / "_spark_metadata/0").write_text("v1")
+    (table.files_of() / "_spark_metadata/1.tmp").write_text("v1\nunfinished")
+    assert not table.exists()
+
+
 def test_a_day_with_a_third_of_the_rows_is_written_by_several_tasks(spark):
     day = F.date_from_unix_date(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 500).cast("int"))
     rows = spark.range(0, 60_000, numPartitions=64).withColumn("day", day)

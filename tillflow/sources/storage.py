@@ -57,6 +57,11 @@ class Folder:
                 if not (name := entries.next().getPath().getName()).startswith(("_", ".")):
                     yield name
 
+    def names_holding(self, entry: str) -> list[str]:
+        """Those of the `names` that are folders with this entry in them."""
+        file_system, pattern = (self / "[^_.]*" / entry)._resolve()
+        return [match.getPath().getParent().getName() for match in file_system.globStatus(pattern) or ()]
+
     def create(self) -> None:
         file_system, path = self._resolve()
         file_system.mkdirs(path)

@@ -17,6 +17,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,6 +114,7 @@ class Table:
         self._warehouse = warehouse
         self._unpublished = unpublished
         self._known_columns: dict[str, StructType] = {}
+        self._filled_sinks: set[str] = set()
         self._view: str | None = None
         # A stream's batches and the thread that waits for it both attach the table.
         self._attaching = threading.Lock()
@@ -187,26 +189,23 @@ class Table:
         Where a batch of this id is there already, it stays. So a stream can hand over a batch again.
         """
         self.declare(rows.schema)
-        files, batch = self.files_of(writer), f"batch_id={time.time_ns() if batch_id is None else batch_id}"
+        files, batch_id = self.files_of(writer), time.time_ns() if batch_id is None else batch_id
         if _sink_log(files).exists():
             raise ValueError(f"{self.name} is written by a stream, whose log would hide other files")
-        files.create()
-        with files.staging() as staged:
+        batch, column = f"batch_id={batch_id}", self.spec.partition_by
+        # Stored parts of the batch are never overwritten: a stream would take the new files for new rows.
+        if column and (done := [unquote(name.partition("=")[2]) for name in files.names_holding(batch)]):
+            rows = rows.where(~F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION)).isin(done))
+        if not _holds_files(files / batch):
             options = _SORTED_FILE_OPTIONS if self.spec.sort_by else {}
-            output = self.spec.clustered(rows).write.partitionBy(self.spec.partition_columns)
-            output.save(staged.path, self.format, **options)
-            if not any(staged.names()) and not self.exists():
-                # Without rows there is no partition, and so no file that states the columns.
-                nothing = self.stored().drop("batch_id", *self.spec.partition_columns)
-                nothing.write.save(self._partition(staged, None).path, self.format)
-            for name in list(staged.names()) if self.spec.partition_by else [""]:
-                if not (files / name).exists():
-                    # A new partition appears with its first batch inside, so no reader finds it empty.
-                    (new := staged.fresh("_partition")).create()
-                    (staged / name).move_to(new / batch)
-                    new.move_to(files / name)
-                elif not (files / name / batch).exists():
-                    (staged / name).move_to(files / name / batch)
+            output = self.spec.clustered(rows).withColumn("batch_id", F.lit(batch_id)).write
+            layout = [*self.spec.partition_columns, "batch_id"]
+            output.save(files.path, self.format, "overwrite", layout, partitionOverwriteMode="dynamic", **options)
+        if not self.exists():
+            # Without rows there is no partition, and so no file that states the columns.
+            nothing = self.stored().drop("batch_id", *self.spec.partition_columns)
+            partition = self._partition(files, None) if column else files
+            nothing.write.save((partition / batch).path, self.format, "append")
         self.attach()
 
     def replace(self, rows: DataFrame, batch_id: int = -1) -> None:
@@ -253,7 +252,17 @@ class Table:
         return self.spec.query.format(rows=f"({rows})") if rows and self.spec.query else rows or None
 
     def _filled(self, folder: Folder) -> list[Folder]:
-        return [files for files in (folder / writer for writer in self.spec.writers) if _has_committed_files(files)]
+        return [files for files in (folder / writer for writer in self.spec.writers) if self._is_filled(files)]
+
+    def _is_filled(self, files: Folder) -> bool:
+        """Whether readers find a file. Spark lists all of a sink's to say so, and is asked only until it has one."""
+        if not _holds_files(files):
+            return False
+        if files.path not in self._filled_sinks and _sink_log(files).exists():
+            if not self.spark.read.load(files.path, self.format, "unread int").inputFiles():
+                return False
+            self._filled_sinks.add(files.path)
+        return True
 
     def _columns(self, folder: Folder) -> StructType:
         """The columns inside the files: as declared or, failing that, as the files state them."""
@@ -291,11 +300,9 @@ def _sink_log(files: Folder) -> Folder:
     return files / "_spark_metadata"
 
 
-def _has_committed_files(files: Folder) -> bool:
-    log = _sink_log(files)
-    # The log of a batch without files holds only its format's version.
-    logged = ((log / name).file_bytes() > len("v1\n") for name in log.names())
-    return any(files.names()) and (any(logged) or not log.exists())
+def _holds_files(folder: Folder) -> bool:
+    """A commit that is under way, or was cut off, may have made a partition's folder with nothing in it."""
+    return any("=" not in name or _holds_files(folder / name) for name in folder.names())
 
 
 def _differences(stored: StructType, wanted: StructType) -> list[str]:
