@@ -20,7 +20,7 @@ ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*
 def base_spans(text: str) -> list[str]:
     kinds = [("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     spans = [
-        (found.start(group), rank, f"{kind}:{found.start(group)}:{found.end(group)}")
+        (found.start(), rank, f"{kind}:{found.start()}:{found.end()}")
         for rank, (kind, pattern, group, shortest) in enumerate(kinds)
         for found in re.finditer(pattern, text)
         if len(found[group]) >= shortest
@@ -43,6 +43,22 @@ def test_the_query_matches_plain_patterns_and_stays_in_the_jvm(spark, tmp_path):
         assert all(row[f"n_{kind}"] == listed.count(kind) for kind in ("assign", "access", "hex"))
 
 
+def test_an_assignment_is_listed_from_its_keyword_and_masked_from_its_value(spark, tmp_path):
+    cases = [
+        ("token=q7Zp-1", "assign:0:12", "token=[SECRET]"),
+        ("password=q7Zp-", "", "password=q7Zp-"),
+        (f'😀 "Api_Key" : "{HEX}"', "assign:3:47,hex:15:47", '😀 "Api_Key" : "[SECRET]"'),
+        (f"token=no secret: {ACCESS_KEY}", "assign:9:37,access:17:37", "token=no secret: [SECRET]"),
+    ]
+    docs = documents(spark, [text for text, *_ in cases], source=["one"] * len(cases))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found, redacted = by_id(queries.secret_spans(spark, tmp_path)), by_id(redact(docs, find_secrets(docs)))
+    for doc_id, (_, listed, masked) in enumerate(cases):
+        row = found[doc_id]
+        assert (row["spans"], row["base_sha256"]) == (listed, hashlib.sha256(listed.encode()).hexdigest())
+        assert redacted[doc_id]["text"] == masked
+
+
 def test_ownership_tells_examples_from_live_credentials(spark):
     sightings = [(f"{HEX} {VENDOR_TOKEN}", f"owner {n % 4}") for n in range(300)]
     sightings += [(f"password = q7Zp-1x {VENDOR_TOKEN}9", "alone")] * 6

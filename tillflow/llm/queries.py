@@ -28,8 +28,12 @@ def license_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets as `kind:start:end`, counted by kind and verdict. Its source is its owner."""
-    span = F.struct("start", "kind_rank", F.concat_ws(":", "kind", "start", "end").alias("label"))
+    """Each document's secrets as `kind:start:end`, counted by kind and verdict. Its source is its owner.
+
+    The span of a base kind is its whole match, so an assignment begins at its keyword. Other spans are the value.
+    """
+    start = F.when(F.col("base"), F.col("match_start")).otherwise(F.col("start"))
+    span = F.struct(start.alias("start"), "kind_rank", F.concat_ws(":", "kind", start, "end").alias("label"))
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.sort_array(F.collect_list(spans))["label"], ",")
